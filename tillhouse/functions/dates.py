@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions import ColumnOrName, as_column
 from tillhouse.functions.text import WHITE_SPACE
 
-_YEAR = "(?!0000)[0-9]{4}"
-_TWO_PARTS = "[0-9]{1,2}[-/.][0-9]{1,2}"
-_DATE = rf"^{WHITE_SPACE}*({_TWO_PARTS}[-/.]{_YEAR}|{_YEAR}[-/.]{_TWO_PARTS})(?:[ T]|{WHITE_SPACE}*\z)"
-_YEAR_LAST = "^([0-9]+)-([0-9]+)-([0-9]{4})"
+_PART = "([0-9]{1,2})"
+_YEAR = "((?!0000)[0-9]{4})"
+_YEAR_LAST = "[-/.]".join([_PART, _PART, _YEAR])
+_YEAR_FIRST = "[-/.]".join([_YEAR, _PART, _PART])
+# Matches any text whole. Groups 1 to 3 or 4 to 6 hold a date's parts; for junk all six stay empty.
+_DATE = rf"(?s)^(?:[{WHITE_SPACE}]*+(?:{_YEAR_LAST}|{_YEAR_FIRST})(?:[ T].*|[{WHITE_SPACE}]*+\z)|.*)"
+_DAY_BEFORE_MONTH = "$3$4-$2$5-$1$6"
+_MONTH_BEFORE_DAY = "$3-$1-$2"
 
 SUNDAY, SATURDAY = 1, 7
 
@@ -20,11 +24,9 @@ def parse_dayfirst_date(text: ColumnOrName) -> Column:
     Parts are separated by ``-``, ``/`` or ``.``, and a time of day is ignored. Each value is
     read on its own, so forms may mix. Anything else gives null, two-digit years included.
     """
-    dashed = F.translate(F.regexp_extract(text, _DATE, 1), "/.", "--")
-    return F.coalesce(
-        F.regexp_replace(dashed, _YEAR_LAST, "$3-$2-$1").try_cast("date"),
-        F.regexp_replace(dashed, _YEAR_LAST, "$3-$1-$2").try_cast("date"),
-    )
+    readings = (F.regexp_replace(text, _DATE, iso).try_cast("date") for iso in (_DAY_BEFORE_MONTH, _MONTH_BEFORE_DAY))
+    # Empty values are common, and each failed cast costs an exception.
+    return F.when(as_column(text) != "", F.coalesce(*readings))
 
 
 def date_key(day: ColumnOrName) -> Column:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, as_column
 
-# One Unicode white space character, which includes tabs and no-break spaces.
-WHITE_SPACE = r"\p{IsWhite_Space}"
-PADDING = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+\z"
+# The characters that Unicode classes as white space, tabs and no-break spaces among them.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def is_filled(text: ColumnOrName) -> Column:
@@ -24,7 +26,7 @@ def blank_to_null(text: ColumnOrName) -> Column:
 
 def strip(text: ColumnOrName) -> Column:
     """Remove all surrounding white space; Spark's ``trim`` only knows the plain space."""
-    return F.regexp_replace(text, PADDING, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def ascii_upper(text: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.salting import SALT, salt_hot_keys
 
 
 def asof_join(
@@ -11,21 +11,20 @@ def asof_join(
 ) -> DataFrame:
     """Add the columns of the key's last observation on or before ``day``; nulls if there is none.
 
-    ``observations`` holds one row per key and date. The answer is worked out once per distinct key
-    and day and then joined back, so a key's window is no longer than the calendar however many
-    rows it has, and rows are never multiplied. ``spread_by`` is passed on to ``lookup``.
+    ``observations`` holds one row per key and date. Both sides are sorted into one timeline per key,
+    along which the last observation is carried forward, so there is one shuffle and rows are never
+    multiplied. A hot key gets several timelines; ``spread_by`` is as in ``salt_hot_keys``.
     """
     observed = [name for name in observations.columns if name != key]
     known = observations.dropna(subset=[key, observed_on]).select(
         key, F.col(observed_on).alias(day), F.struct(*observed).alias("_observation")
     )
-    wanted = rows.select(key, day).distinct()
+    wanted, known = salt_hot_keys(rows, known, [key], spread_by=spread_by)
     is_wanted = F.isnull("_observation")
-    so_far = Window.partitionBy(key).orderBy(day, is_wanted).rowsBetween(Window.unboundedPreceding, 0)
-    in_force = (
-        known.unionByName(wanted, allowMissingColumns=True)
+    so_far = Window.partitionBy(key, SALT).orderBy(day, is_wanted).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        wanted.unionByName(known, allowMissingColumns=True)
         .withColumn("_latest", F.last("_observation", ignorenulls=True).over(so_far))
-        .where(is_wanted & F.isnotnull("_latest"))
-        .select(key, day, "_latest.*")
+        .where(is_wanted)
+        .select(*rows.columns, "_latest.*")
     )
-    return lookup(rows, in_force, [key, day], spread_by=spread_by)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import lookup
-from tillhouse.runtime import materialize
+from tillhouse.runtime import fits_broadcast, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,10 +30,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     if not merges:
         return edges.toDF("node", "component")
 
-    roots = merges.pop()
-    for merge in reversed(merges):
-        followed = lookup(merge, roots.toDF("root", "final"), "root")
-        roots = materialize(followed.selectExpr("node", "coalesce(final, root) AS root"), "roots")
+    roots, *later = merges
+    for merge in later:
+        roots = lookup(roots, merge.toDF("root", "next"), "root").selectExpr("node", "coalesce(next, root) AS root")
+        # Broadcast joins chain up within one stage; only a shuffle is worth writing out.
+        if merge is later[-1] or not fits_broadcast(merge):
+            roots = materialize(roots, "roots")
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
     return lookup(roots, smallest, "root").select("node", "component")
 

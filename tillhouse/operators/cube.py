@@ -1,26 +1,46 @@
-"""Exact distinct counts for all subsets of some columns."""
+"""A cube with exact distinct counts that doesn't multiply the rows it shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_cube(rows: DataFrame, dimensions: Sequence[str], key: str, name: str) -> DataFrame:
-    """Count the distinct non-null ``key`` values, as ``name``, in every cell of the cube.
+def cube_with_distinct_counts(
+    rows: DataFrame, dimensions: Sequence[str], sums: Mapping[str, str], distinct: Mapping[str, str]
+) -> DataFrame:
+    """For each subset of ``dimensions`` and each combination of values: sums and distinct counts.
 
-    ``rolled_up`` is the cell's grouping id. Spark's own cube would shuffle every row once per
-    subset. Here each key's distinct cells, which are few even for a hot key, are brought together
-    once. They are then rolled up one dimension at a time within the task, dropping repeats at each
-    step, and only the counts are shuffled again.
+    ``sums`` and ``distinct`` map result names to columns, and ``rolled_up`` is the grouping id.
+    Spark's own cube would shuffle every row once per subset and distinct count. Here the sums are
+    rolled up from the finest cells. For a distinct count, each id gathers the finest cells that it
+    occurs in, which the cube's size bounds, and casts one vote for each cell above them. Votes
+    name cells by hash; should two cells ever share one, the job fails instead of miscounting.
     """
-    cells = rows.where(F.isnotnull(key)).select(key, *dimensions).distinct().repartition(key)
-    cells = cells.withColumn("rolled_up", F.lit(0))
-    for bit, dimension in enumerate(reversed(dimensions)):
-        cells = (
-            cells.withColumn("_step", F.explode(F.array(F.lit(0), F.lit(1 << bit))))
-            .withColumns({dimension: F.expr(f"if(_step = 0, {dimension}, NULL)"), "rolled_up": F.expr("rolled_up + _step")})
-            .drop("_step")
-            .distinct()
+    totals = [F.sum(name).alias(name) for name in sums]
+    finest = rows.groupBy(*dimensions).agg(*(F.sum(column).alias(name) for name, column in sums.items()))
+    cells = finest.cube(*dimensions).agg(F.grouping_id().cast("int").alias("rolled_up"), *totals)
+
+    hashed = F.struct(*(F.xxhash64(name).alias(name) for name in dimensions))
+    cells = cells.withColumn("_cell", _cells_above(F.xxhash64, dimensions)[F.col("rolled_up")])
+    is_unique = F.count("*").over(Window.partitionBy("_cell")) == 1
+    cells = cells.withColumn(
+        "_cell", F.when(is_unique, F.col("_cell")).otherwise(F.raise_error("Two cube cells share a hash."))
+    )
+    for name, key in distinct.items():
+        occurrences = rows.where(F.isnotnull(key)).groupBy(key).agg(F.collect_set(hashed).alias("finest"))
+        above = F.transform("finest", lambda cell: _cells_above(cell.getField, dimensions))
+        votes = occurrences.select(F.explode(F.array_distinct(F.flatten(above))).alias("_cell"))
+        cells = cells.join(votes.groupBy("_cell").agg(F.count("*").alias(name)), "_cell", "left")
+    return cells.select("rolled_up", *dimensions, *sums, *(F.zeroifnull(name).alias(name) for name in distinct))
+
+
+def _cells_above(hash_of: Callable[[str], Column], dimensions: Sequence[str]) -> Column:
+    """The hashes of the cells that contain a finest cell, indexed by grouping id."""
+    hashes = [hash_of(name) for name in reversed(dimensions)]
+    return F.array(
+        *(
+            F.xxhash64(F.lit(rolled_up), *(value for bit, value in enumerate(hashes) if not rolled_up >> bit & 1))
+            for rolled_up in range(2 ** len(dimensions))
         )
-    return cells.groupBy("rolled_up", *dimensions).agg(F.count("*").alias(name))
+    )

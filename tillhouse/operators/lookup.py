@@ -1,21 +1,12 @@
 """Many-to-one joins that stay balanced when a few keys hold much of the data."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import estimated_bytes, small_frame
-
-# No key outside the most frequent thousand can hold more than a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+from tillhouse.operators.salting import SALT, salt_hot_keys
+from tillhouse.runtime import fits_broadcast
 
 
 def lookup(
@@ -28,54 +19,19 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``rows`` to a table that has at most one row per key.
 
-    A small table is broadcast. Any other is joined by shuffle, with each hot key, null included,
-    dealt out over as many tasks as its share of the rows calls for.
-
-    Args:
-        skew_of: Where to look for hot keys if ``rows`` is costly to compute; any DataFrame with
-            about the same key frequencies will do.
-        spread_by: A near-unique column to deal hot rows by. The default is the partition that a
-            row comes from, which also parts identical rows but keeps Spark from pushing later
-            filters below the join.
+    A table that is known to be small is broadcast. Any other is joined by shuffle, with the hot keys
+    salted; ``salt_hot_keys`` explains the two options.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, "left")
-
-    hot = _hot_keys(rows if skew_of is None else skew_of, keys)
-    if not hot:
-        return rows.join(table, keys, "left")
-    slices = F.broadcast(small_frame(rows.sparkSession, hot, "_key_hash bigint, _slices int"))
-    slice_count = F.coalesce("_slices", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(slices, "_key_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
-    left = salted(rows, F.pmod(spread, slice_count))
-    right = salted(table, F.explode(F.sequence(F.lit(0), slice_count - 1)))
-    return left.join(right, [*keys, "_salt"], "left").drop("_salt")
+    left, right = salt_hot_keys(rows, table, keys, skew_of=skew_of, spread_by=spread_by)
+    return left.join(right, [*keys, SALT], "left").drop(SALT)
 
 
 def flag_matches(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag: str, *, skew_of: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, flag: str, *, skew_of: DataFrame | None = None
 ) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's key is among the unique keys of ``table``."""
-    marked = lookup(rows, table.select(on).withColumn(flag, F.lit(True)), on, skew_of=skew_of)
-    return marked.select(*rows.columns, F.isnotnull(flag).alias(flag))
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
-    """The hashes of the keys that would fill over half a task, each with the slices it needs.
-
-    A fixed-size sketch finds them without a shuffle. Its errors affect balance, never results.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total, frequent = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .selectExpr("count(*)", f"approx_top_k(key_hash, {_MAX_HOT_KEYS})")
-        .first()
-    )
-    needs = ((key_hash, math.ceil(2 * tasks * count / total)) for key_hash, count in frequent or [])
-    return [(key_hash, slices) for key_hash, slices in needs if slices > 1]
+    marked = lookup(rows, table.select(key, F.lit(True).alias(flag)), key, skew_of=skew_of)
+    return marked.withColumn(flag, F.isnotnull(flag))

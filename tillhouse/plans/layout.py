@@ -8,6 +8,8 @@ Parquet has no indexes, so each key gets a level of the layout to skip by:
 - product: rows are sorted by product within a file, so row groups and pages cover narrow ranges.
 """
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ MONTHLY_FOLDERS_FROM_BYTES = 64 << 30
 
 _LAST_SALES_ID = "last_sales_id"
 _PERIODS = {"year": key_year, "year_month": key_year_month}
+_ORDER_IN_FILE = ("product_id", "date_key")
 _WRITE_OPTIONS = {
     "maxRecordsPerFile": "10000000",
     "parquet.bloom.filter.adaptive.enabled": "true",
@@ -48,6 +51,17 @@ def append_fact(warehouse: Warehouse, sales: DataFrame, period: str = "year") ->
     warehouse.notes[_LAST_SALES_ID] = max(last_id or 0, warehouse.notes.get(_LAST_SALES_ID, 0))
 
 
+def rewrite_periods(warehouse: Warehouse, periods: Collection[int], keep: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace some of the fact's folders with the rows that ``keep`` leaves of them.
+
+    Those rows are arranged already, so they need no shuffle.
+    """
+    period = warehouse.partition_column(FACT)
+    kept = keep(warehouse.read(FACT).where(F.col(period).isin(*periods))).select(*FACT_COLUMNS, period)
+    warehouse.drop_partitions(FACT, periods)
+    warehouse.append(FACT, kept.sortWithinPartitions(period, *_ORDER_IN_FILE), options=_WRITE_OPTIONS)
+
+
 def next_sales_id(warehouse: Warehouse) -> int:
     """The id after the greatest that the fact has held, known without reading it."""
     return warehouse.notes.get(_LAST_SALES_ID, 0) + 1
@@ -63,7 +77,7 @@ def _arranged(sales: DataFrame, period: str) -> DataFrame:
     return (
         sales.select(*FACT_COLUMNS, _PERIODS[period]().alias(period))
         .repartitionByRange(key_year_month(), "store_id", "customer_id", "sales_id")
-        .sortWithinPartitions(period, "product_id", "date_key")
+        .sortWithinPartitions(period, *_ORDER_IN_FILE)
     )
 
 

@@ -8,7 +8,7 @@ from tillhouse.operators.lookup import flag_matches
 from tillhouse.operators.numbering import assign_ids
 from tillhouse.plans.dimensions import latest_members
 from tillhouse.plans.fact import fact_lines
-from tillhouse.plans.layout import append_fact, next_sales_id
+from tillhouse.plans.layout import append_fact, next_sales_id, rewrite_periods
 from tillhouse.runtime import materialize
 from tillhouse.schema import FACT, FACT_COLUMNS, Dimension
 from tillhouse.sources.warehouse import Warehouse
@@ -28,17 +28,17 @@ def merge_fact(warehouse: Warehouse, staging: DataFrame) -> int:
     its ids. Returns the first new ``sales_id``; all kept rows have smaller ones.
     """
     period = warehouse.partition_column(FACT)
-    standing = warehouse.read(FACT)
     files = delivered_files(staging)
-    resent = standing.groupBy(period, "source_file").count().join(files, "source_file")
+    resent = warehouse.read(FACT).select(period, "source_file").distinct().join(files, "source_file")
     stale_periods = [value for (value,) in resent.select(period).distinct().collect()]
-    first_id = next_sales_id(warehouse)
 
-    rewritten = flag_matches(standing.where(F.col(period).isin(stale_periods)), files, "source_file", "is_resent")
-    kept = rewritten.where("NOT is_resent").select(*FACT_COLUMNS)
-    added = assign_ids(fact_lines(staging), "sales_id", first_id)
-    warehouse.drop_partitions(FACT, stale_periods)
-    append_fact(warehouse, kept.unionByName(added))
+    def not_resent(sales: DataFrame) -> DataFrame:
+        return flag_matches(sales, files, "source_file", "is_resent").where("NOT is_resent")
+
+    if stale_periods:
+        rewrite_periods(warehouse, stale_periods, not_resent)
+    first_id = next_sales_id(warehouse)
+    append_fact(warehouse, assign_ids(fact_lines(staging), "sales_id", first_id))
     return first_id
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import key_year
-from tillhouse.functions.measures import money_sum, revenue, units
-from tillhouse.operators.cube import distinct_cube
+from tillhouse.operators.cube import cube_with_distinct_counts
 from tillhouse.reports.view import with_category, with_region, with_tier
+from tillhouse.schema import MONEY_TOTAL
 
 CUBE = "report_dashboard_cube"
 FILTERS = ("year", "store_region", "category", "tier_level")
@@ -19,16 +19,10 @@ def dashboard_cube(sales: DataFrame, stores: DataFrame, products: DataFrame, pro
     a subtotal from the group whose value is null.
     """
     lines = with_tier(with_region(with_category(sales, products), stores), programs).withColumn("year", key_year())
-    sums = (
-        lines.groupBy(*FILTERS)
-        .agg(revenue(), units())
-        .cube(*FILTERS)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
-    )
-    figures = sums
-    for key, name in {"order_id": "order_count", "customer_id": "customer_count"}.items():
-        figures = figures.unionByName(distinct_cube(lines, FILTERS, key, name), allowMissingColumns=True)
-    return figures.groupBy("rolled_up", *FILTERS).agg(
-        money_sum("revenue").alias("revenue"),
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("units", "order_count", "customer_count")),
+    cube = cube_with_distinct_counts(
+        lines,
+        FILTERS,
+        sums={"revenue": "total_amount", "units": "quantity"},
+        distinct={"order_count": "order_id", "customer_count": "customer_id"},
     )
+    return cube.withColumns({"revenue": F.zeroifnull("revenue").cast(MONEY_TOTAL), "units": F.zeroifnull("units")})

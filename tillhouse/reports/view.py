@@ -40,17 +40,20 @@ def sales_view(
 
     Filters on the result reach the scan of the fact.
     """
-    members = with_tier(customers, programs, "tier_current")
+    members = customers.withColumnRenamed(PROGRAM_ID, "current_program")
+    # The two dimensions that may need a shuffle go first, while the rows are still narrow.
     attributes = {
+        "customer_id": members.select("customer_id", "gender", "customer_city", "current_program"),
+        "product_id": products.select("product_id", "product_name", "category", "brand"),
         "store_id": stores.select("store_id", "store_name", "store_region"),
         PROGRAM_ID: _tiers(programs, "tier_at_sale"),
-        "customer_id": members.select("customer_id", "gender", "customer_city", "tier_current"),
-        "product_id": products.select("product_id", "product_name", "category", "brand"),
+        "current_program": _tiers(programs, "tier_current").withColumnRenamed(PROGRAM_ID, "current_program"),
     }
-    # The two dimensions that may need a shuffle go first, while the rows are still narrow.
+    # Today's programs are spread over the lines much like those at the time of sale.
+    key_frequencies = sales.withColumn("current_program", F.col(PROGRAM_ID))
     joined = sales
-    for key in ("customer_id", "product_id", "store_id", PROGRAM_ID):
-        joined = lookup(joined, attributes[key], key, skew_of=sales, spread_by="sales_id")
+    for key, table in attributes.items():
+        joined = lookup(joined, table, key, skew_of=key_frequencies, spread_by="sales_id")
     return joined.withColumn("full_date", key_date()).select(
         "sales_id",
         "order_id",

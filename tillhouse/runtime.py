@@ -53,6 +53,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= limit
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few known rows. Unlike one made from a list, it has a size estimate."""
     struct = StructType.fromDDL(schema)
@@ -83,7 +89,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
             spark.conf.unset(key)
 
 
-def listing_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside the block, Spark looks up a long list of files with a task per core, not per file."""
-    tasks = spark.sparkContext.defaultParallelism
-    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+def many_files_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for reading thousands of files of very uneven size.
+
+    They are looked up with a task per core and not per file, and packed into tasks by their bytes;
+    Spark's usual charge of 4 MB a file would put all the large ones into the first task.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 16 << 10,
+    }
+    return default_settings(spark, settings)

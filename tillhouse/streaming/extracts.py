@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import filesystem
 from tillhouse.operators.reshape import union_all
 from tillhouse.plans.staging import append_records
-from tillhouse.runtime import listing_settings, materialize
+from tillhouse.runtime import many_files_settings, materialize
 from tillhouse.schema import FILE_LOG
 from tillhouse.sources.discovery import EXTRACT_PATTERN, DropFolders, list_files, name_matches
 from tillhouse.sources.extracts import read_extracts
@@ -47,6 +47,6 @@ def watch_extracts(
         warehouse.append(FILE_LOG, checked)
         append_records(warehouse, read_extracts(checked))
 
-    with listing_settings(spark):
+    with many_files_settings(spark):
         files = union_all(reader.load(filesystem.escape_glob(path)) for path in source.qualified(spark))
         return start_stream(files.selectExpr("path", "length AS size_bytes"), target, "extracts", stage_batch, every)

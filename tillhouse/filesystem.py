@@ -2,18 +2,21 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _hadoop(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and ``path`` as a Hadoop object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Make ``path`` absolute and give it a scheme, so that it means the same on every machine."""
-    files, location = _hadoop(spark, str(path))
+    files, location = locate(spark, str(path))
     return files.makeQualified(location).toString().rstrip("/")
 
 
@@ -24,12 +27,12 @@ def escape_glob(path: str) -> str:
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
-    files, location = _hadoop(spark, path)
+    files, location = locate(spark, path)
     return files.isDirectory(location)
 
 
-def _matches(spark: SparkSession, folder: str, pattern: str):
-    files, location = _hadoop(spark, f"{escape_glob(folder)}/{pattern}")
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    files, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
     return files.globStatus(location) or []
 
 
@@ -43,7 +46,7 @@ def read_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
     matches = _matches(spark, folder, pattern)
     if not matches:
         return None
-    files, location = _hadoop(spark, matches[-1].getPath().toString())
+    files, location = locate(spark, matches[-1].getPath().toString())
     stream = files.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -53,7 +56,7 @@ def read_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
 
 def write_once(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small file appear all at once. Returns False if ``path`` is already taken."""
-    files, location = _hadoop(spark, path)
+    files, location = locate(spark, path)
     if files.exists(location):
         return False
     unfinished = location.suffix(f".{uuid.uuid4().hex}.tmp")

@@ -1,10 +1,12 @@
 """Reading dates, and the keys and attributes of the calendar."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, as_column
-from tillhouse.functions.text import WHITE_SPACE
+from tillhouse.functions.text import WHITE_SPACE, strip
 
 _PART = "([0-9]{1,2})"
 _YEAR = "((?!0000)[0-9]{4})"
@@ -18,15 +20,17 @@ _MONTH_BEFORE_DAY = "$3-$1-$2"
 SUNDAY, SATURDAY = 1, 7
 
 
-def parse_dayfirst_date(text: ColumnOrName) -> Column:
+def parse_dayfirst_date(text: ColumnOrName, extra_formats: Sequence[str] = ()) -> Column:
     """Read date text as day-month-year, year-month-day or, failing both, month-day-year.
 
     Parts are separated by ``-``, ``/`` or ``.``, and a time of day is ignored. Each value is
-    read on its own, so forms may mix. Anything else gives null, two-digit years included.
+    read on its own, so forms may mix. Anything else gives null, two-digit years included, unless
+    one of ``extra_formats``, which are Spark datetime patterns, reads it.
     """
     readings = (F.regexp_replace(text, _DATE, iso).try_cast("date") for iso in (_DAY_BEFORE_MONTH, _MONTH_BEFORE_DAY))
+    extra_readings = (F.try_to_date(strip(text), pattern) for pattern in extra_formats)
     # Empty values are common, and each failed cast costs an exception.
-    return F.when(as_column(text) != "", F.coalesce(*readings))
+    return F.when(as_column(text) != "", F.coalesce(*readings, *extra_readings))
 
 
 def date_key(day: ColumnOrName) -> Column:

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import KeyCheckError
 from tillhouse.plans.calendar import load_calendar
-from tillhouse.plans.dimensions import load_dimension, load_programs
+from tillhouse.plans.dimensions import CASE_BLIND, fold_ids, load_dimension, load_programs
 from tillhouse.plans.fact import load_fact
 from tillhouse.plans.staging import stage_extracts
+from tillhouse.plans.summary import SUMMARY, load_summary
 from tillhouse.quality.keys import MODEL_TABLES, warehouse_key_violations
-from tillhouse.runtime import concurrently
-from tillhouse.schema import CUSTOMER, KEY_VIOLATIONS, PRODUCT, STAGING, STORE
+from tillhouse.runtime import concurrently, scratch_scope
+from tillhouse.schema import CUSTOMER, FACT, KEY_VIOLATIONS, PRODUCT, STAGING, STORE
 from tillhouse.sources.discovery import DropFolders, find_extracts
 from tillhouse.sources.warehouse import Warehouse
 
@@ -22,7 +23,13 @@ STEPS = ("staging", "dimensions", "fact")
 
 
 def build_warehouse(
-    spark: SparkSession, source: DropFolders, target: str, *, quarantine: bool = False, stop_after: str | None = None
+    spark: SparkSession,
+    source: DropFolders,
+    target: str,
+    *,
+    quarantine: bool = False,
+    case_blind: bool = False,
+    stop_after: str | None = None,
 ) -> Warehouse:
     """Rebuild the warehouse at ``target`` from the extracts in the drop folders.
 
@@ -32,6 +39,7 @@ def build_warehouse(
 
     Args:
         quarantine: Set bad files and records aside instead of failing on them.
+        case_blind: In the model, take ids that differ only in case or trailing spaces for one.
         stop_after: One of ``STEPS``, after which to stop without publishing.
 
     Raises:
@@ -41,25 +49,31 @@ def build_warehouse(
     if stop_after not in (None, *STEPS):
         raise ValueError(f"stop_after must be one of {STEPS}; got {stop_after!r}.")
     warehouse = Warehouse(spark, target)
-    extracts = find_extracts(spark, source)
-    fingerprint = extracts.selectExpr("hex(bit_xor(xxhash64(path, size_bytes, modified_ns)))").first()[0]
-    work = {
-        "staging": lambda: stage_extracts(warehouse, extracts, quarantine),
-        "dimensions": lambda: load_dimensions(warehouse, warehouse.read(STAGING)),
-        "fact": lambda: load_fact(warehouse, warehouse.read(STAGING)),
-    }
-    for step in STEPS:
-        draft = f"{fingerprint}-{'quarantine' if quarantine else 'strict'}-{step}"
-        if warehouse.resume_draft(draft):
-            log.info("Taking over %s from a load that stopped", step)
-        else:
-            log.info("Building %s", step)
-            work[step]()
-            warehouse.save_draft(draft)
-        if step == stop_after:
-            return warehouse
+
+    def staged() -> DataFrame:
+        return fold_ids(warehouse.read(STAGING)) if case_blind else warehouse.read(STAGING)
+
+    with scratch_scope(spark):
+        extracts = find_extracts(spark, source)
+        fingerprint = extracts.selectExpr("hex(bit_xor(xxhash64(path, size_bytes, modified_ns)))").first()[0]
+        work = {
+            "staging": lambda: stage_extracts(warehouse, extracts, quarantine),
+            "dimensions": lambda: load_dimensions(warehouse, staged()),
+            "fact": lambda: load_fact(warehouse, staged()),
+        }
+        for step in STEPS:
+            draft = f"{fingerprint}-{quarantine:d}{case_blind:d}-{step}"
+            if warehouse.resume_draft(draft):
+                log.info("Taking over %s from a load that stopped", step)
+            else:
+                log.info("Building %s", step)
+                work[step]()
+                warehouse.save_draft(draft)
+            if step == stop_after:
+                return warehouse
+    warehouse.notes[CASE_BLIND] = case_blind
     if not publish_if_keys_hold(warehouse):
-        raise key_check_error(warehouse)
+        raise _key_check_error(warehouse)
     return warehouse
 
 
@@ -75,17 +89,19 @@ def publish_if_keys_hold(warehouse: Warehouse) -> bool:
     """Check the six primary and six foreign keys, and publish the new model only if all hold.
 
     The offending keys, and staging if it was rewritten, are published either way, so that a failure
-    can be looked into. Returns whether the model was replaced.
+    can be looked into. A stored monthly summary is rebuilt with the model. Returns
+    whether the model was replaced.
     """
     keys_hold = warehouse.replace(KEY_VIOLATIONS, warehouse_key_violations(warehouse)).isEmpty()
     if not keys_hold:
         warehouse.revert(MODEL_TABLES)
+    elif SUMMARY in warehouse:
+        load_summary(warehouse, warehouse.read(FACT))
     warehouse.publish()
     return keys_hold
 
 
-def key_check_error(warehouse: Warehouse) -> KeyCheckError:
-    """The error for a warehouse whose stored key check has findings."""
+def _key_check_error(warehouse: Warehouse) -> KeyCheckError:
     first = warehouse.read(KEY_VIOLATIONS).orderBy("table_name", "key_column", "key_value").first()
     return KeyCheckError(
         f"The {first.rule} {first.table_name}.{first.key_column} fails for {first.key_value!r} on "

@@ -4,10 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.text import blank_to_null, is_filled
+from tillhouse.functions.text import blank_to_null, fold_key, is_filled
 from tillhouse.operators.keys import repeated_keys
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.schema import LOYALTY, PROGRAM_ID, Dimension
+from tillhouse.schema import LOYALTY, PROGRAM_ID, REQUIRED_IDS, Dimension
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -15,12 +15,23 @@ log = logging.getLogger(__name__)
 # What makes a sale the latest. Order ids are text, so O9 is later than O10.
 RECENCY = ("order_date", "order_id")
 
+# The warehouse note which says that the model's ids went through ``fold_ids``, so merges must too.
+CASE_BLIND = "case_blind"
+
 
 def drop_blank_keys(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is not null, empty or only spaces."""
     return rows.where(is_filled(key))
 
 
+def fold_ids(staging: DataFrame) -> DataFrame:
+    """Spell the four dimension ids in upper case without trailing spaces.
+
+    Ids then merge as they do in a database that ignores both.
+    """
+    return staging.withColumns({key: fold_key(key) for key in (*REQUIRED_IDS, PROGRAM_ID)})
+
+
 def latest_members(staging: DataFrame, dimension: Dimension) -> DataFrame:
     """Each id as its latest sale describes it, with that sale's ``order_date`` and ``order_id``.
 

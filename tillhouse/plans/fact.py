@@ -7,6 +7,7 @@ from tillhouse.functions.dates import date_key
 from tillhouse.functions.text import blank_to_null, is_filled
 from tillhouse.operators.numbering import assign_ids
 from tillhouse.plans.layout import folder_period, write_fact
+from tillhouse.runtime import scratch_scope
 from tillhouse.schema import CALENDAR, FACT_COLUMNS, PROGRAM_ID, REQUIRED_IDS
 from tillhouse.sources.warehouse import Warehouse
 
@@ -41,5 +42,6 @@ def fact_lines(staging: DataFrame, calendar: DataFrame | None = None) -> DataFra
 
 def load_fact(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     """Replace the fact with the sales in staging, numbered from 1. Load the calendar first."""
-    sales = assign_ids(fact_lines(staging, warehouse.read(CALENDAR)), "sales_id")
-    return write_fact(warehouse, sales, folder_period(staging))
+    with scratch_scope(warehouse.spark):
+        sales = assign_ids(fact_lines(staging, warehouse.read(CALENDAR)), "sales_id")
+        return write_fact(warehouse, sales, folder_period(staging))

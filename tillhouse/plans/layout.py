@@ -62,6 +62,13 @@ def rewrite_periods(warehouse: Warehouse, periods: Collection[int], keep: Callab
     warehouse.append(FACT, kept.sortWithinPartitions(period, *_ORDER_IN_FILE), options=_WRITE_OPTIONS)
 
 
+def rearrange_fact(warehouse: Warehouse) -> None:
+    """Lay the fact out afresh, after many appends have left it in small, overlapping files."""
+    sales = read_fact(warehouse)
+    warehouse.drop(FACT)
+    append_fact(warehouse, sales, folder_period(sales))
+
+
 def next_sales_id(warehouse: Warehouse) -> int:
     """The id after the greatest that the fact has held, known without reading it."""
     return warehouse.notes.get(_LAST_SALES_ID, 0) + 1

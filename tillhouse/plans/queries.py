@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, numbers
 from tillhouse.operators.reshape import union_all
-from tillhouse.plans import adopt, build, calendar, dimensions, fact, layout, merge, refresh, staging, summary
+from tillhouse.plans import adopt, build, calendar, delivery, dimensions, fact, layout, merge, refresh, staging, summary
 from tillhouse.quality.counts import load_metrics
 from tillhouse.quality.keys import file_integrity
 from tillhouse.reports.stores import top_stores
@@ -210,6 +210,12 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated
 
 
+def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge staging into all standing tables in one release, and count each table before and after."""
+    warehouse = _standing_warehouse(spark, data_dir, *adopt.STANDING_TABLES)
+    return delivery.merge_delivery(warehouse, read_table(spark, data_dir, STAGING))
+
+
 def _standing_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     adopt.adopt_tables(warehouse, dict(zip(names, read_tables(spark, data_dir, *names), strict=True)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.plans.adopt import STANDING_TABLES
 from tillhouse.plans.build import load_dimensions, publish_if_keys_hold
 from tillhouse.plans.fact import load_fact
-from tillhouse.quality.counts import row_counts
+from tillhouse.quality.counts import table_sizes
 from tillhouse.quality.keys import PRIMARY_KEY
 from tillhouse.schema import KEY_VIOLATIONS
 from tillhouse.sources.warehouse import Warehouse
@@ -18,16 +18,12 @@ def guarded_refresh(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     Returns, for the fact and each dimension but the calendar, the rows before, the candidate rows,
     the number of repeated keys among those, whether they were published, and the rows after.
     """
-
-    def sizes(state: Warehouse, column: str) -> DataFrame:
-        return row_counts({name: state.read(name) for name in STANDING_TABLES}).toDF("table_name", column)
-
-    before = sizes(warehouse, "rows_before")
+    before = table_sizes(warehouse, STANDING_TABLES, "rows_before")
     load_dimensions(warehouse, staging)
     load_fact(warehouse, staging)
-    candidates = sizes(warehouse, "candidate_rows")
+    candidates = table_sizes(warehouse, STANDING_TABLES, "candidate_rows")
     published = publish_if_keys_hold(warehouse)
-    after = sizes(Warehouse(warehouse.spark, warehouse.root), "rows_after")
+    after = table_sizes(Warehouse(warehouse.spark, warehouse.root), STANDING_TABLES, "rows_after")
 
     repeats = warehouse.read(KEY_VIOLATIONS).where(F.col("rule") == PRIMARY_KEY).groupBy("table_name").count()
     outcome = before.join(candidates, "table_name").join(after, "table_name").join(repeats, "table_name", "left")

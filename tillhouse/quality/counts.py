@@ -1,6 +1,6 @@
 """The counts that account for a load."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def table_sizes(warehouse: Warehouse, names: Iterable[str], column: str) -> DataFrame:
+    """Each ``table_name`` with, as ``column``, the rows that the table has at the time of this call."""
+    return row_counts({name: warehouse.read(name) for name in names}).toDF("table_name", column)
+
+
 def distinct_counts(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """One ``metric``, ``value`` row per named column, with its exact number of distinct values."""
     return union_all(

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import key_date, key_year
-from tillhouse.functions.measures import money_sum, ratio, revenue, units
+from tillhouse.functions.measures import money_sum, ratio, revenue, revenue_if, units
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ranking import running_totals
+from tillhouse.reports.view import sales_span, with_category
 from tillhouse.schema import MONEY_TOTAL
 
 # The cumulative revenue shares up to which products are in class A and in class B.
@@ -90,3 +91,62 @@ def sales_at_price_in_force(sales: DataFrame, staging: DataFrame) -> DataFrame:
     return asof_join(lines, prices, "product_id", "sale_date", "price_date", spread_by="sales_id").select(
         "sales_id", "product_id", "sale_date", "price_date", "list_price", gap.cast(MONEY_TOTAL).alias("price_gap")
     )
+
+
+def return_rates(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per year and category, what was sold and what came back. Net revenue alone hides returns.
+
+    A return is a line with a negative quantity; its units and refunds are shown as positive figures.
+    """
+    is_sale, is_return = F.col("quantity") > 0, F.col("quantity") < 0
+    totals = (
+        with_category(sales, products)
+        .groupBy(key_year().alias("year"), "category")
+        .agg(
+            F.sum(F.greatest("quantity", F.lit(0))).alias("units_sold"),
+            (-F.sum(F.least("quantity", F.lit(0)))).alias("units_returned"),
+            revenue_if(is_sale).alias("takings"),
+            (-revenue_if(is_return)).alias("refunds"),
+        )
+    )
+    return totals.withColumns(
+        {"unit_return_rate": ratio("units_returned", "units_sold"), "refund_rate": ratio("refunds", "takings")}
+    )
+
+
+def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Explain each category's change in revenue on the year before by three effects that add up to it.
+
+    For a product with positive units in both years, ``volume_effect`` is its change in units at the
+    earlier revenue per unit, and ``price_effect`` the rest of its change. The change of all other
+    products, new or no longer sold, is ``range_effect``.
+    """
+    first_day, last_day = sales_span(sales)
+    yearly = sales.groupBy("product_id", key_year().alias("year")).agg(revenue(), units())
+    # Each year's totals are filed twice: as that year's own, and as the next year's base.
+    filed = yearly.select("product_id", "revenue", "units", F.posexplode(F.expr("array(year, year + 1)")))
+    is_base = F.col("pos") == 1
+    paired = (
+        filed.groupBy("product_id", F.col("col").alias("year"))
+        .agg(
+            money_sum(F.when(~is_base, F.col("revenue"))).alias("now"),
+            money_sum(F.when(is_base, F.col("revenue"))).alias("base"),
+            F.sum(F.when(~is_base, F.col("units")).otherwise(0)).alias("units_now"),
+            F.sum(F.when(is_base, F.col("units")).otherwise(0)).alias("units_base"),
+        )
+        .where((F.col("year") > F.year(first_day)) & (F.col("year") <= F.year(last_day)))
+    )
+    continues = F.least("units_now", "units_base") > 0
+    change = F.col("now") - F.col("base")
+    volume = (F.col("units_now") - F.col("units_base")) * ratio("base", "units_base")
+    return (
+        paired.join(products, "product_id", "left")
+        .groupBy("year", "category")
+        .agg(
+            money_sum("base").alias("previous_revenue"),
+            F.zeroifnull(F.sum(F.when(continues, volume))).alias("volume_effect"),
+            F.zeroifnull(F.sum(F.when(continues, change - volume))).alias("price_effect"),
+            money_sum(F.when(~continues, change)).alias("range_effect"),
+            money_sum("now").alias("revenue"),
+        )
+    )

@@ -77,6 +77,16 @@ def sales_at_price_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.sales_at_price_in_force(*read_tables(spark, data_dir, FACT, STAGING))
 
 
+def return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's units and revenue comes back, per year."""
+    return products.return_rates(*read_tables(spark, data_dir, FACT, PRODUCTS))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in yearly revenue, split into volume, price and changes to the range."""
+    return products.revenue_bridge(*read_tables(spark, data_dir, FACT, PRODUCTS))
+
+
 def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products bought together, with confidence and lift."""
     return baskets.basket_product_pairs(read_table(spark, data_dir, FACT))

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from tillhouse import filesystem
 from tillhouse.errors import ConfigurationError
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process."""
@@ -34,7 +37,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise ConfigurationError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         shared = context.getCheckpointDir()
-    return filesystem.qualify(spark, f"{shared}/tillhouse-{context.applicationId}/{label}-{uuid.uuid4().hex}")
+    folder = filesystem.qualify(spark, f"{shared}/tillhouse-{context.applicationId}/{label}-{uuid.uuid4().hex}")
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that were made inside it, and only those.
+
+    For steps whose results go to a warehouse: a DataFrame over those folders can't be read later.
+    """
+    made: list[str] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            files, location = filesystem.locate(spark, folder)
+            files.delete(location, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -72,7 +94,7 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], object]]) ->
     Waits for all of them, then returns their results in order or raises the first failure.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
 

@@ -1,7 +1,7 @@
 """Bulk-loading staging into a relational database over JDBC."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +20,7 @@ _TABLE = "sales"
 _STAGING_TABLE = f"{_SCHEMA}.{_TABLE}"
 _LOAD_ATTEMPTS = 3
 _DERBY_SHUT_DOWN = "08006"
+_DERBY_TUNING = {"derby.storage.pageSize": "32768", "derby.storage.logBufferSize": "1048576"}
 
 
 @dataclass(frozen=True)
@@ -30,39 +31,46 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Database":
+        """The database at ``spark.tillhouse.jdbc.url``.
+
+        ``spark.tillhouse.jdbc.connections`` limits parallel connections, and any other setting with
+        that prefix, such as ``user``, becomes a connection property.
+        """
+        keys = [key for key in spark.conf.getAll if key.startswith(SETTINGS_PREFIX)]
+        settings = {key.removeprefix(SETTINGS_PREFIX): spark.conf.get(key) for key in keys}
+        url, connections = settings.pop("url", None), int(settings.pop("connections", cls.connections))
+        if not url:
+            raise ConfigurationError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
+        return cls(url, settings, connections)
+
     @property
     def product(self) -> str:
         return self.url.split(":")[1]
 
 
-@contextmanager
-def configured_database(spark: SparkSession) -> Iterator[Database]:
-    """The database at ``spark.tillhouse.jdbc.url``.
+def configured_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    """The database in the session's settings or, for a local session without one, an in-process one."""
+    if is_local(spark) and not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+        return in_process_database(spark)
+    return nullcontext(Database.from_settings(spark))
 
-    ``spark.tillhouse.jdbc.connections`` limits parallel connections, and any other setting with
-    that prefix, such as ``user``, becomes a connection property. A local session without a URL
-    gets a new in-process Derby database, which is closed when the block ends.
-    """
-    settings = {
-        key.removeprefix(SETTINGS_PREFIX): spark.conf.get(key)
-        for key in spark.conf.getAll
-        if key.startswith(SETTINGS_PREFIX)
-    }
-    url, connections = settings.pop("url", None), int(settings.pop("connections", Database.connections))
-    if url:
-        yield Database(url, settings, connections)
-        return
 
+@contextmanager
+def in_process_database(spark: SparkSession) -> Iterator[Database]:
+    """A new Derby database in scratch space, which only a local session's own process can see."""
     folder = scratch_folder(spark, "database")
     if not (is_local(spark) and folder.startswith("file:")):
-        raise ConfigurationError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
+        raise ConfigurationError("An in-process database needs a local session with scratch space on local disk.")
     folder = folder.removeprefix("file:")
     spark._jvm.java.io.File(folder).getParentFile().mkdirs()
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
+    for key, value in {**_DERBY_TUNING, "derby.stream.error.file": f"{folder}.log"}.items():
+        spark._jvm.System.getProperties().putIfAbsent(key, value)
     with _connect(spark, Database(f"jdbc:derby:{folder};create=true")):
         pass
     try:
-        yield Database(f"jdbc:derby:{folder}", connections=connections)
+        yield Database(f"jdbc:derby:{folder}")
     finally:
         try:
             spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:{folder};shutdown=true")
@@ -72,7 +80,7 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
                 raise
 
 
-def write_staging(staging: DataFrame, database: Database, batch_rows: int = 10_000) -> None:
+def write_staging(staging: DataFrame, database: Database, batch_rows: int = 5_000) -> None:
     """Recreate the table ``stg.sales`` with its declared types and fill it from the executors.
 
     Each task inserts in batches within one transaction. An executor that is lost just after its

@@ -49,7 +49,7 @@ class Warehouse:
         self.notes: dict[str, object] = {}
         self._tables: dict[str, _Table] = {}
         self._restore(filesystem.read_last(spark, f"{self.root}/_releases", "*.json"))
-        self._published = dict(self._tables)
+        self._published_tables, self._published_notes = dict(self._tables), dict(self.notes)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -71,6 +71,10 @@ class Warehouse:
         """The folders that hold the table's files, relative to the root."""
         return list(self._table(name).folders)
 
+    def write_count(self, name: str) -> int:
+        """The number of writes whose files make up the table."""
+        return len({folder.split("/")[2] for folder in self._table(name).folders})
+
     def partition_column(self, name: str) -> str | None:
         """The column whose filters let Spark skip whole folders of the table, if it has one."""
         return self._table(name).partition_by
@@ -115,10 +119,11 @@ class Warehouse:
         self._tables[name] = replace(table, folders=[f for f in table.folders if not f.endswith(dropped)])
 
     def revert(self, names: Collection[str]) -> None:
-        """Forget the unpublished writes to these tables."""
+        """Forget the unpublished writes to these tables, and all unpublished notes."""
         for name in names:
             self.drop(name)
-        self._tables |= {name: table for name, table in self._published.items() if name in names}
+        self._tables |= {name: table for name, table in self._published_tables.items() if name in names}
+        self.notes = dict(self._published_notes)
 
     def publish(self) -> None:
         """Show all writes to readers, at once."""
@@ -126,7 +131,7 @@ class Warehouse:
         if not filesystem.write_once(self.spark, f"{self.root}/_releases/{release:010d}.json", self._state(release)):
             raise ConcurrentPublishError(f"Another job has published to {self.root}; run this one again.")
         self.release = release
-        self._published = dict(self._tables)
+        self._published_tables, self._published_notes = dict(self._tables), dict(self.notes)
 
     def save_draft(self, label: str) -> None:
         """Record the unpublished writes, so that a restarted job can take them over."""

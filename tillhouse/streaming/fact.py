@@ -1,6 +1,7 @@
 """Appending streamed sales to the fact, and parking those that are ahead of their dimension rows."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.text import blank_to_null
 from tillhouse.operators.keys import flag_orphans
 from tillhouse.operators.numbering import assign_ids
+from tillhouse.plans.dimensions import latest_members
 from tillhouse.plans.fact import fact_lines, has_fact_keys
 from tillhouse.plans.layout import append_fact, next_sales_id
-from tillhouse.schema import DIMENSIONS, PROGRAM_ID, STAGING_COLUMNS
+from tillhouse.runtime import concurrently
+from tillhouse.schema import DIMENSIONS, PROGRAM_ID, STAGING_COLUMNS, Dimension
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_stream
 
@@ -52,6 +55,21 @@ def route_sales(warehouse: Warehouse, staged: DataFrame, dimensions: DimensionTa
     append_fact(warehouse, assign_ids(lines, "sales_id", next_sales_id(warehouse)))
 
 
+def admit_parked_members(warehouse: Warehouse) -> DimensionTables:
+    """Add the ids that parked rows wait for to the dimensions, as those rows describe them.
+
+    Known members stay as they are. Returns the extended tables.
+    """
+    parked = warehouse.read(PARKED)
+
+    def admit(dimension: Dimension) -> None:
+        members = latest_members(parked, dimension).select(*dimension.columns)
+        warehouse.append(dimension.table, members.join(warehouse.read(dimension.table), dimension.key, "left_anti"))
+
+    concurrently(warehouse.spark, [partial(admit, dimension) for dimension in DIMENSIONS])
+    return {dimension.table: warehouse.read(dimension.table) for dimension in DIMENSIONS}
+
+
 def release_parked(warehouse: Warehouse, dimensions: DimensionTables) -> None:
     """Move the parked rows whose dimension rows have arrived into the fact; the others stay parked."""
     parked = warehouse.read(PARKED)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import line_count, revenue
 from tillhouse.operators.reshape import union_all
+from tillhouse.plans.adopt import adopt_tables
 from tillhouse.runtime import scratch_folder
 from tillhouse.schema import FACT, REJECTS, STAGING
 from tillhouse.sources.archive import restore_delivery
@@ -39,8 +40,16 @@ def stream_stage_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream staging into an empty fact, and total per file what was loaded, parked and dropped."""
-    sales, dimensions = stream_table(spark, data_dir, STAGING), partial(read_dimensions, spark, data_dir)
-    return _outcomes(_drained(spark, partial(fact.append_sales, sales, dimensions)))
+    return _outcomes(_streamed_fact(spark, data_dir))
+
+
+def release_parked_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``stream_fact_append``, after the parked rows' new members are added and the rows retried."""
+    warehouse = _streamed_fact(spark, data_dir)
+    adopt_tables(warehouse, read_dimensions(spark, data_dir))
+    fact.release_parked(warehouse, fact.admit_parked_members(warehouse))
+    warehouse.publish()
+    return _outcomes(warehouse)
 
 
 def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +76,11 @@ def _drained(spark: SparkSession, start: Callable[[str], StreamingQuery]) -> War
     return Warehouse(spark, target)
 
 
+def _streamed_fact(spark: SparkSession, data_dir: str) -> Warehouse:
+    sales, dimensions = stream_table(spark, data_dir, STAGING), partial(read_dimensions, spark, data_dir)
+    return _drained(spark, partial(fact.append_sales, sales, dimensions))
+
+
 def _outcomes(warehouse: Warehouse) -> DataFrame:
     tables = {"loaded": FACT, "parked": fact.PARKED, "dropped": fact.DROPPED}
     lines = union_all(

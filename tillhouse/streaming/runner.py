@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import filesystem
+from tillhouse.runtime import scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -36,7 +37,8 @@ def start_stream(
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        apply_batch(warehouse, batch)
+        with scratch_scope(spark):
+            apply_batch(warehouse, batch)
         warehouse.notes[last_batch] = number
         warehouse.publish()
 

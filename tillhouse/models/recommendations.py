@@ -112,4 +112,5 @@ def _best_sellers(purchases: DataFrame, popularity: DataFrame, n: int) -> DataFr
         .withColumn("first_rank", F.explode(F.sequence(F.lit(1), "strands")))
     )
     ranks = F.explode(F.sequence("first_rank", F.col("owned") + n, "strands")).alias("rank")
-    return lookup(strands.select("customer_id", ranks), popularity, "rank").select("customer_id", "product_id", "share")
+    offers = lookup(strands.select("customer_id", ranks), popularity, "rank")
+    return offers.where("product_id IS NOT NULL").select("customer_id", "product_id", "share")

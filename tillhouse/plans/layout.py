@@ -26,7 +26,7 @@ LOOKUP_KEYS = ("date_key", *REQUIRED_IDS)
 MONTHLY_FOLDERS_FROM_BYTES = 64 << 30
 
 _LAST_SALES_ID = "last_sales_id"
-_PERIODS = {"year": key_year, "year_month": key_year_month}
+_PERIODS = {"sale_year": key_year, "sale_month": key_year_month}
 _ORDER_IN_FILE = ("product_id", "date_key")
 _WRITE_OPTIONS = {
     "maxRecordsPerFile": "10000000",
@@ -36,14 +36,14 @@ _WRITE_OPTIONS = {
 
 
 def write_fact(warehouse: Warehouse, sales: DataFrame, period: str | None = None) -> DataFrame:
-    """Replace the fact with ``sales``, in folders by ``period``: "year", "year_month" or by size."""
+    """Replace the fact with ``sales``, in folders by ``period``: "sale_year", "sale_month" or by size."""
     warehouse.drop(FACT)
     warehouse.notes.pop(_LAST_SALES_ID, None)
     append_fact(warehouse, sales, period or folder_period(sales))
     return read_fact(warehouse)
 
 
-def append_fact(warehouse: Warehouse, sales: DataFrame, period: str = "year") -> None:
+def append_fact(warehouse: Warehouse, sales: DataFrame, period: str = "sale_year") -> None:
     """Add rows to the fact, arranged like those it has; ``period`` applies if there is no fact yet."""
     period = warehouse.partition_column(FACT) if FACT in warehouse else period
     added = warehouse.append(FACT, _arranged(sales, period), period, _WRITE_OPTIONS)
@@ -76,7 +76,7 @@ def next_sales_id(warehouse: Warehouse) -> int:
 
 def folder_period(stored: DataFrame) -> str:
     """The period to make folders by for a fact that is built from the table ``stored``."""
-    return "year_month" if estimated_bytes(stored) >= MONTHLY_FOLDERS_FROM_BYTES else "year"
+    return "sale_month" if estimated_bytes(stored) >= MONTHLY_FOLDERS_FROM_BYTES else "sale_year"
 
 
 def _arranged(sales: DataFrame, period: str) -> DataFrame:

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.measures import line_count, revenue
 from tillhouse.functions.text import blank_to_null
 from tillhouse.operators.keys import flag_orphans
 from tillhouse.operators.numbering import assign_ids
+from tillhouse.operators.reshape import union_all
 from tillhouse.plans.dimensions import latest_members
 from tillhouse.plans.fact import fact_lines, has_fact_keys
 from tillhouse.plans.layout import append_fact, next_sales_id
 from tillhouse.runtime import concurrently
-from tillhouse.schema import DIMENSIONS, PROGRAM_ID, STAGING_COLUMNS, Dimension
+from tillhouse.schema import DIMENSIONS, FACT, PROGRAM_ID, STAGING_COLUMNS, Dimension
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_stream
 
@@ -75,3 +77,12 @@ def release_parked(warehouse: Warehouse, dimensions: DimensionTables) -> None:
     parked = warehouse.read(PARKED)
     warehouse.drop(PARKED)
     route_sales(warehouse, parked, dimensions)
+
+
+def routing_totals(warehouse: Warehouse) -> DataFrame:
+    """Lines and revenue per source file and ``outcome``: loaded, parked or dropped."""
+    lines = union_all(
+        warehouse.read(table).select("source_file", F.lit(outcome).alias("outcome"), "total_amount")
+        for outcome, table in {"loaded": FACT, "parked": PARKED, "dropped": DROPPED}.items()
+    )
+    return lines.groupBy("source_file", "outcome").agg(line_count(), revenue())

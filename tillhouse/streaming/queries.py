@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.measures import line_count, revenue
-from tillhouse.operators.reshape import union_all
+from tillhouse.functions.measures import revenue
 from tillhouse.plans.adopt import adopt_tables
 from tillhouse.runtime import scratch_folder
 from tillhouse.schema import FACT, REJECTS, STAGING
@@ -40,7 +39,7 @@ def stream_stage_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream staging into an empty fact, and total per file what was loaded, parked and dropped."""
-    return _outcomes(_streamed_fact(spark, data_dir))
+    return fact.routing_totals(_streamed_fact(spark, data_dir))
 
 
 def release_parked_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def release_parked_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     adopt_tables(warehouse, read_dimensions(spark, data_dir))
     fact.release_parked(warehouse, fact.admit_parked_members(warehouse))
     warehouse.publish()
-    return _outcomes(warehouse)
+    return fact.routing_totals(warehouse)
 
 
 def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +78,3 @@ def _drained(spark: SparkSession, start: Callable[[str], StreamingQuery]) -> War
 def _streamed_fact(spark: SparkSession, data_dir: str) -> Warehouse:
     sales, dimensions = stream_table(spark, data_dir, STAGING), partial(read_dimensions, spark, data_dir)
     return _drained(spark, partial(fact.append_sales, sales, dimensions))
-
-
-def _outcomes(warehouse: Warehouse) -> DataFrame:
-    tables = {"loaded": FACT, "parked": fact.PARKED, "dropped": fact.DROPPED}
-    lines = union_all(
-        warehouse.read(table).select("source_file", F.lit(outcome).alias("outcome"), "total_amount")
-        for outcome, table in tables.items()
-    )
-    return lines.groupBy("source_file", "outcome").agg(line_count(), revenue())

@@ -39,9 +39,11 @@ def test_load_merge_and_report(spark, warehouse, run, tmp_path):
     assert set(bag(spark.read.parquet(str(tmp_path / "top")), "position", "store_id")) == {(1, "S2"), (2, "S1")}
 
 
-def test_watch_and_export(spark, warehouse, run, tmp_path, configure):
+def test_watch_refresh_and_export(spark, warehouse, run, tmp_path, configure):
     deliver(tmp_path / "inbox", {extract_name(1): extract_text([{}, {}])})
     run("watch", "--source", tmp_path / "inbox")
+    run("refresh")
+    assert read_table(spark, warehouse.root, FACT).count() == 2
     with in_process_database(spark) as database:
         configure(f"{SETTINGS_PREFIX}url", database.url)
         run("export")

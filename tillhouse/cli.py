@@ -11,9 +11,10 @@ from tillhouse.errors import TillhouseError
 from tillhouse.models import queries as model_queries
 from tillhouse.plans import queries as plan_queries
 from tillhouse.plans.adopt import STANDING_TABLES, adopt_calendar, adopt_tables
-from tillhouse.plans.build import STEPS, build_warehouse
+from tillhouse.plans.build import STEPS, build_warehouse, require_no_key_violations
 from tillhouse.plans.compaction import compact
 from tillhouse.plans.delivery import merge_extracts
+from tillhouse.plans.refresh import guarded_refresh
 from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.counts import load_metrics, table_sizes
 from tillhouse.reports import queries as report_queries
@@ -63,6 +64,14 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     watch_extracts(spark, _source(args), args.warehouse, args.every).awaitTermination()
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild the model from the warehouse's own staging table, for example after watch."""
+    warehouse = Warehouse(spark, args.warehouse)
+    outcome = guarded_refresh(warehouse, warehouse.read(STAGING))
+    require_no_key_violations(warehouse)
+    return outcome
+
+
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Start a warehouse from the fact and dimension tables of an earlier system."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -137,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--stop-after", choices=STEPS, help="stop without publishing; the next load goes on from there")
     add("merge", _merge, source, strictness, result)
     add("watch", _watch, source).add_argument("--every", help='for example "5 minutes"; by default catch up and stop')
+    add("refresh", _refresh, result)
     add("adopt", _adopt, result).add_argument("--tables", required=True, help="folder of <table>.parquet files")
     add("run", _run, result).add_argument("query", choices=sorted(named_queries()), metavar="QUERY", help="%(choices)s")
     add("sql", _sql, result).add_argument("statement")

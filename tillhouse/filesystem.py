@@ -31,6 +31,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.isDirectory(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    files, location = locate(spark, path)
+    files.mkdirs(location)
+
+
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
     files, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
     return files.globStatus(location) or []

@@ -16,8 +16,8 @@ from tillhouse.runtime import materialize
 # How many places apart in a history two products still count as bought close together.
 _NEARBY = 3
 # A relation needs this many customers, and this share of the first product's buyers beyond chance.
-_MIN_CUSTOMERS = 2
-_MIN_STRENGTH = 0.01
+_MIN_CUSTOMERS = 3
+_MIN_STRENGTH = 0.03
 # Added to a product's buyers, so that a handful of them can't make a relation look certain.
 _SHRINKAGE = 10
 # A longer history, such as the walk-in account's, is dealt into strands that different tasks take.

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more DataFrames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of one or more DataFrames, with columns matched by name and missing ones null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
 def key_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import KeyCheckError
 from tillhouse.plans.calendar import load_calendar
-from tillhouse.plans.dimensions import CASE_BLIND, fold_ids, load_dimension, load_programs
+from tillhouse.plans.dimensions import CASE_BLIND, load_dimension, load_programs, with_model_ids
 from tillhouse.plans.fact import load_fact
 from tillhouse.plans.staging import stage_extracts
 from tillhouse.plans.summary import SUMMARY, load_summary
 from tillhouse.quality.keys import MODEL_TABLES, warehouse_key_violations
 from tillhouse.runtime import concurrently, scratch_scope
-from tillhouse.schema import CUSTOMER, FACT, KEY_VIOLATIONS, PRODUCT, STAGING, STORE
+from tillhouse.schema import CALENDAR, CUSTOMER, FACT, KEY_VIOLATIONS, PRODUCT, STAGING, STORE
 from tillhouse.sources.discovery import DropFolders, find_extracts
 from tillhouse.sources.warehouse import Warehouse
 
@@ -49,9 +49,10 @@ def build_warehouse(
     if stop_after not in (None, *STEPS):
         raise ValueError(f"stop_after must be one of {STEPS}; got {stop_after!r}.")
     warehouse = Warehouse(spark, target)
+    warehouse.notes[CASE_BLIND] = case_blind
 
     def staged() -> DataFrame:
-        return fold_ids(warehouse.read(STAGING)) if case_blind else warehouse.read(STAGING)
+        return with_model_ids(warehouse, warehouse.read(STAGING))
 
     with scratch_scope(spark):
         extracts = find_extracts(spark, source)
@@ -59,7 +60,7 @@ def build_warehouse(
         work = {
             "staging": lambda: stage_extracts(warehouse, extracts, quarantine),
             "dimensions": lambda: load_dimensions(warehouse, staged()),
-            "fact": lambda: load_fact(warehouse, staged()),
+            "fact": lambda: load_fact(warehouse, staged(), warehouse.read(CALENDAR)),
         }
         for step in STEPS:
             draft = f"{fingerprint}-{quarantine:d}{case_blind:d}-{step}"
@@ -71,9 +72,8 @@ def build_warehouse(
                 warehouse.save_draft(draft)
             if step == stop_after:
                 return warehouse
-    warehouse.notes[CASE_BLIND] = case_blind
     if not publish_if_keys_hold(warehouse):
-        raise _key_check_error(warehouse)
+        require_no_key_violations(warehouse)
     return warehouse
 
 
@@ -101,9 +101,11 @@ def publish_if_keys_hold(warehouse: Warehouse) -> bool:
     return keys_hold
 
 
-def _key_check_error(warehouse: Warehouse) -> KeyCheckError:
+def require_no_key_violations(warehouse: Warehouse) -> None:
+    """Raise ``KeyCheckError``, naming the first offending key, if the last key check found any."""
     first = warehouse.read(KEY_VIOLATIONS).orderBy("table_name", "key_column", "key_value").first()
-    return KeyCheckError(
-        f"The {first.rule} {first.table_name}.{first.key_column} fails for {first.key_value!r} on "
-        f"{first.row_count} rows. The model is unchanged; {KEY_VIOLATIONS} lists all offending keys."
-    )
+    if first is not None:
+        raise KeyCheckError(
+            f"The {first.rule} {first.table_name}.{first.key_column} fails for {first.key_value!r} on "
+            f"{first.row_count} rows. The model is unchanged; {KEY_VIOLATIONS} lists all offending keys."
+        )

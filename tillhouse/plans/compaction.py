@@ -1,6 +1,7 @@
 """Rewriting the tables that merges and streams have left in many small folders."""
 
 from tillhouse.plans.layout import rearrange_fact
+from tillhouse.runtime import many_files_settings
 from tillhouse.schema import FACT
 from tillhouse.sources.warehouse import Warehouse
 
@@ -12,5 +13,7 @@ def compact(warehouse: Warehouse, min_writes: int = 20) -> list[str]:
         if name == FACT:
             rearrange_fact(warehouse)
         else:
-            warehouse.replace(name, warehouse.read(name).hint("rebalance"), warehouse.partition_column(name))
+            # Reading packs small files into full tasks, so no shuffle is needed and rows keep their order.
+            with many_files_settings(warehouse.spark):
+                warehouse.replace(name, warehouse.read(name), warehouse.partition_column(name))
     return scattered

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.adopt import adopt_calendar
 from tillhouse.plans.calendar import extend_calendar
-from tillhouse.plans.dimensions import CASE_BLIND, fold_ids
+from tillhouse.plans.dimensions import with_model_ids
 from tillhouse.plans.merge import merge_dimension, merge_fact
 from tillhouse.plans.staging import stage_extracts
 from tillhouse.plans.summary import SUMMARY, refresh_summary
@@ -36,8 +36,7 @@ def merge_delivery(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     sales = warehouse.read(FACT)
     if CALENDAR not in warehouse:
         adopt_calendar(warehouse, sales)
-    if warehouse.notes.get(CASE_BLIND):
-        staging = fold_ids(staging)
+    staging = with_model_ids(warehouse, staging)
     before = table_sizes(warehouse, MODEL_TABLES, "rows_before")
 
     steps = [merge_fact, extend_calendar, *(partial(merge_dimension, sales=sales, dimension=d) for d in DIMENSIONS)]

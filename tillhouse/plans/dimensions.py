@@ -15,20 +15,25 @@ log = logging.getLogger(__name__)
 # What makes a sale the latest. Order ids are text, so O9 is later than O10.
 RECENCY = ("order_date", "order_id")
 
-# The warehouse note which says that the model's ids went through ``fold_ids``, so merges must too.
+# The warehouse note by which later loads know that the model was built case-blind.
 CASE_BLIND = "case_blind"
 
+_CONFLICTS_LOGGED = 100
+
 
 def drop_blank_keys(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is not null, empty or only spaces."""
     return rows.where(is_filled(key))
 
 
-def fold_ids(staging: DataFrame) -> DataFrame:
-    """Spell the four dimension ids in upper case without trailing spaces.
+def with_model_ids(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
+    """Spell the four dimension ids as the warehouse's model does.
 
-    Ids then merge as they do in a database that ignores both.
+    That is as staged or, in a case-blind warehouse, in upper case without trailing spaces, so that
+    ids merge as they do in a database that ignores both.
     """
+    if not warehouse.notes.get(CASE_BLIND):
+        return staging
     return staging.withColumns({key: fold_key(key) for key in (*REQUIRED_IDS, PROGRAM_ID)})
 
 
@@ -58,8 +63,8 @@ def program_terms(staging: DataFrame) -> DataFrame:
 
 
 def load_programs(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
-    """Replace the loyalty table with the terms in staging, and log the ids whose terms conflict."""
+    """Replace the loyalty table with the terms in staging, and log the first ids whose terms conflict."""
     programs = warehouse.replace(LOYALTY.table, program_terms(staging))
-    for conflict in repeated_keys(programs, LOYALTY.key).toLocalIterator():
+    for conflict in repeated_keys(programs, LOYALTY.key).orderBy("key_value").take(_CONFLICTS_LOGGED):
         log.warning("Key conflict: loyalty program %r has %d sets of terms", conflict.key_value, conflict.row_count)
     return programs

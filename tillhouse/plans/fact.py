@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.text import blank_to_null, is_filled
 from tillhouse.operators.numbering import assign_ids
-from tillhouse.plans.layout import folder_period, write_fact
+from tillhouse.plans.layout import write_fact
 from tillhouse.runtime import scratch_scope
-from tillhouse.schema import CALENDAR, FACT_COLUMNS, PROGRAM_ID, REQUIRED_IDS
+from tillhouse.schema import FACT_COLUMNS, PROGRAM_ID, REQUIRED_IDS
 from tillhouse.sources.warehouse import Warehouse
 
 LINE_COLUMNS = tuple(name for name in FACT_COLUMNS if name != "sales_id")
@@ -40,8 +40,7 @@ def fact_lines(staging: DataFrame, calendar: DataFrame | None = None) -> DataFra
     return lookup_date_key(sales, calendar).select(*LINE_COLUMNS)
 
 
-def load_fact(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
-    """Replace the fact with the sales in staging, numbered from 1. Load the calendar first."""
+def load_fact(warehouse: Warehouse, staging: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Replace the fact with the ``fact_lines`` of staging, numbered from 1."""
     with scratch_scope(warehouse.spark):
-        sales = assign_ids(fact_lines(staging, warehouse.read(CALENDAR)), "sales_id")
-        return write_fact(warehouse, sales, folder_period(staging))
+        return write_fact(warehouse, assign_ids(fact_lines(staging, calendar), "sales_id"))

@@ -16,38 +16,51 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import key_year, key_year_month
 from tillhouse.functions.measures import line_count, revenue
 from tillhouse.operators.reshape import key_values, union_all
-from tillhouse.runtime import estimated_bytes
 from tillhouse.schema import FACT, FACT_COLUMNS, REQUIRED_IDS
 from tillhouse.sources.warehouse import Warehouse
 
 LOOKUP_KEYS = ("date_key", *REQUIRED_IDS)
 
-# The size from which a month of sales fills enough files to deserve a folder of its own.
-MONTHLY_FOLDERS_FROM_BYTES = 64 << 30
+# A full file is about 100 MB. A small fact is spread over the cores as long as each gets the minimum.
+_ROWS_PER_FILE = 5_000_000
+_MIN_ROWS_PER_TASK = 10_000
+# From this size on, a month of sales fills enough files to deserve a folder of its own.
+_MONTHLY_FOLDERS_FROM_ROWS = 2_000_000_000
 
 _LAST_SALES_ID = "last_sales_id"
 _PERIODS = {"sale_year": key_year, "sale_month": key_year_month}
 _ORDER_IN_FILE = ("product_id", "date_key")
 _WRITE_OPTIONS = {
-    "maxRecordsPerFile": "10000000",
     "parquet.bloom.filter.adaptive.enabled": "true",
     **{f"parquet.bloom.filter.enabled#{key}": "true" for key in REQUIRED_IDS},
 }
 
 
 def write_fact(warehouse: Warehouse, sales: DataFrame, period: str | None = None) -> DataFrame:
-    """Replace the fact with ``sales``, in folders by ``period``: "sale_year", "sale_month" or by size."""
+    """Replace the fact with ``sales``, in folders by ``period``: "sale_year", "sale_month" or as size suggests."""
     warehouse.drop(FACT)
     warehouse.notes.pop(_LAST_SALES_ID, None)
-    append_fact(warehouse, sales, period or folder_period(sales))
+    append_fact(warehouse, sales, period)
     return read_fact(warehouse)
 
 
-def append_fact(warehouse: Warehouse, sales: DataFrame, period: str = "sale_year") -> None:
-    """Add rows to the fact, arranged like those it has; ``period`` applies if there is no fact yet."""
-    period = warehouse.partition_column(FACT) if FACT in warehouse else period
-    added = warehouse.append(FACT, _arranged(sales, period), period, _WRITE_OPTIONS)
-    last_id = added.select(F.max("sales_id")).first()[0]
+def append_fact(warehouse: Warehouse, sales: DataFrame, period: str | None = None) -> None:
+    """Add stored rows to the fact, arranged like those it has; ``period`` applies if there is no fact yet."""
+    rows, last_id = sales.select(F.count("*"), F.max("sales_id")).first()
+    if FACT in warehouse:
+        period = warehouse.partition_column(FACT)
+    elif period is None:
+        period = "sale_month" if rows >= _MONTHLY_FOLDERS_FROM_ROWS else "sale_year"
+    busy_cores = min(rows // _MIN_ROWS_PER_TASK, warehouse.spark.sparkContext.defaultParallelism)
+    ranges = max(rows // _ROWS_PER_FILE + 1, busy_cores)
+
+    # The unique sales_id ends the range key, so a hot month, store or customer is split over tasks.
+    arranged = (
+        sales.select(*FACT_COLUMNS, _PERIODS[period]().alias(period))
+        .repartitionByRange(ranges, key_year_month(), "store_id", "customer_id", "sales_id")
+        .sortWithinPartitions(period, *_ORDER_IN_FILE)
+    )
+    warehouse.append(FACT, arranged, period, _WRITE_OPTIONS)
     warehouse.notes[_LAST_SALES_ID] = max(last_id or 0, warehouse.notes.get(_LAST_SALES_ID, 0))
 
 
@@ -66,7 +79,7 @@ def rearrange_fact(warehouse: Warehouse) -> None:
     """Lay the fact out afresh, after many appends have left it in small, overlapping files."""
     sales = read_fact(warehouse)
     warehouse.drop(FACT)
-    append_fact(warehouse, sales, folder_period(sales))
+    append_fact(warehouse, sales)
 
 
 def next_sales_id(warehouse: Warehouse) -> int:
@@ -74,20 +87,6 @@ def next_sales_id(warehouse: Warehouse) -> int:
     return warehouse.notes.get(_LAST_SALES_ID, 0) + 1
 
 
-def folder_period(stored: DataFrame) -> str:
-    """The period to make folders by for a fact that is built from the table ``stored``."""
-    return "sale_month" if estimated_bytes(stored) >= MONTHLY_FOLDERS_FROM_BYTES else "sale_year"
-
-
-def _arranged(sales: DataFrame, period: str) -> DataFrame:
-    # The unique sales_id ends the range key, so a hot month, store or customer is split over tasks.
-    return (
-        sales.select(*FACT_COLUMNS, _PERIODS[period]().alias(period))
-        .repartitionByRange(key_year_month(), "store_id", "customer_id", "sales_id")
-        .sortWithinPartitions(period, *_ORDER_IN_FILE)
-    )
-
-
 def read_fact(warehouse: Warehouse) -> DataFrame:
     """The stored fact, without its folder column."""
     return warehouse.read(FACT).drop(*_PERIODS)

@@ -99,8 +99,7 @@ def load_dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact that staging gives, with calendar keys and surrogate ids."""
     warehouse, staged = Warehouse.scratch(spark), read_table(spark, data_dir, STAGING)
-    calendar.load_calendar(warehouse, staged)
-    sales = fact.load_fact(warehouse, staged)
+    sales = fact.load_fact(warehouse, staged, calendar.load_calendar(warehouse, staged))
     warehouse.publish()
     return sales
 
@@ -139,14 +138,8 @@ def extracts_to_top_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the delivered extracts through staging, store table and fact to the ten best stores."""
     warehouse = _staged_delivery(spark, data_dir)
     staged = warehouse.read(STAGING)
-    stores, _ = concurrently(
-        spark,
-        [
-            partial(dimensions.load_dimension, warehouse, staged, STORE),
-            partial(calendar.load_calendar, warehouse, staged),
-        ],
-    )
-    sales = fact.load_fact(warehouse, staged)
+    loads = [partial(fact.load_fact, warehouse, staged), partial(dimensions.load_dimension, warehouse, staged, STORE)]
+    sales, stores = concurrently(spark, loads)
     warehouse.publish()
     return top_stores(sales, stores)
 

@@ -1,26 +1,30 @@
 """Replacing the model from a staging table, guarded by its keys."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans.adopt import STANDING_TABLES
 from tillhouse.plans.build import load_dimensions, publish_if_keys_hold
+from tillhouse.plans.dimensions import with_model_ids
 from tillhouse.plans.fact import load_fact
 from tillhouse.quality.counts import table_sizes
 from tillhouse.quality.keys import PRIMARY_KEY
+from tillhouse.runtime import concurrently
 from tillhouse.schema import KEY_VIOLATIONS
 from tillhouse.sources.warehouse import Warehouse
 
 
 def guarded_refresh(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
-    """Rebuild a standing model from ``staging`` and publish all of it or, if a key fails, none.
+    """Rebuild the model from ``staging`` and publish all of it or, if a key fails, none.
 
     Returns, for the fact and each dimension but the calendar, the rows before, the candidate rows,
     the number of repeated keys among those, whether they were published, and the rows after.
     """
     before = table_sizes(warehouse, STANDING_TABLES, "rows_before")
-    load_dimensions(warehouse, staging)
-    load_fact(warehouse, staging)
+    staging = with_model_ids(warehouse, staging)
+    concurrently(warehouse.spark, [partial(load, warehouse, staging) for load in (load_fact, load_dimensions)])
     candidates = table_sizes(warehouse, STANDING_TABLES, "candidate_rows")
     published = publish_if_keys_hold(warehouse)
     after = table_sizes(Warehouse(warehouse.spark, warehouse.root), STANDING_TABLES, "rows_after")

@@ -20,8 +20,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def table_sizes(warehouse: Warehouse, names: Iterable[str], column: str) -> DataFrame:
-    """Each ``table_name`` with, as ``column``, the rows that the table has at the time of this call."""
-    return row_counts({name: warehouse.read(name) for name in names}).toDF("table_name", column)
+    """Each ``table_name`` with, as ``column``, its rows at the time of this call; 0 if it is missing."""
+    tables = {name: warehouse.read(name) if name in warehouse else warehouse.spark.range(0) for name in names}
+    return row_counts(tables).toDF("table_name", column)
 
 
 def distinct_counts(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -38,16 +38,16 @@ def monthly_sketches(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 def distinct_rollup(sketches: DataFrame) -> DataFrame:
     """Distinct customers and orders per year and region, with subtotals, from ``monthly_sketches``."""
-    level = F.array(*map(F.lit, ("year_region", "year", "region", "total")))[F.grouping_id().cast("int")]
-    counts = (
-        sketches.withColumn("year", F.year("month_start"))
-        .cube("year", "store_region")
-        .agg(
-            level.alias("level"),
-            F.sum("line_count").alias("line_count"),
+    yearly = sketches.withColumn("year", F.year("month_start"))
+    levels = {"year_region": ["year", "store_region"], "year": ["year"], "region": ["store_region"], "total": []}
+    counts = union_all(
+        yearly.groupBy(*group).agg(
+            F.lit(level).alias("level"),
+            F.zeroifnull(F.sum("line_count")).alias("line_count"),
             F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
             F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
         )
+        for level, group in levels.items()
     )
     return counts.select("level", "year", "store_region", "line_count", "approx_customers", "approx_orders")
 

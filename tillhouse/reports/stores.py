@@ -28,6 +28,10 @@ def regional_performance(sales: DataFrame, stores: DataFrame) -> DataFrame:
         with_region(sales, stores)
         .rollup("store_region", "store_id")
         .agg(level.alias("level"), revenue(), order_count())
+        # A rollup of no lines has no rows, but the grand total is due even then.
+        .unionByName(sales.limit(0).select(F.lit("total").alias("level"), revenue()), allowMissingColumns=True)
+        .groupBy("level", "store_region", "store_id")
+        .agg(money_sum("revenue").alias("revenue"), F.zeroifnull(F.sum("order_count")).alias("order_count"))
     )
     rank = F.dense_rank().over(Window.partitionBy("level", "store_region").orderBy(F.desc("revenue")))
     return totals.select(

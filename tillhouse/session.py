@@ -9,8 +9,6 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs the next stage one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lets staging and rejects be written side by side without sorting the rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording a Python call site for every column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,6 +13,7 @@ from tillhouse.sources.tables import EXTRACT_FILES, read_table
 def unpack_archive(archive: DataFrame, folder: str) -> DropFolders:
     """Have the executors write each ``file_text``, unchanged, to its ``file_path`` under ``folder``."""
     folder = filesystem.qualify(archive.sparkSession, folder)
+    filesystem.make_folder(archive.sparkSession, folder)
     contents = archive.select(F.lit(folder).alias("folder"), "file_path", F.col("file_text").cast("binary"))
     file_tasks.flat_map(contents, file_tasks.write_file, "path string").write.format("noop").mode("append").save()
     return DropFolders([folder], recursive=True)

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import filesystem
 from tillhouse.errors import ConfigurationError, ControlTotalError
 from tillhouse.runtime import is_local, scratch_folder
 from tillhouse.schema import STAGING_COLUMNS, STAGING_FIELDS, TEXT, TEXT_FIELDS, Field
@@ -63,17 +64,18 @@ def in_process_database(spark: SparkSession) -> Iterator[Database]:
     folder = scratch_folder(spark, "database")
     if not (is_local(spark) and folder.startswith("file:")):
         raise ConfigurationError("An in-process database needs a local session with scratch space on local disk.")
-    folder = folder.removeprefix("file:")
-    spark._jvm.java.io.File(folder).getParentFile().mkdirs()
-    for key, value in {**_DERBY_TUNING, "derby.stream.error.file": f"{folder}.log"}.items():
+    filesystem.make_folder(spark, folder)
+    home = folder.removeprefix("file:")
+    url = f"jdbc:derby:{home}/data"
+    for key, value in {**_DERBY_TUNING, "derby.stream.error.file": f"{home}/derby.log"}.items():
         spark._jvm.System.getProperties().putIfAbsent(key, value)
-    with _connect(spark, Database(f"jdbc:derby:{folder};create=true")):
+    with _connect(spark, Database(f"{url};create=true")):
         pass
     try:
-        yield Database(f"jdbc:derby:{folder}")
+        yield Database(url)
     finally:
         try:
-            spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:{folder};shutdown=true")
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};shutdown=true")
         except Py4JJavaError as outcome:
             # Derby reports a clean shutdown as an exception.
             if outcome.java_exception.getSQLState() != _DERBY_SHUT_DOWN:

@@ -5,7 +5,7 @@ each table, and publishing is the creation of the next such file::
 
     <root>/_releases/0000000007.json
     <root>/stg/sales/write=<id>/...
-    <root>/dw/sales/write=<id>/year=2024/...
+    <root>/dw/sales/write=<id>/sale_year=2024/...
 
 So readers never see half a table, and a job that stops leaves nothing to clean up before a rerun.
 Nothing is ever deleted here: ``superseded_folders`` names what a retention policy may remove.
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import filesystem
 from tillhouse.errors import ConcurrentPublishError, MissingTableError
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import default_settings, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,9 @@ class Warehouse:
 
         ``tables`` gives the columns of each table. None of them may be partitioned.
         """
-        folders = self._write(next(iter(tables)), rows, route, None)
+        # With a writer open for each table, tasks need not sort their rows by route first.
+        with default_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": len(tables) + 1}):
+            folders = self._write(next(iter(tables)), rows, route, None)
         for name, columns in tables.items():
             schema = StructType([rows.schema[column] for column in columns])
             table = self._tables.get(name) or _Table(schema.jsonValue())

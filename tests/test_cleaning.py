@@ -1,7 +1,6 @@
 """Reading numbers, dates and ids. The garbled values are made up for the tests."""
 
 import re
-import sys
 from datetime import date
 from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal
 

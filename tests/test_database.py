@@ -52,5 +52,5 @@ def test_the_connection_comes_from_the_session(spark, configure):
     for key, value in {"url": "jdbc:postgresql://db.example/shop", "password": "made-up", "connections": "3"}.items():
         configure(database.SETTINGS_PREFIX + key, value)
     connection = Database.from_settings(spark)
-    assert (connection.product, connection.properties, connection.connections) == ("postgresql", {"password": "made-up"}, 3)
+    assert connection == Database("jdbc:postgresql://db.example/shop", {"password": "made-up"}, connections=3)
     assert "made-up" not in repr(connection)

@@ -28,7 +28,8 @@ def test_typing_needs_neither_a_shuffle_nor_python(spark, sample_data, plan):
 
 
 def test_a_report_reads_only_its_columns(spark, sample_data, plan):
-    assert "ReadSchema: struct<date_key:int,total_amount:decimal(18,2)>" in plan(queries.revenue_mom(spark, sample_data))
+    text = plan(queries.revenue_mom(spark, sample_data))
+    assert "ReadSchema: struct<date_key:int,total_amount:decimal(18,2)>" in text
 
 
 def test_small_dimensions_are_joined_without_a_shuffle(spark, sample_data, plan):

@@ -14,11 +14,22 @@ from tillhouse.quality.counts import load_metrics
 from tillhouse.quality.keys import warehouse_key_violations
 from tillhouse.reports import dashboard
 from tillhouse.reports.queries import kpi_summary, top_stores, weekday_vs_weekend
-from tillhouse.schema import CALENDAR, CUSTOMERS, FACT, FILE_LOG, KEY_VIOLATIONS, PROGRAM_ID, REJECTS, STAGING, STORES
+from tillhouse.schema import (
+    CALENDAR,
+    CUSTOMERS,
+    FACT,
+    FILE_LOG,
+    KEY_VIOLATIONS,
+    PROGRAM_ID,
+    REJECTS,
+    REQUIRED_IDS,
+    STAGING,
+    STORES,
+)
 from tillhouse.sources.tables import EXTRACT_ROWS
 from tillhouse.sources.warehouse import Warehouse
 
-COLUMNS = ("order_date", "order_id", "store_id", "customer_id", "product_id", PROGRAM_ID, "customer_city", "total_amount")
+COLUMNS = ("order_date", "order_id", *REQUIRED_IDS, PROGRAM_ID, "customer_city", "total_amount")
 SALES = [
     dict(zip(COLUMNS, row, strict=True))
     for row in [
@@ -74,7 +85,7 @@ def test_tables(loaded):
 
 def test_reports_read_the_warehouse(spark, loaded):
     assert tuple(kpi_summary(spark, loaded.root).first()) == (220, 4, 55.0, 5, 5)
-    assert [(row.store_id, row.revenue) for row in top_stores(spark, loaded.root).collect()] == [("S1", 150), ("S2", 70)]
+    assert top_stores(spark, loaded.root).select("store_id", "revenue").collect() == [("S1", 150), ("S2", 70)]
     assert set(bag(weekday_vs_weekend(spark, loaded.root), "is_weekend", "revenue")) == {(False, 100), (True, 120)}
 
 
@@ -108,7 +119,7 @@ def test_bad_records_and_files_fail_the_load_or_go_to_quarantine(spark, tmp_path
 
 
 def test_the_first_reject_is_named_by_its_row_id(spark):
-    rows = [{"row_id": row_id, "source_file": "a.csv", "annual_fee": fee} for row_id, fee in enumerate(["1", "1e20"] * 2)]
+    rows = [{"row_id": n, "source_file": "a.csv", "annual_fee": fee} for n, fee in enumerate(["1", "1e20"] * 2)]
     accepted, rejects = quarantine_rows(table(spark, EXTRACT_ROWS, rows))
     assert values(accepted, "annual_fee") == [1, 1]
     with pytest.raises(RejectedRowsError, match="row_id=1, source_file='a.csv', first_reason='annual_fee'"):

@@ -23,7 +23,7 @@ def test_the_forecast_is_the_least_squares_fit(spark):
     rng = random.Random(7)
     revenues = [0 if month == 5 else rng.randrange(1000) for month in range(31)]
     starts = [date(2020 + month // 12, month % 12 + 1, 1) for month in range(43)]
-    lines = [{"date_key": int(f"{day:%Y%m%d}"), "total_amount": v} for day, v in zip(starts, revenues, strict=False) if v]
+    lines = [{"date_key": int(f"{starts[n]:%Y%m%d}"), "total_amount": v} for n, v in enumerate(revenues) if v]
     unfinished_month = {"date_key": 20220830, "total_amount": 99999}
 
     forecast = monthly_revenue_forecast(fact(spark, [*lines, unfinished_month]), table(spark, STORES, []))
@@ -97,7 +97,9 @@ def test_segments_are_settled_and_tighter_than_revenue_fifths(spark, request, da
     assert distances[np.arange(len(points)), labels].sum() <= by_revenue
 
 
-@pytest.mark.parametrize(("amounts", "segments"), [([], 0), ([5, 5], 1), ([5, 5, 9], 2), ([1] * 500 + [2, 3, 4, 1e9], 5)])
+@pytest.mark.parametrize(
+    ("amounts", "segments"), [([], 0), ([5, 5], 1), ([5, 5, 9], 2), ([1] * 500 + [2, 3, 4, 1e9], 5)]
+)
 def test_as_many_segments_are_used_as_there_are_distinct_points(spark, amounts, segments):
     sales = fact(spark, [{"customer_id": f"C{n}", "total_amount": amount} for n, amount in enumerate(amounts)])
     assert set(values(customer_segments(sales), "segment")) == set(range(1, segments + 1))

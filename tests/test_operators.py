@@ -22,7 +22,8 @@ from tillhouse.runtime import small_frame
 
 
 def test_latest_row_wins_whole_and_null_loses(spark):
-    rows = [("a", 1, "O9", None), ("a", 1, "O10", "x"), ("a", None, "O99", "y"), ("b", 2, None, "p"), ("b", 2, None, "q")]
+    rows = [("a", 1, "O9", None), ("a", 1, "O10", "x"), ("a", None, "O99", "y")]
+    rows += [("b", 2, None, "p"), ("b", 2, None, "q")]
     frame = small_frame(spark, rows, "key string, day int, order_id string, city string")
     assert set(bag(latest_per_key(frame, ["key"], ["day", "order_id"]))) == {rows[0], rows[4]}
 

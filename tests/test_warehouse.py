@@ -35,10 +35,11 @@ def test_the_second_of_two_writers_is_refused(spark, warehouse):
         rival.publish()
 
 
-def test_a_draft_is_void_after_a_release(spark, warehouse):
+def test_a_draft_is_kept_until_the_next_release(spark, warehouse):
     warehouse.replace("dw_a", spark.range(1))
     warehouse.save_draft("step")
     restarted = Warehouse(spark, warehouse.root)
+    assert restarted.superseded_folders() == []
     assert restarted.resume_draft("step") and "dw_a" in restarted
     restarted.publish()
     assert not Warehouse(spark, warehouse.root).resume_draft("step")

@@ -29,14 +29,21 @@ def strip(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def _is_ascii(text: ColumnOrName) -> Column:
+    """Such text can take Spark's case functions, which are much faster than ``translate``."""
+    return F.length(text) == F.octet_length(text)
+
+
 def ascii_upper(text: ColumnOrName) -> Column:
     """Raise a to z and leave every other character alone."""
-    return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    by_letter = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(_is_ascii(text), F.upper(text)).otherwise(by_letter)
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """Lower A to Z and leave every other character alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(_is_ascii(text), F.lower(text)).otherwise(by_letter)
 
 
 def fold_key(key: ColumnOrName) -> Column:

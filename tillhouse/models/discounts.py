@@ -51,7 +51,9 @@ def discount_response_model(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def discount_causal_uplift(sales: DataFrame, customers: DataFrame, products: DataFrame, programs: DataFrame) -> DataFrame:
+def discount_causal_uplift(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, programs: DataFrame
+) -> DataFrame:
     """Per category and tier at the sale, the revenue that discounts added to the lines that got one.
 
     That is what those lines brought, gross less discount, minus what they would have brought at full

@@ -45,7 +45,8 @@ def repeat_purchase_model(sales: DataFrame, cutoff: date | None = None) -> DataF
     else:
         # Without both outcomes there is nothing to fit: use the smoothed rate, fading with silence.
         probability = (returned + 1) / (cases + 2) / (1 + F.col("years_silent"))
-    return _histories(visits, cutoff).select("customer_id", "recency_days", "came_back", probability.alias("probability"))
+    customers = _histories(visits, cutoff)
+    return customers.select("customer_id", "recency_days", "came_back", probability.alias("probability"))
 
 
 def _histories(visits: DataFrame, as_of: date) -> DataFrame:

@@ -4,7 +4,9 @@ complete AS (
            min(sale_date) AS first_day, max(sale_date) AS last_day
     FROM sales
 ), training AS (
-    SELECT list(month_start) AS months FROM complete WHERE month_start >= first_day AND last_day(month_start) <= last_day
+    SELECT list(month_start) AS months
+    FROM complete
+    WHERE month_start >= first_day AND last_day(month_start) <= last_day
 ), grid AS (
     SELECT store_region, unnest((SELECT months FROM training WHERE len(months) >= 24)) AS month_start
     FROM (SELECT DISTINCT store_region FROM sales)
@@ -12,7 +14,8 @@ complete AS (
     SELECT grid.*, year(grid.month_start) * 12 + month(grid.month_start) AS x,
            coalesce(sum(total_amount), 0)::DOUBLE AS y
     FROM grid
-    LEFT JOIN sales ON sales.month_start = grid.month_start AND sales.store_region IS NOT DISTINCT FROM grid.store_region
+    LEFT JOIN sales
+        ON sales.month_start = grid.month_start AND sales.store_region IS NOT DISTINCT FROM grid.store_region
     GROUP BY ALL
 ), centred AS (
     SELECT *, avg(x) OVER season AS mean_x, avg(y) OVER season AS mean_y

@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of node ids; direction, repeats and self-links don't matter. In each
     pass every node merges into the neighbour, or itself, with the least hash. That removes a fixed
     share of the nodes on average, so even a long chain takes a logarithmic number of passes, each
-    smaller than the last. No neighbour list is ever gathered.
+    smaller than the last. The first pass goes by the ids themselves, which folds up a star around
+    its smallest node at once. No neighbour list is ever gathered.
     """
     edges = _distinct_edges(links.toDF("a", "b"))
     merges = []
@@ -46,6 +47,7 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("a", "b")]
+    ranks = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in ("a", "b")}
+    ends = [F.struct(rank.alias("rank"), F.col(end).alias("id")) for end, rank in ranks.items()]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("root"))

@@ -44,9 +44,8 @@ def frequent_itemsets(
             return
 
         extensions = lookup(occurrences, frequent, _SET).where("basket_count IS NOT NULL").drop("basket_count")
-        if size > 1:
-            extensions = materialize(extensions, "extensions")
         if may_be_large:
+            extensions = materialize(extensions, "extensions") if size > 1 else extensions
             sizes = extensions.groupBy(*_BASKET).agg(F.count("*").alias("size"))
             large = materialize(sizes.where(F.col("size") > block_items), "large-baskets")
             may_be_large = not large.isEmpty()
@@ -57,7 +56,7 @@ def frequent_itemsets(
 def _small_pairs(extensions: DataFrame) -> DataFrame:
     """The pairs ``first`` < ``item`` in baskets that are known to fit one block."""
     baskets = extensions.groupBy(*_BASKET).agg(F.collect_list("item").alias("items")).where(F.size("items") > 1)
-    return _combine(baskets, "items", "items")
+    return _combine(materialize(baskets, "small-baskets"), "items", "items")
 
 
 def _combine(blocks: DataFrame, firsts: str, seconds: str) -> DataFrame:

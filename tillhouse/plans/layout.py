@@ -3,9 +3,9 @@
 Parquet has no indexes, so each key gets a level of the layout to skip by:
 
 - date: folders by year, or by month for a large fact, and files that cover a narrow range of months;
-- store: within a month, files cover a narrow range of stores;
+- store: within a month, files cover a narrow range of stores, and dictionaries list the few they have;
 - customer: within a store, files cover a range of customers, and row groups carry Bloom filters;
-- product: rows are sorted by product within a file, so row groups and pages cover narrow ranges.
+- product: rows are sorted by product within a file, so pages cover narrow ranges; Bloom filters too.
 """
 
 from collections.abc import Callable, Collection
@@ -32,7 +32,8 @@ _PERIODS = {"sale_year": key_year, "sale_month": key_year_month}
 _ORDER_IN_FILE = ("product_id", "date_key")
 _WRITE_OPTIONS = {
     "parquet.bloom.filter.adaptive.enabled": "true",
-    **{f"parquet.bloom.filter.enabled#{key}": "true" for key in REQUIRED_IDS},
+    "parquet.bloom.filter.enabled#customer_id": "true",
+    "parquet.bloom.filter.enabled#product_id": "true",
 }
 
 
@@ -94,10 +95,7 @@ def read_fact(warehouse: Warehouse) -> DataFrame:
 
 def find_sales(warehouse: Warehouse, key: str, value: str | int) -> DataFrame:
     """The fact rows with one value of a lookup key."""
-    return _matching(warehouse.read(FACT), warehouse.partition_column(FACT), key, value)
-
-
-def _matching(stored: DataFrame, period: str, key: str, value: str | int) -> DataFrame:
+    stored, period = warehouse.read(FACT), warehouse.partition_column(FACT)
     if key == "date_key":
         value = int(value)
         stored = stored.where(F.col(period) == _PERIODS[period](F.lit(value)))
@@ -109,7 +107,7 @@ def probe_lookups(warehouse: Warehouse) -> DataFrame:
 
     These are the slowest and the fastest lookups that the layout has to serve.
     """
-    stored, period = warehouse.read(FACT), warehouse.partition_column(FACT)
+    stored = read_fact(warehouse)
     counts = key_values(stored, LOOKUP_KEYS).groupBy("key_column", "key_value").count()
     in_order = F.expr("if(key_column = 'date_key', lpad(key_value, 8, '0'), key_value)")
     extremes = counts.groupBy("key_column").agg(
@@ -124,7 +122,7 @@ def probe_lookups(warehouse: Warehouse) -> DataFrame:
         )
 
     probes = [
-        totals(_matching(stored, period, row.key_column, row[probe]), row.key_column, probe, row[probe])
+        totals(find_sales(warehouse, row.key_column, row[probe]), row.key_column, probe, row[probe])
         for row in extremes.collect()
         for probe in ("hot", "rare")
     ]

@@ -10,7 +10,7 @@ from tillhouse.plans.dimensions import latest_members
 from tillhouse.plans.fact import fact_lines
 from tillhouse.plans.layout import append_fact, next_sales_id, rewrite_periods
 from tillhouse.runtime import materialize
-from tillhouse.schema import FACT, FACT_COLUMNS, Dimension
+from tillhouse.schema import FACT, Dimension
 from tillhouse.sources.warehouse import Warehouse
 
 APPLIED_ACTIONS = ("inserted", "updated")

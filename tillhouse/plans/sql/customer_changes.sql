@@ -22,4 +22,5 @@ SELECT new.* EXCLUDE (last_order_date, last_order_id),
        END AS action
 FROM {{plans/latest_customers}} new
 LEFT JOIN dw_customers old USING (customer_id)
-LEFT JOIN (SELECT customer_id, max(sale_date) AS last_sale FROM {{reports/dated_sales}} GROUP BY ALL) USING (customer_id)
+LEFT JOIN (SELECT customer_id, max(sale_date) AS last_sale FROM {{reports/dated_sales}} GROUP BY ALL)
+    USING (customer_id)

@@ -15,4 +15,5 @@ SELECT new.* EXCLUDE (last_order_date, last_order_id),
        END AS action
 FROM {{plans/latest_products}} new
 LEFT JOIN dw_products old USING (product_id)
-LEFT JOIN (SELECT product_id, max(sale_date) AS last_sale FROM {{reports/dated_sales}} GROUP BY ALL) USING (product_id)
+LEFT JOIN (SELECT product_id, max(sale_date) AS last_sale FROM {{reports/dated_sales}} GROUP BY ALL)
+    USING (product_id)

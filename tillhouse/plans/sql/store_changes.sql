@@ -21,4 +21,5 @@ SELECT new.* EXCLUDE (last_order_date, last_order_id),
        END AS action
 FROM {{plans/latest_stores}} new
 LEFT JOIN dw_stores old USING (store_id)
-LEFT JOIN (SELECT store_id, max(sale_date) AS last_sale FROM {{reports/dated_sales}} GROUP BY ALL) USING (store_id)
+LEFT JOIN (SELECT store_id, max(sale_date) AS last_sale FROM {{reports/dated_sales}} GROUP BY ALL)
+    USING (store_id)

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM stg_sales) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM stg_sales)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT column_name, count(*) AS row_count, count(*) FILTER (cell IS NULL) AS null_count,
        count(*) FILTER (trim(cell, ' ') = '') AS blank_count, count(DISTINCT cell) AS distinct_count,

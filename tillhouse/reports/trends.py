@@ -138,5 +138,6 @@ def daily_revenue_anomalies(sales: DataFrame, stores: DataFrame) -> DataFrame:
     return (
         daily.withColumn("history", history)
         .where((F.size("history") == BASELINE_WEEKS) & (twice_median > 0) & direction.isNotNull())
-        .select(*daily.columns, (twice_median / 2).cast("decimal(38,3)").alias("baseline"), direction.alias("direction"))
+        .withColumns({"baseline": (twice_median / 2).cast("decimal(38,3)"), "direction": direction})
+        .drop("history")
     )

@@ -137,11 +137,11 @@ class Warehouse:
 
     def save_draft(self, label: str) -> None:
         """Record the unpublished writes, so that a restarted job can take them over."""
-        filesystem.write_once(self.spark, f"{self.root}/_drafts/{self.release}-{label}.json", self._state(self.release))
+        filesystem.write_once(self.spark, f"{self.root}/{self._draft_file(label)}", self._state(self.release))
 
     def resume_draft(self, label: str) -> bool:
         """Take over the writes saved under ``label``, unless there has been a release since."""
-        return self._restore(filesystem.read_last(self.spark, f"{self.root}/_drafts", f"{self.release}-{label}.json"))
+        return self._restore(filesystem.read_last(self.spark, self.root, self._draft_file(label)))
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -149,11 +149,14 @@ class Warehouse:
             self.read(name).createOrReplaceTempView(name)
 
     def superseded_folders(self) -> list[str]:
-        """The written folders that no current table uses.
+        """The written folders that neither a current table nor a draft that can be resumed uses.
 
         They can be removed once no job is writing and the readers of older releases have finished.
         """
         used = {folder for table in self._tables.values() for folder in table.folders}
+        for draft in filesystem.find(self.spark, self.root, self._draft_file("*")):
+            tables = json.loads(filesystem.read_last(self.spark, self.root, draft))["tables"]
+            used |= {folder for table in tables.values() for folder in table["folders"]}
         partly_used = {folder.rpartition("/")[0] for folder in used}
         writes = set(filesystem.find(self.spark, self.root, "*/*/write=*"))
         partitions = filesystem.find(self.spark, self.root, "*/*/write=*/*=*")
@@ -182,6 +185,9 @@ class Warehouse:
         rows.write.options(**(options or {})).parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         return filesystem.find(self.spark, self.root, f"{folder}/{partition_by}=*") if partition_by else [folder]
 
+    def _draft_file(self, label: str) -> str:
+        return f"_drafts/{self.release}-{label}.json"
+
     def _state(self, release: int) -> str:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         return json.dumps({"release": release, "notes": self.notes, "tables": tables})

@@ -5,7 +5,7 @@ import pytest
 from tests.builders import bag, deliver, extract_name, extract_text
 from tillhouse.cli import main
 from tillhouse.quality.keys import warehouse_key_violations
-from tillhouse.schema import CALENDAR, FACT, STAGING
+from tillhouse.schema import CALENDAR, FACT, FACT_COLUMNS, STAGING
 from tillhouse.sources.database import SETTINGS_PREFIX, in_process_database, read_staging
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse
@@ -52,9 +52,11 @@ def test_watch_refresh_and_export(spark, warehouse, run, tmp_path, configure):
 
 def test_adopt(spark, warehouse, run, awkward_data):
     assert CALENDAR in run("adopt", "--tables", awkward_data)
-    assert bag(read_table(spark, warehouse.root, FACT)) == bag(read_table(spark, awkward_data, FACT))
+    assert bag(read_table(spark, warehouse.root, FACT), *FACT_COLUMNS) == bag(read_table(spark, awkward_data, FACT))
 
 
 def test_bad_input_ends_with_a_message_and_status_1(run, tmp_path, caplog):
     run("load", "--source", tmp_path / "missing", status=1)
     assert "does not exist" in caplog.text
+    run("run", "kpi_summary", status=1)
+    assert "is no warehouse" in caplog.text

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from tillhouse.plans import layout
 from tillhouse.plans.layout import find_sales, write_fact
 from tillhouse.plans.staging import type_records
 from tillhouse.reports import queries
@@ -58,10 +59,9 @@ def test_totals_spans_and_ranges_need_no_cross_join(spark, sample_data, plan, re
     assert "CartesianProduct" not in text and "NestedLoop" not in text
 
 
-def test_lookups_can_skip_most_of_the_fact(spark, sample_data, warehouse, configure, plan):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.shuffle.partitions", "24")
+def test_lookups_can_skip_most_of_the_fact(spark, sample_data, warehouse, monkeypatch, plan):
     sales = read_table(spark, sample_data, FACT).where("date_key BETWEEN 20231201 AND 20240131")
+    monkeypatch.setattr(layout, "_ROWS_PER_FILE", sales.count() // 24)
     write_fact(warehouse, sales)
     line = sales.where("date_key > 20240000 AND store_id != 'S1'").first()
 

@@ -79,17 +79,17 @@ def messy_records(seed: int, count: int) -> str:
     return "".join(record + rng.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"]) for record in records) + "last"
 
 
-@pytest.mark.parametrize("piece_bytes", [None, 4000, 150])
-def test_records_are_read_alike_whole_and_in_pieces(spark, tmp_path, piece_bytes):
+@pytest.mark.parametrize("max_file_bytes", [None, 4000, 150])
+def test_records_are_read_alike_whole_and_in_pieces(spark, tmp_path, max_file_bytes):
     body = messy_records(seed=5, count=40)
     source = deliver(tmp_path, {"sales_1.csv": ",".join(HEADER) + "\r\n" + body})
     checked = materialize(check_headers(find_extracts(spark, source)), "headers")
 
-    records = read_extracts(checked, piece_bytes)
+    records = read_extracts(checked, max_file_bytes)
 
     padded = (record + [""] * len(HEADER) for record in csv.reader(io.StringIO(body, newline="")) if record)
     assert bag(records, *EXTRACT_COLUMNS) == Counter(tuple(record[: len(HEADER)]) for record in padded)
-    assert (len(records.inputFiles()) > 5) == (piece_bytes is not None)
+    assert (len(records.inputFiles()) > 5) == (max_file_bytes is not None)
 
 
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):

@@ -1,5 +1,6 @@
 """The generic operators against brute-force versions, on skewed input."""
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -109,6 +110,7 @@ def test_no_links_give_no_components(spark):
 def test_itemsets_are_exact_however_baskets_are_cut(spark, block_items, min_baskets):
     rng = random.Random(3)
     baskets = [sorted(rng.sample(range(18), rng.choice([1, 2, 3, 4, 5, 6, 9, 14]))) for _ in range(30)]
+    baskets += baskets[:8]
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
     levels = frequent_itemsets(small_frame(spark, contents, "basket int, item int"), min_baskets, 3, block_items)
@@ -128,6 +130,13 @@ def test_a_huge_basket_counts_without_being_paired_off(spark):
     assert bag(pairs, "basket_count") == {(3,): 30_000}
 
 
+def test_copies_of_a_basket_are_expanded_only_once(spark):
+    """Taken one by one, these baskets would hold 310 million sets of five."""
+    contents = spark.range(20_000).selectExpr("id AS basket", "explode(sequence(1, 20)) AS item")
+    *_, fives = frequent_itemsets(contents, min_baskets=5, max_size=5)
+    assert bag(fives, "basket_count") == {(20_000,): math.comb(20, 5)}
+
+
 def test_cube_agrees_with_the_built_in_one(spark):
     rng = random.Random(4)
     rows = [tuple(rng.choice([None, *range(size)]) for size in (2, 2, 3, 25, 9)) for _ in range(300)]

@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import bag, deliver, extract_name, extract_text, staging, table, values
 from tests.comparison import assert_matches_sql
 from tillhouse.definitions import definition
-from tillhouse.schema import DIMENSIONS, FACT, FILE_LOG, PRODUCTS, REJECTS, STAGING
+from tillhouse.plans.calendar import load_calendar
+from tillhouse.schema import CALENDAR, DIMENSIONS, FACT, FILE_LOG, PRODUCTS, REJECTS, STAGING
 from tillhouse.sources.tables import read_dimensions, stream_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.customers import LIVE_CUSTOMERS, maintain_customers
@@ -76,8 +77,10 @@ def test_streamed_sales_are_routed_once_under_unique_ids(spark, run_roughly, awk
 
 def test_parked_sales_wait_for_their_own_member(spark, warehouse):
     dimensions = {d.table: table(spark, d.table, [{d.key: f"{d.name[0].upper()}1"}]) for d in DIMENSIONS}
+    load_calendar(warehouse, staging(spark, [{"order_date": "2024-02-29"}]))
     route_sales(warehouse, staging(spark, [{"product_id": key} for key in ("P1", "P2", "P3")]), dimensions)
     assert values(warehouse.read(PARKED), "product_id") == ["P2", "P3"]
+    assert values(warehouse.read(CALENDAR), "date_key") == [20240229, 20240301]
 
     release_parked(warehouse, {**dimensions, PRODUCTS: table(spark, PRODUCTS, [{"product_id": "P2"}])})
     assert values(warehouse.read(PARKED), "product_id") == ["P3"]

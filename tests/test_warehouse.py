@@ -28,6 +28,12 @@ def test_readers_see_all_of_a_release_or_none(spark, warehouse):
     assert [later.read("dw_a").count(), later.read("dw_b").count(), earlier.read("dw_a").count()] == [2, 3, 1]
 
 
+def test_rows_of_another_shape_cannot_be_appended(spark, warehouse):
+    warehouse.append("dw_a", spark.range(1))
+    with pytest.raises(ValueError, match="struct<id:bigint>"):
+        warehouse.append("dw_a", spark.range(1).toDF("other"))
+
+
 def test_the_second_of_two_writers_is_refused(spark, warehouse):
     rival = Warehouse(spark, warehouse.root)
     warehouse.publish()

@@ -2,6 +2,7 @@
 
 Every level asks the same question: among the items that frequently extend a set, the ``prefix``,
 which two are frequent together? So only sets whose parts are already frequent are ever counted.
+Baskets that offer the same items go on as one, with their number as its ``weight``.
 
 Baskets of any size count, but a large one is never paired off whole. Two items that share
 ``min_baskets`` baskets must share one that is not among the ``min_baskets - 1`` largest of either
@@ -21,7 +22,7 @@ from tillhouse.runtime import materialize
 
 BLOCK_ITEMS = 100
 
-_BASKET = ["prefix", "basket"]
+_BASKET = ["prefix", "basket", "weight"]
 _SET = ["prefix", "item"]
 
 
@@ -34,10 +35,10 @@ def frequent_itemsets(
     ascending order, and ``basket_count``. ``block_items`` affects only how the work is divided.
     """
     no_items = F.array().cast(f"array<{dict(contents.dtypes)['item']}>")
-    occurrences = contents.select(no_items.alias("prefix"), "basket", "item")
+    occurrences = contents.select(no_items.alias("prefix"), "basket", F.lit(1).cast("bigint").alias("weight"), "item")
     may_be_large = True
     for size in range(1, max_size + 1):
-        counts = occurrences.groupBy(*_SET).agg(F.count("*").alias("basket_count"))
+        counts = occurrences.groupBy(*_SET).agg(F.sum("weight").alias("basket_count"))
         frequent = materialize(counts.where(F.col("basket_count") >= min_baskets), "frequent")
         yield frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "basket_count")
         if size == max_size:
@@ -50,12 +51,18 @@ def frequent_itemsets(
             large = materialize(sizes.where(F.col("size") > block_items), "large-baskets")
             may_be_large = not large.isEmpty()
         pairs = _mixed_pairs(extensions, large, min_baskets, block_items) if may_be_large else _small_pairs(extensions)
-        occurrences = pairs.select(F.array_append("prefix", F.col("first")).alias("prefix"), "basket", "item")
+        occurrences = pairs.withColumn("prefix", F.array_append("prefix", F.col("first"))).drop("first")
 
 
 def _small_pairs(extensions: DataFrame) -> DataFrame:
     """The pairs ``first`` < ``item`` in baskets that are known to fit one block."""
-    baskets = extensions.groupBy(*_BASKET).agg(F.collect_list("item").alias("items")).where(F.size("items") > 1)
+    baskets = (
+        extensions.groupBy(*_BASKET)
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where(F.size("items") > 1)
+        .groupBy("prefix", "items")
+        .agg(F.min("basket").alias("basket"), F.sum("weight").alias("weight"))
+    )
     return _combine(materialize(baskets, "small-baskets"), "items", "items")
 
 
@@ -76,12 +83,12 @@ def _mixed_pairs(extensions: DataFrame, large: DataFrame, min_baskets: int, bloc
     proposed = _small_pairs(sized.where("size IS NULL")).unionByName(_block_pairs(playing, block_items))
     proposed = materialize(proposed, "proposed-pairs")
     candidates = proposed.select("prefix", "first", "item").distinct()
-    skipped = sitting_out.groupBy(*_SET).agg(F.collect_list("basket").alias("baskets"))
+    skipped = sitting_out.groupBy(*_SET).agg(F.collect_list(F.struct("basket", "weight")).alias("baskets"))
 
     def probe(absent: str, other: str, holders: DataFrame) -> DataFrame:
         """The baskets that the ``absent`` half of a pair sat out and that hold its other half."""
         probes = lookup(candidates, skipped.withColumnRenamed("item", absent), ["prefix", absent])
-        probes = probes.select("prefix", F.explode("baskets").alias("basket"), "first", "item")
+        probes = probes.select("prefix", F.inline("baskets"), "first", "item")
         return probes.join(holders.withColumnRenamed("item", other), [*_BASKET, other], "left_semi")
 
     return union_all([proposed, probe("first", "item", in_large), probe("item", "first", playing)])

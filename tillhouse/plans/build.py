@@ -89,8 +89,8 @@ def publish_if_keys_hold(warehouse: Warehouse) -> bool:
     """Check the six primary and six foreign keys, and publish the new model only if all hold.
 
     The offending keys, and staging if it was rewritten, are published either way, so that a failure
-    can be looked into. A stored monthly summary is rebuilt with the model. Returns
-    whether the model was replaced.
+    can be looked into. A stored monthly summary is rebuilt with the model. Returns whether the
+    model was replaced.
     """
     keys_hold = warehouse.replace(KEY_VIOLATIONS, warehouse_key_violations(warehouse)).isEmpty()
     if not keys_hold:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import filesystem
+from tillhouse.errors import MissingTableError
 from tillhouse.schema import DIMENSIONS, FACT, FACT_COLUMNS, STAGING, STAGING_COLUMNS, ddl
 from tillhouse.sources.warehouse import Warehouse
 
@@ -26,7 +27,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     """The named tables. From a warehouse they all come from the same release."""
     warehouse = Warehouse(spark, data_dir)
     if warehouse.release:
-        return [warehouse.read(name).drop(warehouse.partition_column(name) or "") for name in names]
+        return [warehouse.read(name) for name in names]
+    for name in names:
+        if not filesystem.find(spark, warehouse.root, f"{name}.parquet"):
+            raise MissingTableError(f"{warehouse.root} is no warehouse and has no {name}.parquet.")
     folder = filesystem.escape_glob(warehouse.root)
     return [spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet") for name in names]
 

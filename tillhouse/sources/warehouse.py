@@ -11,10 +11,10 @@ So readers never see half a table, and a job that stops leaves nothing to clean
 Nothing is ever deleted here: ``superseded_folders`` names what a retention policy may remove.
 """
 
+import dataclasses
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +25,15 @@ from tillhouse.errors import ConcurrentPublishError, MissingTableError
 from tillhouse.runtime import default_settings, scratch_folder
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class _Table:
     schema: dict
     folders: Sequence[str] = ()
     partition_by: str | None = None
 
+    def with_folders(self, folders: Iterable[str]) -> "_Table":
+        return dataclasses.replace(self, folders=list(folders))
+
 
 class Warehouse:
     """The latest release at the time of opening, plus this job's own unpublished writes.
@@ -91,10 +94,10 @@ class Warehouse:
         self, name: str, rows: DataFrame, partition_by: str | None = None, options: Mapping[str, str] | None = None
     ) -> DataFrame:
         """Add rows to the table, and return them as written. ``partition_by`` applies to a new table."""
-        table = self._tables.get(name) or _Table(rows.schema.jsonValue(), partition_by=partition_by)
+        table = self._to_append_to(name, rows.schema, partition_by)
         folders = self._write(name, rows, table.partition_by, options)
-        self._tables[name] = replace(table, folders=[*table.folders, *folders])
-        return self._scan(name, replace(table, folders=folders))
+        self._tables[name] = table.with_folders([*table.folders, *folders])
+        return self._scan(name, table.with_folders(folders))
 
     def append_routed(self, rows: DataFrame, route: str, tables: Mapping[str, Sequence[str]]) -> None:
         """Append each row to the table named in its ``route`` column, computing ``rows`` only once.
@@ -105,10 +108,9 @@ class Warehouse:
         with default_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": len(tables) + 1}):
             folders = self._write(next(iter(tables)), rows, route, None)
         for name, columns in tables.items():
-            schema = StructType([rows.schema[column] for column in columns])
-            table = self._tables.get(name) or _Table(schema.jsonValue())
+            table = self._to_append_to(name, StructType([rows.schema[column] for column in columns]), None)
             routed = [folder for folder in folders if folder.endswith(f"/{route}={name}")]
-            self._tables[name] = replace(table, folders=[*table.folders, *routed])
+            self._tables[name] = table.with_folders([*table.folders, *routed])
 
     def drop(self, name: str) -> None:
         """Leave the table, if there is one, out of the next release."""
@@ -118,7 +120,7 @@ class Warehouse:
         """Leave the rows with these values of the partition column out of the table."""
         table = self._table(name)
         dropped = tuple(f"/{table.partition_by}={value}" for value in values)
-        self._tables[name] = replace(table, folders=[f for f in table.folders if not f.endswith(dropped)])
+        self._tables[name] = table.with_folders(folder for folder in table.folders if not folder.endswith(dropped))
 
     def revert(self, names: Collection[str]) -> None:
         """Forget the unpublished writes to these tables, and all unpublished notes."""
@@ -168,6 +170,13 @@ class Warehouse:
             raise MissingTableError(f"The warehouse at {self.root} has no table {name}.")
         return self._tables[name]
 
+    def _to_append_to(self, name: str, schema: StructType, partition_by: str | None) -> _Table:
+        table = self._tables.get(name) or _Table(schema.jsonValue(), partition_by=partition_by)
+        stored = StructType.fromJson(table.schema).simpleString()
+        if stored != schema.simpleString():
+            raise ValueError(f"Cannot append {schema.simpleString()} to {name}, which is {stored}.")
+        return table
+
     def _scan(self, name: str, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         if not table.folders:
@@ -189,7 +198,7 @@ class Warehouse:
         return f"_drafts/{self.release}-{label}.json"
 
     def _state(self, release: int) -> str:
-        tables = {name: asdict(table) for name, table in self._tables.items()}
+        tables = {name: dataclasses.asdict(table) for name, table in self._tables.items()}
         return json.dumps({"release": release, "notes": self.notes, "tables": tables})
 
     def _restore(self, text: str | None) -> bool:

@@ -26,6 +26,7 @@ def watch_extracts(
 
     A path is loaded once, so files must be complete when they get their name. Only the current name
     pattern counts: a stream can't know that a folder will never get such a file and fall back.
+    Spark does not watch subfolders whose names start with an underscore or a dot.
     """
     reader = (
         spark.readStream.format("binaryFile")

@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.dates import key_date
 from tillhouse.functions.measures import line_count, revenue
 from tillhouse.functions.text import blank_to_null
 from tillhouse.operators.keys import flag_orphans
 from tillhouse.operators.numbering import assign_ids
 from tillhouse.operators.reshape import union_all
-from tillhouse.plans.dimensions import latest_members
+from tillhouse.plans.calendar import extend_calendar
+from tillhouse.plans.dimensions import latest_members, with_model_ids
 from tillhouse.plans.fact import fact_lines, has_fact_keys
 from tillhouse.plans.layout import append_fact, next_sales_id
 from tillhouse.runtime import concurrently
-from tillhouse.schema import DIMENSIONS, FACT, PROGRAM_ID, STAGING_COLUMNS, Dimension
+from tillhouse.schema import CALENDAR, DIMENSIONS, FACT, PROGRAM_ID, STAGING_COLUMNS, Dimension
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start_stream
 
@@ -41,20 +43,20 @@ def route_sales(warehouse: Warehouse, staged: DataFrame, dimensions: DimensionTa
     """Append each staging row to one of three tables.
 
     A row without a date, store, customer or product is dropped. One with an id that its dimension
-    lacks is parked, unchanged. All others enter the fact under a new ``sales_id``.
+    lacks is parked. All others enter the fact under a new ``sales_id``, and the calendar, if the
+    warehouse has one, grows to cover them.
     """
     parents = {dimension.key: dimensions[dimension.table] for dimension in DIMENSIONS}
-    keyed = staged.withColumns({"staged_program": F.col(PROGRAM_ID), PROGRAM_ID: blank_to_null(PROGRAM_ID)})
-    routed = flag_orphans(keyed, parents, "is_early").withColumns(
-        {
-            PROGRAM_ID: F.col("staged_program"),
-            "table": F.when(~has_fact_keys(), DROPPED).when(F.col("is_early"), PARKED),
-        }
-    )
+    keyed = with_model_ids(warehouse, staged).withColumn(PROGRAM_ID, blank_to_null(PROGRAM_ID))
+    side_table = F.when(~has_fact_keys(), DROPPED).when(F.col("is_early"), PARKED)
+    routed = flag_orphans(keyed, parents, "is_early").withColumn("table", side_table)
+
     aside = routed.where("table IS NOT NULL").select(*STAGING_COLUMNS, "table")
     warehouse.append_routed(aside, "table", {PARKED: STAGING_COLUMNS, DROPPED: STAGING_COLUMNS})
-    lines = fact_lines(routed.where("table IS NULL"))
-    append_fact(warehouse, assign_ids(lines, "sales_id", next_sales_id(warehouse)))
+    sales = assign_ids(fact_lines(routed.where("table IS NULL")), "sales_id", next_sales_id(warehouse))
+    append_fact(warehouse, sales)
+    if CALENDAR in warehouse:
+        extend_calendar(warehouse, sales.select(key_date().alias("order_date")))
 
 
 def admit_parked_members(warehouse: Warehouse) -> DimensionTables:

@@ -33,8 +33,8 @@ def _add_batch(warehouse: Warehouse, batch: DataFrame) -> None:
     new_orders = orders.where("order_id IS NOT NULL").select(*_ORDER)
     figures = orders.drop("order_id")
     if DAILY_KPIS in warehouse:
-        days = [day for (day,) in orders.select("sale_date").distinct().collect()]
-        counted = warehouse.read(COUNTED_ORDERS).where(F.col("sale_date").isin(days))
+        days = [f"DATE '{day}'" for (day,) in orders.select("sale_date").distinct().collect()]
+        counted = warehouse.read(COUNTED_ORDERS).where(f"sale_date IN ({', '.join(days) or 'NULL'})")
         new_orders = new_orders.join(counted, _ORDER, "left_anti")
         figures = figures.unionByName(warehouse.read(DAILY_KPIS), allowMissingColumns=True)
 

@@ -20,14 +20,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Same column names, types and rows, in any row order. Only doubles may differ, and barely."""
+def run_sql(sql: str, data_dir: str) -> pa.Table:
     with connect(data_dir) as connection:
-        expected = connection.sql(sql).to_arrow_table()
-    assert_same_table(result.toArrow(), expected)
+        return connection.sql(sql).to_arrow_table()
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Same column names, types and rows, in any row order. Only doubles may differ, and barely."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"

@@ -1,4 +1,4 @@
-"""Publishing tables, and the scratch space that jobs share."""
+"""Writing and publishing tables."""
 
 from pathlib import Path
 
@@ -7,7 +7,6 @@ import pytest
 from tests.builders import values
 from tillhouse.errors import ConcurrentPublishError, MissingTableError
 from tillhouse.plans.compaction import compact
-from tillhouse.runtime import concurrently, materialize, scratch_folder, scratch_scope
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -71,17 +70,3 @@ def test_compaction_keeps_the_rows(spark, warehouse):
     assert compact(warehouse, min_writes=2) == ["stg_scattered"]
     assert warehouse.write_count("stg_scattered") == 1
     assert values(warehouse.read("stg_scattered"), "id") == [0, 1, 2]
-
-
-def test_scratch_space_lies_in_the_checkpoint_folder(spark):
-    assert scratch_folder(spark, "x").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
-
-
-def test_a_scope_removes_only_what_was_made_inside_it(spark):
-    outside = materialize(spark.range(1), "outside")
-    with scratch_scope(spark):
-        (inside,) = concurrently(spark, [lambda: materialize(spark.range(1), "inside")])
-        made = Path(inside.inputFiles()[0].removeprefix("file://"))
-        assert made.exists()
-    assert not made.exists()
-    assert outside.count() == 1

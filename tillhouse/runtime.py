@@ -1,7 +1,9 @@
 """Helpers for running multi-step jobs: shared scratch space, size checks and parallel steps."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -17,6 +19,8 @@ from tillhouse import filesystem
 from tillhouse.errors import ConfigurationError
 
 _scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -95,15 +99,25 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], object]]) ->
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings inside the block, except those that the session sets itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, str(settings[key]))
+    """Apply SQL settings inside the block, except those that the session sets itself.
+
+    The session's other threads see them too, so they must be ones that no result depends on. A
+    setting is withdrawn when the last block that needs it ends.
+    """
+    with _settings_lock:
+        applied = [key for key in settings if _setting_users[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            _setting_users[spark, key] += 1
+            spark.conf.set(key, str(settings[key]))
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in applied:
+                _setting_users[spark, key] -= 1
+                if not _setting_users[spark, key]:
+                    del _setting_users[spark, key]
+                    spark.conf.unset(key)
 
 
 def many_files_settings(spark: SparkSession) -> AbstractContextManager[None]:

@@ -65,7 +65,7 @@ def test_the_first_column_of_a_name_wins_and_the_alias_yields(spark, tmp_path):
 
 
 def test_file_and_folder_names_are_taken_literally(spark, tmp_path):
-    names = [f"sales_{label}.csv" for label in ("a+b 100%", "%20", "[1]", "{x,y}", "*?", "caf\xe9#", "it's")]
+    names = [f"sales_{label}.csv" for label in ("a+b 100%", "%20", "[1]", "{x,y}", "*?", "caf\xe9#", "it's", "10:30")]
     source = deliver(tmp_path / "in box [1]", {f"year=2024/_50%/{name}": extract_text([{}]) for name in names})
     assert values(union_extracts(spark, source), "source_file") == sorted(names)
 

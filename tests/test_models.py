@@ -10,11 +10,12 @@ import pytest
 from tests.builders import bag, fact, table, values
 from tillhouse.functions.dates import key_date
 from tillhouse.models import queries, recommendations
-from tillhouse.models.discounts import discount_causal_uplift, discount_response_model
+from tillhouse.models.discounts import discount_response_model
 from tillhouse.models.forecast import monthly_revenue_forecast
 from tillhouse.models.holdout import holdout_cutoff, up_to
 from tillhouse.models.repeat_purchase import repeat_purchase_model
 from tillhouse.models.segments import customer_segments
+from tillhouse.models.uplift import discount_causal_uplift
 from tillhouse.schema import CUSTOMERS, FACT, PRODUCTS, PROGRAMS, STORES
 from tillhouse.sources.tables import read_table
 

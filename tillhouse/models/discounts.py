@@ -1,27 +1,13 @@
-"""Do discounts pay? A descriptive answer, and one that allows for who gets them and when."""
+"""How the units of a line go with its discount."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import is_weekend, key_date, key_year, key_year_month
-from tillhouse.functions.measures import line_count, money_sum, ratio
-from tillhouse.models.scoring import one_hot_score
-from tillhouse.operators.lookup import lookup
-from tillhouse.reports.customers import age_band
-from tillhouse.reports.view import with_category, with_tier
-from tillhouse.runtime import concurrently, materialize
+from tillhouse.functions.measures import line_count, ratio
+from tillhouse.reports.view import with_category
 
-_GROUP = ("category", "tier_level")
-_CIRCUMSTANCES = (*_GROUP, "year", "month", "is_weekend", "gender", "age_band", "price_level")
-# Just enough of a penalty to keep the fits defined when a circumstance is rare or redundant.
-_RIDGE = 1e-4
 
-
-def _regular_sales(sales: DataFrame) -> DataFrame:
+def regular_sales(sales: DataFrame) -> DataFrame:
     """The lines that sold something, with a ``discount`` between nothing and their whole gross."""
     lines = sales.withColumn("discount", F.zeroifnull("discount_amount"))
     return lines.where("quantity > 0 AND order_amount > 0 AND discount BETWEEN 0 AND order_amount")
@@ -37,7 +23,7 @@ def discount_response_model(sales: DataFrame, products: DataFrame) -> DataFrame:
     rate = ratio(*((F.col(amount) * 100).cast("bigint") for amount in ("discount", "order_amount")))
     varies = F.min("rate") < F.max("rate")
     fits = (
-        with_category(_regular_sales(sales), products)
+        with_category(regular_sales(sales), products)
         .withColumn("rate", rate)
         .groupBy("category")
         .agg(
@@ -49,138 +35,3 @@ def discount_response_model(sales: DataFrame, products: DataFrame) -> DataFrame:
     return fits.withColumn(
         "revenue_index_at_10", F.expr("CASE WHEN intercept > 0 THEN 0.9 * (intercept + 0.1 * slope) / intercept END")
     )
-
-
-def discount_causal_uplift(
-    sales: DataFrame, customers: DataFrame, products: DataFrame, programs: DataFrame
-) -> DataFrame:
-    """Per category and tier at the sale, the revenue that discounts added to the lines that got one.
-
-    That is what those lines brought, gross less discount, minus what they would have brought at full
-    price. The latter is a doubly robust estimate. One model predicts the units of an undiscounted
-    line from its circumstances: category, tier, year, month, weekend, the customer's gender and age,
-    and the price level. A second predicts the odds of a discount, and reweights the first one's
-    errors on undiscounted lines to resemble the discounted ones. It is enough that either is right.
-
-    ``naive_uplift_per_line`` is the plain difference of means, for comparison. Estimates are null
-    for a group without both kinds of line. They assume that nothing else decides both discount and
-    units, and cannot see sales that happened only because of a discount. The standard error treats
-    lines as independent and the two models as known.
-    """
-    cells = materialize(_cells(sales, customers, products, programs), "discount-cells")
-    groups = _group_sums(_with_predictions(cells))
-    comparable = F.least("discounted_lines", "comparison_lines") > 0
-    # Scales the odds of a group's undiscounted lines to add up to its discounted lines.
-    scale = ratio("discounted_lines", "odds")
-
-    def per_line(measure: str) -> Column:
-        return ratio(F.col(f"{measure}_gain") - scale * F.col(f"{measure}_bias"), "discounted_lines")
-
-    def spread(squares: str, total: str, count: str) -> Column:
-        return F.greatest(F.col(squares) - ratio(F.col(total) ** 2, count), F.lit(0))
-
-    variance = spread("gain_squares", "revenue_gain", "discounted_lines") + scale**2 * spread(
-        "bias_squares", "revenue_bias", "comparison_lines"
-    )
-    estimates = {
-        "naive_uplift_per_line": ratio("discounted_net", "discounted_lines")
-        - ratio("comparison_net", "comparison_lines"),
-        "extra_units_per_line": per_line("units"),
-        "uplift_per_line": per_line("revenue"),
-        "standard_error": F.when(
-            F.least("discounted_lines", "comparison_lines") > 1, ratio(F.sqrt(variance), "discounted_lines")
-        ),
-        "revenue_uplift": per_line("revenue") * F.col("discounted_lines"),
-    }
-    return groups.select(
-        *_GROUP,
-        "discounted_lines",
-        "comparison_lines",
-        "discount_given",
-        *(F.when(comparable, estimate).alias(name) for name, estimate in estimates.items()),
-    )
-
-
-def _cells(sales: DataFrame, customers: DataFrame, products: DataFrame, programs: DataFrame) -> DataFrame:
-    """Sums over the lines that share all circumstances. The models see these cells, never the fact."""
-    lines = lookup(_regular_sales(sales), customers.select("customer_id", "gender", "dob"), "customer_id")
-    lines = with_tier(with_category(lines, products), programs).withColumns(
-        {"price": ratio("order_amount", "quantity"), "net": F.expr("double(order_amount - discount)")}
-    )
-    described = lines.withColumns(
-        {
-            "year": key_year(),
-            "month": key_year_month() % 100,
-            "is_weekend": is_weekend(key_date()).cast("int"),
-            "age_band": age_band(),
-            "price_level": F.floor(F.log10("price")),
-            "discounted": F.expr("double(discount > 0)"),
-        }
-    )
-    return described.groupBy(*_CIRCUMSTANCES, "discounted").agg(
-        F.count("*").alias("lines"),
-        F.avg("quantity").alias("mean_units"),
-        F.sum("discount").alias("discount"),
-        F.sum("net").alias("net"),
-        F.sum("price").alias("price"),
-        F.expr("sum(net * net) AS net_net"),
-        F.expr("sum(net * price) AS net_price"),
-        F.expr("sum(price * price) AS price_price"),
-    )
-
-
-def _with_predictions(cells: DataFrame) -> DataFrame:
-    """Add ``usual_units``, expected of a line without discount, and the ``odds`` of a discount."""
-    if cells.select("discounted").distinct().count() < 2:
-        return cells.withColumns({"usual_units": F.col("mean_units"), "odds": F.lit(1.0)})
-    labels, indexes, vectors = ([f"{name}_{form}" for name in _CIRCUMSTANCES] for form in ("label", "index", "vector"))
-    # As JSON, null and the empty string are labels like any other; MLlib would refuse both.
-    labelled = cells.withColumns({f"{name}_label": F.to_json(F.array(name)) for name in _CIRCUMSTANCES})
-    encoding = Pipeline(
-        stages=[
-            StringIndexer(inputCols=labels, outputCols=indexes),
-            OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False),
-            VectorAssembler(inputCols=vectors, outputCol="features"),
-        ]
-    )
-    encoder = encoding.fit(labelled)
-    levels = dict(zip(indexes, map(len, encoder.stages[0].labelsArray), strict=True))
-    encoded = materialize(encoder.transform(labelled).drop(*labels, *vectors), "discount-features")
-    units = LinearRegression(labelCol="mean_units", weightCol="lines", regParam=_RIDGE)
-    propensity = LogisticRegression(labelCol="discounted", weightCol="lines", regParam=_RIDGE)
-    units_model, propensity_model = concurrently(
-        cells.sparkSession, [lambda: units.fit(encoded.where("discounted = 0")), lambda: propensity.fit(encoded)]
-    )
-    return encoded.withColumns(
-        {"usual_units": one_hot_score(units_model, levels), "odds": F.exp(one_hot_score(propensity_model, levels))}
-    )
-
-
-def _group_sums(cells: DataFrame) -> DataFrame:
-    """Per group: how far discounted lines exceed the units model (gain), and the others do (bias)."""
-    excess = cells.selectExpr(
-        "*",
-        "lines * (mean_units - usual_units) AS units",
-        "net - usual_units * price AS revenue",
-        "net_net - 2 * usual_units * net_price + usual_units * usual_units * price_price AS squares",
-    )
-    discounted = {
-        "discounted_lines": "lines",
-        "discounted_net": "net",
-        "units_gain": "units",
-        "revenue_gain": "revenue",
-        "gain_squares": "squares",
-    }
-    undiscounted = {
-        "comparison_lines": "lines",
-        "comparison_net": "net",
-        "odds": "odds * lines",
-        "units_bias": "odds * units",
-        "revenue_bias": "odds * revenue",
-        "bias_squares": "odds * odds * squares",
-    }
-    return excess.groupBy(*_GROUP).agg(
-        money_sum("discount").alias("discount_given"),
-        *(F.expr(f"sum(if(discounted = 1, {term}, 0)) AS {name}") for name, term in discounted.items()),
-        *(F.expr(f"sum(if(discounted = 0, {term}, 0)) AS {name}") for name, term in undiscounted.items()),
-    )

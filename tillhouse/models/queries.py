@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models import discounts, forecast, recommendations, repeat_purchase, segments
+from tillhouse.models import discounts, forecast, recommendations, repeat_purchase, segments, uplift
 from tillhouse.models.holdout import holdout_cutoff, up_to
 from tillhouse.schema import CUSTOMERS, FACT, PRODUCTS, PROGRAMS, STORES
 from tillhouse.sources.tables import read_table, read_tables
@@ -20,7 +20,7 @@ def discount_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_causal_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that discounts cause, per category and loyalty tier."""
-    return discounts.discount_causal_uplift(*read_tables(spark, data_dir, FACT, CUSTOMERS, PRODUCTS, PROGRAMS))
+    return uplift.discount_causal_uplift(*read_tables(spark, data_dir, FACT, CUSTOMERS, PRODUCTS, PROGRAMS))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

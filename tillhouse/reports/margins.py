@@ -3,6 +3,8 @@
 The extracts carry no cost of goods, so margin here is a proxy: gross less discount and shipping.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,22 +47,22 @@ def shipping_margin_impact(sales: DataFrame, stores: DataFrame, products: DataFr
     )
 
 
-def discount_band() -> Column:
+def discount_band(edges: Sequence[int]) -> Column:
     """A line's discount rate as a band. Amounts are compared undivided, so the edges are exact."""
     gross, discount = F.zeroifnull("order_amount"), F.zeroifnull("discount_amount")
-    return (
-        F.when((gross == 0) | (F.signum(gross) * F.signum(discount) < 0), "unknown")
-        .when(discount == 0, "none")
-        .when(F.abs(discount) * 20 <= F.abs(gross), "up_to_5")
-        .when(F.abs(discount) * 10 <= F.abs(gross), "up_to_10")
-        .otherwise("over_10")
-    )
+    band = F.when((gross == 0) | (F.signum(gross) * F.signum(discount) < 0), "unknown").when(discount == 0, "none")
+    for percent in sorted(edges):
+        band = band.when(F.abs(discount) * 100 <= F.abs(gross) * percent, f"up_to_{percent}")
+    return band.otherwise(f"over_{max(edges)}")
+
 
+def discount_impact(sales: DataFrame, edges: Sequence[int] = (5, 10)) -> DataFrame:
+    """Lines, units and revenue per discount band, against undiscounted sales. Descriptive, not causal.
 
-def discount_impact(sales: DataFrame) -> DataFrame:
-    """Lines, units and revenue per discount band, against undiscounted sales. Descriptive, not causal."""
+    ``edges`` are the upper ends of the bands, in percent.
+    """
     bands = (
-        sales.groupBy(discount_band().alias("band"))
+        sales.groupBy(discount_band(edges).alias("band"))
         .agg(line_count(), units(), revenue())
         .withColumn("revenue_per_line", ratio("revenue", "line_count"))
     )

@@ -102,6 +102,7 @@ def write_staging(staging: DataFrame, database: Database, batch_rows: int = 5_00
             _insert_into_derby(rows, database, batch_rows)
         else:
             _insert(rows, database, _STAGING_TABLE, batch_rows)
+        # COUNT(*) is a 32-bit number in Derby and SQL Server.
         arrived = _query(spark, database, f"SELECT SUM(CAST(1 AS BIGINT)) AS n FROM {_STAGING_TABLE}")[0] or 0
         if arrived == expected:
             return

@@ -11,7 +11,7 @@ from tests.builders import bag, fact, table, values
 from tillhouse.functions.dates import key_date
 from tillhouse.models import queries, recommendations
 from tillhouse.models.discounts import discount_response_model
-from tillhouse.models.forecast import monthly_revenue_forecast
+from tillhouse.models.forecast import forecast_backtest, monthly_revenue_forecast
 from tillhouse.models.holdout import holdout_cutoff, up_to
 from tillhouse.models.repeat_purchase import repeat_purchase_model
 from tillhouse.models.segments import customer_segments
@@ -34,12 +34,21 @@ def test_the_forecast_is_the_least_squares_fit(spark):
     assert dict(forecast.drop("store_region").collect()) == pytest.approx(dict(zip(starts[31:], expected, strict=True)))
 
 
-@pytest.mark.parametrize(("first", "last", "rows"), [(20200101, 20211231, 12), (20200102, 20211231, 0)])
+@pytest.mark.parametrize(
+    ("first", "last", "rows"), [(20200101, 20211231, 12), (20200102, 20211231, 0), (20200102, 20200103, 0)]
+)
 def test_a_forecast_needs_24_complete_months(spark, first, last, rows):
     sales = fact(spark, [{"date_key": first}, {"date_key": last}])
     assert monthly_revenue_forecast(sales, table(spark, STORES, [])).count() == rows
 
 
+def test_the_backtest_of_a_straight_line_has_no_error(spark):
+    lines = [{"date_key": 20200101 + 10000 * (n // 12) + 100 * (n % 12), "total_amount": n} for n in range(36)]
+    tested = forecast_backtest(fact(spark, [*lines, {"date_key": 20221231}]), table(spark, STORES, [])).first()
+    assert tested.actual_revenue == 354
+    assert (tested.forecast_error, tested.naive_error) == pytest.approx((0, 144 / 354))
+
+
 def test_equal_rates_from_different_amounts_give_no_slope(spark):
     lines = [{"quantity": n, "order_amount": n, "discount_amount": f"0.{n}0"} for n in (1, 3, 7)]
     fit = discount_response_model(fact(spark, lines), table(spark, PRODUCTS, [])).first()

@@ -1,10 +1,10 @@
-"""A trend-and-season forecast of monthly revenue per region."""
+"""A trend-and-season forecast of monthly revenue per region, and a test of how good it is."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import key_month_start, month_number
-from tillhouse.functions.measures import revenue
+from tillhouse.functions.measures import money_sum, ratio, revenue
 from tillhouse.reports.view import sales_span, with_region
 
 MIN_TRAINING_MONTHS = 24
@@ -14,36 +14,74 @@ def monthly_revenue_forecast(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Each region's revenue for the twelve months after the last complete one.
 
     The model is one slope over time plus a level for each calendar month, fitted by least squares
-    to all complete months; a month without sales counts as 0. That fit has a closed form: the slope
-    pools the twelve calendar months' own regressions, and each month's line goes through its mean.
-    With under two years of complete months there is no forecast.
+    to all complete months; a month without sales counts as 0. With under two years of complete
+    months there is no forecast.
     """
-    first_day, last_day = sales_span(sales)
-    first_month = F.add_months(F.trunc(F.date_sub(first_day, 1), "month"), 1)
-    last_month = F.add_months(F.trunc(F.date_add(last_day, 1), "month"), -1)
+    fitted = _fit(_complete_months(sales, stores), is_training=F.lit(True))
+    return fitted.select("store_region", "month_start", "forecast_revenue")
+
+
+def forecast_backtest(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per region, how a forecast made twelve complete months ago would have fared.
+
+    ``forecast_error`` is the sum of its monthly misses as a share of the actual revenue.
+    ``naive_error`` is the same for simply repeating the year before, which the model should beat.
+    """
+    is_training = F.col("month") <= F.add_months("last_month", -12)
+
+    def error(prediction: str) -> Column:
+        return ratio(F.sum(F.abs(F.col(prediction) - F.col("held_out"))), F.sum(F.abs("held_out")))
+
+    return (
+        _fit(_complete_months(sales, stores), is_training)
+        .groupBy("store_region")
+        .agg(
+            money_sum("held_out").alias("actual_revenue"),
+            F.sum("forecast_revenue").alias("forecast_revenue"),
+            error("forecast_revenue").alias("forecast_error"),
+            error("year_before").alias("naive_error"),
+        )
+    )
+
 
+def _complete_months(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each region's revenue in every month that the data covers in full, up to ``last_month``."""
+    first_day, last_day = sales_span(sales)
+    bounds = {
+        "first_month": F.add_months(F.trunc(F.date_sub(first_day, 1), "month"), 1),
+        "last_month": F.add_months(F.trunc(F.date_add(last_day, 1), "month"), -1),
+    }
     monthly = with_region(sales, stores).groupBy("store_region", key_month_start().alias("month")).agg(revenue())
-    training = (
+    return (
         monthly.groupBy("store_region")
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "revenue"))).alias("revenues"))
-        .withColumns({"first_month": first_month, "last_month": last_month})
-        .where(month_number("last_month") - month_number("first_month") + 1 >= MIN_TRAINING_MONTHS)
-        .withColumn("month", F.explode(F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))))
-        .select(
-            "store_region",
-            "month",
-            month_number("month").alias("x"),
-            F.zeroifnull(F.try_element_at("revenues", F.col("month"))).cast("double").alias("y"),
-        )
+        .withColumns(bounds)
+        .where("first_month <= last_month")
+        .withColumn("month", F.expr("explode(sequence(first_month, last_month, INTERVAL 1 MONTH))"))
+        .selectExpr("store_region", "month", "last_month", "zeroifnull(revenues[month]) AS revenue")
     )
-    seasons = training.groupBy("store_region", F.month("month")).agg(
-        F.add_months(F.max("month"), 12).alias("month_start"),
-        F.avg("x").alias("mean_x"),
-        F.avg("y").alias("mean_y"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"),
+
+
+def _fit(months: DataFrame, is_training: Column) -> DataFrame:
+    """Forecast each calendar month's next occurrence after the training months.
+
+    The least-squares fit has a closed form: the slope pools the twelve calendar months' own
+    regressions, and each month's line goes through its mean.
+    """
+    x = F.when(is_training, month_number("month"))
+    y = F.when(is_training, F.col("revenue").cast("double"))
+    seasons = months.groupBy("store_region", F.month("month")).agg(
+        F.add_months(F.max_by("month", x), 12).alias("month_start"),
+        F.max_by("revenue", x).alias("year_before"),
+        F.max(F.when(~is_training, F.col("revenue"))).alias("held_out"),
+        F.count(x).alias("months"),
+        F.avg(x).alias("mean_x"),
+        F.avg(y).alias("mean_y"),
+        F.regr_sxy(y, x).alias("sxy"),
+        F.regr_sxx(y, x).alias("sxx"),
     )
     region = Window.partitionBy("store_region")
-    slope = F.sum("sxy").over(region) / F.sum("sxx").over(region)
+    slope = ratio(F.sum("sxy").over(region), F.sum("sxx").over(region))
     forecast = F.col("mean_y") + slope * (month_number("month_start") - F.col("mean_x"))
-    return seasons.select("store_region", "month_start", forecast.alias("forecast_revenue"))
+    fitted = seasons.withColumns({"forecast_revenue": forecast, "training_months": F.sum("months").over(region)})
+    return fitted.where(F.col("training_months") >= MIN_TRAINING_MONTHS)

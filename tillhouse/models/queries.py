@@ -13,6 +13,11 @@ def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.monthly_revenue_forecast(*read_tables(spark, data_dir, FACT, STORES))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the monthly forecast would have missed the last twelve months, per region."""
+    return forecast.forecast_backtest(*read_tables(spark, data_dir, FACT, STORES))
+
+
 def discount_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How units per line move with the discount rate, per category."""
     return discounts.discount_response_model(*read_tables(spark, data_dir, FACT, PRODUCTS))

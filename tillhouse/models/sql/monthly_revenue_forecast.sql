@@ -1,30 +1,2 @@
-WITH sales AS {{reports/described_sales}},
-complete AS (
-    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start,
-           min(sale_date) AS first_day, max(sale_date) AS last_day
-    FROM sales
-), training AS (
-    SELECT list(month_start) AS months
-    FROM complete
-    WHERE month_start >= first_day AND last_day(month_start) <= last_day
-), grid AS (
-    SELECT store_region, unnest((SELECT months FROM training WHERE len(months) >= 24)) AS month_start
-    FROM (SELECT DISTINCT store_region FROM sales)
-), points AS (
-    SELECT grid.*, year(grid.month_start) * 12 + month(grid.month_start) AS x,
-           coalesce(sum(total_amount), 0)::DOUBLE AS y
-    FROM grid
-    LEFT JOIN sales
-        ON sales.month_start = grid.month_start AND sales.store_region IS NOT DISTINCT FROM grid.store_region
-    GROUP BY ALL
-), centred AS (
-    SELECT *, avg(x) OVER season AS mean_x, avg(y) OVER season AS mean_y
-    FROM points
-    WINDOW season AS (PARTITION BY store_region, month(month_start))
-)
-SELECT store_region, (month_start + INTERVAL 1 YEAR)::DATE AS month_start,
-       mean_y + (x + 12 - mean_x) * sum((x - mean_x) * (y - mean_y)) OVER region / sum((x - mean_x) ** 2) OVER region
-           AS forecast_revenue
-FROM centred
-WINDOW region AS (PARTITION BY store_region)
-QUALIFY x > max(x) OVER region - 12
+WITH training AS {{models/complete_months}}
+SELECT store_region, month_start, forecast_revenue FROM {{models/next_year}}

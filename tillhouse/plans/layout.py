@@ -5,7 +5,7 @@ Parquet has no indexes, so each key gets a level of the layout to skip by:
 - date: folders by year, or by month for a large fact, and files that cover a narrow range of months;
 - store: within a month, files cover a narrow range of stores, and dictionaries list the few they have;
 - customer: within a store, files cover a range of customers, and row groups carry Bloom filters;
-- product: rows are sorted by product within a file, so pages cover narrow ranges; Bloom filters too.
+- product: rows are sorted by product within a file, so row groups and pages cover narrow ranges.
 """
 
 from collections.abc import Callable, Collection
@@ -31,6 +31,8 @@ _LAST_SALES_ID = "last_sales_id"
 _PERIODS = {"sale_year": key_year, "sale_month": key_year_month}
 _ORDER_IN_FILE = ("product_id", "date_key")
 _WRITE_OPTIONS = {
+    # Row groups of this size hold few enough ids for Parquet's 1 MB Bloom filters to stay selective.
+    "parquet.block.size": str(32 << 20),
     "parquet.bloom.filter.adaptive.enabled": "true",
     "parquet.bloom.filter.enabled#customer_id": "true",
     "parquet.bloom.filter.enabled#product_id": "true",

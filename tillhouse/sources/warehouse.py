@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import filesystem
 from tillhouse.errors import ConcurrentPublishError, MissingTableError
-from tillhouse.runtime import scratch_folder
+from tillhouse.runtime import many_files_settings, scratch_folder
 
 
 @dataclasses.dataclass(frozen=True)
@@ -183,7 +183,8 @@ class Warehouse:
         if table.partition_by:
             reader = reader.option("basePath", f"{self.root}/{_home(name)}")
         folders = [filesystem.escape_glob(f"{self.root}/{folder}") for folder in table.folders]
-        return reader.parquet(*folders).drop("write")
+        with many_files_settings(self.spark):
+            return reader.parquet(*folders).drop("write")
 
     def _write(
         self, name: str, rows: DataFrame, partition_by: str | None, options: Mapping[str, str] | None

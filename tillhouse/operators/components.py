@@ -25,20 +25,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         merge = materialize(_least_neighbours(edges, seed=len(merges)), "merges")
         merges.append(merge)
-        moved = lookup(edges, merge.toDF("a", "new_a"), "a")
-        moved = lookup(moved, merge.toDF("b", "new_b"), "b", skew_of=edges)
+        moved = lookup(edges, merge.toDF("a", "new_a"), "a", spread_by="b")
+        moved = lookup(moved, merge.toDF("b", "new_b"), "b", skew_of=edges, spread_by="a")
         edges = _distinct_edges(moved.selectExpr("new_a AS a", "new_b AS b"))
     if not merges:
         return edges.toDF("node", "component")
 
     roots, *later = merges
     for merge in later:
-        roots = lookup(roots, merge.toDF("root", "next"), "root").selectExpr("node", "coalesce(next, root) AS root")
+        followed = lookup(roots, merge.toDF("root", "next"), "root", spread_by="node")
+        roots = followed.selectExpr("node", "coalesce(next, root) AS root")
         # Broadcast joins chain up within one stage; only a shuffle is worth writing out.
         if merge is later[-1] or not fits_broadcast(merge):
             roots = materialize(roots, "roots")
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
-    return lookup(roots, smallest, "root").select("node", "component")
+    return lookup(roots, smallest, "root", spread_by="node").select("node", "component")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:

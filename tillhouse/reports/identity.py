@@ -28,7 +28,8 @@ def identity_links(customers: DataFrame) -> DataFrame:
     traits = customers.select("customer_id", F.explode(_traits()).alias("trait")).where("trait IS NOT NULL")
     holders = traits.groupBy("trait").agg(F.min("customer_id").alias("first_id"), F.count("*").alias("holders"))
     shared = materialize(holders.where("holders > 1").drop("holders"), "shared-traits")
-    return lookup(traits, shared, "trait").where("customer_id != first_id").select("customer_id", "first_id")
+    linked = lookup(traits, shared, "trait", spread_by="customer_id")
+    return linked.where("customer_id != first_id").select("customer_id", "first_id")
 
 
 def customer_identity_clusters(customers: DataFrame, sales: DataFrame) -> DataFrame:
@@ -43,4 +44,5 @@ def customer_identity_clusters(customers: DataFrame, sales: DataFrame) -> DataFr
     totals = accounts.groupBy("person_id").agg(
         F.count("*").alias("cluster_size"), money_sum("revenue").alias("person_revenue")
     )
-    return lookup(accounts, totals, "person_id").select("customer_id", "person_id", "cluster_size", "person_revenue")
+    clustered = lookup(accounts, totals, "person_id", spread_by="customer_id")
+    return clustered.select("customer_id", "person_id", "cluster_size", "person_revenue")

@@ -1,7 +1,7 @@
 """Packing documents into training sequences that each hold a target mixture of the sources.
 
 Each source is a queue of tokens, and the queues are served by deficit round-robin. In every round
-a queue is credited with its share of one sequence and sends as many runs of tokens as its credit
+a queue is credited with its quantum, its share of one sequence, and sends the tokens that its credit
 pays for; the remainder is its deficit and carries over. What a queue has sent after any number of
 rounds follows from that number alone. So a task knows the deficits that reach it from all earlier
 sequences and partitions, and places its own documents without waiting for any other task.
@@ -24,32 +24,33 @@ _PIECES = (
     "doc_id bigint, source string, doc_tokens bigint, start bigint, length bigint, "
     "sequence_id bigint, offset bigint, ids binary"
 )
-# Credit is counted in 2^-20 runs, so that deficits are exact integers.
-_CREDIT_BITS = 20
+# Credit is counted in 2^-16 tokens, so that deficits are exact integers.
+_CREDIT_BITS = 16
 
 
 class RoundRobin:
-    """Deficit round-robin over queues of known length, in closed form."""
+    """Deficit round-robin over queues of known length, in closed form.
+
+    A queue whose quantum is under ``run_tokens`` saves up, and takes a turn only every so many rounds.
+    """
 
     def __init__(self, totals: Sequence[int], weights: Sequence[float], round_tokens: int, run_tokens: int):
-        self.run_tokens = run_tokens
+        shares = np.array(weights, float) / (sum(weights) or 1)
+        quanta = np.maximum(1, np.rint(shares * (round_tokens << _CREDIT_BITS))).astype(np.int64)
         self._totals = np.array(totals, np.int64)
-        runs_per_round = np.array(weights, float) / (sum(weights) or 1) * round_tokens / run_tokens
-        self._credits = np.maximum(1, np.rint(runs_per_round * (1 << _CREDIT_BITS))).astype(np.int64)
-        self._drained = self._round_of(np.arange(len(totals)), self._totals) + 1
-
-    def _round_of(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The round, from 0, whose credit first pays for the run that holds this token of this queue."""
-        return (((places // self.run_tokens + 1) << _CREDIT_BITS) - 1) // self._credits[queues]
+        self._periods = -(-(run_tokens << _CREDIT_BITS) // quanta)
+        self.turn_credits = self._periods * quanta
+        self._drained = _turn_of(self._totals, self.turn_credits) + 1
 
     def _sent(self, queue: int, rounds: np.ndarray) -> np.ndarray:
         """The tokens that a queue has sent after so many rounds. The bits shifted out are its deficit."""
-        runs = (np.minimum(rounds, self._drained[queue]) * self._credits[queue]) >> _CREDIT_BITS
-        return np.minimum(runs * self.run_tokens, self._totals[queue])
+        turns = np.minimum(rounds // self._periods[queue], self._drained[queue])
+        return np.minimum((turns * self.turn_credits[queue]) >> _CREDIT_BITS, self._totals[queue])
 
     def positions(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Where in the mixed stream these tokens, given by queue and place in it, come to lie."""
-        rounds, positions = self._round_of(queues, places), places.copy()
+        rounds = (_turn_of(places, self.turn_credits[queues]) + 1) * self._periods[queues] - 1
+        positions = places.copy()
         for other in range(len(self._totals)):
             positions += self._sent(other, rounds + (other < queues)) * (other != queues)
         return positions
@@ -80,8 +81,8 @@ def pack(
         weights: Target shares of the named sources. Any other source has as its weight its share of
             the corpus's tokens, which is also the default for all and makes all queues end together.
             When a queue runs dry, the others fill its room in proportion.
-        run_tokens: Queues send multiples of this, so a source is never further than one run from its
-            target. No more sources than a sequence has runs get a queue of their own unasked: the
+        run_tokens: The least that a queue sends in a turn, so that small sources aren't shredded. No
+            more sources than a sequence has room for such runs get a queue of their own unasked: the
             smallest beyond that share one, with the null source.
     """
     if not 0 < run_tokens <= sequence_tokens or any(weight <= 0 for weight in (weights or {}).values()):
@@ -148,14 +149,15 @@ def _place(
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "ids"):
         queues, ahead, sizes = (batch[name].to_numpy() for name in ("queue", "ahead", "doc_tokens"))
-        rows, places, lengths = _cut(ahead, sizes, rotation.run_tokens)
+        rows, places, lengths = _cut(ahead, sizes, rotation.turn_credits[queues])
         positions = rotation.positions(queues[rows], places)
 
-        # Runs of a document that come to lie side by side are one piece, up to the end of a sequence.
+        # Parts of a document that come to lie side by side are one piece, up to the end of a sequence.
         breaks = (np.diff(rows) != 0) | (np.diff(positions) != lengths[:-1])
         firsts = np.flatnonzero(np.concatenate([[True], breaks]))
-        turns, positions, lengths = _cut(positions[firsts], np.add.reduceat(lengths, firsts), sequence_tokens)
-        rows, bounds = rows[firsts][turns], offsets_of(lengths)
+        whole_sequences = np.full(len(firsts), sequence_tokens << _CREDIT_BITS)
+        runs, positions, lengths = _cut(positions[firsts], np.add.reduceat(lengths, firsts), whole_sequences)
+        rows, bounds = rows[firsts][runs], offsets_of(lengths)
 
         ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), stored_as).astype("<u4")
         buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)]
@@ -165,11 +167,16 @@ def _place(
         yield pa.record_batch({**pieces, "ids": pa.Array.from_buffers(pa.binary(), len(rows), buffers)})
 
 
-def _cut(starts: np.ndarray, lengths: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut intervals at the multiples of ``step``: each part's interval, start and length."""
-    ends = starts + lengths
-    counts = (ends - 1) // step - starts // step + 1
+def _turn_of(places: np.ndarray, credits: np.ndarray) -> np.ndarray:
+    """The turn, from 0, that first pays for the token at this place, if every turn brings this credit."""
+    return (((places + 1) << _CREDIT_BITS) - 1) // credits
+
+
+def _cut(starts: np.ndarray, lengths: np.ndarray, credits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut intervals of tokens where one turn's credit ends: each part's interval, start and length."""
+    ends, first_turns = starts + lengths, _turn_of(starts, credits)
+    counts = _turn_of(ends - 1, credits) - first_turns + 1
     owners = np.repeat(np.arange(len(starts)), counts)
-    cells = np.arange(len(owners)) + (starts // step - offsets_of(counts)[:-1])[owners]
-    begins = np.maximum(starts[owners], cells * step)
-    return owners, begins, np.minimum(ends[owners], (cells + 1) * step) - begins
+    turns = np.arange(len(owners)) + (first_turns - offsets_of(counts)[:-1])[owners]
+    begins = np.maximum(starts[owners], (turns * credits[owners]) >> _CREDIT_BITS)
+    return owners, begins, np.minimum(ends[owners], ((turns + 1) * credits[owners]) >> _CREDIT_BITS) - begins

@@ -113,7 +113,9 @@ def test_sources_beyond_the_queues_share_one(spark, encoder):
 
 
 def test_an_encoder_that_has_been_used_can_still_be_sent_to_tasks(spark, encoder):
-    assert pack(documents(spark, ["two words"]), encoder, end_id=len(encoder("two words"))).first().doc_tokens == 3
+    text = "<|endoftext|>" * 500
+    ids = encoder(text)
+    assert pack(documents(spark, [text]), encoder, end_id=1).first().doc_tokens == len(ids) + 1
 
 
 def test_the_sample_corpus_is_cut_exactly_and_mixed_evenly(spark, sample_data):

@@ -33,6 +33,10 @@ class TextEncoder:
             return self._fast.encode_to_numpy(text, disallowed_special=())
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def __getstate__(self) -> dict:
+        """Each task builds its own engines: a pickled tokenizer would forget how to treat special tokens."""
+        return {name: value for name, value in vars(self).items() if name not in ("_fast", "_general")}
+
     @cached_property
     def _fast(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -131,7 +132,14 @@ def test_repeat_purchase_beats_the_simple_guesses_without_seeing_the_future(spar
     assert dict(blind.collect()) == pytest.approx(scored.set_index("customer_id").probability.to_dict(), abs=1e-4)
 
 
-def test_repeat_purchase_with_too_short_a_history_to_learn_from(spark):
+def test_repeat_purchase_beats_the_best_constant_on_under_two_years_of_sales(spark, sample_data):
+    sales = read_table(spark, str(Path(sample_data).with_name("sf0.1")), FACT)
+    since = holdout_cutoff(sales) - timedelta(days=350)
+    scored = repeat_purchase_model(sales.where(key_date() >= since)).toPandas()
+    assert ((scored.probability - scored.came_back) ** 2).mean() < scored.came_back.var(ddof=0)
+
+
+def test_repeat_purchase_with_hardly_any_history(spark):
     visits = [("C1", 20230101), ("C1", 20240301), ("C2", 20230302), ("C3", 20230303)]
     scored = repeat_purchase_model(fact(spark, [{"customer_id": key, "date_key": day} for key, day in visits]))
     assert set(bag(scored.drop("probability"))) == {("C1", 60, True), ("C2", 0, False)}
@@ -170,5 +178,16 @@ def test_recommendations_beat_best_sellers_on_the_last_year(spark, sample_data):
 
 @pytest.mark.usefixtures("without_broadcasts")
 def test_recommendations_are_complete_for_customers_who_own_nearly_everything(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr(recommendations, "_STRAND_PRODUCTS", 3)
+    monkeypatch.setattr(recommendations, "_RANKS_AT_ONCE", 3)
     held_out_hits(spark, awkward_data)
+
+
+def test_every_purchase_counts_however_long_the_history_and_large_the_order(spark):
+    orders = {("big", "O0"): ["tea", "pot", *(f"P{n}" for n in range(1_500))], ("small", "O1"): ["tea", "pot"]}
+    orders |= {("asks", "O2"): ["tea"], **{(f"C{n}", f"B{n}"): ["bread"] for n in range(3)}}
+    orders |= {(f"D{n}", f"S{n}"): [f"Q{n}"] for n in range(40)}
+    lines = [{"customer_id": c, "order_id": o, "product_id": p} for (c, o), basket in orders.items() for p in basket]
+    best = recommendations.recommend_products(fact(spark, lines), n=2).where("customer_id = 'asks'")
+    # Two of the three orders with tea hold a pot; 46 orders and as many customers are there in all.
+    expected = [("pot", pytest.approx((2 - 3 * 2 / 46) / 13 + 2 / 46)), ("bread", pytest.approx(3 / 46))]
+    assert best.orderBy("position").select("product_id", "score").collect() == expected

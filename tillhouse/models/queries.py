@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import discounts, forecast, recommendations, repeat_purchase, segments, uplift
 from tillhouse.models.holdout import holdout_cutoff, up_to
 from tillhouse.schema import CUSTOMERS, FACT, PRODUCTS, PROGRAMS, STORES
-from tillhouse.sources.tables import read_table, read_tables
+from tillhouse.sources.tables import PROMO_SALES, read_table, read_tables
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,11 @@ def discount_causal_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return uplift.discount_causal_uplift(*read_tables(spark, data_dir, FACT, CUSTOMERS, PRODUCTS, PROGRAMS))
 
 
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that targeted discounts caused in the promotion sales, per category and loyalty tier."""
+    return uplift.discount_causal_uplift(*read_tables(spark, data_dir, PROMO_SALES, CUSTOMERS, PRODUCTS, PROGRAMS))
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments learned from recency, frequency and spend."""
     return segments.customer_segments(read_table(spark, data_dir, FACT))

@@ -1,116 +1,79 @@
 """Recommending products that a customer hasn't bought yet.
 
-The model is item-to-item: two products are related when several customers first bought them close
-together in their history. Looking only at neighbours in each history, instead of at all of a
-customer's pairs, keeps the work proportional to the purchases, and no customer is ever scored
-against the whole range.
+The model is item-to-item: a product points to another as far as its orders hold that one more often
+than chance would have it. The pair counts are exact, over all orders of any size, and every purchase
+in a history counts alike. No customer is ever scored against the whole range.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import running_totals
+from tillhouse.operators.reshape import union_all
+from tillhouse.operators.salting import SALT, salt_hot_keys
 from tillhouse.runtime import materialize
 
-# How many places apart in a history two products still count as bought close together.
-_NEARBY = 3
-# A relation needs this many customers, and this share of the first product's buyers beyond chance.
-_MIN_CUSTOMERS = 3
-_MIN_STRENGTH = 0.03
-# Added to a product's buyers, so that a handful of them can't make a relation look certain.
+# Added to a product's orders, so that a handful of them can't make a relation look certain.
 _SHRINKAGE = 10
-# A longer history, such as the walk-in account's, is dealt into strands that different tasks take.
-_STRAND_PRODUCTS = 1000
+# The best-sellers offered to one customer are listed in runs of this length, by different tasks.
+_RANKS_AT_ONCE = 1000
 
 
-def recommend_products(sales: DataFrame, n: int = 5) -> DataFrame:
+def recommend_products(sales: DataFrame, n: int = 5, min_orders: int = 2, min_strength: float = 0.02) -> DataFrame:
     """For each customer, the ``n`` best products in ``sales`` that they haven't bought, or all if fewer.
 
     A product's ``score`` is its relatedness to the customer's purchases plus the share of all
-    customers who bought it, so best-sellers fill in where a history says little.
+    customers who bought it, so best-sellers fill in where a history says little. A relation needs
+    ``min_orders`` orders, and the share ``min_strength`` of the first product's orders beyond chance.
     """
-    purchases = _purchases(sales)
-    popularity = _popularity(purchases)
-    related = lookup(purchases, _relations(purchases, popularity), "product_id").select(
-        "customer_id", "owned", F.inline("related")
-    )
-    offers = (
-        related.selectExpr("customer_id", "product_id", "strength / sqrt(owned) AS affinity", "share")
-        .unionByName(_best_sellers(purchases, popularity, n), allowMissingColumns=True)
-        .unionByName(purchases.selectExpr("customer_id", "product_id", "true AS bought"), allowMissingColumns=True)
-    )
-    scored = (
-        offers.groupBy("customer_id", "product_id")
-        .agg((F.zeroifnull(F.sum("affinity")) + F.max("share")).alias("score"), F.bool_or("bought").alias("bought"))
-        .where("bought IS NULL")
+    purchases = materialize(sales.select("customer_id", "product_id").distinct(), "purchases")
+    owned = materialize(purchases.groupBy("customer_id").agg(F.count("*").alias("owned")), "owned")
+    popularity = _popularity(purchases, owned)
+    relations = lookup(_relations(sales, min_orders, min_strength), popularity, "product_id")
+
+    histories, relations = salt_hot_keys(purchases.toDF("customer_id", "source"), relations, ["source"])
+    related = histories.join(relations, ["source", SALT]).select("customer_id", "product_id", "strength", "share")
+    offers = union_all([related, _best_sellers(owned, popularity, n), purchases.withColumn("bought", F.lit(True))])
+    summed = offers.groupBy("customer_id", "product_id").agg(
+        F.zeroifnull(F.sum("strength")).alias("strength"), F.max("share").alias("share"), F.count("bought").alias("had")
     )
+    new = lookup(summed.where("had = 0"), owned, "customer_id", skew_of=purchases, spread_by="product_id")
+    scored = new.withColumn("score", F.expr("strength / sqrt(owned) + share"))
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     return scored.select("customer_id", position.alias("position"), "product_id", "score").where(F.col("position") <= n)
 
 
-def _purchases(sales: DataFrame) -> DataFrame:
-    """Each customer's distinct products, with when they first bought them and how many they own."""
-    firsts = sales.groupBy("customer_id", "product_id").agg(F.min("date_key").alias("date_key"))
-    owned = materialize(firsts.groupBy("customer_id").agg(F.count("date_key").alias("owned")), "owned")
-    purchases = (
-        lookup(firsts, owned, "customer_id", skew_of=sales)
-        .withColumn("strands", F.ceil(F.col("owned") / _STRAND_PRODUCTS))
-        .withColumn("strand", F.pmod(F.xxhash64("product_id"), "strands"))
-    )
-    # Products first bought on one day are shuffled by a hash, so that similar ids aren't neighbours.
-    history = Window.partitionBy("customer_id", "strand").orderBy("date_key", F.xxhash64("customer_id", "product_id"))
-    following = F.array(*(F.lead("product_id", places).over(history) for places in range(1, _NEARBY + 1)))
-    return materialize(purchases.withColumn("following", following), "purchases")
-
-
-def _popularity(purchases: DataFrame) -> DataFrame:
-    """Per product: its buyers, their ``share`` of all customers and of all purchases, and its rank."""
+def _popularity(purchases: DataFrame, owned: DataFrame) -> DataFrame:
+    """Per product, the ``share`` of all customers who bought it, and its ``rank`` by that."""
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranked = running_totals(buyers, [F.desc("buyers"), "product_id"], {"rank": F.lit(1), "sold": F.col("buyers")})
-    customers = purchases.select(F.count_distinct("customer_id")).scalar()
-    popularity = ranked.select(
-        "product_id",
-        "buyers",
-        "rank",
-        (F.col("buyers") / customers).alias("share"),
-        F.expr("buyers / sold_overall AS chance"),
-    )
-    return materialize(popularity, "popularity")
-
-
-def _relations(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Per product, the list of ``related`` ones.
-
-    A product's strengths add up to at most ``2 * _NEARBY``, so ``_MIN_STRENGTH`` bounds the list.
-    """
-    neighbours = purchases.select("product_id", F.explode("following").alias("other")).where("other IS NOT NULL")
-    pairs = (
-        neighbours.groupBy(F.least("product_id", "other").alias("a"), F.greatest("product_id", "other").alias("b"))
-        .count()
-        .where(F.col("count") >= _MIN_CUSTOMERS)
-        .selectExpr("stack(2, a, b, b, a) AS (source, product_id)", "count")
-    )
-    pairs = materialize(pairs, "neighbours")
-    sources = popularity.selectExpr("product_id AS source", "buyers AS source_buyers")
-    described = lookup(lookup(pairs, sources, "source"), popularity, "product_id", skew_of=pairs)
-    strength = F.expr(f"(count - {2 * _NEARBY} * source_buyers * chance) / (source_buyers + {_SHRINKAGE})")
-    relations = (
-        described.withColumn("strength", strength)
-        .where(F.col("strength") >= _MIN_STRENGTH)
-        .groupBy("source")
-        .agg(F.collect_list(F.struct("product_id", "strength", "share")).alias("related"))
-    )
-    return materialize(relations.withColumnRenamed("source", "product_id"), "relations")
-
-
-def _best_sellers(purchases: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
+    ranked = running_totals(buyers, [F.desc("buyers"), "product_id"], {"rank": F.lit(1)})
+    share = F.col("buyers") / owned.select(F.count("*")).scalar()
+    return materialize(ranked.select("product_id", "rank", share.alias("share")), "popularity")
+
+
+def _relations(sales: DataFrame, min_orders: int, min_strength: float) -> DataFrame:
+    """The ``strength`` with which a ``source`` product points to a ``product_id``."""
+    lines = sales.where("order_id IS NOT NULL").selectExpr("order_id AS basket", "product_id AS item")
+    contents = materialize(lines.distinct(), "baskets")
+    singles, pairs = frequent_itemsets(contents, min_orders, max_size=2)
+    pairs = pairs.selectExpr("stack(2, items[0], items[1], items[1], items[0]) AS (source, product_id)", "basket_count")
+    described = pairs
+    for side in ("source", "product_id"):
+        orders = singles.selectExpr(f"items[0] AS {side}", f"double(basket_count) AS {side}_orders")
+        described = lookup(described, orders, side, skew_of=pairs)
+    by_chance = F.expr("source_orders * product_id_orders") / contents.select(F.count_distinct("basket")).scalar()
+    strength = (F.col("basket_count") - by_chance) / (F.col("source_orders") + _SHRINKAGE)
+    # As decimals, strengths add up to the same score in any order.
+    relations = described.select("source", "product_id", strength.cast("decimal(12,9)").alias("strength"))
+    return materialize(relations.where(F.col("strength") >= min_strength), "relations")
+
+
+def _best_sellers(owned: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
     """Offer each customer as many top products as they own plus ``n``, so that ``n`` of them are new."""
-    strands = (
-        purchases.select("customer_id", "owned", "strands")
-        .distinct()
-        .withColumn("first_rank", F.explode(F.sequence(F.lit(1), "strands")))
-    )
-    ranks = F.explode(F.sequence("first_rank", F.col("owned") + n, "strands")).alias("rank")
-    offers = lookup(strands.select("customer_id", ranks), popularity, "rank")
+    last = F.col("owned") + n
+    runs = owned.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_AT_ONCE))))
+    ranks = F.explode(F.sequence("first", F.least(F.col("first") + _RANKS_AT_ONCE - 1, last))).alias("rank")
+    offers = lookup(runs.repartition("customer_id", "first").select("customer_id", ranks), popularity, "rank")
     return offers.where("product_id IS NOT NULL").select("customer_id", "product_id", "share")

@@ -1,63 +1,91 @@
-"""Predicting which customers will buy again within a year."""
+"""Predicting which customers will buy again within a year.
+
+A customer visits at a steady rate of their own until they drop out unseen, also at a rate of their
+own (Schmittlein, Morrison and Colombo, 1987). Both rates lie on a fixed grid, and the share of the
+customers at each point of it is fitted by expectation maximisation. That takes no outcome to learn
+from, only the visits so far, so the model is the same for a history of any length.
+"""
 
 from datetime import date
+from itertools import product
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import key_date
 from tillhouse.models.holdout import HOLDOUT, holdout_cutoff
-from tillhouse.models.scoring import numeric_score
 from tillhouse.runtime import materialize
 
-_FEATURES = {
-    "years_silent": "recency_days / 365",
-    "log_recency": "ln(30 + recency_days)",
-    "log_visits": "ln(visits)",
-    "log_recent_visits": "log1p(recent_visits)",
-    "log_tenure": "ln(30 + tenure_days)",
-    # How many visits the customer's own pace would have brought since the last one.
-    "log_missed_visits": "log1p(recency_days * visits / (365 + tenure_days - recency_days))",
-}
+# Visits and dropouts per day: from one visit in eight years to daily ones, and from lifelong to passing trade.
+_RATES, _DROPOUTS = np.array(list(product(2.0 ** np.arange(-3, 9), (0.02, 0.1, 0.5, 2.5)))).T / 365
+_ITERATIONS = 1000
+# Histories are pooled in cells of this width on a log scale, so the calendar bounds the number of cells.
+_CELL_WIDTH = 0.25
+_HISTORY = ("repeats", "active_days", "recency_days")
 
 
 def repeat_purchase_model(sales: DataFrame, cutoff: date | None = None) -> DataFrame:
     """Score everyone who had bought by ``cutoff`` with the ``probability`` of buying in the next year.
 
-    A logistic regression learns from the same question asked a year earlier, so no later sale
-    informs it. ``came_back`` is what really happened. The default cutoff is a year before the last
-    sale, which tests the model; the day of the last sale gives a forecast.
+    No later sale informs the model; ``came_back`` is what really happened. The default cutoff is a year
+    before the last sale, which tests the model; the day of the last sale gives a forecast.
     """
-    visits = materialize(sales.select("customer_id", "date_key").distinct(), "visits")
-    cutoff = cutoff or holdout_cutoff(visits)
-    visits = visits.withColumn("day", key_date())
-    training = materialize(_histories(visits.where(F.col("day") <= cutoff), cutoff - HOLDOUT), "histories")
-
-    cases, returned = training.select(F.count("*"), F.count_if("came_back")).first()
-    if 0 < returned < cases:
-        examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training)
-        model = LogisticRegression(regParam=1 / cases, tol=1e-5).fit(
-            examples.selectExpr("features", "double(came_back) AS label")
-        )
-        probability = 1 / (1 + F.exp(-numeric_score(model, list(_FEATURES))))
-    else:
-        # Without both outcomes there is nothing to fit: use the smoothed rate, fading with silence.
-        probability = (returned + 1) / (cases + 2) / (1 + F.col("years_silent"))
-    customers = _histories(visits, cutoff)
+    cutoff = cutoff or holdout_cutoff(sales)
+    customers = materialize(_histories(sales.select("customer_id", "date_key").distinct(), cutoff), "histories")
+    probability = _chance_of_a_visit(_fit_shares(customers))
     return customers.select("customer_id", "recency_days", "came_back", probability.alias("probability"))
 
 
 def _histories(visits: DataFrame, as_of: date) -> DataFrame:
-    """Each customer's visits up to ``as_of`` in a few figures, and whether a later one followed."""
-    days_ago = F.datediff(F.lit(as_of), "day")
+    """Each customer's visits up to ``as_of`` in three figures, and whether a later one followed."""
+    days_ago = F.datediff(F.lit(as_of), key_date())
     past = F.when(days_ago >= 0, days_ago)
     histories = visits.groupBy("customer_id").agg(
+        (F.count(past) - 1).alias("repeats"),
+        (F.max(past) - F.min(past)).alias("active_days"),
         F.min(past).alias("recency_days"),
-        F.max(past).alias("tenure_days"),
-        F.count(past).alias("visits"),
-        F.count_if(past < HOLDOUT.days).alias("recent_visits"),
         F.bool_or(days_ago < 0).alias("came_back"),
     )
-    return histories.where("visits > 0").withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
+    return histories.where("repeats >= 0")
+
+
+def _by_grid_point(shares: np.ndarray) -> Column:
+    """Per point, the log of its share times the history's likelihood, and the chance of a visit within the year."""
+
+    def evaluate(point: Column) -> Column:
+        rate, dropout, log_share = point[0], point[1], point[2]
+        either = rate + dropout
+        # The silence since the last visit is that of someone who is still there, or who dropped out during it.
+        still_there = F.exp(-either * F.col("recency_days"))
+        silence = (dropout + rate * still_there) / either
+        weight = log_share + F.col("repeats") * F.log(rate) - either * F.col("active_days") + F.log(silence)
+        chance = still_there / silence * rate / either * -F.expm1(-either * HOLDOUT.days)
+        return F.struct(weight.alias("weight"), chance.alias("chance"))
+
+    grid = np.column_stack([_RATES, _DROPOUTS, np.log(shares.clip(1e-300))])
+    return F.transform(F.lit(grid.tolist()), evaluate)
+
+
+def _fit_shares(customers: DataFrame) -> np.ndarray:
+    shares = np.full(len(_RATES), 1 / len(_RATES))
+    cell = F.array(*(F.round(F.log1p(figure) / _CELL_WIDTH) for figure in _HISTORY))
+    cells = customers.groupBy(cell).agg(F.count("*").alias("n"), *(F.avg(name).alias(name) for name in _HISTORY))
+    if pooled := cells.select("n", _by_grid_point(shares)["weight"]).collect():
+        sizes, weights = map(np.array, zip(*pooled, strict=True))
+        likelihoods = np.exp(weights - weights.max(axis=1, keepdims=True))
+        for _ in range(_ITERATIONS):
+            shares *= (sizes / (likelihoods @ shares)) @ likelihoods / sizes.sum()
+    return shares
+
+
+def _chance_of_a_visit(shares: np.ndarray) -> Column:
+    def total(terms: Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
+
+    def weighted_mean(points: Column) -> Column:
+        weights = F.transform(points, lambda point: F.exp(point["weight"] - points[0]["weight"]))
+        return total(F.zip_with(weights, points, lambda weight, point: weight * point["chance"])) / total(weights)
+
+    # The heaviest point comes first, so that the others can be scaled by it without overflow.
+    return F.transform(F.array(F.sort_array(_by_grid_point(shares), asc=False)), weighted_mean)[0]

@@ -10,6 +10,8 @@ from tillhouse.sources.warehouse import Warehouse
 # Delivered files kept as a table, and records as read from such files, all text.
 EXTRACT_FILES = "extract_files"
 EXTRACT_ROWS = "extract_rows"
+# Sales under targeted discounts, shaped like the fact but no part of the warehouse.
+PROMO_SALES = "promo_sales"
 
 # By default a file stream ignores files that were last changed a week before the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -19,6 +21,7 @@ SCHEMAS = {
     EXTRACT_ROWS: ", ".join(["row_id bigint", *(f"{name} string" for name in STAGING_COLUMNS)]),
     STAGING: ddl(STAGING_COLUMNS),
     FACT: ddl(FACT_COLUMNS),
+    PROMO_SALES: ddl(FACT_COLUMNS),
     **{dimension.table: ddl(dimension.columns) for dimension in DIMENSIONS},
 }
 

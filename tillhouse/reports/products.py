@@ -10,7 +10,7 @@ from tillhouse.functions.measures import money_sum, ratio, revenue, revenue_if,
 from tillhouse.operators.asof import asof_join
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ranking import running_totals
-from tillhouse.reports.view import sales_span, with_category
+from tillhouse.reports.view import with_category
 from tillhouse.schema import MONEY_TOTAL
 
 # The cumulative revenue shares up to which products are in class A and in class B.
@@ -120,22 +120,25 @@ def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
     For a product with positive units in both years, ``volume_effect`` is its change in units at the
     earlier revenue per unit, and ``price_effect`` the rest of its change. The change of all other
     products, new or no longer sold, is ``range_effect``.
+
+    Only days of the year that the data covers in both years are compared. ``is_partial`` marks the years
+    for which that leaves some out: an unfinished last one, and the one after a first that began late.
     """
-    first_day, last_day = sales_span(sales)
-    yearly = sales.groupBy("product_id", key_year().alias("year")).agg(revenue(), units())
-    # Each year's totals are filed twice: as that year's own, and as the next year's base.
-    filed = yearly.select("product_id", "revenue", "units", F.posexplode(F.expr("array(year, year + 1)")))
+    first_key, last_key = (sales.select(bound("date_key")).scalar() for bound in (F.min, F.max))
+    # A date key plus or minus this is the same day in the next or the previous year.
+    a_year, date_key = 10_000, F.col("date_key")
+    # Each sale is filed twice, if its day has a counterpart: in its own year, and as the next year's base.
+    years = F.when(date_key - a_year >= first_key, key_year()), F.when(date_key + a_year <= last_key, key_year() + 1)
+    yearly = sales.groupBy("product_id", years[0].alias("own"), years[1].alias("next")).agg(revenue(), units())
+    filed = yearly.select("product_id", "revenue", "units", F.posexplode(F.array("own", "next"))).dropna(subset="col")
     is_base = F.col("pos") == 1
-    paired = (
-        filed.groupBy("product_id", F.col("col").alias("year"))
-        .agg(
-            money_sum(F.when(~is_base, F.col("revenue"))).alias("now"),
-            money_sum(F.when(is_base, F.col("revenue"))).alias("base"),
-            F.sum(F.when(~is_base, F.col("units")).otherwise(0)).alias("units_now"),
-            F.sum(F.when(is_base, F.col("units")).otherwise(0)).alias("units_base"),
-        )
-        .where((F.col("year") > F.year(first_day)) & (F.col("year") <= F.year(last_day)))
+    paired = filed.groupBy("product_id", F.col("col").alias("year")).agg(
+        money_sum(F.when(~is_base, F.col("revenue"))).alias("now"),
+        money_sum(F.when(is_base, F.col("revenue"))).alias("base"),
+        F.sum(F.when(~is_base, F.col("units")).otherwise(0)).alias("units_now"),
+        F.sum(F.when(is_base, F.col("units")).otherwise(0)).alias("units_base"),
     )
+    is_partial = ((F.col("year") - 1) * a_year + 101 < first_key) | (F.col("year") * a_year + 1231 > last_key)
     continues = F.least("units_now", "units_base") > 0
     change = F.col("now") - F.col("base")
     volume = (F.col("units_now") - F.col("units_base")) * ratio("base", "units_base")
@@ -149,4 +152,5 @@ def revenue_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
             money_sum(F.when(~continues, change)).alias("range_effect"),
             money_sum("now").alias("revenue"),
         )
+        .withColumn("is_partial", is_partial)
     )

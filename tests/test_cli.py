@@ -6,7 +6,7 @@ from tests.builders import bag, deliver, extract_name, extract_text
 from tillhouse.cli import main
 from tillhouse.quality.keys import warehouse_key_violations
 from tillhouse.schema import CALENDAR, FACT, FACT_COLUMNS, STAGING
-from tillhouse.sources.database import SETTINGS_PREFIX, in_process_database, read_staging
+from tillhouse.sources.database import SETTINGS_PREFIX, in_process_database, read_back, read_staging
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -28,13 +28,16 @@ def test_load_merge_and_report(spark, warehouse, run, tmp_path):
 
     assert "fact_count" in run("load", "--source", tmp_path / "a", tmp_path / "b")
     run("merge", "--source", tmp_path / "c")
-    run("compact", "--min-writes", 2)
+    run("compact")
+    run("catalog")
+    run("refresh")
+    assert spark.sql("SELECT count(*), sum(total_amount) FROM dw.FactSales").first() == (2, 35)
     assert warehouse_key_violations(Warehouse(spark, warehouse.root)).isEmpty()
 
     assert "35.00" in run("sql", "SELECT sum(total_amount) FROM dw_sales JOIN dw_dates USING (date_key) GROUP BY year")
     assert "35.00" in run("dashboard", "--target", tmp_path / "dashboard")
     assert "25.00" in run("run", "stream_daily_store_kpis")
-    assert "/dw/sales/write=" in run("superseded")
+    assert "/dw/sales/write=" in run("superseded", "--keep-hours", 0)
     run("run", "top_stores", "--output", tmp_path / "top")
     assert set(bag(spark.read.parquet(str(tmp_path / "top")), "position", "store_id")) == {(1, "S2"), (2, "S1")}
 
@@ -48,10 +51,15 @@ def test_watch_refresh_and_export(spark, warehouse, run, tmp_path, configure):
         configure(f"{SETTINGS_PREFIX}url", database.url)
         run("export")
         assert bag(read_staging(spark, database)) == bag(read_table(spark, warehouse.root, STAGING))
+        assert read_back(spark, database, "dw.FactSales").count() == 2
 
 
-def test_adopt(spark, warehouse, run, awkward_data):
+def test_adopted_sales_survive_watch_and_refresh(spark, warehouse, run, awkward_data, tmp_path, caplog):
     assert CALENDAR in run("adopt", "--tables", awkward_data)
+    deliver(tmp_path / "inbox", {extract_name(1): extract_text([{}])})
+    run("watch", "--source", tmp_path / "inbox")
+    run("refresh", status=1)
+    assert "would drop the sales" in caplog.text
     assert bag(read_table(spark, warehouse.root, FACT), *FACT_COLUMNS) == bag(read_table(spark, awkward_data, FACT))
 
 

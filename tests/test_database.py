@@ -1,10 +1,15 @@
 """The JDBC sink, against an in-process Derby database."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from tests.builders import bag, staging
+from tests.builders import bag, fact, staging, table
 from tillhouse.errors import ConfigurationError, ControlTotalError
-from tillhouse.schema import STAGING
+from tillhouse.functions.dates import key_date
+from tillhouse.plans.calendar import calendar_over
+from tillhouse.plans.export import control_totals, read_model, write_model
+from tillhouse.plans.queries import write_model_to_database
+from tillhouse.schema import CALENDAR, CUSTOMERS, FACT, PRODUCTS, PROGRAMS, STAGING, STORES
 from tillhouse.sources import database
 from tillhouse.sources.database import Database, in_process_database, read_staging, write_staging
 from tillhouse.sources.tables import read_table
@@ -54,3 +59,39 @@ def test_the_connection_comes_from_the_session(spark, configure):
     connection = Database.from_settings(spark)
     assert connection == Database("jdbc:postgresql://db.example/shop", {"password": "made-up"}, connections=3)
     assert "made-up" not in repr(connection)
+
+
+def test_the_model_arrives_unchanged_with_the_keys_that_it_satisfies(spark, derby):
+    sales = fact(spark, [{"total_amount": "1.25"}, {"date_key": 20240302, "product_id": "p1", "order_amount": -3}])
+    tables = {
+        FACT: sales,
+        CALENDAR: calendar_over(sales, key_date()),
+        PROGRAMS: table(spark, PROGRAMS, []),
+        CUSTOMERS: table(spark, CUSTOMERS, [{"customer_id": "C1", "first_name": " \N{GRINNING FACE} ", "email": ""}]),
+        PRODUCTS: table(spark, PRODUCTS, [{"product_id": "P1", "unit_price": "0.5"}]),
+        STORES: table(spark, STORES, [{"store_id": "S1"}, {"store_id": "S1 "}]),
+    }
+    for _ in range(2):
+        assert set(write_model(tables, derby)) == {
+            "dw.FactSales.product_id",
+            "dw.DimStore.store_id",
+            "dw.FactSales.store_id",
+        }
+
+    arrived = read_model(spark, derby)
+    assert all(bag(arrived[name]) == bag(rows) and arrived[name].dtypes == rows.dtypes for name, rows in tables.items())
+    assert set(bag(control_totals(arrived))) == {
+        ("DimDate", 2, 0, len("MarchFridayMarchSaturday"), 0, 0),
+        ("DimLoyaltyProgram", 0, 0, 0, 0, 0),
+        ("DimCustomer", 1, 9, 5, 0, 0),
+        ("DimProduct", 1, 3, 2, 0.5, 0),
+        ("DimStore", 2, 20, 5, 0, 0),
+        ("FactSales", 2, 8, 26, -1.75, 1),
+    }
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.execute(spark, derby, ["DELETE FROM dw.DimCustomer"])
+
+
+def test_the_awkward_model_can_be_copied(spark, awkward_data):
+    counts = dict(write_model_to_database(spark, awkward_data).select("table_name", "row_count").collect())
+    assert len(counts) == 6 and counts["FactSales"] == read_table(spark, awkward_data, FACT).count()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tillhouse.plans import layout
-from tillhouse.plans.layout import find_sales, write_fact
+from tillhouse.plans.layout import find_sales, sales_between, write_fact
 from tillhouse.plans.staging import type_records
 from tillhouse.reports import queries
 from tillhouse.schema import FACT
@@ -67,6 +67,9 @@ def test_lookups_can_skip_most_of_the_fact(spark, sample_data, warehouse, monkey
 
     by_date = plan(find_sales(warehouse, "date_key", line.date_key))
     assert "= 2024)]" in by_date.partition("PartitionFilters:")[2].splitlines()[0]
+    january = sales_between(warehouse, 20240101, 20240131)
+    assert ">= 2024)" in plan(january).partition("PartitionFilters:")[2].splitlines()[0]
+    assert january.count() == sales.where("date_key > 20240000").count()
     assert f"EqualTo(customer_id,{line.customer_id})" in plan(find_sales(warehouse, "customer_id", line.customer_id))
 
     files = [pq.ParquetFile(path).read() for path in Path(warehouse.root.removeprefix("file:")).rglob("part-*")]

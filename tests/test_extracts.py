@@ -2,6 +2,7 @@
 
 import csv
 import io
+import posixpath
 import random
 from collections import Counter
 
@@ -9,14 +10,17 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.builders import HEADER, bag, deliver, extract_name, extract_text, table, values
+from tests.comparison import run_sql
+from tillhouse.definitions import definition
 from tillhouse.errors import HeaderError, NoExtractsError
+from tillhouse.plans.queries import locate_rejects
 from tillhouse.runtime import materialize
 from tillhouse.schema import EXTRACT_COLUMNS
 from tillhouse.sources.archive import unpack_archive
-from tillhouse.sources.discovery import DropFolders, find_extracts
-from tillhouse.sources.extracts import read_extracts, union_extracts
+from tillhouse.sources.discovery import DropFolders, find_extracts, list_files
+from tillhouse.sources.extracts import locate, read_extracts, read_with_places, union_extracts
 from tillhouse.sources.headers import check_headers
-from tillhouse.sources.tables import EXTRACT_FILES
+from tillhouse.sources.tables import EXTRACT_FILES, read_table
 
 
 def test_each_folder_falls_back_on_its_own(spark, tmp_path, caplog):
@@ -79,6 +83,15 @@ def messy_records(seed: int, count: int) -> str:
     return "".join(record + rng.choice(["\n", "\r\n", "\n\n", "\r\n\r\n"]) for record in records) + "last"
 
 
+def numbered_records(text: str) -> list[tuple[int, list[str]]]:
+    """Each record with the line, from 1, on which it starts."""
+    reader, found, line = csv.reader(io.StringIO(text, newline="\n")), [], 1
+    for record in reader:
+        found += [(line, record)] if record else []
+        line = reader.line_num + 1
+    return found
+
+
 @pytest.mark.parametrize("max_file_bytes", [None, 4000, 150])
 def test_records_are_read_alike_whole_and_in_pieces(spark, tmp_path, max_file_bytes):
     body = messy_records(seed=5, count=40)
@@ -89,7 +102,55 @@ def test_records_are_read_alike_whole_and_in_pieces(spark, tmp_path, max_file_by
 
     padded = (record + [""] * len(HEADER) for record in csv.reader(io.StringIO(body, newline="")) if record)
     assert bag(records, *EXTRACT_COLUMNS) == Counter(tuple(record[: len(HEADER)]) for record in padded)
-    assert (len(records.inputFiles()) > 5) == (max_file_bytes is not None)
+
+    placed = materialize(read_with_places(checked, max_file_bytes), "placed")
+    assert (placed.where("place.is_end").count() > 5) == (max_file_bytes is not None)
+    located = locate(placed.where("NOT place.is_end"), placed.where("place.is_end"))
+    expected = [(n + 1, line + 1, n, record[0]) for n, (line, record) in enumerate(numbered_records(body))]
+    assert sorted(bag(located, "record_number", "line_number", "row_index", "order_date")) == expected
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_carriage_returns_survive(spark, tmp_path, line_end):
+    lines = [",".join(HEADER), '"O1\r",,C1', '"\r"', 'x,"O2\r"', " "]
+    records = union_extracts(spark, deliver(tmp_path, {"sales_1.csv": line_end.join(lines) + line_end}))
+    assert set(bag(records, "order_date", "order_id")) == {("O1\r", ""), ("\r", ""), ("x", "O2\r"), (" ", "")}
+
+
+def test_a_long_header_is_read_whole(spark, tmp_path):
+    header = ['a "long",\nname' * 1_300_000, *HEADER]
+    source = deliver(tmp_path, {"sales_1.csv": extract_text([{}], header)})
+    checked = check_headers(find_extracts(spark, source)).selectExpr("is_valid", "length(extra_columns[0])")
+    assert checked.collect() == [(True, len(header[0]))]
+    assert values(union_extracts(spark, source), "order_id") == ["O1"]
+
+
+def test_reading_neither_broadcasts_nor_depends_on_one_task(spark, tmp_path):
+    files = {f"{n % 4}/{n}/sales_{n}.csv": extract_text([{}], HEADER[n:] + HEADER[:n]) for n in range(24)}
+    records = union_extracts(spark, deliver(tmp_path, files))
+    assert "Broadcast" not in records._jdf.queryExecution().executedPlan().toString()
+    assert len(bag(records.selectExpr("spark_partition_id()"))) > 1 and bag(records, "order_id") == {("O1",): 24}
+    assert len(list_files(spark, deliver(tmp_path, {})).inputFiles()) > 3
+
+
+@pytest.mark.parametrize("tables", ["sample_data", "awkward_data"])
+def test_rejects_are_where_the_load_says(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    texts = dict(read_table(spark, data_dir, EXTRACT_FILES).collect())
+    loaded = run_sql(f"SELECT file_path FROM ({definition('sources/check_extract_headers')}) WHERE is_valid", data_dir)
+    found, rows_in_folder = {}, Counter()
+    for path in sorted(loaded["file_path"].to_pylist()):
+        for number, (line, record) in enumerate(numbered_records(texts[path].lstrip("\ufeff"))[1:], 1):
+            found[path, number] = line, rows_in_folder[posixpath.dirname(path)], record
+            rows_in_folder[posixpath.dirname(path)] += 1
+
+    rejects = locate_rejects(spark, data_dir).collect()
+    for reject in rejects:
+        line, index, record = found.pop((reject.file_path, reject.record_number))
+        assert (reject.line_number, reject.row_index) == (line, index) and reject.order_id in [*record, ""]
+    typed = f"WITH records AS ({definition('sources/union_extracts')}) FROM ({definition('plans/typed_records')})"
+    expected = run_sql(f"SELECT order_id, reasons FROM ({typed}) WHERE reasons != ''", data_dir).to_pylist()
+    assert rejects and Counter(reject[-2:] for reject in rejects) == Counter(tuple(row.values()) for row in expected)
 
 
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):

@@ -8,6 +8,7 @@ from tests.builders import bag, deliver, extract_name, extract_text, staging, ta
 from tillhouse.errors import ControlTotalError, HeaderError, KeyCheckError, NoOrderDatesError, RejectedRowsError
 from tillhouse.plans import build
 from tillhouse.plans.build import build_warehouse
+from tillhouse.plans.dimensions import PROGRAM_CONFLICTS, load_programs
 from tillhouse.plans.refresh import guarded_refresh
 from tillhouse.plans.staging import quarantine_rows, require_no_rejects
 from tillhouse.quality.counts import load_metrics
@@ -105,7 +106,8 @@ def test_a_dashboard_that_does_not_add_up_is_not_published(spark, loaded, tmp_pa
 
 def test_bad_records_and_files_fail_the_load_or_go_to_quarantine(spark, tmp_path):
     rows = [{"order_id": "O" * 50}, {"order_id": "O" * 51, "quantity": "3,000,000,000"}]
-    with pytest.raises(RejectedRowsError, match=f"{extract_name(2024)}.*order_id.*3,000,000,000"):
+    details = f"row_index=1.*line_number=3.*{extract_name(2024)}.*order_id.*3,000,000,000"
+    with pytest.raises(RejectedRowsError, match=details):
         load(spark, tmp_path, rows)
     deliver(tmp_path / "inbox", {extract_name("short"): "OrderDate\n"})
     with pytest.raises(HeaderError, match=extract_name("short")):
@@ -145,6 +147,13 @@ def test_conflicting_terms_leave_the_model_untouched(spark, tmp_path):
     assert set(bag(outcome, "candidate_rows", "repeated_keys", "published", "rows_after")) == {(1, 0, True, 1)}
 
 
+def test_every_conflicting_program_is_reported(spark, warehouse, caplog):
+    terms = [{PROGRAM_ID: f"L{n}", "tier_level": tier} for n in range(150) for tier in ("Gold", "Silver")]
+    assert load_programs(warehouse, staging(spark, [*terms, {PROGRAM_ID: "sound"}])).count() == 301
+    assert set(bag(warehouse.read(PROGRAM_CONFLICTS), "key_value", "row_count")) == {(f"L{n}", 2) for n in range(150)}
+    assert "150 loyalty programs" in caplog.text
+
+
 def test_a_crashed_load_goes_on_where_it_stopped(spark, tmp_path, monkeypatch, caplog):
     load(spark, tmp_path, [{"customer_id": "earlier"}])
     source = deliver(tmp_path / "inbox", {extract_name(2024): extract_text(SALES)})

@@ -1,16 +1,22 @@
 """Merging deliveries into standing tables, and doing so twice."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tests.builders import bag, fact, staging, table, values
-from tillhouse.plans.adopt import adopt_calendar
+from tests.builders import bag, deliver, extract_text, fact, staging, table, values
+from tillhouse.plans.adopt import adopt_calendar, adopt_tables
+from tillhouse.plans.build import build_warehouse
 from tillhouse.plans.calendar import extend_calendar
-from tillhouse.plans.layout import next_sales_id, read_fact, rearrange_fact, write_fact
+from tillhouse.plans.compaction import compact
+from tillhouse.plans.delivery import merge_delivery, merge_extracts
+from tillhouse.plans.fact import LINE_COLUMNS
+from tillhouse.plans.layout import append_fact, next_sales_id, read_fact, set_period, write_fact
 from tillhouse.plans.merge import merge_dimension, merge_fact
+from tillhouse.plans.refresh import refresh_from_staging
 from tillhouse.plans.summary import SUMMARY, load_summary, refresh_summary
-from tillhouse.schema import CALENDAR, FACT, PRODUCT, PRODUCTS
+from tillhouse.schema import CALENDAR, DIMENSIONS, FACT, FILE_LOG, PRODUCT, PRODUCTS, REJECTS, STAGING
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -47,13 +53,14 @@ def test_resent_files_replace_their_rows_and_other_years_are_not_rewritten(wareh
     assert untouched.endswith("sale_year=2022") and untouched in warehouse.folders(FACT)
 
     merge_fact(warehouse, delivery)
-    rearrange_fact(warehouse)
+    compact(warehouse, FACT, 1 << 20)
     assert values(read_fact(warehouse), "total_amount") == [1, 2, 16, 64]
     assert next_sales_id(warehouse) == 14
 
 
 def test_a_merge_that_stopped_before_publishing_can_be_run_again(spark, warehouse, standing, delivery):
-    write_fact(warehouse, standing, period="sale_month")
+    set_period(warehouse, "sale_month")
+    write_fact(warehouse, standing)
     warehouse.publish()
     merge_fact(warehouse, delivery)
 
@@ -118,3 +125,49 @@ def test_the_refreshed_summary_equals_one_made_from_scratch(warehouse, standing,
     write_fact(warehouse, standing)
     merge_fact(warehouse, delivery)
     assert refreshed == bag(load_summary(warehouse, read_fact(warehouse)))
+
+
+def test_files_without_resent_rows_stay_untouched_even_in_the_same_folder(spark, warehouse, standing, monkeypatch):
+    monkeypatch.setattr("tillhouse.plans.layout._ROWS_PER_FILE", 1)
+    before = set(write_fact(warehouse, standing).inputFiles())
+    merge_fact(warehouse, staging(spark, [{"source_file": "resent.csv", "total_amount": 16}]))
+    assert len(before) == 4 and len(before - set(read_fact(warehouse).inputFiles())) == 1
+
+    append_fact(warehouse, fact(spark, [{"sales_id": 50, "date_key": 20100101, "source_file": "streamed.csv"}]))
+    again = [{"source_file": name, "total_amount": 0} for name in ("streamed.csv", "kept.csv")]
+    merge_fact(warehouse, staging(spark, again))
+    assert values(read_fact(warehouse), "total_amount") == [0, 0, 8, 16]
+
+
+def test_a_later_merge_does_not_read_the_periods_that_it_leaves_alone(spark, warehouse, standing):
+    adopt_tables(warehouse, {FACT: standing, **{d.table: table(spark, d.table, []) for d in DIMENSIONS}})
+    merge_delivery(warehouse, staging(spark, [{"source_file": "first.csv", "brand": "new"}]))
+    # The history is made unreadable on purpose.
+    for file in Path(warehouse.home(FACT).removeprefix("file:")).glob("*/sale_year=202[23]/part-*"):
+        file.write_bytes(b"garbled")
+
+    late = {"source_file": "second.csv", "order_date": "2024-02-01", "brand": "stale"}
+    merge_delivery(warehouse, staging(spark, [late]))
+    assert values(warehouse.read(PRODUCTS), "brand") == ["new"]
+
+
+def test_load_merge_and_refresh_equal_one_load_of_the_current_files(spark, tmp_path):
+    def extract(day: int, *quantities: object) -> str:
+        return extract_text([{"order_date": f"{day}/3/2024", "quantity": quantity} for quantity in quantities])
+
+    def contents(target: str) -> list:
+        warehouse = Warehouse(spark, target)
+        columns = {FACT: LINE_COLUMNS, CALENDAR: [], STAGING: [], REJECTS: ["raw"], FILE_LOG: ["file_name"]}
+        return [bag(warehouse.read(name), *chosen) for name, chosen in columns.items()]
+
+    first = {"sales_a.csv": extract(1, 1, "1e20"), "sales_b.csv": extract(1, 2, "2e20"), "sales_c.csv": extract(1, 3)}
+    second = {"sales_b.csv": extract(1, 4), "sales_c.csv": extract(1, "3e20"), "sales_d.csv": extract(5, 5)}
+    at_once, stepwise = str(tmp_path / "at-once"), str(tmp_path / "stepwise")
+    build_warehouse(spark, deliver(tmp_path / "all", first | second), at_once, quarantine=True)
+    build_warehouse(spark, deliver(tmp_path / "first", first), stepwise, quarantine=True, period="sale_month")
+
+    merge_extracts(spark, deliver(tmp_path / "second", second), stepwise, quarantine=True)
+    assert contents(stepwise) == contents(at_once)
+    refresh_from_staging(Warehouse(spark, stepwise))
+    assert contents(stepwise) == contents(at_once)
+    assert Warehouse(spark, stepwise).partition_column(FACT) == "sale_month"

@@ -45,10 +45,11 @@ def test_lookup_spreads_a_hot_key_without_changing_the_result(spark, configure,
 
 
 def test_ids_are_dense_and_stable_even_for_identical_rows(spark):
-    numbered = assign_ids(spark.range(0, 5000, numPartitions=7).selectExpr("id % 3 AS value"), "row_id", start=11)
+    numbered, ids = assign_ids(spark.range(0, 5000, numPartitions=7).selectExpr("id % 3 AS value"), "row_id", start=11)
+    assert ids == range(11, 5011)
     assert values(numbered, "row_id") == list(range(11, 5011))
     assert bag(numbered) == bag(numbered.repartition(3))
-    assert assign_ids(spark.range(0), "row_id").isEmpty()
+    assert assign_ids(spark.range(0), "row_id")[0].isEmpty()
 
 
 def test_running_totals_carry_over_many_ranges(spark, configure):

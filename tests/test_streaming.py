@@ -8,14 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import bag, deliver, extract_name, extract_text, staging, table, values
+from tests.builders import arrow_table, bag, deliver, extract_name, extract_text, staged_rows, staging, table, values
 from tests.comparison import assert_matches_sql
 from tillhouse.definitions import definition
 from tillhouse.plans.calendar import load_calendar
 from tillhouse.schema import CALENDAR, DIMENSIONS, FACT, FILE_LOG, PRODUCTS, REJECTS, STAGING
 from tillhouse.sources.tables import read_dimensions, stream_table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.customers import LIVE_CUSTOMERS, maintain_customers
+from tillhouse.streaming.customers import LIVE_CUSTOMERS, live_customers, maintain_customers
 from tillhouse.streaming.extracts import watch_extracts
 from tillhouse.streaming.fact import PARKED, append_sales, release_parked, route_sales, routing_totals
 from tillhouse.streaming.resent import DISTINCT_LINES, drop_resent_rows
@@ -64,7 +64,7 @@ def run_roughly(spark, awkward_data, tmp_path, monkeypatch):
     ],
 )
 def test_order_batches_and_crashes_do_not_change_the_table(run_roughly, awkward_data, source, start, result, sql):
-    assert_matches_sql(run_roughly(source, start).read(result), definition(sql), awkward_data)
+    assert_matches_sql(run_roughly(source, start).read(result).drop("id_part"), definition(sql), awkward_data)
 
 
 def test_streamed_sales_are_routed_once_under_unique_ids(spark, run_roughly, awkward_data):
@@ -77,10 +77,10 @@ def test_streamed_sales_are_routed_once_under_unique_ids(spark, run_roughly, awk
 
 def test_parked_sales_wait_for_their_own_member(spark, warehouse):
     dimensions = {d.table: table(spark, d.table, [{d.key: f"{d.name[0].upper()}1"}]) for d in DIMENSIONS}
-    load_calendar(warehouse, staging(spark, [{"order_date": "2024-02-29"}]))
+    load_calendar(warehouse, staging(spark, [{"order_date": "2024-02-28"}]))
     route_sales(warehouse, staging(spark, [{"product_id": key} for key in ("P1", "P2", "P3")]), dimensions)
     assert values(warehouse.read(PARKED), "product_id") == ["P2", "P3"]
-    assert values(warehouse.read(CALENDAR), "date_key") == [20240229, 20240301]
+    assert values(warehouse.read(CALENDAR), "date_key") == [20240228, 20240229, 20240301]
 
     release_parked(warehouse, {**dimensions, PRODUCTS: table(spark, PRODUCTS, [{"product_id": "P2"}])})
     assert values(warehouse.read(PARKED), "product_id") == ["P3"]
@@ -91,7 +91,7 @@ def test_each_landed_file_is_staged_once(spark, tmp_path):
     inbox, target = tmp_path / "inbox", str(tmp_path / "warehouse")
 
     def land(files: dict[str, str]) -> Warehouse:
-        watch_extracts(spark, deliver(inbox, files), target, files_per_batch=2).awaitTermination()
+        watch_extracts(spark, deliver(inbox, files), target).awaitTermination()
         return Warehouse(spark, target)
 
     land(
@@ -106,9 +106,45 @@ def test_each_landed_file_is_staged_once(spark, tmp_path):
     deliver(inbox, {f"late/{extract_name(6)}": extract_text([{"order_id": "old file"}])})
     os.utime(inbox / "late" / extract_name(6), (1e9, 1e9))
     land({})
+    land({f"{folder}/{extract_name(7)}": extract_text([{"order_id": folder}]) for folder in ("_late", ".old")})
     warehouse = land({})
 
-    assert values(warehouse.read(STAGING), "order_id") == ["first", "odd name", "old file"]
+    assert values(warehouse.read(STAGING), "order_id") == [".old", "_late", "first", "odd name", "old file"]
     assert values(warehouse.read(REJECTS), "reasons") == ["order_id"]
     refused = values(warehouse.read(FILE_LOG).where("NOT is_valid"), "file_name")
     assert refused == [extract_name("empty"), extract_name("headless")]
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_a_watch_that_crashed_stages_each_file_once(spark, tmp_path, monkeypatch, published):
+    target, publish = str(tmp_path / "warehouse"), Warehouse.publish
+
+    def land(number: int) -> None:
+        source = deliver(tmp_path / "inbox", {extract_name(number): extract_text([{"quantity": number}])})
+        watch_extracts(spark, source, target).awaitTermination()
+
+    def crash(warehouse: Warehouse) -> None:
+        if published:
+            publish(warehouse)
+        raise ConnectionError("cluster lost")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Warehouse, "publish", crash)
+        land(1)
+    land(2)
+    assert values(Warehouse(spark, target).read(STAGING), "quantity") == [1, 2]
+
+
+def test_a_batch_of_one_customer_rewrites_one_part_of_the_table(spark, tmp_path):
+    target, feed = str(tmp_path / "warehouse"), tmp_path / f"{STAGING}.parquet"
+    feed.mkdir()
+
+    def upsert(name: str, rows: list[dict]) -> set[str]:
+        pq.write_table(arrow_table(STAGING, staged_rows(rows)), feed / name)
+        maintain_customers(stream_table(spark, str(tmp_path), STAGING), target, parts=8).awaitTermination()
+        return set(Warehouse(spark, target).folders(LIVE_CUSTOMERS))
+
+    before = upsert("all.parquet", [{"customer_id": f"C{n}"} for n in range(100)])
+    after = upsert("one.parquet", [{"customer_id": "C7", "order_date": "2024-04-01", "customer_city": "Ash"}])
+    assert (len(before), len(before & after)) == (8, 7)
+    assert bag(live_customers(Warehouse(spark, target)), "customer_city") == {(None,): 99, ("Ash",): 1}

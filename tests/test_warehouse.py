@@ -1,12 +1,21 @@
 """Writing and publishing tables."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import values
+from tests.builders import bag, fact, values
+from tests.comparison import assert_matches_sql
+from tillhouse.definitions import definition
 from tillhouse.errors import ConcurrentPublishError, MissingTableError
-from tillhouse.plans.compaction import compact
+from tillhouse.plans.compaction import compact, maintain, stored_by_year
+from tillhouse.plans.layout import append_fact, read_fact, store_fact
+from tillhouse.plans.queries import compact_fact
+from tillhouse.schema import FACT
+from tillhouse.sources import retention
+from tillhouse.sources.retention import remove_superseded, superseded
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -44,7 +53,7 @@ def test_a_draft_is_kept_until_the_next_release(spark, warehouse):
     warehouse.replace("dw_a", spark.range(1))
     warehouse.save_draft("step")
     restarted = Warehouse(spark, warehouse.root)
-    assert restarted.superseded_folders() == []
+    assert superseded(spark, warehouse.root) == []
     assert restarted.resume_draft("step") and "dw_a" in restarted
     restarted.publish()
     assert not Warehouse(spark, warehouse.root).resume_draft("step")
@@ -59,14 +68,59 @@ def test_superseded_folders_are_named_but_left_in_place(spark, tmp_path):
     warehouse.drop_partitions("dw_a", [0])
 
     assert values(warehouse.read("dw_a"), "id") == [1, 3]
-    assert set(warehouse.superseded_folders()) == {f"{warehouse.root}/{folder}" for folder in replaced + dropped}
-    assert all(Path(folder.removeprefix("file:")).is_dir() for folder in warehouse.superseded_folders())
+    warehouse.publish_in_catalog({"dw_a": "dw.Odd"})
+    assert values(spark.table("dw.Odd"), "id") == [1, 3]
+    assert set(superseded(spark, warehouse.root)) == set(replaced + dropped)
+    assert all(Path(warehouse.root.removeprefix("file:"), folder).is_dir() for folder in replaced + dropped)
 
 
 def test_compaction_keeps_the_rows(spark, warehouse):
     for number in range(3):
         warehouse.append("stg_scattered", spark.range(number, number + 1))
     warehouse.replace("stg_whole", spark.range(1))
-    assert compact(warehouse, min_writes=2) == ["stg_scattered"]
-    assert warehouse.write_count("stg_scattered") == 1
+    assert [compact(warehouse, name, 1 << 20) for name in ("stg_scattered", "stg_whole")] == [True, False]
+    assert len(warehouse.read("stg_scattered").inputFiles()) == 1
     assert values(warehouse.read("stg_scattered"), "id") == [0, 1, 2]
+
+
+def test_maintenance_leaves_well_sized_files_and_has_nothing_to_do_twice(spark, warehouse):
+    sales = fact(spark, [{}] * 5_000).withColumn("order_id", F.sha2(F.col("sales_id").cast("string"), 512))
+    append_fact(warehouse, sales.where("sales_id > 2"))
+    (large,) = read_fact(warehouse).inputFiles()
+    for sales_id in (1, 2):
+        append_fact(warehouse, sales.where(f"sales_id = {sales_id}"))
+    warehouse.publish()
+
+    for _ in range(2):
+        maintain(spark, warehouse.root, file_bytes=Path(large.removeprefix("file:")).stat().st_size)
+        current = Warehouse(spark, warehouse.root)
+        assert current.release == 2 and len(set(read_fact(current).inputFiles()) - {large}) == 1
+    assert bag(read_fact(current)) == bag(read_fact(warehouse)) == bag(sales)
+    assert maintain(spark, warehouse.root, file_bytes=1, keep_for=timedelta()) == []
+    assert list(bag(stored_by_year(current), "line_count", "files")) == [(5_000, 2)]
+
+
+def test_storing_the_fact_again_leaves_one_copy(spark, warehouse):
+    for _ in range(2):
+        store_fact(warehouse, fact(spark, [{}] * 10))
+    assert spark.read.parquet(warehouse.home(FACT)).count() == 10
+
+
+def test_only_copies_that_this_process_wrote_are_removed(spark, warehouse, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(retention, "note_written", lambda folder: None)
+        earlier_run = warehouse.replace("dw_a", spark.range(1))
+    foreign = warehouse.folders("dw_a")
+    for size in (2, 3):
+        warehouse.replace("dw_a", spark.range(size))
+    warehouse.publish()
+    assert remove_superseded(spark, warehouse.root) == superseded(spark, warehouse.root) == foreign
+    assert (earlier_run.count(), warehouse.read("dw_a").count()) == (1, 3)
+
+
+@pytest.mark.parametrize("tables", ["sample_data", "awkward_data"])
+def test_a_compacted_fact_is_stored_once_in_fewer_files(request, spark, tables):
+    result = compact_fact(spark, request.getfixturevalue(tables))
+    totals = result.drop("files_before", "files_after")
+    assert_matches_sql(totals, definition("plans/fact_by_year"), request.getfixturevalue(tables))
+    assert set(values(result, "files_after")) == {1} and min(values(result, "files_before")) > 1

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,15 @@ from tillhouse.errors import TillhouseError
 from tillhouse.models import queries as model_queries
 from tillhouse.plans import queries as plan_queries
 from tillhouse.plans.adopt import STANDING_TABLES, adopt_calendar, adopt_tables
-from tillhouse.plans.build import STEPS, build_warehouse, require_no_key_violations
-from tillhouse.plans.compaction import compact
+from tillhouse.plans.build import STEPS, build_warehouse
+from tillhouse.plans.compaction import maintain
 from tillhouse.plans.delivery import merge_extracts
-from tillhouse.plans.refresh import guarded_refresh
+from tillhouse.plans.export import write_model
+from tillhouse.plans.layout import PERIODS
+from tillhouse.plans.refresh import refresh_from_staging
 from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.counts import load_metrics, table_sizes
+from tillhouse.quality.keys import MODEL_TABLES
 from tillhouse.reports import queries as report_queries
 from tillhouse.reports.dashboard import refresh_dashboard
 from tillhouse.runtime import scratch_scope
@@ -25,7 +29,8 @@ from tillhouse.session import build_session
 from tillhouse.sources import queries as source_queries
 from tillhouse.sources.database import Database, write_staging
 from tillhouse.sources.discovery import DropFolders
-from tillhouse.sources.tables import read_table, read_tables
+from tillhouse.sources.retention import superseded
+from tillhouse.sources.tables import read_tables
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import queries as streaming_queries
 from tillhouse.streaming.extracts import watch_extracts
@@ -50,7 +55,7 @@ def named_queries() -> dict[str, Query]:
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Rebuild the warehouse from the extracts in the drop folders."""
     options = {"quarantine": args.quarantine, "case_blind": args.case_blind, "stop_after": args.stop_after}
-    warehouse = build_warehouse(spark, _source(args), args.warehouse, **options)
+    warehouse = build_warehouse(spark, _source(args), args.warehouse, period=args.period, **options)
     return None if args.stop_after else load_metrics(warehouse)
 
 
@@ -66,10 +71,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the model from the warehouse's own staging table, for example after watch."""
-    warehouse = Warehouse(spark, args.warehouse)
-    outcome = guarded_refresh(warehouse, warehouse.read(STAGING))
-    require_no_key_violations(warehouse)
-    return outcome
+    return refresh_from_staging(Warehouse(spark, args.warehouse), allow_loss=args.allow_loss)
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -99,22 +101,31 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy staging into the database at spark.tillhouse.jdbc.url."""
-    write_staging(read_table(spark, args.warehouse, STAGING), Database.from_settings(spark))
+    """Copy staging and the model into the database at spark.tillhouse.jdbc.url."""
+    warehouse, database = Warehouse(spark, args.warehouse), Database.from_settings(spark)
+    if STAGING in warehouse or FACT not in warehouse:
+        write_staging(warehouse.read(STAGING), database)
+    if FACT in warehouse:
+        write_model({name: warehouse.read(name) for name in MODEL_TABLES}, database)
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Name the tables stg.SalesRaw, dw.FactSales and so on in Spark's catalog. Later loads keep the names current."""
+    Warehouse(spark, args.warehouse).publish_in_catalog()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the tables that many appends have scattered."""
-    warehouse = Warehouse(spark, args.warehouse)
-    if rewritten := compact(warehouse, args.min_writes):
-        warehouse.publish()
-    log.info("Rewrote %s", ", ".join(rewritten) or "nothing")
+    """Merge the small files that many appends have left, and list the replaced copies that may go."""
+    keep_for = timedelta(hours=args.keep_hours)
+    for path in maintain(spark, args.warehouse, file_bytes=args.file_mb << 20, keep_for=keep_for):
+        print(path)
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders that no current table uses, for a retention job to remove."""
-    for folder in Warehouse(spark, args.warehouse).superseded_folders():
-        print(folder)
+    """List the folders and files that no table uses any more, for a retention job to remove."""
+    root = Warehouse(spark, args.warehouse).root
+    for path in superseded(spark, root, timedelta(hours=args.keep_hours)):
+        print(f"{root}/{path}")
 
 
 def _source(args: argparse.Namespace) -> DropFolders:
@@ -122,13 +133,14 @@ def _source(args: argparse.Namespace) -> DropFolders:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, source, strictness, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    common, source, strictness, keeping, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--warehouse", required=True, help="the warehouse folder")
     common.add_argument("--master", help="Spark master; by default the one given to spark-submit, or local")
     common.add_argument("--log-file", help="also write the log to this file")
     source.add_argument("--source", required=True, nargs="+", metavar="FOLDER", help="the drop folders")
     source.add_argument("--recursive", action="store_true", help="treat every subfolder as a drop folder too")
     strictness.add_argument("--quarantine", action="store_true", help="set bad files and records aside; don't fail")
+    keeping.add_argument("--keep-hours", type=float, default=24, help="how long readers may need a replaced copy")
     result.add_argument("--output", help="write the whole result to this new folder instead of showing its start")
     result.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"], help="format of --output")
     result.add_argument("--rows", type=int, default=40, help="how many rows to show")
@@ -143,17 +155,20 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add("load", _load, source, strictness, result)
     load.add_argument("--case-blind", action="store_true", help="merge ids that differ in case or trailing spaces")
+    load.add_argument("--period", choices=list(PERIODS), help="the fact's folder column; at first sale_year")
     load.add_argument("--stop-after", choices=STEPS, help="stop without publishing; the next load goes on from there")
     add("merge", _merge, source, strictness, result)
     add("watch", _watch, source).add_argument("--every", help='for example "5 minutes"; by default catch up and stop')
-    add("refresh", _refresh, result)
+    refresh = add("refresh", _refresh, result)
+    refresh.add_argument("--allow-loss", action="store_true", help="drop the fact's sales that staging lacks")
     add("adopt", _adopt, result).add_argument("--tables", required=True, help="folder of <table>.parquet files")
     add("run", _run, result).add_argument("query", choices=sorted(named_queries()), metavar="QUERY", help="%(choices)s")
     add("sql", _sql, result).add_argument("statement")
     add("dashboard", _dashboard, result).add_argument("--target", required=True, help="folder for the report tables")
     add("export", _export)
-    add("compact", _compact).add_argument("--min-writes", type=int, default=20, help="leave tables with fewer alone")
-    add("superseded", _superseded)
+    add("catalog", _catalog)
+    add("compact", _compact, keeping).add_argument("--file-mb", type=int, default=128, help="the file size to aim at")
+    add("superseded", _superseded, keeping)
     return parser
 
 

@@ -29,6 +29,10 @@ class NoOrderDatesError(TillhouseError):
     """Staging has no order date, so no calendar can be built."""
 
 
+class IncompleteStagingError(TillhouseError):
+    """The fact holds sales that staging lacks, so rebuilding it from staging would lose them."""
+
+
 class KeyCheckError(TillhouseError):
     """Rebuilt tables break a primary or foreign key."""
 

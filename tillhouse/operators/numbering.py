@@ -9,8 +9,8 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.runtime import materialize, small_frame
 
 
-def assign_ids(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Add a first column ``name`` that takes each number from ``start`` on exactly once.
+def assign_ids(rows: DataFrame, name: str, start: int = 1) -> tuple[DataFrame, range]:
+    """Add a first column ``name`` that takes each number from ``start`` on exactly once; return those too.
 
     The rows are written to shared storage, and a row's id is its place in its file plus the rows
     of all earlier files. That needs no shuffle, tells identical rows apart, and gives a retried
@@ -22,4 +22,5 @@ def assign_ids(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     sizes = dict(sorted(stored.groupBy("_file").count().collect()))
     first_ids = zip(sizes, accumulate(sizes.values(), initial=start), strict=False)
     numbered = lookup(stored, small_frame(rows.sparkSession, first_ids, "_file string, _first bigint"), "_file")
-    return numbered.select(F.expr("_first + _place").alias(name), *rows.columns)
+    ids = range(start, start + sum(sizes.values()))
+    return numbered.select(F.expr("_first + _place").alias(name), *rows.columns), ids

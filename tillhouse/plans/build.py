@@ -9,6 +9,7 @@ from tillhouse.errors import KeyCheckError
 from tillhouse.plans.calendar import load_calendar
 from tillhouse.plans.dimensions import CASE_BLIND, load_dimension, load_programs, with_model_ids
 from tillhouse.plans.fact import load_fact
+from tillhouse.plans.layout import set_period
 from tillhouse.plans.staging import stage_extracts
 from tillhouse.plans.summary import SUMMARY, load_summary
 from tillhouse.quality.keys import MODEL_TABLES, warehouse_key_violations
@@ -29,6 +30,7 @@ def build_warehouse(
     *,
     quarantine: bool = False,
     case_blind: bool = False,
+    period: str | None = None,
     stop_after: str | None = None,
 ) -> Warehouse:
     """Rebuild the warehouse at ``target`` from the extracts in the drop folders.
@@ -40,6 +42,7 @@ def build_warehouse(
     Args:
         quarantine: Set bad files and records aside instead of failing on them.
         case_blind: In the model, take ids that differ only in case or trailing spaces for one.
+        period: The fact's folder column, "sale_year" or "sale_month"; by default the warehouse's own.
         stop_after: One of ``STEPS``, after which to stop without publishing.
 
     Raises:
@@ -50,6 +53,8 @@ def build_warehouse(
         raise ValueError(f"stop_after must be one of {STEPS}; got {stop_after!r}.")
     warehouse = Warehouse(spark, target)
     warehouse.notes[CASE_BLIND] = case_blind
+    if period:
+        set_period(warehouse, period)
 
     def staged() -> DataFrame:
         return with_model_ids(warehouse, warehouse.read(STAGING))
@@ -63,7 +68,7 @@ def build_warehouse(
             "fact": lambda: load_fact(warehouse, staged(), warehouse.read(CALENDAR)),
         }
         for step in STEPS:
-            draft = f"{fingerprint}-{quarantine:d}{case_blind:d}-{step}"
+            draft = f"{fingerprint}-{quarantine:d}{case_blind:d}{period or ''}-{step}"
             if warehouse.resume_draft(draft):
                 log.info("Taking over %s from a load that stopped", step)
             else:

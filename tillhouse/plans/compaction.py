@@ -1,19 +1,70 @@
-"""Rewriting the tables that merges and streams have left in many small folders."""
+"""Maintenance: merging the small files that merges and streams leave, and freeing replaced copies."""
 
-from tillhouse.plans.layout import rearrange_fact
-from tillhouse.runtime import many_files_settings
-from tillhouse.schema import FACT
+import logging
+import math
+from collections import defaultdict
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse import filesystem
+from tillhouse.functions.dates import key_year
+from tillhouse.functions.measures import line_count, revenue
+from tillhouse.operators.reshape import union_all
+from tillhouse.plans.layout import append_arranged, in_ranges
+from tillhouse.schema import FACT, FACT_COLUMNS, ddl
+from tillhouse.sources.retention import remove_superseded
 from tillhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# A file from this share of the target size on is left alone, unless its whole partition fits one file.
+_WELL_SIZED = 0.75
+
+
+def maintain(
+    spark: SparkSession, target: str, *, file_bytes: int = 128 << 20, keep_for: timedelta = timedelta(days=1)
+) -> list[str]:
+    """Compact every table of a warehouse, publish them, and clear copies replaced over ``keep_for`` ago.
+
+    Readers see the same rows throughout, wherever the job stops. Only copies that this process wrote
+    are removed; the others are returned, for the operator of the storage to remove.
+    """
+    warehouse = Warehouse(spark, target)
+    if rewritten := [name for name in warehouse.table_names if compact(warehouse, name, file_bytes)]:
+        warehouse.publish()
+    log.info("Compacted %s", ", ".join(rewritten) or "nothing")
+    return [f"{warehouse.root}/{path}" for path in remove_superseded(spark, warehouse.root, keep_for)]
+
+
+def compact(warehouse: Warehouse, name: str, file_bytes: int) -> bool:
+    """In each partition, merge the small files of different writes toward ``file_bytes``. Returns whether any were.
+
+    What comes out is the work of one write, so compacting again changes nothing.
+    """
+    partitions = defaultdict(dict)
+    for file, size in warehouse.file_sizes(name).items():
+        partitions[file.split("/")[-2] if warehouse.partition_column(name) else None][file] = size
+
+    merged = []
+    for sizes in partitions.values():
+        limit = math.inf if sum(sizes.values()) <= file_bytes else _WELL_SIZED * file_bytes
+        small = [file for file, size in sizes.items() if size < limit]
+        wanted = math.ceil(sum(map(sizes.get, small)) / file_bytes)
+        if wanted < len(small) and len({file.split("/")[2] for file in small}) > 1:
+            rows = warehouse.take_files(name, small)
+            merged.append(in_ranges(rows, wanted) if name == FACT else rows.repartition(wanted))
+    if merged and name == FACT:
+        append_arranged(warehouse, union_all(merged))
+    elif merged:
+        warehouse.append(name, union_all(merged))
+    return bool(merged)
+
 
-def compact(warehouse: Warehouse, min_writes: int = 20) -> list[str]:
-    """Rewrite each table that is made of at least ``min_writes`` writes; return their names."""
-    scattered = [name for name in warehouse.table_names if warehouse.write_count(name) >= min_writes]
-    for name in scattered:
-        if name == FACT:
-            rearrange_fact(warehouse)
-        else:
-            # Reading packs small files into full tasks, so no shuffle is needed and rows keep their order.
-            with many_files_settings(warehouse.spark):
-                warehouse.replace(name, warehouse.read(name), warehouse.partition_column(name))
-    return scattered
+def stored_by_year(warehouse: Warehouse) -> DataFrame:
+    """Lines, ids, revenue and ``files`` per year in all of the fact's storage, whether in use or not."""
+    reader = warehouse.spark.read.schema(ddl(FACT_COLUMNS)).option("recursiveFileLookup", True)
+    stored = reader.parquet(filesystem.escape_glob(warehouse.home(FACT))).select("*", "_metadata.file_path")
+    counts = F.count_distinct("sales_id").alias("distinct_ids"), F.count_distinct("file_path").alias("files")
+    return stored.groupBy(key_year().alias("year")).agg(line_count(), revenue(), *counts)

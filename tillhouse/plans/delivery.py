@@ -5,43 +5,62 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.adopt import adopt_calendar
-from tillhouse.plans.calendar import extend_calendar
+from tillhouse.plans.calendar import span_calendar
 from tillhouse.plans.dimensions import with_model_ids
-from tillhouse.plans.merge import merge_dimension, merge_fact
-from tillhouse.plans.staging import stage_extracts
+from tillhouse.plans.layout import last_sales
+from tillhouse.plans.merge import merge_dimension, merge_fact, take_resent
+from tillhouse.plans.staging import append_extracts
 from tillhouse.plans.summary import SUMMARY, refresh_summary
 from tillhouse.quality.counts import table_sizes
 from tillhouse.quality.keys import MODEL_TABLES
-from tillhouse.runtime import concurrently, scratch_scope
-from tillhouse.schema import CALENDAR, DIMENSIONS, FACT, STAGING
+from tillhouse.runtime import concurrently, materialize, scratch_scope
+from tillhouse.schema import CALENDAR, DIMENSIONS, FACT, FILE_LOG, REJECTS, STAGING
 from tillhouse.sources.discovery import DropFolders, find_extracts
+from tillhouse.sources.headers import check_headers
 from tillhouse.sources.warehouse import Warehouse
 
 
 def merge_extracts(spark: SparkSession, source: DropFolders, target: str, *, quarantine: bool = False) -> DataFrame:
-    """Stage the extracts in the drop folders and merge them into the warehouse at ``target``."""
+    """Merge the extracts in the drop folders into staging, the rejects and the model at ``target``.
+
+    A file's records replace all that an earlier file of its name brought, and all others stay, so
+    staging remains complete. A file that is refused for its header replaces nothing.
+    """
     warehouse = Warehouse(spark, target)
     with scratch_scope(spark):
-        stage_extracts(warehouse, find_extracts(spark, source), quarantine)
-    return merge_delivery(warehouse, warehouse.read(STAGING))
+        checked = materialize(check_headers(find_extracts(spark, source)), "headers")
+        files = materialize(checked.where("is_valid").selectExpr("file_name AS source_file").distinct(), "files")
+        _withdraw_staged(warehouse, files)
+        return merge_delivery(warehouse, append_extracts(warehouse, checked, quarantine), files)
+
+
+def _withdraw_staged(warehouse: Warehouse, files: DataFrame) -> None:
+    """Remove what earlier files of these names left. If the file log knows none, staging isn't searched."""
+    for name, keys in {FILE_LOG: files.toDF("file_name"), STAGING: files, REJECTS: files}.items():
+        if name in warehouse:
+            if (kept := take_resent(warehouse, name, keys)) is not None:
+                warehouse.append(name, kept)
+            elif name == FILE_LOG:
+                return
 
 
-def merge_delivery(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
+def merge_delivery(warehouse: Warehouse, staging: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Extend the calendar, upsert the dimensions, merge the fact and publish them together.
 
     Every id of a new fact row gets its dimension row in the same release, so no key check is needed.
     Loyalty terms follow the latest sale here, like all other attributes. A stored monthly summary is
-    refreshed too. Returns each model table's ``rows_before`` and ``rows_after``.
+    refreshed too. ``files`` names the delivery's source files, in case some have no staged row. Returns
+    each model table's ``rows_before`` and ``rows_after``.
     """
-    sales = warehouse.read(FACT)
     if CALENDAR not in warehouse:
-        adopt_calendar(warehouse, sales)
+        adopt_calendar(warehouse, warehouse.read(FACT))
     staging = with_model_ids(warehouse, staging)
     before = table_sizes(warehouse, MODEL_TABLES, "rows_before")
 
-    steps = [merge_fact, extend_calendar, *(partial(merge_dimension, sales=sales, dimension=d) for d in DIMENSIONS)]
+    steps = [partial(merge_dimension, sales=last_sales(warehouse, d.key), dimension=d) for d in DIMENSIONS]
+    steps += [partial(merge_fact, files=files), span_calendar]
     if SUMMARY in warehouse:
-        steps.append(refresh_summary)
+        steps.append(partial(refresh_summary, files=files))
     with scratch_scope(warehouse.spark):
         concurrently(warehouse.spark, [partial(step, warehouse, staging) for step in steps])
     warehouse.publish()

@@ -18,7 +18,7 @@ RECENCY = ("order_date", "order_id")
 # The warehouse note by which later loads know that the model was built case-blind.
 CASE_BLIND = "case_blind"
 
-_CONFLICTS_LOGGED = 100
+PROGRAM_CONFLICTS = "audit_program_conflicts"
 
 
 def drop_blank_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -63,8 +63,10 @@ def program_terms(staging: DataFrame) -> DataFrame:
 
 
 def load_programs(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
-    """Replace the loyalty table with the terms in staging, and log the first ids whose terms conflict."""
+    """Replace the loyalty table with the terms in staging, and list every id whose terms conflict in an audit table."""
     programs = warehouse.replace(LOYALTY.table, program_terms(staging))
-    for conflict in repeated_keys(programs, LOYALTY.key).orderBy("key_value").take(_CONFLICTS_LOGGED):
-        log.warning("Key conflict: loyalty program %r has %d sets of terms", conflict.key_value, conflict.row_count)
+    conflicts = warehouse.replace(PROGRAM_CONFLICTS, repeated_keys(programs, LOYALTY.key))
+    if count := conflicts.count():
+        place = f"{warehouse.root}/{warehouse.folders(PROGRAM_CONFLICTS)[0]}"
+        log.warning("Key conflict: %d loyalty programs have several sets of terms; %s lists them", count, place)
     return programs

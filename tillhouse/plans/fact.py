@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
 from tillhouse.functions.text import blank_to_null, is_filled
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import assign_ids
 from tillhouse.plans.layout import write_fact
 from tillhouse.runtime import scratch_scope
@@ -24,8 +25,8 @@ def has_fact_keys() -> Column:
 
 def lookup_date_key(staging: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the calendar's ``date_key`` for each ``order_date``; rows on other days are dropped."""
-    # A calendar is bounded by the days of four-digit years, and only two columns of it are sent.
-    return staging.join(F.broadcast(calendar.selectExpr("full_date AS order_date", "date_key")), "order_date")
+    days = calendar.selectExpr("full_date AS order_date", "date_key")
+    return lookup(staging, days, "order_date").where("date_key IS NOT NULL")
 
 
 def fact_lines(staging: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
@@ -43,4 +44,4 @@ def fact_lines(staging: DataFrame, calendar: DataFrame | None = None) -> DataFra
 def load_fact(warehouse: Warehouse, staging: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Replace the fact with the ``fact_lines`` of staging, numbered from 1."""
     with scratch_scope(warehouse.spark):
-        return write_fact(warehouse, assign_ids(fact_lines(staging, calendar), "sales_id"))
+        return write_fact(warehouse, *assign_ids(fact_lines(staging, calendar), "sales_id"))

@@ -2,33 +2,35 @@
 
 Parquet has no indexes, so each key gets a level of the layout to skip by:
 
-- date: folders by year, or by month for a large fact, and files that cover a narrow range of months;
+- date: folders by year, or by month if the caller says so, and files that cover a narrow range of months;
 - store: within a month, files cover a narrow range of stores, and dictionaries list the few they have;
 - customer: within a store, files cover a range of customers, and row groups carry Bloom filters;
 - product: rows are sorted by product within a file, so row groups and pages cover narrow ranges.
 """
 
-from collections.abc import Callable, Collection
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import ConfigurationError
 from tillhouse.functions.dates import key_year, key_year_month
 from tillhouse.functions.measures import line_count, revenue
 from tillhouse.operators.reshape import key_values, union_all
-from tillhouse.schema import FACT, FACT_COLUMNS, REQUIRED_IDS
+from tillhouse.schema import FACT, FACT_COLUMNS, PROGRAM_ID, REQUIRED_IDS
+from tillhouse.sources.retention import remove_superseded
 from tillhouse.sources.warehouse import Warehouse
 
 LOOKUP_KEYS = ("date_key", *REQUIRED_IDS)
+PERIODS = {"sale_year": key_year, "sale_month": key_year_month}
+
+# What merges need to know of the fact: the last sale of each id, and of each source file per period.
+LAST_SALES = "dw_last_sales"
 
 # A full file is about 100 MB. A small fact is spread over the cores as long as each gets the minimum.
 _ROWS_PER_FILE = 5_000_000
 _MIN_ROWS_PER_TASK = 10_000
-# From this size on, a month of sales fills enough files to deserve a folder of its own.
-_MONTHLY_FOLDERS_FROM_ROWS = 2_000_000_000
 
 _LAST_SALES_ID = "last_sales_id"
-_PERIODS = {"sale_year": key_year, "sale_month": key_year_month}
+_PERIOD = "fact_period"
 _ORDER_IN_FILE = ("product_id", "date_key")
 _WRITE_OPTIONS = {
     # Row groups of this size hold few enough ids for Parquet's 1 MB Bloom filters to stay selective.
@@ -39,50 +41,76 @@ _WRITE_OPTIONS = {
 }
 
 
-def write_fact(warehouse: Warehouse, sales: DataFrame, period: str | None = None) -> DataFrame:
-    """Replace the fact with ``sales``, in folders by ``period``: "sale_year", "sale_month" or as size suggests."""
+def set_period(warehouse: Warehouse, period: str) -> None:
+    """Choose the folder column of the facts written from now on. It is "sale_year" unless this says otherwise.
+
+    "sale_month" pays from about two billion rows on.
+    """
+    if period not in PERIODS:
+        raise ConfigurationError(f"The period must be one of {', '.join(PERIODS)}; got {period!r}.")
+    warehouse.notes[_PERIOD] = period
+
+
+def write_fact(warehouse: Warehouse, sales: DataFrame, ids: range | None = None) -> DataFrame:
+    """Replace the fact with ``sales``. ``ids`` is as for ``append_fact``."""
     warehouse.drop(FACT)
+    warehouse.drop(LAST_SALES)
     warehouse.notes.pop(_LAST_SALES_ID, None)
-    append_fact(warehouse, sales, period)
+    append_fact(warehouse, sales, ids)
     return read_fact(warehouse)
 
 
-def append_fact(warehouse: Warehouse, sales: DataFrame, period: str | None = None) -> None:
-    """Add stored rows to the fact, arranged like those it has; ``period`` applies if there is no fact yet."""
-    rows, last_id = sales.select(F.count("*"), F.max("sales_id")).first()
-    if FACT in warehouse:
-        period = warehouse.partition_column(FACT)
-    elif period is None:
-        period = "sale_month" if rows >= _MONTHLY_FOLDERS_FROM_ROWS else "sale_year"
+def store_fact(warehouse: Warehouse, sales: DataFrame) -> None:
+    """Replace the fact, publish it, and free the replaced copies as far as ``remove_superseded`` may."""
+    write_fact(warehouse, sales)
+    warehouse.publish()
+    remove_superseded(warehouse.spark, warehouse.root)
+
+
+def append_fact(warehouse: Warehouse, sales: DataFrame, ids: range | None = None) -> None:
+    """Add stored rows to the fact, arranged like those it has. Giving their ``ids`` saves a pass over them."""
+    rows, last_id = sales.select(F.count("*"), F.max("sales_id")).first() if ids is None else (len(ids), ids.stop - 1)
     busy_cores = min(rows // _MIN_ROWS_PER_TASK, warehouse.spark.sparkContext.defaultParallelism)
-    ranges = max(rows // _ROWS_PER_FILE + 1, busy_cores)
+    append_arranged(warehouse, in_ranges(sales, max(rows // _ROWS_PER_FILE + 1, busy_cores)))
+    warehouse.notes[_LAST_SALES_ID] = max(last_id or 0, warehouse.notes.get(_LAST_SALES_ID, 0))
+    if LAST_SALES in warehouse:
+        _note_last_sales(warehouse, sales)
 
+
+def in_ranges(sales: DataFrame, ranges: int) -> DataFrame:
+    """Deal sales out so that each task has a narrow range of months, stores and customers."""
     # The unique sales_id ends the range key, so a hot month, store or customer is split over tasks.
-    arranged = (
-        sales.select(*FACT_COLUMNS, _PERIODS[period]().alias(period))
-        .repartitionByRange(ranges, key_year_month(), "store_id", "customer_id", "sales_id")
-        .sortWithinPartitions(period, *_ORDER_IN_FILE)
-    )
-    warehouse.append(FACT, arranged, period, _WRITE_OPTIONS)
-    warehouse.notes[_LAST_SALES_ID] = max(last_id or 0, warehouse.notes.get(_LAST_SALES_ID, 0))
+    return sales.repartitionByRange(ranges, key_year_month(), "store_id", "customer_id", "sales_id")
+
+
+def append_arranged(warehouse: Warehouse, sales: DataFrame) -> None:
+    """Add rows that are in narrow ranges already, without a shuffle."""
+    period = warehouse.partition_column(FACT) if FACT in warehouse else warehouse.notes.get(_PERIOD, "sale_year")
+    rows = sales.select(*FACT_COLUMNS, PERIODS[period]().alias(period))
+    warehouse.append(FACT, rows.sortWithinPartitions(period, *_ORDER_IN_FILE), period, _WRITE_OPTIONS)
 
 
-def rewrite_periods(warehouse: Warehouse, periods: Collection[int], keep: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace some of the fact's folders with the rows that ``keep`` leaves of them.
+def last_sales(warehouse: Warehouse, key: str) -> DataFrame:
+    """Values of an id column or ``source_file`` with the ``date_key`` of their last sale in each load.
 
-    Those rows are arranged already, so they need no shuffle.
+    A source file has a row for each of its periods. The first call after a full load reads the fact
+    once; from then on appends keep the answer, and sales that were replaced still count.
     """
-    period = warehouse.partition_column(FACT)
-    kept = keep(warehouse.read(FACT).where(F.col(period).isin(*periods))).select(*FACT_COLUMNS, period)
-    warehouse.drop_partitions(FACT, periods)
-    warehouse.append(FACT, kept.sortWithinPartitions(period, *_ORDER_IN_FILE), options=_WRITE_OPTIONS)
+    if LAST_SALES not in warehouse:
+        _note_last_sales(warehouse, read_fact(warehouse))
+    return warehouse.read(LAST_SALES).where(F.col("key_column") == key).selectExpr(f"key_value AS {key}", "date_key")
 
 
-def rearrange_fact(warehouse: Warehouse) -> None:
-    """Lay the fact out afresh, after many appends have left it in small, overlapping files."""
-    sales = read_fact(warehouse)
-    warehouse.drop(FACT)
-    append_fact(warehouse, sales)
+def _note_last_sales(warehouse: Warehouse, sales: DataFrame) -> None:
+    keyed = sales.unpivot(["date_key"], [*REQUIRED_IDS, PROGRAM_ID, "source_file"], "key_column", "key_value")
+    period = F.when(F.col("key_column") == "source_file", period_of(warehouse)).alias("period")
+    latest = keyed.groupBy("key_column", "key_value", period).agg(F.max("date_key").alias("date_key"))
+    warehouse.append(LAST_SALES, latest.select("key_value", "date_key", "key_column"), "key_column")
+
+
+def period_of(warehouse: Warehouse) -> Column:
+    """The value of the fact's folder column that goes with ``date_key``."""
+    return PERIODS[warehouse.partition_column(FACT)]()
 
 
 def next_sales_id(warehouse: Warehouse) -> int:
@@ -92,16 +120,21 @@ def next_sales_id(warehouse: Warehouse) -> int:
 
 def read_fact(warehouse: Warehouse) -> DataFrame:
     """The stored fact, without its folder column."""
-    return warehouse.read(FACT).drop(*_PERIODS)
+    return warehouse.read(FACT).drop(*PERIODS)
+
+
+def sales_between(warehouse: Warehouse, first_key: int, last_key: int) -> DataFrame:
+    """The fact rows from one date key to another. Unlike a plain filter, this skips the folders outside."""
+    period = warehouse.partition_column(FACT)
+    folders = F.col(period).between(PERIODS[period](F.lit(first_key)), PERIODS[period](F.lit(last_key)))
+    return warehouse.read(FACT).where(folders & F.col("date_key").between(first_key, last_key)).drop(period)
 
 
 def find_sales(warehouse: Warehouse, key: str, value: str | int) -> DataFrame:
     """The fact rows with one value of a lookup key."""
-    stored, period = warehouse.read(FACT), warehouse.partition_column(FACT)
     if key == "date_key":
-        value = int(value)
-        stored = stored.where(F.col(period) == _PERIODS[period](F.lit(value)))
-    return stored.where(F.col(key) == value).drop(period)
+        return sales_between(warehouse, int(value), int(value))
+    return read_fact(warehouse).where(F.col(key) == value)
 
 
 def probe_lookups(warehouse: Warehouse) -> DataFrame:

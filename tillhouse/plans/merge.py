@@ -8,10 +8,10 @@ from tillhouse.operators.lookup import flag_matches
 from tillhouse.operators.numbering import assign_ids
 from tillhouse.plans.dimensions import latest_members
 from tillhouse.plans.fact import fact_lines
-from tillhouse.plans.layout import append_fact, next_sales_id, rewrite_periods
+from tillhouse.plans.layout import append_arranged, append_fact, last_sales, next_sales_id, period_of
 from tillhouse.runtime import materialize
 from tillhouse.schema import FACT, Dimension
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, data_files
 
 APPLIED_ACTIONS = ("inserted", "updated")
 
@@ -21,24 +21,38 @@ def delivered_files(staging: DataFrame) -> DataFrame:
     return materialize(staging.select("source_file").distinct(), "delivered-files")
 
 
-def merge_fact(warehouse: Warehouse, staging: DataFrame) -> int:
-    """Add a delivery's sales to the fact, replacing the rows of every file that it sends again.
+def take_resent(warehouse: Warehouse, name: str, keys: DataFrame, among: DataFrame | None = None) -> DataFrame | None:
+    """Take the data files that hold rows with these keys out of a table; return their other rows, to be appended.
 
-    Only the folders that hold such rows are rewritten. Applying a delivery twice changes nothing but
-    its ids. Returns the first new ``sales_id``; all kept rows have smaller ones.
+    ``keys`` has one column of distinct values, named as in the table. ``among`` narrows the search to
+    some of the table's rows. Returns None if there is no such data file.
     """
-    period = warehouse.partition_column(FACT)
-    files = delivered_files(staging)
-    resent = warehouse.read(FACT).select(period, "source_file").distinct().join(files, "source_file")
-    stale_periods = [value for (value,) in resent.select(period).distinct().collect()]
-
-    def not_resent(sales: DataFrame) -> DataFrame:
-        return flag_matches(sales, files, "source_file", "is_resent").where("NOT is_resent")
+    if not warehouse.folders(name):
+        return None
+    (column,) = keys.columns
+    holding = data_files(warehouse.read(name) if among is None else among, column).join(keys, column, "left_semi")
+    stale = [file for (file,) in holding.select("file").distinct().collect()]
+    if not stale:
+        return None
+    rows = warehouse.take_files(name, stale)
+    return flag_matches(rows, keys, column, "is_resent").where("NOT is_resent").select(*rows.columns)
+
+
+def merge_fact(warehouse: Warehouse, staging: DataFrame, files: DataFrame | None = None) -> int:
+    """Add a delivery's sales to the fact, replacing the rows of every file that it sends again.
 
-    if stale_periods:
-        rewrite_periods(warehouse, stale_periods, not_resent)
+    Only the periods of such files are searched, and only the data files that hold their rows are
+    rewritten. ``files`` defaults to the ``delivered_files``. Applying a delivery twice changes nothing
+    but its ids. Returns the first new ``sales_id``; all kept rows have smaller ones.
+    """
+    files = delivered_files(staging) if files is None else files
+    resent = last_sales(warehouse, "source_file").join(files, "source_file", "left_semi")
+    if periods := [period for (period,) in resent.select(period_of(warehouse)).distinct().collect()]:
+        among = warehouse.read(FACT).where(F.col(warehouse.partition_column(FACT)).isin(periods))
+        if (kept := take_resent(warehouse, FACT, files, among)) is not None:
+            append_arranged(warehouse, kept)
     first_id = next_sales_id(warehouse)
-    append_fact(warehouse, assign_ids(fact_lines(staging), "sales_id", first_id))
+    append_fact(warehouse, *assign_ids(fact_lines(staging), "sales_id", first_id))
     return first_id
 
 
@@ -66,12 +80,13 @@ def member_changes(standing: DataFrame, staging: DataFrame, sales: DataFrame, di
 
 
 def merge_dimension(warehouse: Warehouse, staging: DataFrame, sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """Insert and update a delivery's members in a stored dimension, deleting none.
+    """Insert and update a delivery's members in a stored dimension, rewriting only their files.
 
-    ``sales`` is the fact before the delivery. Returns the ``member_changes`` that were applied.
+    ``sales`` is the fact before the delivery, or its ``last_sales``. Returns the ``member_changes`` that were applied.
     """
     standing = warehouse.read(dimension.table)
     changes = materialize(member_changes(standing, staging, sales, dimension), f"{dimension.name}-changes")
     applied = changes.where(F.col("action").isin(*APPLIED_ACTIONS)).select(*dimension.columns)
-    warehouse.replace(dimension.table, standing.join(applied, dimension.key, "left_anti").unionByName(applied))
+    kept = take_resent(warehouse, dimension.table, applied.select(dimension.key))
+    warehouse.append(dimension.table, applied if kept is None else kept.unionByName(applied))
     return changes

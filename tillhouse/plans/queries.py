@@ -4,19 +4,24 @@ Every call writes to a new warehouse in shared scratch space and answers from wh
 data folder is never changed. That makes them dry runs: they show what a delivery would do.
 """
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates, numbers
+from tillhouse.operators.ranking import running_totals
 from tillhouse.operators.reshape import union_all
 from tillhouse.plans import adopt, build, calendar, delivery, dimensions, fact, layout, merge, refresh, staging, summary
-from tillhouse.quality.counts import load_metrics
+from tillhouse.plans.compaction import maintain, stored_by_year
+from tillhouse.plans.export import control_totals, read_model, write_model
+from tillhouse.quality.counts import catalog_totals, load_metrics, load_totals
 from tillhouse.quality.keys import file_integrity
 from tillhouse.reports.stores import top_stores
-from tillhouse.runtime import concurrently, scratch_folder
+from tillhouse.runtime import concurrently, materialize, scratch_folder
 from tillhouse.schema import (
+    CALENDAR,
     CUSTOMER,
     DATE_FIELDS,
     FACT,
@@ -27,9 +32,10 @@ from tillhouse.schema import (
     STORE,
     Dimension,
 )
-from tillhouse.sources.archive import restore_delivery
-from tillhouse.sources.discovery import find_extracts
-from tillhouse.sources.tables import EXTRACT_ROWS, read_table, read_tables
+from tillhouse.sources.archive import restore_delivery, unpack_archive
+from tillhouse.sources.database import configured_database
+from tillhouse.sources.discovery import DropFolders, find_extracts
+from tillhouse.sources.tables import EXTRACT_FILES, EXTRACT_ROWS, read_table, read_tables
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -68,6 +74,15 @@ def stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(STAGING)
 
 
+def locate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file, record and line of every delivered record that staging cannot hold, so that it can be mended."""
+    warehouse, source = Warehouse.scratch(spark), restore_delivery(spark, data_dir)
+    staging.stage_extracts(warehouse, find_extracts(spark, source), quarantine=True)
+    warehouse.publish()
+    positions = source.relative("path").alias("file_path"), "record_number", "line_number", "row_index"
+    return warehouse.read(REJECTS).select(*positions, "raw.order_id", "reasons")
+
+
 def load_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar over the date range of staging."""
     warehouse = Warehouse.scratch(spark)
@@ -106,7 +121,9 @@ def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact for lookups, then look up the most and least frequent value of each key."""
-    return layout.probe_lookups(_standing_warehouse(spark, data_dir, FACT))
+    warehouse = Warehouse.scratch(spark)
+    layout.store_fact(warehouse, read_table(spark, data_dir, FACT))
+    return layout.probe_lookups(warehouse)
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,6 +226,68 @@ def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.merge_delivery(warehouse, read_table(spark, data_dir, STAGING))
 
 
+def refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: load half of the extracts, merge the rest and one again, then rebuild from staging alone.
+
+    The totals after the last two phases must both be those of loading everything at once.
+    """
+    target, (first, second) = scratch_folder(spark, "warehouse"), _two_deliveries(spark, data_dir)
+    phases = {
+        "loaded": lambda: build.build_warehouse(spark, first, target, quarantine=True),
+        "merged": lambda: delivery.merge_extracts(spark, second, target, quarantine=True),
+        "refreshed": lambda: refresh.refresh_from_staging(Warehouse(spark, target)),
+    }
+    totals = []
+    for phase, run in phases.items():
+        run()
+        totals.append(load_totals(Warehouse(spark, target)).select(F.lit(phase).alias("phase"), "*"))
+    return union_all(totals)
+
+
+def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the standing tables in the catalog, reload them from the extracts, and total each name both times."""
+    warehouse = _standing_warehouse(spark, data_dir, STAGING, *adopt.STANDING_TABLES)
+    adopt.adopt_calendar(warehouse, warehouse.read(FACT))
+    warehouse.publish_in_catalog()
+    standing = materialize(catalog_totals(spark).selectExpr("'standing' AS phase", "*"), "catalog-totals")
+    build.build_warehouse(spark, restore_delivery(spark, data_dir), warehouse.root, quarantine=True)
+    return standing.union(materialize(catalog_totals(spark).selectExpr("'reloaded' AS phase", "*"), "catalog-totals"))
+
+
+def write_model_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the model into the configured database, twice, and take control totals of what can be read back."""
+    tables = dict(zip(adopt.STANDING_TABLES, read_tables(spark, data_dir, *adopt.STANDING_TABLES), strict=True))
+    tables[CALENDAR] = materialize(calendar.calendar_over(tables[FACT], dates.key_date()), "calendar")
+    with configured_database(spark) as database:
+        write_model(tables, database)
+        write_model(tables, database)
+        return control_totals(read_model(spark, database))
+
+
+def compact_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the fact in eight loads, compact it, and count per year what its storage holds before and after."""
+    warehouse, sales, loads = Warehouse.scratch(spark), read_table(spark, data_dir, FACT), 8
+    for load in range(loads):
+        layout.append_fact(warehouse, sales.where(F.pmod("sales_id", F.lit(loads)) == load))
+        warehouse.publish()
+    before = materialize(stored_by_year(warehouse).selectExpr("year", "files AS files_before"), "files-before")
+    maintain(spark, warehouse.root, file_bytes=128 << 20, keep_for=timedelta())
+    compared = stored_by_year(warehouse).join(before, "year")
+    return compared.selectExpr("year", "line_count", "distinct_ids", "revenue", "files_before", "files AS files_after")
+
+
+def _two_deliveries(spark: SparkSession, data_dir: str) -> list[DropFolders]:
+    """The chosen extracts in two sets of drop folders: the first half of their names, and the rest with the first."""
+    source = restore_delivery(spark, data_dir)
+    chosen = find_extracts(spark, source).select(source.relative("path").alias("file_path"), "file_name")
+    numbered = running_totals(chosen.select("file_name").distinct(), ["file_name"], {"number": F.lit(1)})
+    halves = numbered.withColumn("is_first", F.expr("2 * number <= number_overall + 1"))
+    dealt = materialize(chosen.join(halves, "file_name"), "deliveries")
+    archive = read_table(spark, data_dir, EXTRACT_FILES).join(dealt, "file_path")
+    parts = archive.where("is_first"), archive.where("NOT is_first OR number = 1")
+    return [unpack_archive(part, scratch_folder(spark, "delivery")) for part in parts]
+
+
 def _standing_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     adopt.adopt_tables(warehouse, dict(zip(names, read_tables(spark, data_dir, *names), strict=True)))

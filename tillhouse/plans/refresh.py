@@ -5,17 +5,37 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import IncompleteStagingError
 from tillhouse.plans.adopt import STANDING_TABLES
-from tillhouse.plans.build import load_dimensions, publish_if_keys_hold
+from tillhouse.plans.build import load_dimensions, publish_if_keys_hold, require_no_key_violations
 from tillhouse.plans.dimensions import with_model_ids
 from tillhouse.plans.fact import load_fact
 from tillhouse.quality.counts import table_sizes
 from tillhouse.quality.keys import PRIMARY_KEY
 from tillhouse.runtime import concurrently
-from tillhouse.schema import KEY_VIOLATIONS
+from tillhouse.schema import FACT, KEY_VIOLATIONS, STAGING
 from tillhouse.sources.warehouse import Warehouse
 
 
+def refresh_from_staging(warehouse: Warehouse, *, allow_loss: bool = False) -> DataFrame:
+    """Run ``guarded_refresh`` on the warehouse's own staging table, reading no extract.
+
+    Raises:
+        IncompleteStagingError: Before any change, if the fact has a source file that staging lacks, as
+            after adopting tables, unless ``allow_loss`` is set.
+        KeyCheckError: If the rebuilt model was not published.
+    """
+    staging = warehouse.read(STAGING)
+    if FACT in warehouse and not allow_loss:
+        in_fact, staged = (rows.select("source_file").distinct() for rows in (warehouse.read(FACT), staging))
+        lost, first = in_fact.join(staged, "source_file", "left_anti").agg(F.count("*"), F.min("source_file")).first()
+        if lost:
+            raise IncompleteStagingError(f"A refresh would drop the sales of {lost} unstaged files, such as {first}.")
+    outcome = guarded_refresh(warehouse, staging)
+    require_no_key_violations(warehouse)
+    return outcome
+
+
 def guarded_refresh(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     """Rebuild the model from ``staging`` and publish all of it or, if a key fails, none.
 

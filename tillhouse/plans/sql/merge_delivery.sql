@@ -1,6 +1,8 @@
 WITH growth (table_name, rows_before, added) AS (
-    SELECT 'dw_dates', (SELECT max(sale_date) - min(sale_date) + 1 FROM {{reports/dated_sales}}), count(*)
-    FROM {{plans/extend_calendar}}
+    SELECT 'dw_dates', last_day - first_day + 1,
+           greatest(first_day - first_new, 0) + greatest(last_new - last_day, 0)
+    FROM (SELECT min(sale_date) AS first_day, max(sale_date) AS last_day FROM {{reports/dated_sales}}),
+         (SELECT min(order_date) AS first_new, max(order_date) AS last_new FROM stg_sales)
     UNION ALL
     SELECT 'dw_programs', (SELECT count(*) FROM dw_programs), count(DISTINCT loyality_program_id)
     FROM {{plans/load_dim_loyalty_program}} ANTI JOIN dw_programs USING (loyality_program_id)

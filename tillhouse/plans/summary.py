@@ -36,10 +36,13 @@ def load_summary(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     return warehouse.replace(SUMMARY, _totals(warehouse.replace(CONTRIBUTIONS, _contributions(sales))))
 
 
-def refresh_summary(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
-    """Apply a delivery to the stored summary; return the changed groups, before and after."""
+def refresh_summary(warehouse: Warehouse, staging: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Apply a delivery to the stored summary; return the changed groups, before and after.
+
+    ``files``, whose earlier contributions are withdrawn, defaults to the ``delivered_files``.
+    """
     summary, contributions = warehouse.read(SUMMARY), warehouse.read(CONTRIBUTIONS)
-    files = delivered_files(staging)
+    files = delivered_files(staging) if files is None else files
     delivered = materialize(_contributions(fact_lines(staging)), "contributions")
     withdrawn = contributions.join(files, "source_file", "left_semi").withColumns(
         {"line_count": -F.col("line_count"), "revenue": -F.col("revenue")}

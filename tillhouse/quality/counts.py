@@ -2,15 +2,18 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import revenue_if
+from tillhouse.functions.measures import revenue, revenue_if
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.reshape import union_all
-from tillhouse.schema import CALENDAR, DIMENSIONS, FACT, REJECTS, STAGING
+from tillhouse.schema import CALENDAR, DIMENSIONS, FACT, MONEY_TOTAL, REJECTS, STAGING
+from tillhouse.sources.catalog import NAMES
 from tillhouse.sources.warehouse import Warehouse
 
+_DIMENSION_COUNTS = {"dim_date_count": CALENDAR, **{f"dim_{d.name}_count": d.table for d in DIMENSIONS}}
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One ``metric``, ``value`` row per table, with its name and its number of rows."""
@@ -42,12 +45,29 @@ def validation_metrics(staging: DataFrame, sales: DataFrame) -> DataFrame:
 
 def load_metrics(warehouse: Warehouse) -> DataFrame:
     """The validation metrics of a loaded warehouse, with the rows of its rejects and dimensions."""
-    tables = {"reject_count": REJECTS, "dim_date_count": CALENDAR}
-    tables |= {f"dim_{dimension.name}_count": dimension.table for dimension in DIMENSIONS}
+    tables = {"reject_count": REJECTS, **_DIMENSION_COUNTS}
     sizes = row_counts({metric: warehouse.read(table) for metric, table in tables.items()})
     return validation_metrics(warehouse.read(STAGING), warehouse.read(FACT)).unionByName(sizes)
 
 
+def load_totals(warehouse: Warehouse) -> DataFrame:
+    """One row with the row count of every table that a load writes, and the fact's revenue."""
+    tables = {"stg_count": STAGING, "reject_count": REJECTS, "fact_count": FACT, **_DIMENSION_COUNTS}
+    counts = (warehouse.read(table).select(F.count("*")).scalar().alias(name) for name, table in tables.items())
+    return warehouse.read(FACT).select(revenue()).select(*counts, "revenue")
+
+
+def catalog_totals(spark: SparkSession) -> DataFrame:
+    """Rows, and for staging and fact revenue, as a reader finds them who knows only the catalog names."""
+
+    def totals(table: str, name: str) -> DataFrame:
+        total = "zeroifnull(sum(total_amount))" if table in (STAGING, FACT) else "NULL"
+        figures = f"count(*) AS row_count, CAST({total} AS {MONEY_TOTAL}) AS revenue"
+        return spark.sql(f"SELECT '{name}' AS table_name, {figures} FROM {name}")
+
+    return union_all(totals(table, name) for table, name in NAMES.items())
+
+
 def load_reconciliation(staging: DataFrame) -> DataFrame:
     """Per source file, the rows and revenue that reach the fact, and why the others don't.
 

@@ -11,7 +11,7 @@ from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -87,6 +87,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def stream_rows(rows: DataFrame) -> Iterator[Row]:
+    """The rows one at a time, for logging findings. Only a partition of modest size is held at once."""
+    return rows.hint("rebalance").toLocalIterator()
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Run independent steps side by side, so that small jobs fill the gaps of large ones.
 

@@ -15,6 +15,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> DropFolders:
     folder = filesystem.qualify(archive.sparkSession, folder)
     filesystem.make_folder(archive.sparkSession, folder)
     contents = archive.select(F.lit(folder).alias("folder"), "file_path", F.col("file_text").cast("binary"))
+    contents = contents.repartition(archive.sparkSession.sparkContext.defaultParallelism, "file_path")
     file_tasks.flat_map(contents, file_tasks.write_file, "path string").write.format("noop").mode("append").save()
     return DropFolders([folder], recursive=True)
 

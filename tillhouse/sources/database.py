@@ -1,6 +1,6 @@
-"""Bulk-loading staging into a relational database over JDBC."""
+"""Bulk-loading tables into a relational database over JDBC."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from dataclasses import dataclass, field
 
@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from tillhouse import filesystem
 from tillhouse.errors import ConfigurationError, ControlTotalError
 from tillhouse.runtime import is_local, scratch_folder
-from tillhouse.schema import STAGING_COLUMNS, STAGING_FIELDS, TEXT, TEXT_FIELDS, Field
+from tillhouse.schema import STAGING_COLUMNS, TEXT, TEXT_FIELDS
 
 SETTINGS_PREFIX = "spark.tillhouse.jdbc."
 MAX_BATCH_ROWS = 50_000
 
-_SCHEMA = "stg"
-_TABLE = "sales"
-_STAGING_TABLE = f"{_SCHEMA}.{_TABLE}"
+_STAGING_TABLE = "stg.sales"
+_TEXT_LENGTHS = {"month_name": 20, "day_name": 20, **{column.name: column.max_length for column in TEXT_FIELDS}}
 _LOAD_ATTEMPTS = 3
 _DERBY_SHUT_DOWN = "08006"
 _DERBY_TUNING = {"derby.storage.pageSize": "32768", "derby.storage.logBufferSize": "1048576"}
@@ -83,7 +82,19 @@ def in_process_database(spark: SparkSession) -> Iterator[Database]:
 
 
 def write_staging(staging: DataFrame, database: Database, batch_rows: int = 5_000) -> None:
-    """Recreate the table ``stg.sales`` with its declared types and fill it from the executors.
+    """Recreate the table ``stg.sales`` and fill it, as ``write_table`` does."""
+    write_table(staging.select(*STAGING_COLUMNS), database, _STAGING_TABLE, batch_rows=batch_rows)
+
+
+def read_staging(spark: SparkSession, database: Database) -> DataFrame:
+    """The database's staging table."""
+    return read_back(spark, database, _STAGING_TABLE, split_by="order_date")
+
+
+def write_table(
+    rows: DataFrame, database: Database, table: str, key: str | None = None, batch_rows: int = 5_000
+) -> None:
+    """Recreate ``schema.table`` with its declared types, and ``key`` not null, and fill it from the executors.
 
     Each task inserts in batches within one transaction. An executor that is lost just after its
     commit makes Spark insert those rows again, so the row count is checked and the load redone.
@@ -93,56 +104,68 @@ def write_staging(staging: DataFrame, database: Database, batch_rows: int = 5_00
     """
     if not 0 < batch_rows <= MAX_BATCH_ROWS:
         raise ValueError(f"batch_rows must be between 1 and {MAX_BATCH_ROWS}.")
-    spark = staging.sparkSession
-    rows = staging.select(*STAGING_COLUMNS)
-    expected = rows.count()
+    spark, expected = rows.sparkSession, rows.count()
+    columns = {name: _column_type(database, name, kind) + " NOT NULL" * (name == key) for name, kind in rows.dtypes}
     for _ in range(_LOAD_ATTEMPTS):
-        _recreate(spark, database, _TABLE, {f.name: _column_type(database, f) for f in STAGING_FIELDS})
-        if database.product == "derby":
-            _insert_into_derby(rows, database, batch_rows)
-        else:
-            _insert(rows, database, _STAGING_TABLE, batch_rows)
+        _recreate(spark, database, table, columns)
+        (_insert_into_derby if database.product == "derby" else _insert)(rows, database, table, batch_rows)
         # COUNT(*) is a 32-bit number in Derby and SQL Server.
-        arrived = _query(spark, database, f"SELECT SUM(CAST(1 AS BIGINT)) AS n FROM {_STAGING_TABLE}")[0] or 0
+        arrived = _query(spark, database, f"SELECT SUM(CAST(1 AS BIGINT)) AS n FROM {table}")[0] or 0
         if arrived == expected:
             return
-    raise ControlTotalError(f"{_STAGING_TABLE} holds {arrived} rows instead of {expected}.")
+    raise ControlTotalError(f"{table} holds {arrived} rows instead of {expected}.")
 
 
-def read_staging(spark: SparkSession, database: Database) -> DataFrame:
-    """The database's staging table, read over parallel connections by ranges of order date."""
-    reader = spark.read.format("jdbc").options(**_options(database), dbtable=_STAGING_TABLE, fetchsize=10_000)
-    first, last = _query(spark, database, f"SELECT MIN(order_date) AS lo, MAX(order_date) AS hi FROM {_STAGING_TABLE}")
-    if first is not None:
-        reader = reader.options(partitionColumn="order_date", lowerBound=str(first), upperBound=str(last))
-    return reader.load().toDF(*STAGING_COLUMNS)
+def read_back(spark: SparkSession, database: Database, table: str, split_by: str | None = None) -> DataFrame:
+    """A table of the database, read over parallel connections by ranges of a date or whole-number column."""
+    reader = spark.read.format("jdbc").options(**_options(database), dbtable=table, fetchsize=10_000)
+    if split_by:
+        first, last = _query(spark, database, f"SELECT MIN({split_by}) AS lo, MAX({split_by}) AS hi FROM {table}")
+        if first is not None:
+            reader = reader.options(partitionColumn=split_by, lowerBound=str(first), upperBound=str(last))
+    rows = reader.load()
+    return rows.toDF(*(name.lower() for name in rows.columns))
+
 
+def execute(spark: SparkSession, database: Database, statements: Iterable[str]) -> None:
+    """Run statements that return nothing, one after another."""
+    with _connect(spark, database) as connection, closing(connection.createStatement()) as statement:
+        for text in statements:
+            statement.execute(text)
+
+
+def drop_table(spark: SparkSession, database: Database, table: str) -> None:
+    """Drop ``schema.table`` if it exists."""
+    with _connect(spark, database) as connection:
+        catalog = connection.getMetaData()
+        exists = _has_rows(catalog.getTables(None, *_stored_case(catalog)(table).split("."), None))
+    if exists:
+        execute(spark, database, [f"DROP TABLE {table}"])
 
-def _column_type(database: Database, column: Field) -> str:
-    if column.type != TEXT:
-        return column.type.upper()
+
+def _column_type(database: Database, name: str, kind: str) -> str:
+    if kind != TEXT:
+        return "BIT" if (kind, database.product) == ("boolean", "sqlserver") else kind.upper()
     # These two measure text in UTF-16 units, of which one character can take two.
     if database.product == "sqlserver":
-        return f"NVARCHAR({2 * column.max_length})"
+        return f"NVARCHAR({2 * _TEXT_LENGTHS[name]})"
     if database.product == "derby":
-        return f"VARCHAR({2 * column.max_length})"
-    return f"VARCHAR({column.max_length})"
+        return f"VARCHAR({2 * _TEXT_LENGTHS[name]})"
+    return f"VARCHAR({_TEXT_LENGTHS[name]})"
 
 
-def _insert_into_derby(rows: DataFrame, database: Database, batch_rows: int) -> None:
+def _insert_into_derby(rows: DataFrame, database: Database, table: str, batch_rows: int) -> None:
     """Spark sends null text as a CLOB, which Derby's VARCHAR refuses; such rows take a detour."""
-    spark = rows.sparkSession
-    has_null_text = F.expr(" OR ".join(f"{column.name} IS NULL" for column in TEXT_FIELDS))
-    _insert(rows.where(~has_null_text), database, _STAGING_TABLE, batch_rows)
+    spark, landing = rows.sparkSession, f"{table}_landing"
+    has_null_text = F.expr(" OR ".join(f"{name} IS NULL" for name, kind in rows.dtypes if kind == TEXT))
+    _insert(rows.where(~has_null_text), database, table, batch_rows)
 
-    landing = f"{_TABLE}_landing"
-    _recreate(spark, database, landing, {f.name: "CLOB" if f.type == TEXT else f.type for f in STAGING_FIELDS})
-    _insert(rows.where(has_null_text), database, f"{_SCHEMA}.{landing}", batch_rows)
+    _recreate(spark, database, landing, {name: "CLOB" if kind == TEXT else kind for name, kind in rows.dtypes})
+    _insert(rows.where(has_null_text), database, landing, batch_rows)
     # The cast is to Derby's longest VARCHAR, so that overlong text fails the insert and isn't cut.
-    values = ", ".join(f"CAST({f.name} AS VARCHAR(32672))" if f.type == TEXT else f.name for f in STAGING_FIELDS)
-    with _connect(spark, database) as connection, closing(connection.createStatement()) as statement:
-        statement.execute(f"INSERT INTO {_STAGING_TABLE} SELECT {values} FROM {_SCHEMA}.{landing}")
-        statement.execute(f"DROP TABLE {_SCHEMA}.{landing}")
+    values = (f"CAST({name} AS VARCHAR(32672))" if kind == TEXT else f'"{name.upper()}"' for name, kind in rows.dtypes)
+    move = f"INSERT INTO {table} SELECT {', '.join(values)} FROM {landing}"
+    execute(spark, database, [move, f"DROP TABLE {landing}"])
 
 
 def _insert(rows: DataFrame, database: Database, table: str, batch_rows: int) -> None:
@@ -158,15 +181,22 @@ def _options(database: Database) -> dict[str, object]:
 
 
 def _recreate(spark: SparkSession, database: Database, table: str, columns: Mapping[str, str]) -> None:
+    drop_table(spark, database, table)
     with _connect(spark, database) as connection, closing(connection.createStatement()) as statement:
-        catalog = connection.getMetaData()
-        stored = str.upper if catalog.storesUpperCaseIdentifiers() else str
-        if not _has_rows(catalog.getSchemas(None, stored(_SCHEMA))):
-            statement.execute(f"CREATE SCHEMA {_SCHEMA}")
-        if _has_rows(catalog.getTables(None, stored(_SCHEMA), stored(table), None)):
-            statement.execute(f"DROP TABLE {_SCHEMA}.{table}")
-        declared = ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
-        statement.execute(f"CREATE TABLE {_SCHEMA}.{table} ({declared})")
+        catalog, schema = connection.getMetaData(), table.partition(".")[0]
+        stored, quote = _stored_case(catalog), catalog.getIdentifierQuoteString()
+        if not _has_rows(catalog.getSchemas(None, stored(schema))):
+            statement.execute(f"CREATE SCHEMA {schema}")
+        # Quoted, because some column names, such as year, are reserved words.
+        declared = ", ".join(f"{quote}{stored(name)}{quote} {sql_type}" for name, sql_type in columns.items())
+        statement.execute(f"CREATE TABLE {table} ({declared})")
+
+
+def _stored_case(catalog) -> Callable[[str], str]:
+    """How the database spells a name that was written without quotes."""
+    if catalog.storesUpperCaseIdentifiers():
+        return str.upper
+    return str.lower if catalog.storesLowerCaseIdentifiers() else str
 
 
 def _has_rows(result_set) -> bool:

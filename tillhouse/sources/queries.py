@@ -1,6 +1,6 @@
 """The extract readers and the database sink, each run on the tables of a data folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count, revenue
@@ -8,7 +8,7 @@ from tillhouse.runtime import materialize
 from tillhouse.schema import STAGING
 from tillhouse.sources import database, extracts
 from tillhouse.sources.archive import restore_delivery
-from tillhouse.sources.discovery import DropFolders, find_extracts, with_load_order
+from tillhouse.sources.discovery import find_extracts, with_load_order
 from tillhouse.sources.headers import check_headers
 from tillhouse.sources.tables import read_table
 
@@ -17,7 +17,7 @@ def scan_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracts that a load would take from each drop folder, in load order."""
     source = restore_delivery(spark, data_dir)
     return with_load_order(find_extracts(spark, source)).select(
-        _within(source, "folder").alias("folder"), "file_name", "is_fallback", "load_order", "size_bytes"
+        source.relative("folder").alias("folder"), "file_name", "is_fallback", "load_order", "size_bytes"
     )
 
 
@@ -25,7 +25,7 @@ def check_extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing and the unexpected columns of each extract, to be seen before loading."""
     source = restore_delivery(spark, data_dir)
     return check_headers(find_extracts(spark, source)).select(
-        _within(source, "path").alias("file_path"),
+        source.relative("path").alias("file_path"),
         F.size("names").alias("column_count"),
         F.array_join("missing_columns", ",").alias("missing_columns"),
         F.array_join("extra_columns", ",").alias("extra_columns"),
@@ -56,8 +56,3 @@ def write_staging_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
             revenue(),
         )
         return materialize(totals, "database-totals")
-
-
-def _within(source: DropFolders, path: str) -> Column:
-    """A path column relative to the folder that the delivery was restored to."""
-    return F.substr(path, F.lit(len(source.paths[0]) + 2))

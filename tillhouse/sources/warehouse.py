@@ -1,28 +1,31 @@
 """A folder of Parquet tables that change together or not at all.
 
-Every write goes to a new folder. A small numbered file, the release, says which folders make up
-each table, and publishing is the creation of the next such file::
+Every write goes to a new folder. A small numbered file, the release, says which folders, or
+single files, make up each table, and publishing is the creation of the next such file::
 
     <root>/_releases/0000000007.json
     <root>/stg/sales/write=<id>/...
     <root>/dw/sales/write=<id>/sale_year=2024/...
 
 So readers never see half a table, and a job that stops leaves nothing to clean up before a rerun.
-Nothing is ever deleted here: ``superseded_folders`` names what a retention policy may remove.
+Replaced files stay for the readers that still use them, until ``retention`` clears them away.
 """
 
 import dataclasses
 import json
+import time
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import filesystem
 from tillhouse.errors import ConcurrentPublishError, MissingTableError
 from tillhouse.runtime import many_files_settings, scratch_folder
+from tillhouse.sources import catalog, retention
 
 
 @dataclasses.dataclass(frozen=True)
@@ -71,12 +74,19 @@ class Warehouse:
         return self._scan(name, self._table(name))
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold the table's files, relative to the root."""
+        """The folders and single files that make up the table, relative to the root."""
         return list(self._table(name).folders)
 
-    def write_count(self, name: str) -> int:
-        """The number of writes whose files make up the table."""
-        return len({folder.split("/")[2] for folder in self._table(name).folders})
+    def file_sizes(self, name: str) -> dict[str, int]:
+        """The bytes of each of the table's files, named as by ``data_files``. No file is opened."""
+        if not (paths := [filesystem.escape_glob(f"{self.root}/{folder}") for folder in self.folders(name)]):
+            return {}
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        return dict(data_files(listing, "length").collect())
+
+    def home(self, name: str) -> str:
+        """The folder under which all copies of the table lie, current or replaced."""
+        return f"{self.root}/{_home(name)}"
 
     def partition_column(self, name: str) -> str | None:
         """The column whose filters let Spark skip whole folders of the table, if it has one."""
@@ -99,16 +109,19 @@ class Warehouse:
         self._tables[name] = table.with_folders([*table.folders, *folders])
         return self._scan(name, table.with_folders(folders))
 
-    def append_routed(self, rows: DataFrame, route: str, tables: Mapping[str, Sequence[str]]) -> None:
+    def append_routed(self, rows: DataFrame, route: str, tables: Mapping[str, Sequence[str]]) -> list[DataFrame]:
         """Append each row to the table named in its ``route`` column, computing ``rows`` only once.
 
-        ``tables`` gives the columns of each table. None of them may be partitioned.
+        ``tables`` gives the columns of each table. None of them may be partitioned. Returns the rows
+        that each table gained.
         """
-        folders = self._write(next(iter(tables)), rows, route, None)
+        folders, added = self._write(next(iter(tables)), rows, route, None), []
         for name, columns in tables.items():
             table = self._to_append_to(name, StructType([rows.schema[column] for column in columns]), None)
             routed = [folder for folder in folders if folder.endswith(f"/{route}={name}")]
             self._tables[name] = table.with_folders([*table.folders, *routed])
+            added.append(self._scan(name, table.with_folders(routed)))
+        return added
 
     def drop(self, name: str) -> None:
         """Leave the table, if there is one, out of the next release."""
@@ -117,8 +130,16 @@ class Warehouse:
     def drop_partitions(self, name: str, values: Collection[int]) -> None:
         """Leave the rows with these values of the partition column out of the table."""
         table = self._table(name)
-        dropped = tuple(f"/{table.partition_by}={value}" for value in values)
-        self._tables[name] = table.with_folders(folder for folder in table.folders if not folder.endswith(dropped))
+        dropped = {f"{table.partition_by}={value}" for value in values}
+        self._tables[name] = table.with_folders(path for path in table.folders if dropped.isdisjoint(path.split("/")))
+
+    def take_files(self, name: str, files: Collection[str]) -> DataFrame:
+        """Leave these files, as ``data_files`` names them, out of the table, and return their rows."""
+        table, taken = self._table(name), set(files)
+        opened = {file.rpartition("/")[0] for file in taken}.intersection(table.folders)
+        inside = (file for folder in opened for file in filesystem.find(self.spark, self.root, f"{folder}/part-*"))
+        self._tables[name] = table.with_folders(sorted({*table.folders, *inside} - opened - taken))
+        return self._scan(name, table.with_folders(taken))
 
     def revert(self, names: Collection[str]) -> None:
         """Forget the unpublished writes to these tables, and all unpublished notes."""
@@ -128,12 +149,21 @@ class Warehouse:
         self.notes = dict(self._published_notes)
 
     def publish(self) -> None:
-        """Show all writes to readers, at once."""
+        """Show all writes to readers, at once, and bring the tables' catalog names, if they have any, up to date."""
         release = self.release + 1
         if not filesystem.write_once(self.spark, f"{self.root}/_releases/{release:010d}.json", self._state(release)):
             raise ConcurrentPublishError(f"Another job has published to {self.root}; run this one again.")
         self.release = release
         self._published_tables, self._published_notes = dict(self._tables), dict(self.notes)
+        for name, catalog_name in self.notes.get(catalog.NAMES_NOTE, {}).items():
+            if table := self._tables.get(name):
+                columns = [field for field in StructType.fromJson(table.schema) if field.name != table.partition_by]
+                catalog.point_name(self.spark, catalog_name, self.root, table.folders, columns)
+
+    def publish_in_catalog(self, names: Mapping[str, str] = catalog.NAMES) -> None:
+        """Publish, and from now on keep the tables under these names in the catalog of whoever publishes."""
+        self.notes[catalog.NAMES_NOTE] = dict(names)
+        self.publish()
 
     def save_draft(self, label: str) -> None:
         """Record the unpublished writes, so that a restarted job can take them over."""
@@ -148,21 +178,6 @@ class Warehouse:
         for name in self._tables:
             self.read(name).createOrReplaceTempView(name)
 
-    def superseded_folders(self) -> list[str]:
-        """The written folders that neither a current table nor a draft that can be resumed uses.
-
-        They can be removed once no job is writing and the readers of older releases have finished.
-        """
-        used = {folder for table in self._tables.values() for folder in table.folders}
-        for draft in filesystem.find(self.spark, self.root, self._draft_file("*")):
-            tables = json.loads(filesystem.read_last(self.spark, self.root, draft))["tables"]
-            used |= {folder for table in tables.values() for folder in table["folders"]}
-        partly_used = {folder.rpartition("/")[0] for folder in used}
-        writes = set(filesystem.find(self.spark, self.root, "*/*/write=*"))
-        partitions = filesystem.find(self.spark, self.root, "*/*/write=*/*=*")
-        candidates = (writes - partly_used) | {p for p in partitions if p.rpartition("/")[0] in partly_used}
-        return [f"{self.root}/{folder}" for folder in sorted(candidates - used)]
-
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
             raise MissingTableError(f"The warehouse at {self.root} has no table {name}.")
@@ -181,7 +196,7 @@ class Warehouse:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema)
         if table.partition_by:
-            reader = reader.option("basePath", f"{self.root}/{_home(name)}")
+            reader = reader.option("basePath", self.home(name))
         folders = [filesystem.escape_glob(f"{self.root}/{folder}") for folder in table.folders]
         with many_files_settings(self.spark):
             return reader.parquet(*folders).drop("write")
@@ -190,6 +205,7 @@ class Warehouse:
         self, name: str, rows: DataFrame, partition_by: str | None, options: Mapping[str, str] | None
     ) -> list[str]:
         folder = f"{_home(name)}/write={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        retention.note_written(f"{self.root}/{folder}")
         rows.write.options(**(options or {})).parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         return filesystem.find(self.spark, self.root, f"{folder}/{partition_by}=*") if partition_by else [folder]
 
@@ -198,7 +214,7 @@ class Warehouse:
 
     def _state(self, release: int) -> str:
         tables = {name: dataclasses.asdict(table) for name, table in self._tables.items()}
-        return json.dumps({"release": release, "notes": self.notes, "tables": tables})
+        return json.dumps({"release": release, "time": time.time(), "notes": self.notes, "tables": tables})
 
     def _restore(self, text: str | None) -> bool:
         if text is None:
@@ -209,6 +225,12 @@ class Warehouse:
         return True
 
 
+def data_files(rows: DataFrame, column: str) -> DataFrame:
+    """Each ``file`` behind stored rows, from the warehouse's root, with each value of ``column`` in it."""
+    relative = F.regexp_extract("file_path", r"[^/]+/[^/]+/write=[^/]+/([^/]+=[^/]+/)?[^/]+$", 0)
+    return rows.select("_metadata.file_path", column).distinct().select(relative.alias("file"), column)
+
+
 def _home(name: str) -> str:
     """The folder of a table: ``dw_sales`` lives in ``dw/sales``."""
     namespace, separator, table = name.partition("_")

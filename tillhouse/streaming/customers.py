@@ -1,6 +1,9 @@
 """Keeping the customer table current from sales that arrive out of order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.latest import latest_per_key
@@ -13,22 +16,32 @@ from tillhouse.streaming.runner import start_stream
 LIVE_CUSTOMERS = "dw_live_customers"
 
 _LAST_SALE = {name: f"last_{name}" for name in RECENCY}
+_PART = "id_part"
 
 
-def maintain_customers(sales: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def maintain_customers(sales: DataFrame, target: str, every: str | None = None, parts: int = 64) -> StreamingQuery:
     """Upsert ``dw_live_customers`` from a stream of staging rows.
 
     Each row keeps the date and order of the sale it came from, so an older sale that arrives later
-    loses to it. The table is the job's only state.
+    loses to it. The table is the job's only state. A hash of the id divides it into ``parts``, of which
+    a batch reads and rewrites only those of its own customers. The first run fixes that number.
     """
-    return start_stream(sales.select(*CUSTOMER.columns, *RECENCY), target, "customers", _upsert, every)
+    upsert = partial(_upsert, parts=parts)
+    return start_stream(sales.select(*CUSTOMER.columns, *RECENCY), target, "customers", upsert, every)
+
+
+def live_customers(warehouse: Warehouse) -> DataFrame:
+    """The maintained table, without its folder column."""
+    return warehouse.read(LIVE_CUSTOMERS).drop(_PART)
 
 
-def _upsert(warehouse: Warehouse, batch: DataFrame) -> None:
-    members = latest_members(batch, CUSTOMER).withColumnsRenamed(_LAST_SALE)
+def _upsert(warehouse: Warehouse, batch: DataFrame, parts: int) -> None:
+    part = F.pmod(F.hash(F.xxhash64(CUSTOMER.key)), F.lit(warehouse.notes.setdefault("customers.parts", parts)))
+    members = latest_members(batch, CUSTOMER).withColumnsRenamed(_LAST_SALE).withColumn(_PART, part)
     if LIVE_CUSTOMERS in warehouse:
-        stored, arrived = warehouse.read(LIVE_CUSTOMERS), materialize(members, "arrived-customers")
-        contenders = stored.join(arrived, CUSTOMER.key, "left_semi").unionByName(arrived)
-        winners = latest_per_key(contenders, [CUSTOMER.key], list(_LAST_SALE.values()))
-        members = stored.join(arrived, CUSTOMER.key, "left_anti").unionByName(winners)
-    warehouse.replace(LIVE_CUSTOMERS, members)
+        arrived = materialize(members, "arrived-customers")
+        touched = [value for (value,) in arrived.select(_PART).distinct().collect()]
+        members = warehouse.read(LIVE_CUSTOMERS).where(F.col(_PART).isin(touched)).unionByName(arrived)
+        warehouse.drop_partitions(LIVE_CUSTOMERS, touched)
+    winners = latest_per_key(members.repartition(_PART), [_PART, CUSTOMER.key], list(_LAST_SALE.values()))
+    warehouse.append(LIVE_CUSTOMERS, winners, _PART)

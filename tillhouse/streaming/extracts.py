@@ -5,49 +5,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import filesystem
-from tillhouse.operators.reshape import union_all
-from tillhouse.plans.staging import append_records
-from tillhouse.runtime import many_files_settings, materialize
+from tillhouse.plans.staging import append_extracts
+from tillhouse.runtime import materialize, scratch_scope
 from tillhouse.schema import FILE_LOG
 from tillhouse.sources.discovery import EXTRACT_PATTERN, DropFolders, list_files, name_matches
-from tillhouse.sources.extracts import read_extracts
-from tillhouse.sources.headers import check_headers, report_refused
-from tillhouse.sources.tables import ANY_FILE_AGE
+from tillhouse.sources.headers import check_headers
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import start_stream
+from tillhouse.streaming.runner import start_batches
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-
-def watch_extracts(
-    spark: SparkSession, source: DropFolders, target: str, every: str | None = None, files_per_batch: int = 10_000
-) -> StreamingQuery:
+def watch_extracts(spark: SparkSession, source: DropFolders, target: str, every: str | None = None) -> StreamingQuery:
     """Append each new extract to staging, its bad records to the rejects and its header to the file log.
 
     A path is loaded once, so files must be complete when they get their name. Only the current name
     pattern counts: a stream can't know that a folder will never get such a file and fall back.
-    Spark does not watch subfolders whose names start with an underscore or a dot.
+
+    Spark's file source would pass over empty files and folders such as ``_late``, and keep all names
+    in memory. So the stream only sets the pace. Each batch lists the folders as a full load does, and
+    takes the files that the file log lacks. That log is published with the rows, which makes a batch
+    safe to run again after a crash.
     """
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(pathGlobFilter=EXTRACT_PATTERN, recursiveFileLookup=source.recursive)
-        .options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
-    )
-
-    def stage_batch(warehouse: Warehouse, arrived: DataFrame) -> None:
-        # Spark's file source passes over empty files, but they belong in the log as refused.
-        empty = list_files(spark, source).where(name_matches(EXTRACT_PATTERN) & (F.col("size_bytes") == 0))
-        new_files = arrived.unionByName(empty.select("path", "size_bytes")).dropDuplicates(["path"])
-        if FILE_LOG in warehouse:
-            logged = warehouse.read(FILE_LOG).selectExpr("path AS logged_path", "size_bytes AS logged_size")
-            is_known = F.expr("path = logged_path AND (logged_size > 0 OR size_bytes = 0)")
-            new_files = new_files.join(logged, is_known, "left_anti")
-        checked = materialize(check_headers(new_files), "headers")
-        report_refused(checked)
-        warehouse.append(FILE_LOG, checked)
-        append_records(warehouse, read_extracts(checked))
-
-    with many_files_settings(spark):
-        files = union_all(reader.load(filesystem.escape_glob(path)) for path in source.qualified(spark))
-        return start_stream(files.selectExpr("path", "length AS size_bytes"), target, "extracts", stage_batch, every)
+    root, folders = filesystem.qualify(spark, target), DropFolders(source.qualified(spark), source.recursive)
+
+    def stage_arrivals(*_: object) -> None:
+        warehouse = Warehouse(spark, root)
+        with scratch_scope(spark):
+            arrived = materialize(_unlogged(warehouse, list_files(spark, folders)), "arrivals")
+            if FILE_LOG not in warehouse or not arrived.isEmpty():
+                append_extracts(warehouse, check_headers(arrived), quarantine=True)
+                warehouse.publish()
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return start_batches(ticks, root, "arrivals", stage_arrivals, every)
+
+
+def _unlogged(warehouse: Warehouse, listing: DataFrame) -> DataFrame:
+    """The extracts that are new, or that were empty when they were logged and no longer are."""
+    extracts = listing.where(name_matches(EXTRACT_PATTERN))
+    if FILE_LOG not in warehouse:
+        return extracts
+    logged = warehouse.read(FILE_LOG).selectExpr("path AS logged_path", "size_bytes AS logged_size")
+    return extracts.join(logged, F.expr("path = logged_path AND (logged_size > 0 OR size_bytes = 0)"), "left_anti")

@@ -13,7 +13,7 @@ from tillhouse.functions.text import blank_to_null
 from tillhouse.operators.keys import flag_orphans
 from tillhouse.operators.numbering import assign_ids
 from tillhouse.operators.reshape import union_all
-from tillhouse.plans.calendar import extend_calendar
+from tillhouse.plans.calendar import span_calendar
 from tillhouse.plans.dimensions import latest_members, with_model_ids
 from tillhouse.plans.fact import fact_lines, has_fact_keys
 from tillhouse.plans.layout import append_fact, next_sales_id
@@ -53,10 +53,10 @@ def route_sales(warehouse: Warehouse, staged: DataFrame, dimensions: DimensionTa
 
     aside = routed.where("table IS NOT NULL").select(*STAGING_COLUMNS, "table")
     warehouse.append_routed(aside, "table", {PARKED: STAGING_COLUMNS, DROPPED: STAGING_COLUMNS})
-    sales = assign_ids(fact_lines(routed.where("table IS NULL")), "sales_id", next_sales_id(warehouse))
-    append_fact(warehouse, sales)
+    sales, ids = assign_ids(fact_lines(routed.where("table IS NULL")), "sales_id", next_sales_id(warehouse))
+    append_fact(warehouse, sales, ids)
     if CALENDAR in warehouse:
-        extend_calendar(warehouse, sales.select(key_date().alias("order_date")))
+        span_calendar(warehouse, sales.select(key_date().alias("order_date")))
 
 
 def admit_parked_members(warehouse: Warehouse) -> DimensionTables:

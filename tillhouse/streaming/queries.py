@@ -12,11 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import revenue
 from tillhouse.plans.adopt import adopt_tables
-from tillhouse.plans.staging import append_records
 from tillhouse.runtime import scratch_folder
 from tillhouse.schema import FACT, REJECTS, STAGING
 from tillhouse.sources.archive import restore_delivery
-from tillhouse.sources.extracts import no_records
 from tillhouse.sources.tables import read_dimensions, stream_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import customers, extracts, fact, resent, store_kpis
@@ -25,8 +23,6 @@ from tillhouse.streaming import customers, extracts, fact, resent, store_kpis
 def stream_stage_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the delivered extracts as a stream, and total what each file brought."""
     warehouse = _drained(spark, partial(extracts.watch_extracts, spark, restore_delivery(spark, data_dir)))
-    if STAGING not in warehouse:
-        append_records(warehouse, no_records(spark))
     staged = warehouse.read(STAGING).selectExpr("source_file", "true AS is_staged", "order_date", "total_amount")
     rejected = warehouse.read(REJECTS).selectExpr("source_file", "false AS is_staged")
     return (
@@ -58,7 +54,7 @@ def release_parked_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table that staging leaves when it arrives as a stream."""
     start = partial(customers.maintain_customers, stream_table(spark, data_dir, STAGING))
-    return _drained(spark, start).read(customers.LIVE_CUSTOMERS)
+    return customers.live_customers(_drained(spark, start))
 
 
 def stream_daily_store_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,20 @@ def start_stream(
         warehouse.notes[last_batch] = number
         warehouse.publish()
 
+    return start_batches(stream, root, name, publish_batch, every, output_mode)
+
+
+def start_batches(
+    stream: DataFrame,
+    root: str,
+    name: str,
+    on_batch: Callable[[DataFrame, int], None],
+    every: str | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start calling ``on_batch`` with each batch and its number, at least once."""
     return (
-        stream.writeStream.foreachBatch(publish_batch)
+        stream.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{root}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))

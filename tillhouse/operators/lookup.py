@@ -30,8 +30,14 @@ def lookup(
 
 
 def flag_matches(
-    rows: DataFrame, table: DataFrame, key: str, flag: str, *, skew_of: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    flag: str,
+    *,
+    skew_of: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's key is among the unique keys of ``table``."""
-    marked = lookup(rows, table.select(key, F.lit(True).alias(flag)), key, skew_of=skew_of)
+    marked = lookup(rows, table.select(key, F.lit(True).alias(flag)), key, skew_of=skew_of, spread_by=spread_by)
     return marked.withColumn(flag, F.isnotnull(flag))

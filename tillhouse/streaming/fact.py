@@ -49,7 +49,9 @@ def route_sales(warehouse: Warehouse, staged: DataFrame, dimensions: DimensionTa
     parents = {dimension.key: dimensions[dimension.table] for dimension in DIMENSIONS}
     keyed = with_model_ids(warehouse, staged).withColumn(PROGRAM_ID, blank_to_null(PROGRAM_ID))
     side_table = F.when(~has_fact_keys(), DROPPED).when(F.col("is_early"), PARKED)
-    routed = flag_orphans(keyed, parents, "is_early").withColumn("table", side_table)
+    # Staged rows have no id. This stands in for one, to deal a hot member's rows out over all tasks.
+    keyed = keyed.withColumn("line", F.xxhash64(F.spark_partition_id(), "order_id", "product_id", "total_amount"))
+    routed = flag_orphans(keyed, parents, "is_early", spread_by="line").withColumn("table", side_table)
 
     aside = routed.where("table IS NOT NULL").select(*STAGING_COLUMNS, "table")
     warehouse.append_routed(aside, "table", {PARKED: STAGING_COLUMNS, DROPPED: STAGING_COLUMNS})

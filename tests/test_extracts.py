@@ -119,7 +119,7 @@ def test_quoted_carriage_returns_survive(spark, tmp_path, line_end):
 
 def test_a_long_header_is_read_whole(spark, tmp_path):
     header = ['a "long",\nname' * 1_300_000, *HEADER]
-    source = deliver(tmp_path, {"sales_1.csv": extract_text([{}], header)})
+    source = deliver(tmp_path, {"sales_1.csv": "\ufeff" + extract_text([{}], header)})
     checked = check_headers(find_extracts(spark, source)).selectExpr("is_valid", "length(extra_columns[0])")
     assert checked.collect() == [(True, len(header[0]))]
     assert values(union_extracts(spark, source), "order_id") == ["O1"]

@@ -46,6 +46,7 @@ def remove_superseded(spark: SparkSession, root: str, keep_for: timedelta = time
         if "/".join([root, *path.split("/")[:3]]) in _written:
             files, location = filesystem.locate(spark, f"{root}/{path}")
             files.delete(location, True)
+            _written.discard(f"{root}/{path}")
         else:
             left.append(path)
     return left

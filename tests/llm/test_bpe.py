@@ -31,13 +31,19 @@ def merge_encode():
 
 
 @settings(max_examples=500, deadline=None)
-@given(text=st.text("ab ", max_size=60) | st.text("=-. \n", max_size=80) | st.text(st.characters(max_codepoint=0x7FF)))
+@given(text=st.text("ab ", max_size=60) | st.text("=-. \n", max_size=80) | st.text())
 def test_last_tokens_give_what_merging_gives(vocabulary, merge_encode, text):
     table = [token for piece in vocabulary.pieces(text).values() for token in vocabulary.extend([], piece)]
     assert len(table) == len(text.encode())
     assert vocabulary.trace(table) == merge_encode(text)
 
 
+def test_every_character_is_split_as_tiktoken_splits_it(vocabulary, merge_encode):
+    text = "".join(f"{chr(code)}'s" for code in range(0x40000) if not 0xD800 <= code < 0xE000)
+    # A contraction is a piece of its own only after a letter, a digit or white space.
+    assert vocabulary.split(text).count("'s") == merge_encode(text).count(vocabulary.tokens.index(b"'s"))
+
+
 def test_the_table_encodes_every_prefix_of_a_word(vocabulary, merge_encode):
     word = "internationalisationssssss"
     table = vocabulary.extend([], word.encode())

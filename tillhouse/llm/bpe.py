@@ -7,6 +7,7 @@ common beginning share it, an append extends it, and an edit spoils it only to t
 """
 
 import base64
+import re
 from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import accumulate
@@ -25,6 +26,20 @@ from tillhouse.llm.frames import text_or_empty
 # The split of the public GPT-2 vocabularies: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that came after Unicode 16. tiktoken splits them as other signs, and so does this module.
+_NEWER_LETTERS = re.compile(
+    "[^\x00-\u0557](?<=["
+    "\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f])"
+)
+
 _BYTES = 256
 _IDS = pa.list_(pa.int32())
 _EDITABLE = "doc_id bigint, text string, ids array<int>, last_tokens array<int>"
@@ -34,8 +49,8 @@ class Vocabulary:
     """Tokens in the order of their merges, starting from the single bytes. An id is a place in that order."""
 
     def __init__(self, single_bytes: Sequence[bytes], pattern: str):
-        self.pattern = regex.compile(pattern)
         self.tokens = list(single_bytes)
+        self._pattern = regex.compile(pattern)
         self._ids = {token: rank for rank, token in enumerate(single_bytes)}
         self._merges: dict[tuple[int, int], int] = {}
         self._parts: dict[int, tuple[int, int]] = {}
@@ -84,9 +99,16 @@ class Vocabulary:
             end -= len(self.tokens[ids[-1]])
         return ids[::-1]
 
+    def split(self, text: str) -> list[str]:
+        """The matches of the split pattern, each of which is encoded on its own."""
+        if text.isascii() or not _NEWER_LETTERS.search(text):
+            return self._pattern.findall(text)
+        masked = _NEWER_LETTERS.sub("\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def pieces(self, text: str) -> dict[int, bytes]:
-        """The matches of the split pattern by the byte at which they begin."""
-        found = [piece.encode() for piece in self.pattern.findall(text)]
+        """The result of ``split`` as bytes, by the byte at which each piece begins."""
+        found = [piece.encode() for piece in self.split(text)]
         return dict(zip(accumulate(map(len, found), initial=0), found, strict=False))
 
 
@@ -116,7 +138,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            pieces, starts = distinct_pieces(map(vocabulary.pattern.findall, batch["text"].to_pylist()))
+            pieces, starts = distinct_pieces(map(vocabulary.split, batch["text"].to_pylist()))
             by_piece = _encode_distinct(pieces.dictionary.cast(pa.binary()), vocabulary).take(pieces.indices)
             ids = pa.ListArray.from_arrays(by_piece.offsets.take(starts), by_piece.values)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})

@@ -73,8 +73,10 @@ def certify_cutoffs(
     good = with_quality_labels(rows, labels).where("quality = 1")
 
     def cutoffs_at(level: Column) -> Column:
-        values = [rule.lenient * F.pow(F.lit(rule.strict / rule.lenient), level / (levels - 1)) for rule in rules]
-        return F.map_from_arrays(F.lit([rule.name for rule in rules]), F.array(*(F.round(x, 6) for x in values)))
+        steps = [step / (levels - 1) for step in range(levels)]
+        table = [[round(r.lenient * (r.strict / r.lenient) ** step, 6) for r in rules] for step in steps]
+        names = F.lit([rule.name for rule in rules])
+        return F.array(*(F.map_from_arrays(names, F.lit(values)) for values in table))[level]
 
     ladder = good.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
     rejected = F.size(_broken_rules(rules, cutoffs_at(F.col("level")))) > 0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.classifier import fit_quality_model, score_quality
-from tillhouse.llm.frames import read_corpus, restore, store, stow
+from tillhouse.llm.frames import read_corpus, restore, sieve, store, stow
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.packing import pack
 from tillhouse.llm.queries import END_ID, REPEAT_SETTINGS, is_held_out, vocabulary_path
@@ -21,9 +21,9 @@ from tillhouse.llm.tokenizing import TextEncoder
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what fails the base rules, as null and empty texts do, or the cutoffs certified for its language."""
-    measured = store(measure(stow(docs, doc_id="doc_id", text="text", lang="lang")).drop("text"), "measured")
-    cutoffs = certify_cutoffs(measured, read_corpus(spark, sf_dir, "labels"))
-    return restore(apply_rules(measured, cutoffs).where("kept"), docs)
+    rows, labels = stow(docs, doc_id="doc_id", text="text", lang="lang"), read_corpus(spark, sf_dir, "labels")
+    cutoffs = certify_cutoffs(measure(sieve(rows, labels.where("quality = 1"))), labels)
+    return restore(apply_rules(measure(rows), cutoffs).where("kept"), docs)
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     removed most of the poor examples from ``docs``.
     """
     labels = read_corpus(spark, sf_dir, "labels").where(~is_held_out())
-    labelled = read_corpus(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id", "left_semi")
+    labelled = sieve(read_corpus(spark, sf_dir, "documents").select("doc_id", "text"), labels)
     model = fit_quality_model(measure(labelled), labels)
     scored = score_quality(measure(stow(docs, text="text")), model)
     return restore(scored.where("predicted = 1"), docs)

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse import filesystem
 from tillhouse.runtime import default_settings, materialize
 
+# The bitmap of a sieve has this many words of 64 bits at most, however many ids it stands for.
+_SIEVE_WORDS = 1 << 20
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a data folder."""
@@ -35,6 +38,17 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` whose ``doc_id`` is in ``wanted`` and a few others, found by a bitmap and so without a shuffle.
+
+    An exact join must follow. From some ten million wanted ids on, ever more of the others pass too.
+    """
+    draw = "xxhash64(bigint(doc_id))"
+    word, bit = F.expr(f"pmod({draw} >> 6, {_SIEVE_WORDS})"), F.expr(f"1L << int({draw} & 63)")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def with_quality_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct ``rows`` whose ``doc_id`` has a ``quality`` of 0 or 1. Of conflicting labels, 0 wins."""
     marks = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import offsets_of, slices
-from tillhouse.llm.frames import restore, store, stow, text_or_empty
+from tillhouse.llm.frames import restore, sieve, store, stow, text_or_empty
 from tillhouse.llm.minhash import CirculantMinHash, bands_needed, shingle_set
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup
@@ -63,7 +63,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each of the ``near_duplicate_groups``, and the rows without an id."""
     kept = store(_group(docs, similarity).where("kept").select("doc_id", "text_hash"), "kept")
-    return restore(_rows_of(docs, kept), docs).union(docs.where(F.isnull("doc_id")))
+    return restore(_rows_of(_identified(docs), kept), docs).union(docs.where(F.isnull("doc_id")))
 
 
 def _group(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -73,7 +73,8 @@ def _group(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     stars = _stars(signed, nodes)
     in_stars = nodes.join(stars.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    texts = store(_rows_of(docs, in_stars).select(F.col("doc_id").alias("node"), "text"), "star-texts")
+    likely = sieve(_identified(docs), stars.select(F.col("node").alias("doc_id")))
+    texts = store(_rows_of(likely, in_stars).select(F.col("doc_id").alias("node"), "text"), "star-texts")
 
     from_pivots = stars.withColumns({"component": F.col("node"), "probes": F.col("node") == F.col("pivot")})
     groups = store(connected_components(_confirm(from_pivots, texts, similarity)), "groups")
@@ -99,10 +100,10 @@ def _first_per(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
     return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
-def _rows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _rows_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The one row that stands for each wanted document."""
     keys = ["doc_id", "text_hash"]
-    return _first_per(_identified(docs).join(wanted.select(keys), keys, "left_semi"), keys, "text_hash")
+    return _first_per(rows.join(wanted.select(keys), keys, "left_semi"), keys, "text_hash")
 
 
 def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,10 +1,12 @@
 """DataFrame helpers that the corpus operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import filesystem
-from tillhouse.runtime import default_settings, materialize
+from tillhouse.runtime import default_settings, scratch_folder, scratch_scope
 
 # The bitmap of a sieve has this many words of 64 bits at most, however many ids it stands for.
 _SIEVE_WORDS = 1 << 20
@@ -17,8 +19,17 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write a step's result to shared storage, and free the shuffle files that nothing needs after that."""
-    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows, label)
+    return store_outcome(rows.sparkSession, lambda: rows, label)
+
+
+def store_outcome(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``store`` what ``build`` returns, and then remove the steps that it stored on the way."""
+    folder, cleanup = scratch_folder(spark, label), {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with scratch_scope(spark):
+        rows = build()
+        with default_settings(spark, cleanup):
+            rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
 
 
 def stow(rows: DataFrame, **inputs: Column | str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import offsets_of, slices
-from tillhouse.llm.frames import restore, sieve, store, stow, text_or_empty
+from tillhouse.llm.frames import restore, sieve, store, store_outcome, stow, text_or_empty
 from tillhouse.llm.minhash import CirculantMinHash, bands_needed, shingle_set
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup
@@ -57,12 +57,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     shingles and no links. Rows without an id take no part, and of rows with the same id the one with
     the smallest text hash stands for all. Other columns are ignored; no rows give no groups.
     """
-    return _group(docs, similarity).drop("text_hash")
+    return store_outcome(docs.sparkSession, lambda: _group(docs, similarity).drop("text_hash"), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each of the ``near_duplicate_groups``, and the rows without an id."""
-    kept = store(_group(docs, similarity).where("kept").select("doc_id", "text_hash"), "kept")
+    kept = store_outcome(docs.sparkSession, lambda: _group(docs, similarity).where("kept"), "kept")
     return restore(_rows_of(_identified(docs), kept), docs).union(docs.where(F.isnull("doc_id")))
 
 

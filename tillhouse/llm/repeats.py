@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import slices
-from tillhouse.llm.frames import restore, store, stow
+from tillhouse.llm.frames import restore, store, store_outcome, stow
 from tillhouse.operators.lookup import lookup
 
 LINE = re.compile(r"\S.*")
@@ -23,6 +23,7 @@ PARAGRAPH = re.compile(r"\S.*(?:\n[^\S\n]*\S.*)*")
 # The part of a line up to the end of its next long sentence. Short ones go with it: they repeat by chance.
 SENTENCE = re.compile(r"(?=\S)(?:[^.!?\n]{0,23}[.!?])*[^.!?\n]*\S*")
 
+_NO_ID = (1 << 63) - 1
 _LINE_END = re.compile(r"[^\S\n]*\n*")
 _CUT = "text string, removed_spans array<struct<start: int, end: int, kept_in: bigint>>"
 
@@ -50,17 +51,9 @@ def remove_repeats(
             Ties go to the smaller ``doc_id``, then the earlier offset. Null ranks and ids come last.
     """
     ranks = [] if rank is None else [F.coalesce(rank.cast("double"), F.lit(float("inf"))).alias("rank")]
-    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(np.iinfo(np.int64).max)).alias("doc_id")
+    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id")
     rows = stow(docs, doc=F.struct(*ranks, doc_id, F.hash("text").alias("text_hash")), text="text")
-    found = store(_hash_units(rows.select("doc.*", "text").dropna(subset="text"), units), "units")
-
-    doc = rows.select("doc.*").columns
-    earliest = F.when(F.count("*") > 1, F.min(F.struct(*doc, "start"))).alias("earliest")
-    repeated = store(found.groupBy("digest").agg(earliest).dropna(), "repeated-units")
-    later = lookup(found, repeated, "digest", spread_by="text_hash").where(F.struct(*doc, "start") > F.col("earliest"))
-    kept_in = F.nullif(F.col("earliest.doc_id"), F.lit(np.iinfo(np.int64).max)).alias("kept_in")
-    marks = F.sort_array(F.collect_set(F.struct("start", "end", kept_in))).alias("marks")
-    marked = store(later.groupBy(F.struct(*doc).alias("doc")).agg(marks), "marks")
+    marked = store_outcome(docs.sparkSession, lambda: _mark_repeats(rows, units), "marks")
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
@@ -74,6 +67,18 @@ def remove_repeats(
     return restore(result.withColumns(outputs), docs, *outputs)
 
 
+def _mark_repeats(rows: DataFrame, units: Sequence[re.Pattern]) -> DataFrame:
+    """Per ``doc`` that has any, the ``marks`` of its units that occur earlier, in their order."""
+    found = store(_hash_units(rows.select("doc.*", "text").dropna(subset="text"), units), "units")
+    doc = rows.select("doc.*").columns
+    earliest = F.when(F.count("*") > 1, F.min(F.struct(*doc, "start"))).alias("earliest")
+    repeated = store(found.groupBy("digest").agg(earliest).dropna(), "repeated-units")
+    later = lookup(found, repeated, "digest", spread_by="text_hash").where(F.struct(*doc, "start") > F.col("earliest"))
+    kept_in = F.nullif(F.col("earliest.doc_id"), F.lit(_NO_ID)).alias("kept_in")
+    marks = F.sort_array(F.collect_set(F.struct("start", "end", kept_in))).alias("marks")
+    return later.groupBy(F.struct(*doc).alias("doc")).agg(marks)
+
+
 def _hash_units(rows: DataFrame, units: Sequence[re.Pattern]) -> DataFrame:
     """Instead of ``text``, a row with ``start``, ``end`` and ``digest`` for each of its units."""
 

@@ -25,6 +25,7 @@ from tillhouse.llm.frames import restore, sieve, store, store_outcome, stow, tex
 from tillhouse.llm.minhash import CirculantMinHash, bands_needed, shingle_set
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.salting import SALT, salt_hot_keys
 
 # What a document costs a tile besides its shingles. It bounds the number of tiny documents there.
 _ROW_WEIGHT = 128
@@ -130,11 +131,11 @@ def _stars(signed: DataFrame, nodes: DataFrame) -> DataFrame:
     A node is the more central the fuller its buckets are. So in a crowd of edited copies the one
     nearest the original leads almost every bucket, and a member has few pivots.
     """
-    keys, bucket = ["doc_id", "text_hash"], F.explode("bands").alias("bucket")
-    distinct = _first_per(signed.join(nodes.select(keys), keys, "left_semi"), keys, "text_hash")
-    entries = distinct.select(F.col("doc_id").alias("node"), bucket)
+    bucket = F.explode("bands").alias("bucket")
+    entries = _rows_of(signed, nodes).select(F.col("doc_id").alias("node"), bucket)
     crowded = store(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"), "buckets")
-    shared = lookup(entries, crowded, "bucket", skew_of=signed.select(bucket), spread_by="node").dropna(subset="crowd")
+    entries, crowded = salt_hot_keys(entries, crowded, ["bucket"], skew_of=signed.select(bucket), spread_by="node")
+    shared = entries.join(crowded, ["bucket", SALT]).drop(SALT)
     shared = store(shared.withColumn("centrality", F.sum("crowd").over(Window.partitionBy("node"))), "meetings")
 
     pivots = shared.groupBy("bucket").agg(F.min(F.struct(-F.col("centrality"), "node"))["node"].alias("pivot"))

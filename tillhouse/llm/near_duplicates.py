@@ -11,6 +11,7 @@ bucket are never written out:
 5. What is left is compared exhaustively, in tiles of bounded size that report only new links.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -163,8 +164,12 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sets = (shingle_set(text, similarity.shingle_words).view(np.int64) for text in batch["text"].to_pylist())
-            yield pa.record_batch({"component": batch["component"], "set": pa.array(sets, pa.list_(pa.int64()))})
+            # Near copies repeat one another, so a group's sets are merged before they leave the task.
+            groups = defaultdict(list)
+            for component, text in zip(batch["component"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                groups[component].append(shingle_set(text, similarity.shingle_words).view(np.int64))
+            unions = pa.array((np.unique(np.concatenate(sets)) for sets in groups.values()), pa.list_(pa.int64()))
+            yield pa.record_batch({"component": list(groups), "set": unions})
 
     holders = texts.join(members.select("node", "component").distinct(), "node")
     sets = holders.mapInArrow(list_shingles, "component bigint, set array<bigint>")

@@ -129,22 +129,25 @@ def load_ranks(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
     return vocabulary
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, round_trip: bool = False) -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole text, without special tokens and without a shuffle.
 
     A null or empty text has no ids. Time is linear even in one endless word. Each row gives one
-    row, whether or not its id is null or repeated; other columns are ignored.
+    row, whether or not its id is null or repeated; other columns are ignored. With ``round_trip``, the
+    same task also adds what ``decode`` would.
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = pa.array(vocabulary.tokens, pa.binary())
         for batch in slices(batches, "text"):
             pieces, starts = distinct_pieces(map(vocabulary.split, batch["text"].to_pylist()))
             by_piece = _encode_distinct(pieces.dictionary.cast(pa.binary()), vocabulary).take(pieces.indices)
             ids = pa.ListArray.from_arrays(by_piece.offsets.take(starts), by_piece.values)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            yield encoded.append_column("decoded", _spell(ids, tokens)) if round_trip else encoded
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    return texts.mapInArrow(encode_batches, "doc_id bigint, ids array<int>")
+    return texts.mapInArrow(encode_batches, "doc_id bigint, ids array<int>" + ", decoded binary" * round_trip)
 
 
 def _encode_distinct(pieces: pa.BinaryArray, vocabulary: Vocabulary) -> pa.ListArray:
@@ -167,14 +170,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def join_tokens(ids: pa.Array) -> pa.Array:
-        known = pc.and_(pc.greater_equal(ids.values, 0), pc.less(ids.values, len(tokens)))
-        spelled = tokens.take(pc.if_else(known, ids.values, None))
-        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spelled), b"")
-        return pc.if_else(ids.is_valid(), joined, None)
+        return _spell(ids, tokens)
 
     return encoded.withColumn("decoded", join_tokens("ids"))
 
 
+def _spell(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    known = pc.and_(pc.greater_equal(ids.values, 0), pc.less(ids.values, len(tokens)))
+    spelled = tokens.take(pc.if_else(known, ids.values, None))
+    return pc.if_else(ids.is_valid(), pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spelled), b""), None)
+
+
 def encode_editable(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """As ``encode``, but with ``text`` and ``last_tokens``, the table that ``apply_edits`` goes on from."""
     blank = {"text": F.lit(""), "last_tokens": F.lit(None), "start": F.lit(None), "end": F.lit(None)}

@@ -52,8 +52,7 @@ def is_held_out() -> Column:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its token count, and digests of ids and bytes."""
     vocabulary = bpe.load_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    encoded = bpe.encode(read_corpus(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode(read_corpus(spark, data_dir, "documents"), vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -3,9 +3,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_documents, prose, sample_rows, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose, sample_rows, with_clashes
 from tillhouse.llm import queries
-from tillhouse.llm.repeats import PARAGRAPH, normalise, remove_repeats
+from tillhouse.llm.repeats import normalise, remove_repeats
+from tillhouse.llm.units import PARAGRAPH, soft_lines
 
 
 def cleaned(docs, *units, **options):
@@ -59,6 +60,35 @@ def test_passages_are_found_inside_lines_and_stock_phrases_stay(spark):
     assert [row.text for row in rows] == [texts[0], f"{own[1]} {own[2]}", f"{own[3]}\n{own[4]}", rows[3].original]
 
 
+def test_a_passage_without_punctuation_is_found_however_it_is_wrapped_and_surrounded(spark):
+    rng, passage = random.Random(0), [f"shared{n}" for n in range(51)]
+    hosts = [prose(n, 30 + n).split() for n in range(60)]
+    pasted = [[*words[: n % 29], *passage, *words[n % 29 :]] for n, words in enumerate(hosts)]
+    texts = ["".join(word + rng.choice("      \n\u00a0") for word in words) for words in pasted]
+    first, *later, clean = cleaned(documents(spark, [*texts, prose(99, 500)]), **queries.REPEAT_SETTINGS)
+    assert first.removed_spans == clean.removed_spans == []
+    for row, words in zip(later, hosts[1:], strict=True):
+        left = row.text.split()
+        assert [word for word in left if word not in passage] == words
+        assert not set(left) & set(passage[19:-19]) and [span.kept_in for span in row.removed_spans] == [0]
+
+
+def test_soft_lines_are_whole_words_without_gaps_between_them():
+    text = f"{ODD_TEXTS[5]} İß\u3000{prose(0, 400)} {ODD_TEXTS[4]}"
+    places = sorted((len(text[:start].split()), len(text[:end].split())) for start, end in soft_lines(text))
+    assert all(text[start:end] == text[start:end].strip() for start, end in soft_lines(text))
+    assert all(end - start == 20 for start, end in places)
+    covered = sorted({place for start, end in places for place in range(start, end)})
+    assert covered == list(range(covered[0], covered[-1] + 1))
+    assert covered[0] < 20 and covered[-1] >= len(text.split()) - 20
+
+
+def test_of_the_odd_texts_soft_lines_cut_only_the_one_that_goes_round_in_circles(spark):
+    *others, circling = cleaned(documents(spark, ODD_TEXTS), **queries.REPEAT_SETTINGS)
+    assert [row.text for row in others] == ODD_TEXTS[:-1]
+    assert 20 <= len(circling.text.split()) < 60
+
+
 def test_odd_rows_without_repeats_pass_unchanged(spark):
     docs = with_clashes(odd_documents(spark), "doc", "marks", "cut", "digest", "start")
     result = remove_repeats(with_clashes(docs, "removed_spans"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConfigurationError
-from tillhouse.llm import bpe, repeats, search, urls
+from tillhouse.llm import bpe, repeats, search, units, urls
 from tillhouse.llm.classifier import fit_quality_model, score_quality
 from tillhouse.llm.frames import read_corpus, store, text_or_empty
 from tillhouse.llm.near_duplicates import Similarity, near_duplicate_groups
@@ -25,7 +25,7 @@ from tillhouse.runtime import scratch_folder
 
 END_ID = 1
 # Passages count wherever they stand in a line; stock phrases of under twenty words may recur.
-REPEAT_SETTINGS = {"units": (repeats.LINE, repeats.SENTENCE), "min_words": 20}
+REPEAT_SETTINGS = {"units": (units.LINE, units.SENTENCE, units.soft_lines), "min_words": 20}
 # The curated list of hosts and path beginnings.
 LISTED_URLS = {
     "org/": "allow",

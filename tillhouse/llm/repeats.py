@@ -16,13 +16,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import slices
 from tillhouse.llm.frames import restore, store, store_outcome, stow
+from tillhouse.llm.units import LINE, Unit
 from tillhouse.operators.lookup import lookup
 
-LINE = re.compile(r"\S.*")
-PARAGRAPH = re.compile(r"\S.*(?:\n[^\S\n]*\S.*)*")
-# The part of a line up to the end of its next long sentence. Short ones go with it: they repeat by chance.
-SENTENCE = re.compile(r"(?=\S)(?:[^.!?\n]{0,23}[.!?])*[^.!?\n]*\S*")
-
 _NO_ID = (1 << 63) - 1
 _LINE_END = re.compile(r"[^\S\n]*\n*")
 _CUT = "text string, removed_spans array<struct<start: int, end: int, kept_in: bigint>>"
@@ -34,18 +30,19 @@ def normalise(unit: str) -> str:
 
 
 def remove_repeats(
-    docs: DataFrame, units: Sequence[re.Pattern] = (LINE,), *, min_words: int = 1, rank: Column | None = None
+    docs: DataFrame, units: Sequence[Unit] = (LINE,), *, min_words: int = 1, rank: Column | None = None
 ) -> DataFrame:
     """Cut from ``text`` each unit that occurs earlier, in any document, and list the ``removed_spans``.
 
     A span has its ``start`` and ``end`` in code points of the original text, from 0, and ``kept_in``,
-    the document with the earliest occurrence of its first unit. The new text is exactly what lies
+    the document with the earliest occurrence of its longest unit. The new text is exactly what lies
     outside the spans. Every row stays, with its other columns, even if nothing is left of its text.
     Null and empty texts and blank lines are untouched. Rows equal in id, text and rank are one
     document and fare alike.
 
     Args:
-        units: What to hash. ``SENTENCE`` beside ``LINE`` also finds passages pasted into other lines.
+        units: What to hash. Beside ``LINE``, ``SENTENCE`` finds whole sentences pasted into other lines,
+            and ``soft_lines`` any passage of 39 words or more, wherever it begins and ends.
         min_words: Neighbouring repeated units go only if together they have this many words.
         rank: A number by which documents are earlier, such as a crawl date or a negated quality score.
             Ties go to the smaller ``doc_id``, then the earlier offset. Null ranks and ids come last.
@@ -67,7 +64,7 @@ def remove_repeats(
     return restore(result.withColumns(outputs), docs, *outputs)
 
 
-def _mark_repeats(rows: DataFrame, units: Sequence[re.Pattern]) -> DataFrame:
+def _mark_repeats(rows: DataFrame, units: Sequence[Unit]) -> DataFrame:
     """Per ``doc`` that has any, the ``marks`` of its units that occur earlier, in their order."""
     found = store(_hash_units(rows.select("doc.*", "text").dropna(subset="text"), units), "units")
     doc = rows.select("doc.*").columns
@@ -79,7 +76,7 @@ def _mark_repeats(rows: DataFrame, units: Sequence[re.Pattern]) -> DataFrame:
     return later.groupBy(F.struct(*doc).alias("doc")).agg(marks)
 
 
-def _hash_units(rows: DataFrame, units: Sequence[re.Pattern]) -> DataFrame:
+def _hash_units(rows: DataFrame, units: Sequence[Unit]) -> DataFrame:
     """Instead of ``text``, a row with ``start``, ``end`` and ``digest`` for each of its units."""
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +84,7 @@ def _hash_units(rows: DataFrame, units: Sequence[re.Pattern]) -> DataFrame:
             found = [
                 (row, start, end, xxhash.xxh3_64_intdigest(normalise(text[start:end]).encode()))
                 for row, text in enumerate(batch["text"].to_pylist())
-                for start, end in sorted({match.span() for unit in units for match in unit.finditer(text)})
+                for start, end in sorted({span for unit in units for span in unit(text)})
             ]
             owners, starts, ends, digests = np.array(found, np.uint64).reshape(-1, 4).T
             own = batch.drop_columns("text").take(owners)
@@ -100,10 +97,12 @@ def _hash_units(rows: DataFrame, units: Sequence[re.Pattern]) -> DataFrame:
 def _cut(text: str | None, marks: list[dict] | None, min_words: int) -> dict:
     runs: list[dict] = []
     for mark in marks or []:
-        if runs and not text[runs[-1]["end"] : mark["start"]].strip():
-            runs[-1]["end"] = max(runs[-1]["end"], mark["end"])
-        else:
+        if not runs or text[runs[-1]["end"] : mark["start"]].strip():
             runs.append(mark)
+            longest = 0
+        if mark["end"] - mark["start"] > longest:
+            longest, runs[-1]["kept_in"] = mark["end"] - mark["start"], mark["kept_in"]
+        runs[-1]["end"] = max(runs[-1]["end"], mark["end"])
     spans = [run for run in runs if len(text[run["start"] : run["end"]].split(None, min_words)) >= min_words]
 
     kept, done = [], 0

@@ -1,13 +1,12 @@
 """Dealing the rows of hot keys out over several tasks."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import small_frame
-
 SALT = "_salt"
 
 # No key outside the most frequent thousand can hold more than a thousandth of the rows.
@@ -35,21 +34,18 @@ def salt_hot_keys(
             filters down. Neither depends on row order, so a retried task deals the same way.
     """
     hot = _hot_keys(rows if skew_of is None else skew_of, keys)
-    slices = F.broadcast(small_frame(rows.sparkSession, hot, "_key_hash bigint, _slices int"))
-    slice_count = F.coalesce("_slices", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(slices, "_key_hash", "left")
-        return marked.withColumn(SALT, salt).drop("_key_hash", "_slices")
-
+    cases = (F.when(F.xxhash64(*keys).isin(hashes), count) for count, hashes in hot.items())
+    slices = F.coalesce(*cases, F.lit(1))
     spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
-    return salted(rows, F.pmod(spread, slice_count)), salted(table, F.explode(F.sequence(F.lit(0), slice_count - 1)))
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    return rows.withColumn(SALT, F.pmod(spread, slices)), table.withColumn(SALT, every_slice)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
-    """The hashes of the keys that would fill over a quarter of a task, each with its number of slices.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the keys that would fill over a quarter of a task, by their number of slices.
 
     A fixed-size sketch finds them without shuffling rows. Its errors affect balance, never results.
+    The numbers are rounded up to powers of two, so that a row finds its own in a few set lookups.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total, frequent = (
@@ -57,5 +53,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
         .selectExpr("count(*)", f"approx_top_k(key_hash, {_MAX_HOT_KEYS})")
         .first()
     )
-    needs = ((key_hash, math.ceil(4 * tasks * count / total)) for key_hash, count in frequent or [])
-    return [(key_hash, slices) for key_hash, slices in needs if slices > 1]
+    hot = defaultdict(list)
+    for key_hash, count in frequent or []:
+        needed = math.ceil(4 * tasks * count / total)
+        if needed > 1:
+            hot[1 << (needed - 1).bit_length()].append(key_hash)
+    return hot

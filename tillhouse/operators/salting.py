@@ -41,6 +41,11 @@ def salt_hot_keys(
     return rows.withColumn(SALT, F.pmod(spread, slices)), table.withColumn(SALT, every_slice)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key would fill over a quarter of a task. It holds for a thousand keys at most."""
+    return F.xxhash64(*keys).isin([key_hash for hashes in _hot_keys(rows, keys).values() for key_hash in hashes])
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
     """The hashes of the keys that would fill over a quarter of a task, by their number of slices.
 

@@ -43,6 +43,14 @@ def test_spans_are_offsets_in_the_original_and_name_the_keeper(spark):
     assert [row.removed_spans for row in rows] == [[], [(3, 8, 0), (15, 20, 0)], [(0, 13, 1)]]
 
 
+def test_frequent_and_rare_lines_fare_alike_in_repeated_rows(spark):
+    docs = documents(spark, [f"menu\npair {n // 2}\nown {n}" for n in range(200)])
+    rows = cleaned(docs.union(docs))
+    keepers = [[0] * (n > 0) + [n - 1] * (n % 2) for n in range(200) for _ in range(2)]
+    assert [row.text.count("\n") for row in rows] == [2 - len(ids) for ids in keepers]
+    assert [[span.kept_in for span in row.removed_spans] for row in rows] == [ids[-1:] for ids in keepers]
+
+
 def test_rank_goes_before_id_and_null_ranks_last(spark):
     docs = documents(spark, ["same"] * 4, source=[None, "2", "1", "1"])
     assert [row.text for row in cleaned(docs, rank=F.col("source"))] == ["", "", "same", ""]

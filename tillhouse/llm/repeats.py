@@ -11,13 +11,13 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import slices
 from tillhouse.llm.frames import restore, store, store_outcome, stow
 from tillhouse.llm.units import LINE, Unit
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.salting import has_hot_key
 
 _NO_ID = (1 << 63) - 1
 _LINE_END = re.compile(r"[^\S\n]*\n*")
@@ -68,12 +68,27 @@ def _mark_repeats(rows: DataFrame, units: Sequence[Unit]) -> DataFrame:
     """Per ``doc`` that has any, the ``marks`` of its units that occur earlier, in their order."""
     found = store(_hash_units(rows.select("doc.*", "text").dropna(subset="text"), units), "units")
     doc = rows.select("doc.*").columns
-    earliest = F.when(F.count("*") > 1, F.min(F.struct(*doc, "start"))).alias("earliest")
-    repeated = store(found.groupBy("digest").agg(earliest).dropna(), "repeated-units")
-    later = lookup(found, repeated, "digest", spread_by="text_hash").where(F.struct(*doc, "start") > F.col("earliest"))
-    kept_in = F.nullif(F.col("earliest.doc_id"), F.lit(_NO_ID)).alias("kept_in")
+    kept_in = F.nullif(F.col("kept_in"), F.lit(_NO_ID)).alias("kept_in")
     marks = F.sort_array(F.collect_set(F.struct("start", "end", kept_in))).alias("marks")
-    return later.groupBy(F.struct(*doc).alias("doc")).agg(marks)
+    return _later_occurrences(found, [*doc, "start"]).groupBy(F.struct(*doc).alias("doc")).agg(marks)
+
+
+def _later_occurrences(found: DataFrame, order: list[str]) -> DataFrame:
+    """The units whose digest comes earlier in ``order``, with ``kept_in``, the id at its earliest place.
+
+    One shuffle ranks the ordinary digests. The few that would crowd a task are never shuffled: their
+    earliest places are found by a partial aggregate and sent to them.
+    """
+    hot = has_hot_key(found, ["digest"])
+    so_far = Window.partitionBy("digest").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranks = {"later": F.rank().over(so_far) > 1, "kept_in": F.first("doc_id").over(so_far)}
+    ordinary = found.where(~hot).withColumns(ranks)
+
+    place = F.struct(*order)
+    earliest = found.where(hot).groupBy("digest").agg(F.min(place).alias("earliest"))
+    frequent = found.where(hot).join(F.broadcast(earliest), "digest")
+    frequent = frequent.withColumns({"later": place > F.col("earliest"), "kept_in": F.col("earliest.doc_id")})
+    return ordinary.unionByName(frequent.drop("earliest")).where("later")
 
 
 def _hash_units(rows: DataFrame, units: Sequence[Unit]) -> DataFrame:

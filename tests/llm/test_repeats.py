@@ -1,12 +1,13 @@
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose, sample_rows, with_clashes
 from tillhouse.llm import queries
-from tillhouse.llm.repeats import normalise, remove_repeats
-from tillhouse.llm.units import PARAGRAPH, soft_lines
+from tillhouse.llm.repeats import remove_repeats
+from tillhouse.llm.units import Words, distinct_runs, normalise, paragraphs, sentences, soft_lines
 
 
 def cleaned(docs, *units, **options):
@@ -22,6 +23,29 @@ def outside(text, spans):
     return "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2], strict=True))
 
 
+def units_of(texts, *kinds):
+    words = Words(texts)
+    firsts, afters = distinct_runs(words, kinds)
+    columns = words.rows[firsts], words.starts[firsts], words.ends[afters - 1], words.digests(firsts, afters)
+    return np.column_stack(columns).tolist()
+
+
+def test_units_ignore_neighbouring_texts_and_share_a_digest_only_if_equal_when_normalised():
+    texts = [text or "" for text in ODD_TEXTS] + [prose(n % 7, n) for n in range(1, 90)]
+    texts += ["Straße cafe\u0301", "STRASSE\u00a0 CAFÉ", "café straße"]
+    kinds = (paragraphs, *queries.REPEAT_SETTINGS["units"])
+    found = units_of(texts, *kinds)
+    assert found == [[row, *unit[1:]] for row, text in enumerate(texts) for unit in units_of([text], *kinds)]
+    pairs = {(normalise(texts[row][start:end]), digest) for row, start, end, digest in found}
+    assert len(pairs) == len({form for form, _ in pairs}) == len({digest for _, digest in pairs})
+
+
+def test_short_sentences_go_with_the_next_long_one_of_their_line():
+    parts = ["Yes. No! This one is long enough to end a unit.", "And is this second one as long?", "So.", "Next line"]
+    text = "{} {} {}\n{}".format(*parts)
+    assert [text[start:end] for _, start, end, _ in units_of([text], sentences)] == parts
+
+
 def test_only_the_earliest_occurrence_of_each_line_stays(spark, without_broadcasts):
     rng = random.Random(0)
     lines = ["Accept cookies", "  accept   COOKIES\r", "ａccept cookies", "", " "] * 20 + [f"🙂 {n}" for n in range(200)]
@@ -57,7 +81,7 @@ def test_rank_goes_before_id_and_null_ranks_last(spark):
 
 
 def test_paragraphs_match_however_they_are_wrapped(spark):
-    rows = cleaned(documents(spark, ["a b\nc\n\nd", "a\nb c\n\nd\ne"]), [PARAGRAPH])
+    rows = cleaned(documents(spark, ["a b\nc\n\nd", "a\nb c\n\nd\ne"]), [paragraphs])
     assert rows[1].text == "d\ne"
 
 
@@ -83,8 +107,9 @@ def test_a_passage_without_punctuation_is_found_however_it_is_wrapped_and_surrou
 
 def test_soft_lines_are_whole_words_without_gaps_between_them():
     text = f"{ODD_TEXTS[5]} İß\u3000{prose(0, 400)} {ODD_TEXTS[4]}"
-    places = sorted((len(text[:start].split()), len(text[:end].split())) for start, end in soft_lines(text))
-    assert all(text[start:end] == text[start:end].strip() for start, end in soft_lines(text))
+    spans = [(start, end) for _, start, end, _ in units_of([text], soft_lines)]
+    places = sorted((len(text[:start].split()), len(text[:end].split())) for start, end in spans)
+    assert all(text[start:end] == text[start:end].strip() for start, end in spans)
     assert all(end - start == 20 for start, end in places)
     covered = sorted({place for start, end in places for place in range(start, end)})
     assert covered == list(range(covered[0], covered[-1] + 1))

@@ -25,7 +25,7 @@ from tillhouse.runtime import scratch_folder
 
 END_ID = 1
 # Passages count wherever they stand in a line; stock phrases of under twenty words may recur.
-REPEAT_SETTINGS = {"units": (units.LINE, units.SENTENCE, units.soft_lines), "min_words": 20}
+REPEAT_SETTINGS = {"units": (units.lines, units.sentences, units.soft_lines), "min_words": 20}
 # The curated list of hosts and path beginnings.
 LISTED_URLS = {
     "org/": "allow",

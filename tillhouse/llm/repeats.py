@@ -5,7 +5,6 @@ over the whole corpus, to find each unit's earliest occurrence. The others are c
 """
 
 import re
-import unicodedata
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,21 +15,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import slices
 from tillhouse.llm.frames import restore, store, store_outcome, stow
-from tillhouse.llm.units import LINE, Unit
+from tillhouse.llm.units import Unit, Words, distinct_runs, lines
 from tillhouse.operators.salting import has_hot_key
 
 _NO_ID = (1 << 63) - 1
+_BYTES_AT_ONCE = 1 << 20
 _LINE_END = re.compile(r"[^\S\n]*\n*")
 _CUT = "text string, removed_spans array<struct<start: int, end: int, kept_in: bigint>>"
 
 
-def normalise(unit: str) -> str:
-    """The form in which units are compared: NFKC, case-folded, with single spaces between words."""
-    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
-
-
 def remove_repeats(
-    docs: DataFrame, units: Sequence[Unit] = (LINE,), *, min_words: int = 1, rank: Column | None = None
+    docs: DataFrame, units: Sequence[Unit] = (lines,), *, min_words: int = 1, rank: Column | None = None
 ) -> DataFrame:
     """Cut from ``text`` each unit that occurs earlier, in any document, and list the ``removed_spans``.
 
@@ -41,7 +36,7 @@ def remove_repeats(
     document and fare alike.
 
     Args:
-        units: What to hash. Beside ``LINE``, ``SENTENCE`` finds whole sentences pasted into other lines,
+        units: What to hash. Beside ``lines``, ``sentences`` finds whole sentences pasted into other lines,
             and ``soft_lines`` any passage of 39 words or more, wherever it begins and ends.
         min_words: Neighbouring repeated units go only if together they have this many words.
         rank: A number by which documents are earlier, such as a crawl date or a negated quality score.
@@ -54,7 +49,9 @@ def remove_repeats(
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
-        results = (_cut(text.as_py(), own.as_py(), min_words) for text, own in zip(texts, marks, strict=True))
+        entries = np.column_stack(marks.flatten().flatten())
+        owns = np.split(entries, np.cumsum(marks.value_lengths().fill_null(0))[:-1])
+        results = (_cut(text.as_py(), own.tolist(), min_words) for text, own in zip(texts, owns, strict=True))
         return pa.array(results, pa.struct({"text": pa.string(), "removed_spans": marks.type}))
 
     # Only the texts with something to cut go to Python.
@@ -68,8 +65,7 @@ def _mark_repeats(rows: DataFrame, units: Sequence[Unit]) -> DataFrame:
     """Per ``doc`` that has any, the ``marks`` of its units that occur earlier, in their order."""
     found = store(_hash_units(rows.select("doc.*", "text").dropna(subset="text"), units), "units")
     doc = rows.select("doc.*").columns
-    kept_in = F.nullif(F.col("kept_in"), F.lit(_NO_ID)).alias("kept_in")
-    marks = F.sort_array(F.collect_set(F.struct("start", "end", kept_in))).alias("marks")
+    marks = F.sort_array(F.collect_set(F.struct("start", "end", "kept_in"))).alias("marks")
     return _later_occurrences(found, [*doc, "start"]).groupBy(F.struct(*doc).alias("doc")).agg(marks)
 
 
@@ -95,29 +91,26 @@ def _hash_units(rows: DataFrame, units: Sequence[Unit]) -> DataFrame:
     """Instead of ``text``, a row with ``start``, ``end`` and ``digest`` for each of its units."""
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = [
-                (row, start, end, xxhash.xxh3_64_intdigest(normalise(text[start:end]).encode()))
-                for row, text in enumerate(batch["text"].to_pylist())
-                for start, end in sorted({span for unit in units for span in unit(text)})
-            ]
-            owners, starts, ends, digests = np.array(found, np.uint64).reshape(-1, 4).T
-            own = batch.drop_columns("text").take(owners)
-            columns = [starts.astype(np.int32), ends.astype(np.int32), digests.astype(np.int64)]
+        for batch in slices(batches, "text", _BYTES_AT_ONCE):
+            words = Words(batch["text"].to_pylist())
+            firsts, afters = distinct_runs(words, units)
+            own = batch.drop_columns("text").take(words.rows[firsts])
+            starts, ends = words.starts[firsts].astype(np.int32), words.ends[afters - 1].astype(np.int32)
+            columns = [starts, ends, words.digests(firsts, afters)]
             yield pa.record_batch([*own.columns, *columns], [*own.schema.names, "start", "end", "digest"])
 
     return rows.mapInArrow(hash_batches, f"{rows.drop('text').schema.toDDL()}, start int, end int, digest bigint")
 
 
-def _cut(text: str | None, marks: list[dict] | None, min_words: int) -> dict:
+def _cut(text: str | None, marks: list[list[int]], min_words: int) -> dict:
     runs: list[dict] = []
-    for mark in marks or []:
-        if not runs or text[runs[-1]["end"] : mark["start"]].strip():
-            runs.append(mark)
+    for start, end, keeper in marks:
+        if not runs or text[runs[-1]["end"] : start].strip():
+            runs.append({"start": start, "end": end})
             longest = 0
-        if mark["end"] - mark["start"] > longest:
-            longest, runs[-1]["kept_in"] = mark["end"] - mark["start"], mark["kept_in"]
-        runs[-1]["end"] = max(runs[-1]["end"], mark["end"])
+        if end - start > longest:
+            longest, runs[-1]["kept_in"] = end - start, None if keeper == _NO_ID else keeper
+        runs[-1]["end"] = max(runs[-1]["end"], end)
     spans = [run for run in runs if len(text[run["start"] : run["end"]].split(None, min_words)) >= min_words]
 
     kept, done = [], 0

@@ -1,50 +1,143 @@
-"""The units in which texts are compared for repeats. Each kind gives the spans of its units in a text."""
+"""The units in which texts are compared for repeats: runs of whole words, found for many texts at once.
 
-import re
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+Each kind of unit takes the ``Words`` of some texts and gives, for each of its units, the place of the
+first word and the place after the last one. No unit reaches from one text into the next.
+"""
+
+import unicodedata
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 
-Unit = Callable[[str], Iterable[tuple[int, int]]]
+from tillhouse.llm.batches import offsets_of
 
+_LETTER, _STOP, _SPACE, _LINE_BREAK = range(4)
 # By code point. The last entry stands for all higher ones, none of which is white space.
-_IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
+_KINDS = np.array([_SPACE if chr(code).isspace() else _LETTER for code in range(0x3002)], np.uint8)
+_KINDS[list(b".!?")], _KINDS[ord("\n")] = _STOP, _LINE_BREAK
+_SHORT_SENTENCE_CHARS = 24
 _PLACE_BITS = 32
 
 
-def _matches(pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
-    return (match.span() for match in pattern.finditer(text))
+def normalise(unit: str) -> str:
+    """The form in which units are compared: NFKC, case-folded, with single spaces between words."""
+    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
+
+
+class Words:
+    """The words of several texts, laid end to end.
+
+    Attributes:
+        rows: Which text each word is from.
+        starts, ends: Where it stands there, in code points.
+        breaks: The line breaks between it and the word before; two or more at the start of a text.
+        stops: Whether it holds a full stop, a question mark or an exclamation mark.
+        hashes: The hash of its normalised form.
+    """
+
+    def __init__(self, texts: Sequence[str]):
+        joined = "\n\n".join(["", *texts, ""])
+        codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        kinds = _KINDS.take(codes, mode="clip")
+        inside = kinds < _SPACE
+        starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T.copy()
+
+        def count_up_to_ends(kind: int) -> np.ndarray:
+            return np.bincount(ends.searchsorted(np.flatnonzero(kinds == kind), "right"), minlength=len(ends) + 1)[:-1]
+
+        origins = offsets_of([len(text) + 2 for text in texts]) + 2
+        self.rows = np.repeat(np.arange(len(texts)), np.diff(starts.searchsorted(origins)))
+        self.starts, self.ends = starts - origins[self.rows], ends - origins[self.rows]
+        self.breaks, self.stops = count_up_to_ends(_LINE_BREAK), count_up_to_ends(_STOP) > 0
+        self.hashes = _hash_words(joined, codes[inside], starts, ends)
+
+    def digests(self, firsts: np.ndarray, afters: np.ndarray) -> np.ndarray:
+        """A 64-bit digest of each run of words. Runs of equal normalised words have the same."""
+        runs = map(self.hashes.tobytes().__getitem__, map(slice, (8 * firsts).tolist(), (8 * afters).tolist()))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64, len(firsts)).view(np.int64)
+
+
+Runs = tuple[np.ndarray, np.ndarray]
+Unit = Callable[[Words], Runs]
+
+
+def lines(words: Words) -> Runs:
+    """The words between line breaks."""
+    return _runs(words.breaks > 0)
+
 
+def paragraphs(words: Words) -> Runs:
+    """The words between blank lines."""
+    return _runs(words.breaks > 1)
 
-LINE: Unit = partial(_matches, re.compile(r"\S.*"))
-PARAGRAPH: Unit = partial(_matches, re.compile(r"\S.*(?:\n[^\S\n]*\S.*)*"))
-# The part of a line up to the end of its next long sentence. Short ones go with it: they repeat by chance.
-SENTENCE: Unit = partial(_matches, re.compile(r"(?=\S)(?:[^.!?\n]{0,23}[.!?])*[^.!?\n]*\S*"))
 
+def sentences(words: Words) -> Runs:
+    """The part of a line up to the end of its next long sentence. Short ones go with it: they repeat by chance."""
+    begins = words.breaks > 0
+    firsts, afters = _runs(begins | np.roll(words.stops, 1))
+    long = words.ends[afters - 1] - words.starts[firsts] > _SHORT_SENTENCE_CHARS
+    begins[firsts[1:][long[:-1]]] = True
+    return _runs(begins)
 
-def soft_lines(text: str, words: int = 20) -> Iterator[tuple[int, int]]:
-    """The text wrapped anew into overlapping lines of ``words`` words, which begin where its words decide.
 
-    Of any ``words`` possible beginnings in a row, the one with the least hash is taken (Schleimer et al.,
+def soft_lines(words: Words, width: int = 20) -> Runs:
+    """Texts wrapped anew into overlapping lines of ``width`` words, which begin where their words decide.
+
+    Of any ``width`` possible beginnings in a row, the one with the least hash is taken (Schleimer et al.,
     "Winnowing", 2003). So copies of a passage of twice that length have the same soft lines, however they
-    are wrapped and whatever surrounds them, but for fewer than ``words`` words at either end. In a text that
+    are wrapped and whatever surrounds them, but for fewer than ``width`` words at either end. In a text that
     goes round in circles, a soft line never overlaps an equal one, so that the first of them stays whole.
     """
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, text.casefold().split())), np.uint64)
-    if len(hashes) < 2 * words - 1:
-        return
-    blank = _IS_SPACE.take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"), mode="clip")
-    starts, ends = np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2).T
-
+    choices = len(words.hashes) - 2 * (width - 1)
+    if choices <= 0:
+        return _runs(np.zeros(0, bool))
     # A line's hash is the sum over its words after the first. Its place goes below that, to settle ties.
-    sums = np.cumsum(hashes)
-    keys = (sums[words - 1 :] - sums[: len(sums) - words + 1]) << np.uint64(_PLACE_BITS)
-    least = sliding_window_view(keys | np.arange(len(keys), dtype=np.uint64), words).min(axis=1)
-    free = 0
-    for chosen in sorted(set(least.tolist())):
-        if chosen >= free:
-            first, free = chosen % (1 << _PLACE_BITS), chosen + words
-            yield int(starts[first]), int(ends[first + words - 1])
+    sums = np.cumsum(words.hashes)
+    keys = (sums[width - 1 :] - sums[: len(sums) - width + 1]) << np.uint64(_PLACE_BITS)
+    least = _running_least(keys | np.arange(len(keys), dtype=np.uint64), width)
+    chosen = np.sort(_without_repeats(least[words.rows[:choices] == words.rows[-choices:]]))
+
+    free, taken = 0, np.ones(len(chosen), bool)
+    for place in np.flatnonzero(np.diff(chosen) < width).tolist():
+        if taken[place]:
+            free = int(chosen[place]) + width
+        taken[place + 1] = int(chosen[place + 1]) >= free
+    firsts = (chosen[taken] % np.uint64(1 << _PLACE_BITS)).astype(np.int64)
+    return firsts, firsts + width
+
+
+def distinct_runs(words: Words, units: Sequence[Unit]) -> Runs:
+    """The runs that any of these kinds of unit gives, each once, in the order of the texts."""
+    packed = [(firsts << _PLACE_BITS) | afters for firsts, afters in (unit(words) for unit in units)]
+    return np.divmod(_without_repeats(np.sort(np.concatenate(packed))), 1 << _PLACE_BITS)
+
+
+def _hash_words(joined: str, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each distinct spelling is normalised and hashed only once."""
+    buffers = [None, pa.py_buffer(letters.itemsize * offsets_of(ends - starts)), pa.py_buffer(letters)]
+    coded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    spellings, examples = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+    examples[spellings] = np.arange(len(starts))
+    distinct = map(joined.__getitem__, map(slice, starts[examples].tolist(), ends[examples].tolist()))
+    folded = unicodedata.normalize("NFKC", "\n".join(distinct)).casefold().encode().split(b"\n")
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, folded), "<u8")[spellings]
+
+
+def _runs(begins: np.ndarray) -> Runs:
+    bounds = np.append(np.flatnonzero(begins), len(begins))
+    return bounds[:-1], bounds[1:]
+
+
+def _running_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` values in a row. Each pass doubles the stretch that an entry covers."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _without_repeats(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])

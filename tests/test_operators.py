@@ -19,6 +19,7 @@ from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.numbering import assign_ids
 from tillhouse.operators.ranking import exact_quantiles, running_totals
+from tillhouse.operators.salting import has_hot_key
 from tillhouse.runtime import small_frame
 
 
@@ -154,3 +155,9 @@ def test_key_checks(spark):
     parent = small_frame(spark, [("a",), (None,)], "key string")
     assert set(bag(repeated_keys(child, "key"))) == {("key", "a", 2), ("key", None, 1)}
     assert set(bag(orphan_keys(child, {"key": parent}))) == {("key", "A", 1), ("key", "", 1)}
+
+
+def test_only_keys_that_would_crowd_a_task_are_hot(spark):
+    rows = spark.range(3_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
+    assert {row.key for row in rows.where(has_hot_key(rows, ["key"])).collect()} == {-1, None}
+    assert rows.where(~has_hot_key(rows, ["id"])).count() == 3_000

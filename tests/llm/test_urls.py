@@ -65,6 +65,21 @@ def test_the_list_outranks_mined_rules_and_long_urls_count_whole(spark):
     assert [(row.rule, row.verdict, row.mined_rule) for row in judged] == expected
 
 
+def test_a_rule_is_found_however_far_apart_its_tokens_stand(spark):
+    slug = "-".join(a + b for a in "abcd" for b in "abcde")
+    kinds = [(site, key) for site in ("shop", "news") for key in ("affiliate", "page")]
+    rows = [(f"http://{site}.test/{slug}?{key}=1", (site, key) == kinds[0]) for site, key in kinds]
+    mined = mine_block_rules(small_frame(spark, rows * 10, LABELLED))
+    assert mined.drop("anchor").collect() == [(["host:shop", "query:affiliate"], 10, 1.0)]
+    judged = sorted(judge_urls(pages(spark, [url for url, _ in rows]), {}, mined).collect())
+    assert [row.verdict for row in judged] == ["block", "allow", "allow", "allow"]
+
+    short = [(url.replace(slug, ""), bad) for url, bad in rows]
+    same_slug = [(f"http://wiki.test/{slug}", bad) for bad in (True, False)]
+    together = mine_block_rules(small_frame(spark, (rows + short + same_slug) * 10, LABELLED), min_rows=20)
+    assert together.drop("anchor").collect() == [(["host:shop", "query:affiliate"], 20, 1.0)]
+
+
 def test_hosts_paths_and_the_longest_entry(spark, no_rules):
     cases = {
         None: ("", "", None, "allow"),

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from tillhouse.runtime import small_frame
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _RULES = "rule array<string>, anchor string, support bigint, confidence double"
-# FP-growth lists all subsets of a frequent basket, so a long URL is mined as overlapping baskets of this size.
+# FP-growth lists all subsets of a frequent basket, so the combinations of longer ones are grown level by level.
 _BASKET_TOKENS = 12
 
 
@@ -62,36 +63,43 @@ def mine_block_rules(
 ) -> DataFrame:
     """The combinations of tokens that mark a ``url`` as ``blocked``: ``rule``, ``support`` and ``confidence``.
 
-    FP-growth over the blocked URLs proposes combinations of up to ``max_tokens`` tokens that stand
-    near each other, and each is then counted on all labelled URLs. ``support``, the blocked URLs that
-    it matches, must reach ``min_rows`` and the share ``min_support`` of all rows. A rule is also
-    dropped if a part of it is as confident. ``anchor``, its rarest token, is its key in the index.
+    The blocked URLs propose combinations of up to ``max_tokens`` tokens, however far apart those stand,
+    and each is then counted on all labelled URLs. ``support``, the blocked URLs that it matches, must
+    reach ``min_rows`` and the share ``min_support`` of all rows. A rule is also dropped if a part of it
+    is as confident. ``anchor``, its rarest token, is its key in the index.
 
     Repeated rows all count, rows with a null label don't, and too few blocked rows give no rules.
     """
-    rows = labelled.dropna(subset="blocked").groupBy(url_tokens(F.col("url")).alias("tokens"))
-    shapes = store(rows.agg(F.count("*").alias("n_rows"), F.count_if("blocked").alias("n_blocked")), "url-shapes")
-    stride = F.lit(_BASKET_TOKENS // 2)
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("tokens") - stride, F.lit(1)), stride)
-    total, n_baskets = shapes.agg(F.sum("n_rows"), F.sum(F.col("n_blocked") * F.size(firsts))).first()
-    least = max(min_rows, math.ceil(min_support * (total or 0)), 1)
-    if (n_baskets or 0) < least:
+    rows = labelled.dropna(subset="blocked").select(url_tokens(F.col("url")).alias("tokens"), "blocked")
+    total, n_blocked = rows.agg(F.count("*"), F.count_if("blocked")).first()
+    least = max(min_rows, math.ceil(min_support * total), 1)
+    if n_blocked < least:
         return small_frame(labelled.sparkSession, [], _RULES)
 
-    blocked = labelled.where("blocked").select(url_tokens(F.col("url")).alias("tokens"))
-    basket = F.slice("tokens", F.col("first"), _BASKET_TOKENS).alias("items")
-    baskets = store(blocked.withColumn("first", F.explode(firsts)).select(basket), "url-baskets")
-    frequent = FPGrowth(minSupport=(least - 0.5) / n_baskets).fit(baskets).freqItemsets
-    proposed = _index(store(frequent.where(F.size("items") <= max_tokens), "url-itemsets"))
+    baskets = store(_without_rare_tokens(rows, least), "url-baskets")
+    counts = F.count_if("blocked").alias("n_blocked"), F.count_if(~F.col("blocked")).alias("n_allowed")
+    shapes = store(baskets.groupBy("tokens").agg(*counts), "url-shapes")
 
-    support = F.sum("n_blocked")
-    figures = support.alias("support"), (support / F.sum("n_rows")).alias("confidence")
-    counted = _matches(shapes, proposed).groupBy("rule", "anchor").agg(*figures)
-    rules = store(counted.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)), "url-rules")
+    # What reaches this share of all blocked URLs reaches it among the short ones or among the long ones.
+    share, is_short = (least - 0.5) / n_blocked, F.size("tokens") <= _BASKET_TOKENS
+    model = FPGrowth(itemsCol="tokens", minSupport=share).fit(baskets.where("blocked").where(is_short))
+    itemsets = store(model.freqItemsets.select(F.sort_array("items").alias("rule")), "url-itemsets")
+    long = shapes.where("n_blocked > 0").where(~is_short)
+    least_long = share * (long.agg(F.sum("n_blocked")).first()[0] or 0)
 
-    parts = _matches(rules.select(F.col("rule").alias("tokens"), F.col("confidence").alias("own")), rules)
-    redundant = parts.where("rule != tokens AND confidence >= own").select(F.col("tokens").alias("rule"))
-    return store(rules.join(redundant, "rule", "left_anti"), "url-rules")
+    singles = shapes.withColumn("anchor", F.explode("tokens")).withColumn("rule", F.array("anchor"))
+    first = _count(singles, ["rule", "anchor"], least).withColumns({"rarity": F.col("support"), "to_beat": F.lit(0.0)})
+    levels = [store(first, "url-level")]
+    # A combination without errors can't become more confident, and a token that removes none never helps.
+    while len(levels) < max_tokens and not (growing := levels[-1].where("errors > 0")).isEmpty():
+        proposed = itemsets.where(F.size("rule") == len(levels) + 1).union(_extensions(long, growing, least_long))
+        index = _index(proposed.distinct(), growing)
+        counted = _count(_matches(shapes, index), index.columns, least)
+        levels.append(store(counted.where("errors < part_errors").drop("part_errors"), "url-level"))
+
+    rules = reduce(DataFrame.unionByName, levels).where("confidence > to_beat")
+    confident = rules.where(F.col("confidence") >= min_confidence)
+    return store(confident.select("rule", "anchor", "support", "confidence"), "url-rules")
 
 
 def judge_urls(pages: DataFrame, listed: Mapping[str, str], mined: DataFrame) -> DataFrame:
@@ -119,12 +127,42 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, group)
 
 
-def _index(itemsets: DataFrame) -> DataFrame:
-    """File each combination under its rarest token, so that a common token leads to few of them."""
-    singles = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    members = itemsets.select(F.sort_array("items").alias("rule"), F.explode("items").alias("token"))
-    rarest = F.min(F.struct("freq", "token"))["token"].alias("anchor")
-    return store(members.join(singles, "token").groupBy("rule").agg(rarest), "url-index")
+def _without_rare_tokens(rows: DataFrame, least: int) -> DataFrame:
+    """Keep only the ``tokens`` that ``least`` blocked rows have. No other can be part of a rule."""
+    counts = rows.where("blocked").select(F.explode("tokens").alias("token")).groupBy("token").count()
+    frequent = [row.token for row in counts.where(F.col("count") >= least).collect()]
+    return rows.withColumn("tokens", F.sort_array(F.filter("tokens", lambda token: token.isin(frequent))))
+
+
+def _count(matches: DataFrame, keys: list[str], least: int) -> DataFrame:
+    """The combinations with enough ``support``, their ``confidence``, and the allowed URLs they match as ``errors``."""
+    counted = matches.groupBy(*keys).agg(F.sum("n_blocked").alias("support"), F.sum("n_allowed").alias("errors"))
+    return counted.where(F.col("support") >= least).withColumn("confidence", F.expr("support / (support + errors)"))
+
+
+def _extensions(shapes: DataFrame, parts: DataFrame, least: float) -> DataFrame:
+    """Each of ``parts`` with one more token that sorts after its own, where ``least`` blocked URLs have them all."""
+    later = F.filter("tokens", lambda token: token > F.element_at("rule", -1))
+    grown = _matches(shapes, parts.select("rule", "anchor")).withColumn("token", F.explode(later))
+    counted = grown.groupBy(F.concat("rule", F.array("token")).alias("rule")).agg(F.sum("n_blocked").alias("support"))
+    return counted.where(F.col("support") >= least).select("rule")
+
+
+def _index(proposed: DataFrame, parts: DataFrame) -> DataFrame:
+    """The combinations that are among ``parts`` whichever token is left out, with the best figures of those.
+
+    Each is filed under its rarest token, so that a common token leads to few of them.
+    """
+    shorter = F.transform("rule", lambda token: F.array_remove("rule", token))
+    joined = proposed.withColumn("part", F.explode(shorter)).join(parts.withColumnRenamed("rule", "part"), "part")
+    best = joined.groupBy("rule").agg(
+        F.count("*").alias("n_parts"),
+        F.min(F.struct("rarity", "anchor"))["anchor"].alias("anchor"),
+        F.min("rarity").alias("rarity"),
+        F.min("errors").alias("part_errors"),
+        F.max(F.greatest("confidence", "to_beat")).alias("to_beat"),
+    )
+    return store(best.where(F.col("n_parts") == F.size("rule")).drop("n_parts"), "url-index")
 
 
 def _matches(rows: DataFrame, index: DataFrame) -> DataFrame:

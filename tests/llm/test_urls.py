@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ def test_mined_rules_are_those_that_counting_every_combination_finds(spark, with
     labelled = small_frame(spark, [(url, bad != (rng.random() < 0.05)) for url, bad in crawl(0, 2_000)], LABELLED)
     seen, blocked = Counter(), Counter()
     for tokens, bad in labelled.select(url_tokens(F.col("url")), "blocked").collect():
-        subsets = [subset for size in (1, 2, 3) for subset in combinations(sorted(tokens), size)]
+        subsets = [subset for size in range(len(tokens)) for subset in combinations(sorted(tokens), size + 1)]
         seen.update(subsets)
         blocked.update(subsets * bad)
     strong = {rule: n / seen[rule] for rule, n in blocked.items() if n >= 40 and n / seen[rule] >= 0.8}
@@ -80,6 +80,13 @@ def test_a_rule_is_found_however_far_apart_its_tokens_stand(spark):
     assert together.drop("anchor").collect() == [(["host:shop", "query:affiliate"], 20, 1.0)]
 
 
+def test_a_rule_has_as_many_tokens_as_it_needs(spark):
+    kinds = product(("www", "cdn"), ("shop", "news"), ("test", "invalid"), ("ads", "help"))
+    rows = [("http://{}.{}.{}/{}".format(*kind), number == 0) for number, kind in enumerate(kinds)]
+    mined = mine_block_rules(small_frame(spark, rows * 5, LABELLED))
+    assert mined.drop("anchor").collect() == [(["host:shop", "host:test", "host:www", "path:ads"], 5, 1.0)]
+
+
 def test_hosts_paths_and_the_longest_entry(spark, no_rules):
     cases = {
         None: ("", "", None, "allow"),

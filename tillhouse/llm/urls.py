@@ -59,11 +59,10 @@ def mine_block_rules(
     min_support: float = 0.001,
     min_rows: int = 5,
     min_confidence: float = 0.8,
-    max_tokens: int = 3,
 ) -> DataFrame:
     """The combinations of tokens that mark a ``url`` as ``blocked``: ``rule``, ``support`` and ``confidence``.
 
-    The blocked URLs propose combinations of up to ``max_tokens`` tokens, however far apart those stand,
+    The blocked URLs propose combinations of any number of tokens, however far apart those stand,
     and each is then counted on all labelled URLs. ``support``, the blocked URLs that it matches, must
     reach ``min_rows`` and the share ``min_support`` of all rows. A rule is also dropped if a part of it
     is as confident. ``anchor``, its rarest token, is its key in the index.
@@ -91,7 +90,7 @@ def mine_block_rules(
     first = _count(singles, ["rule", "anchor"], least).withColumns({"rarity": F.col("support"), "to_beat": F.lit(0.0)})
     levels = [store(first, "url-level")]
     # A combination without errors can't become more confident, and a token that removes none never helps.
-    while len(levels) < max_tokens and not (growing := levels[-1].where("errors > 0")).isEmpty():
+    while not (growing := levels[-1].where("errors > 0")).isEmpty():
         proposed = itemsets.where(F.size("rule") == len(levels) + 1).union(_extensions(long, growing, least_long))
         index = _index(proposed.distinct(), growing)
         counted = _count(_matches(shapes, index), index.columns, least)

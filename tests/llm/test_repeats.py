@@ -105,6 +105,14 @@ def test_a_passage_without_punctuation_is_found_however_it_is_wrapped_and_surrou
         assert not set(left) & set(passage[19:-19]) and [span.kept_in for span in row.removed_spans] == [0]
 
 
+def test_a_passage_goes_from_its_first_word_to_its_last(spark):
+    passage, hosts = [f"shared{n}" for n in range(120)], [prose(n, 30 + n).split() for n in range(40)]
+    copies = [passage, *(passage[n : 2 * n + 38] for n in range(1, 40))]
+    texts = [" ".join([*hosts[n][: n % 29], *copy, *hosts[n][n % 29 :]]) for n, copy in enumerate(copies)]
+    rows = cleaned(documents(spark, texts), **queries.REPEAT_SETTINGS)
+    assert [row.text.split() for row in rows] == [texts[0].split(), *hosts[1:]]
+
+
 def test_soft_lines_are_whole_words_without_gaps_between_them():
     text = f"{ODD_TEXTS[5]} İß\u3000{prose(0, 400)} {ODD_TEXTS[4]}"
     spans = [(start, end) for _, start, end, _ in units_of([text], soft_lines)]
@@ -122,6 +130,13 @@ def test_of_the_odd_texts_soft_lines_cut_only_the_one_that_goes_round_in_circles
     assert 20 <= len(circling.text.split()) < 60
 
 
+def test_a_text_that_goes_round_in_circles_is_cut_to_its_last_turn(spark):
+    # The stammering is made up for the test.
+    texts = [f"again{n} " * (80 + n) + prose(n, 30) for n in range(20)]
+    rows = cleaned(documents(spark, texts), **queries.REPEAT_SETTINGS)
+    assert [row.text for row in rows] == [f"again{n} " * 20 + prose(n, 30) for n in range(20)]
+
+
 def test_odd_rows_without_repeats_pass_unchanged(spark):
     docs = with_clashes(odd_documents(spark), "doc", "marks", "cut", "digest", "start")
     result = remove_repeats(with_clashes(docs, "removed_spans"))

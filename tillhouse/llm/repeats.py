@@ -1,11 +1,12 @@
 """Removing text that the corpus has already said, by hashing its lines or paragraphs.
 
 Texts are cut into units, and a unit is normalised and hashed. Only digests and offsets are grouped,
-over the whole corpus, to find each unit's earliest occurrence. The others are cut out.
+over the whole corpus, to find each unit's earliest occurrence. The others are cut out. Soft lines only
+locate a passage, so a second pass hashes every window of words around the matches to find its ends.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import slices
 from tillhouse.llm.frames import restore, store, store_outcome, stow
-from tillhouse.llm.units import Unit, Words, distinct_runs, lines
+from tillhouse.llm.units import Runs, Unit, Words, distinct_runs, lines, soft_lines, windows_around
 from tillhouse.operators.salting import has_hot_key
 
 _NO_ID = (1 << 63) - 1
@@ -23,6 +24,8 @@ _BYTES_AT_ONCE = 1 << 20
 _LINE_END = re.compile(r"[^\S\n]*\n*")
 _CUT = "text string, removed_spans array<struct<start: int, end: int, kept_in: bigint>>"
 
+_Finder = Callable[[Words, pa.RecordBatch], Runs]
+
 
 def remove_repeats(
     docs: DataFrame, units: Sequence[Unit] = (lines,), *, min_words: int = 1, rank: Column | None = None
@@ -37,7 +40,7 @@ def remove_repeats(
 
     Args:
         units: What to hash. Beside ``lines``, ``sentences`` finds whole sentences pasted into other lines,
-            and ``soft_lines`` any passage of 39 words or more, wherever it begins and ends.
+            and ``soft_lines`` any passage of 39 words or more, from its first word to its last.
         min_words: Neighbouring repeated units go only if together they have this many words.
         rank: A number by which documents are earlier, such as a crawl date or a negated quality score.
             Ties go to the smaller ``doc_id``, then the earlier offset. Null ranks and ids come last.
@@ -63,43 +66,58 @@ def remove_repeats(
 
 def _mark_repeats(rows: DataFrame, units: Sequence[Unit]) -> DataFrame:
     """Per ``doc`` that has any, the ``marks`` of its units that occur earlier, in their order."""
-    found = store(_hash_units(rows.select("doc.*", "text").dropna(subset="text"), units), "units")
-    doc = rows.select("doc.*").columns
-    marks = F.sort_array(F.collect_set(F.struct("start", "end", "kept_in"))).alias("marks")
-    return _later_occurrences(found, [*doc, "start"]).groupBy(F.struct(*doc).alias("doc")).agg(marks)
+    texts = rows.select("doc", "text").dropna(subset="text")
+    shared = store_outcome(
+        rows.sparkSession, lambda: _shared_units(texts, lambda words, _: distinct_runs(words, units)), "shared"
+    )
+    mark = F.struct("start", "end", "kept_in").alias("mark")
+    later = shared.where("later").select("doc", mark)
+    if soft_lines in units:
+        matches = shared.groupBy("doc").agg(F.collect_set(F.struct("start", "end", "later")).alias("matches"))
+        windows = _shared_units(texts.join(matches, "doc"), _windows_around_matches)
+        later = later.union(windows.where("later").select("doc", mark))
+    return later.groupBy("doc").agg(F.sort_array(F.collect_set("mark")).alias("marks"))
+
+
+def _windows_around_matches(words: Words, batch: pa.RecordBatch) -> Runs:
+    starts, ends, later = (field.to_numpy(zero_copy_only=False) for field in batch["matches"].flatten().flatten())
+    rows = np.repeat(np.arange(len(batch)), batch["matches"].value_lengths().to_numpy())
+    return windows_around(words, (words.places(rows, starts), words.places(rows, ends)), later)
 
 
-def _later_occurrences(found: DataFrame, order: list[str]) -> DataFrame:
-    """The units whose digest comes earlier in ``order``, with ``kept_in``, the id at its earliest place.
+def _shared_units(texts: DataFrame, find: _Finder) -> DataFrame:
+    """The units that recur, with ``kept_in``, the id at their earliest place, and whether they begin ``later``.
 
-    One shuffle ranks the ordinary digests. The few that would crowd a task are never shuffled: their
+    One shuffle groups the ordinary digests. The few that would crowd a task are never shuffled: their
     earliest places are found by a partial aggregate and sent to them.
     """
-    hot = has_hot_key(found, ["digest"])
-    so_far = Window.partitionBy("digest").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranks = {"later": F.rank().over(so_far) > 1, "kept_in": F.first("doc_id").over(so_far)}
-    ordinary = found.where(~hot).withColumns(ranks)
+    found, doc = store(_hash_units(texts, find), "units"), texts.select("doc.*").columns
+    # A unit is later only beyond the end of the earliest, which thus stays whole in a text that goes round in circles.
+    begin, end = F.struct(*doc, "start"), F.struct(*doc, F.col("end").alias("start"))
+    extremes = {"earliest": F.min(end), "last": F.max(begin)}
 
-    place = F.struct(*order)
-    earliest = found.where(hot).groupBy("digest").agg(F.min(place).alias("earliest"))
-    frequent = found.where(hot).join(F.broadcast(earliest), "digest")
-    frequent = frequent.withColumns({"later": place > F.col("earliest"), "kept_in": F.col("earliest.doc_id")})
-    return ordinary.unionByName(frequent.drop("earliest")).where("later")
+    hot, equals = has_hot_key(found, ["digest"]), Window.partitionBy("digest")
+    ordinary = found.where(~hot).withColumns({name: extreme.over(equals) for name, extreme in extremes.items()})
+    known = found.where(hot).groupBy("digest").agg(*(extreme.alias(name) for name, extreme in extremes.items()))
+    recurring = ordinary.unionByName(found.where(hot).join(F.broadcast(known), "digest")).where("last > earliest")
+    outputs = {"doc": F.struct(*doc), "later": begin > F.col("earliest"), "kept_in": F.col("earliest.doc_id")}
+    return recurring.withColumns(outputs).drop(*doc, *extremes)
 
 
-def _hash_units(rows: DataFrame, units: Sequence[Unit]) -> DataFrame:
-    """Instead of ``text``, a row with ``start``, ``end`` and ``digest`` for each of its units."""
+def _hash_units(texts: DataFrame, find: _Finder) -> DataFrame:
+    """A row with the fields of ``doc``, ``start``, ``end`` and ``digest`` for each unit that ``find`` gives."""
+    doc, rows = texts.select("doc.*").schema, texts.select("doc.*", *texts.drop("doc").columns)
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _BYTES_AT_ONCE):
             words = Words(batch["text"].to_pylist())
-            firsts, afters = distinct_runs(words, units)
-            own = batch.drop_columns("text").take(words.rows[firsts])
+            firsts, afters = find(words, batch)
+            own = batch.select(doc.names).take(words.rows[firsts])
             starts, ends = words.starts[firsts].astype(np.int32), words.ends[afters - 1].astype(np.int32)
             columns = [starts, ends, words.digests(firsts, afters)]
             yield pa.record_batch([*own.columns, *columns], [*own.schema.names, "start", "end", "digest"])
 
-    return rows.mapInArrow(hash_batches, f"{rows.drop('text').schema.toDDL()}, start int, end int, digest bigint")
+    return rows.mapInArrow(hash_batches, f"{doc.toDDL()}, start int, end int, digest bigint")
 
 
 def _cut(text: str | None, marks: list[list[int]], min_words: int) -> dict:

@@ -18,6 +18,7 @@ _LETTER, _STOP, _SPACE, _LINE_BREAK = range(4)
 _KINDS = np.array([_SPACE if chr(code).isspace() else _LETTER for code in range(0x3002)], np.uint8)
 _KINDS[list(b".!?")], _KINDS[ord("\n")] = _STOP, _LINE_BREAK
 _SHORT_SENTENCE_CHARS = 24
+_SOFT_LINE_WORDS = 20
 _PLACE_BITS = 32
 
 
@@ -58,6 +59,10 @@ class Words:
         runs = map(self.hashes.tobytes().__getitem__, map(slice, (8 * firsts).tolist(), (8 * afters).tolist()))
         return np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64, len(firsts)).view(np.int64)
 
+    def places(self, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The number of words, over all texts, that begin before each of these offsets in these texts."""
+        return ((self.rows << _PLACE_BITS) | self.starts).searchsorted((rows << _PLACE_BITS) | offsets)
+
 
 Runs = tuple[np.ndarray, np.ndarray]
 Unit = Callable[[Words], Runs]
@@ -82,13 +87,12 @@ def sentences(words: Words) -> Runs:
     return _runs(begins)
 
 
-def soft_lines(words: Words, width: int = 20) -> Runs:
+def soft_lines(words: Words, width: int = _SOFT_LINE_WORDS) -> Runs:
     """Texts wrapped anew into overlapping lines of ``width`` words, which begin where their words decide.
 
     Of any ``width`` possible beginnings in a row, the one with the least hash is taken (Schleimer et al.,
     "Winnowing", 2003). So copies of a passage of twice that length have the same soft lines, however they
-    are wrapped and whatever surrounds them, but for fewer than ``width`` words at either end. In a text that
-    goes round in circles, a soft line never overlaps an equal one, so that the first of them stays whole.
+    are wrapped and whatever surrounds them, but for fewer than ``width`` words at either end.
     """
     choices = len(words.hashes) - 2 * (width - 1)
     if choices <= 0:
@@ -97,17 +101,31 @@ def soft_lines(words: Words, width: int = 20) -> Runs:
     sums = np.cumsum(words.hashes)
     keys = (sums[width - 1 :] - sums[: len(sums) - width + 1]) << np.uint64(_PLACE_BITS)
     least = _running_least(keys | np.arange(len(keys), dtype=np.uint64), width)
-    chosen = np.sort(_without_repeats(least[words.rows[:choices] == words.rows[-choices:]]))
-
-    free, taken = 0, np.ones(len(chosen), bool)
-    for place in np.flatnonzero(np.diff(chosen) < width).tolist():
-        if taken[place]:
-            free = int(chosen[place]) + width
-        taken[place + 1] = int(chosen[place + 1]) >= free
-    firsts = (chosen[taken] % np.uint64(1 << _PLACE_BITS)).astype(np.int64)
+    chosen = _without_repeats(least[words.rows[:choices] == words.rows[-choices:]])
+    firsts = (chosen % np.uint64(1 << _PLACE_BITS)).astype(np.int64)
     return firsts, firsts + width
 
 
+def windows_around(words: Words, matches: Runs, later: np.ndarray, width: int = _SOFT_LINE_WORDS) -> Runs:
+    """Every run of ``width`` words that may lie in one repeated passage with one of the ``matches``.
+
+    In a passage long enough to be sure of soft lines, each such run overlaps one of them. A shorter
+    passage ends near its match. Runs inside a ``later`` match are left to its earliest occurrence.
+    """
+    (firsts, afters), places = matches, np.arange(len(words.rows))
+    text_firsts, text_afters = (words.rows.searchsorted(words.rows[firsts], side) for side in ("left", "right"))
+    margins = np.maximum(width - 1, 2 * (width - 1) - (afters - firsts))
+
+    def inside(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        reach = np.zeros_like(places)
+        np.maximum.at(reach, begins, ends)
+        return places + width <= np.maximum.accumulate(reach)
+
+    near = inside(np.maximum(firsts - margins, text_firsts), np.minimum(afters + margins, text_afters))
+    chosen = places[near & ~inside(firsts[later], afters[later])]
+    return chosen, chosen + width
+
+
 def distinct_runs(words: Words, units: Sequence[Unit]) -> Runs:
     """The runs that any of these kinds of unit gives, each once, in the order of the texts."""
     packed = [(firsts << _PLACE_BITS) | afters for firsts, afters in (unit(words) for unit in units)]

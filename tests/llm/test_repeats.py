@@ -92,6 +92,14 @@ def test_passages_are_found_inside_lines_and_stock_phrases_stay(spark):
     assert [row.text for row in rows] == [texts[0], f"{own[1]} {own[2]}", f"{own[3]}\n{own[4]}", rows[3].original]
 
 
+def test_a_short_line_goes_if_many_documents_have_it(spark, without_broadcasts):
+    banner, own = "This site uses cookies to count its visitors.", [prose(n, 24) for n in range(12)]
+    spared = [f"{own[10]} {banner}", own[11] + "\nYes." * 12]
+    texts = [*(f"{banner}\n{text}" for text in own[:10]), *spared]
+    rows = cleaned(documents(spark, texts), **queries.REPEAT_SETTINGS)
+    assert [row.text for row in rows] == [texts[0], *own[1:10], *spared]
+
+
 def test_a_passage_without_punctuation_is_found_however_it_is_wrapped_and_surrounded(spark):
     rng, passage = random.Random(0), [f"shared{n}" for n in range(51)]
     hosts = [prose(n, 30 + n).split() for n in range(60)]

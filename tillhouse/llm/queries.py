@@ -24,8 +24,9 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.runtime import scratch_folder
 
 END_ID = 1
-# Passages count wherever they stand in a line; stock phrases of under twenty words may recur.
-REPEAT_SETTINGS = {"units": (units.lines, units.sentences, units.soft_lines), "min_words": 20}
+# Passages count wherever they stand in a line; stock phrases of under twenty words may recur,
+# unless they are a line of their own in ten documents or more.
+REPEAT_SETTINGS = {"units": (units.lines, units.sentences, units.soft_lines), "min_words": 20, "boilerplate_docs": 10}
 # The curated list of hosts and path beginnings.
 LISTED_URLS = {
     "org/": "allow",

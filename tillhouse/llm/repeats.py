@@ -17,18 +17,25 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import slices
 from tillhouse.llm.frames import restore, store, store_outcome, stow
 from tillhouse.llm.units import Runs, Unit, Words, distinct_runs, lines, soft_lines, windows_around
+from tillhouse.operators.lookup import flag_matches
 from tillhouse.operators.salting import has_hot_key
 
 _NO_ID = (1 << 63) - 1
 _BYTES_AT_ONCE = 1 << 20
 _LINE_END = re.compile(r"[^\S\n]*\n*")
 _CUT = "text string, removed_spans array<struct<start: int, end: int, kept_in: bigint>>"
+_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kept_in": pa.int64()}))
 
 _Finder = Callable[[Words, pa.RecordBatch], Runs]
 
 
 def remove_repeats(
-    docs: DataFrame, units: Sequence[Unit] = (lines,), *, min_words: int = 1, rank: Column | None = None
+    docs: DataFrame,
+    units: Sequence[Unit] = (lines,),
+    *,
+    min_words: int = 1,
+    boilerplate_docs: int | None = None,
+    rank: Column | None = None,
 ) -> DataFrame:
     """Cut from ``text`` each unit that occurs earlier, in any document, and list the ``removed_spans``.
 
@@ -42,20 +49,21 @@ def remove_repeats(
         units: What to hash. Beside ``lines``, ``sentences`` finds whole sentences pasted into other lines,
             and ``soft_lines`` any passage of 39 words or more, from its first word to its last.
         min_words: Neighbouring repeated units go only if together they have this many words.
+        boilerplate_docs: A whole line that stands in this many documents needs no ``min_words``.
         rank: A number by which documents are earlier, such as a crawl date or a negated quality score.
             Ties go to the smaller ``doc_id``, then the earlier offset. Null ranks and ids come last.
     """
     ranks = [] if rank is None else [F.coalesce(rank.cast("double"), F.lit(float("inf"))).alias("rank")]
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id")
     rows = stow(docs, doc=F.struct(*ranks, doc_id, F.hash("text").alias("text_hash")), text="text")
-    marked = store_outcome(docs.sparkSession, lambda: _mark_repeats(rows, units), "marks")
+    marked = store_outcome(docs.sparkSession, lambda: _mark_repeats(rows, units, boilerplate_docs), "marks")
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
         entries = np.column_stack(marks.flatten().flatten())
         owns = np.split(entries, np.cumsum(marks.value_lengths().fill_null(0))[:-1])
         results = (_cut(text.as_py(), own.tolist(), min_words) for text, own in zip(texts, owns, strict=True))
-        return pa.array(results, pa.struct({"text": pa.string(), "removed_spans": marks.type}))
+        return pa.array(results, pa.struct({"text": pa.string(), "removed_spans": _SPANS}))
 
     # Only the texts with something to cut go to Python.
     marked_text = F.when(F.isnotnull("marks"), F.col("text"))
@@ -64,21 +72,30 @@ def remove_repeats(
     return restore(result.withColumns(outputs), docs, *outputs)
 
 
-def _mark_repeats(rows: DataFrame, units: Sequence[Unit]) -> DataFrame:
+def _mark_repeats(rows: DataFrame, units: Sequence[Unit], boilerplate_docs: int | None) -> DataFrame:
     """Per ``doc`` that has any, the ``marks`` of its units that occur earlier, in their order."""
     texts = rows.select("doc", "text").dropna(subset="text")
     shared = store_outcome(
         rows.sparkSession, lambda: _shared_units(texts, lambda words, _: distinct_runs(words, units)), "shared"
     )
-    mark = F.struct("start", "end", "kept_in").alias("mark")
-    later = shared.where("later").select("doc", mark)
+    mark = F.struct("start", "end", "kept_in", F.col("boilerplate").cast("int").alias("boilerplate")).alias("mark")
+    later = _flag_boilerplate(shared, boilerplate_docs).where("later").select("doc", mark)
     if soft_lines in units:
         matches = shared.groupBy("doc").agg(F.collect_set(F.struct("start", "end", "later")).alias("matches"))
         windows = _shared_units(texts.join(matches, "doc"), _windows_around_matches)
-        later = later.union(windows.where("later").select("doc", mark))
+        later = later.union(windows.where("later").withColumn("boilerplate", F.lit(False)).select("doc", mark))
     return later.groupBy("doc").agg(F.sort_array(F.collect_set("mark")).alias("marks"))
 
 
+def _flag_boilerplate(shared: DataFrame, least: int | None) -> DataFrame:
+    """Add ``boilerplate``: whether a unit is a whole line, here and in ``least`` documents in all."""
+    if least is None:
+        return shared.withColumn("boilerplate", F.lit(False))
+    spread = shared.where("is_line").groupBy("digest").agg(F.count_distinct("doc").alias("n_docs"))
+    common = store(spread.where(F.col("n_docs") >= least).select("digest"), "boilerplate")
+    return flag_matches(shared, common, "digest", "common").withColumn("boilerplate", F.expr("is_line AND common"))
+
+
 def _windows_around_matches(words: Words, batch: pa.RecordBatch) -> Runs:
     starts, ends, later = (field.to_numpy(zero_copy_only=False) for field in batch["matches"].flatten().flatten())
     rows = np.repeat(np.arange(len(batch)), batch["matches"].value_lengths().to_numpy())
@@ -105,7 +122,7 @@ def _shared_units(texts: DataFrame, find: _Finder) -> DataFrame:
 
 
 def _hash_units(texts: DataFrame, find: _Finder) -> DataFrame:
-    """A row with the fields of ``doc``, ``start``, ``end`` and ``digest`` for each unit that ``find`` gives."""
+    """A row with the fields of ``doc``, ``start``, ``end``, ``digest`` and ``is_line`` for each unit found."""
     doc, rows = texts.select("doc.*").schema, texts.select("doc.*", *texts.drop("doc").columns)
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,22 +131,33 @@ def _hash_units(texts: DataFrame, find: _Finder) -> DataFrame:
             firsts, afters = find(words, batch)
             own = batch.select(doc.names).take(words.rows[firsts])
             starts, ends = words.starts[firsts].astype(np.int32), words.ends[afters - 1].astype(np.int32)
-            columns = [starts, ends, words.digests(firsts, afters)]
-            yield pa.record_batch([*own.columns, *columns], [*own.schema.names, "start", "end", "digest"])
+            columns = [starts, ends, words.digests(firsts, afters), words.are_lines(firsts, afters)]
+            yield pa.record_batch([*own.columns, *columns], [*own.schema.names, "start", "end", "digest", "is_line"])
 
-    return rows.mapInArrow(hash_batches, f"{doc.toDDL()}, start int, end int, digest bigint")
+    return rows.mapInArrow(hash_batches, f"{doc.toDDL()}, start int, end int, digest bigint, is_line boolean")
 
 
-def _cut(text: str | None, marks: list[list[int]], min_words: int) -> dict:
+def _join_neighbours(text: str | None, marks: list[list[int]]) -> list[dict]:
+    """The runs of marks with only white space between them, each with those of its marks that are ``boilerplate``."""
     runs: list[dict] = []
-    for start, end, keeper in marks:
+    for mark in marks:
+        start, end, keeper, boilerplate = mark
         if not runs or text[runs[-1]["end"] : start].strip():
-            runs.append({"start": start, "end": end})
+            runs.append({"start": start, "end": end, "boilerplate": []})
             longest = 0
         if end - start > longest:
             longest, runs[-1]["kept_in"] = end - start, None if keeper == _NO_ID else keeper
+        if boilerplate:
+            runs[-1]["boilerplate"].append(mark)
         runs[-1]["end"] = max(runs[-1]["end"], end)
-    spans = [run for run in runs if len(text[run["start"] : run["end"]].split(None, min_words)) >= min_words]
+    return runs
+
+
+def _cut(text: str | None, marks: list[list[int]], min_words: int) -> dict:
+    spans: list[dict] = []
+    for run in _join_neighbours(text, marks):
+        long = len(text[run["start"] : run["end"]].split(None, min_words)) >= min_words
+        spans += [run] if long else _join_neighbours(text, run["boilerplate"])
 
     kept, done = [], 0
     for span in spans:

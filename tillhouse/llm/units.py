@@ -59,6 +59,11 @@ class Words:
         runs = map(self.hashes.tobytes().__getitem__, map(slice, (8 * firsts).tolist(), (8 * afters).tolist()))
         return np.fromiter(map(xxhash.xxh3_64_intdigest, runs), np.uint64, len(firsts)).view(np.int64)
 
+    def are_lines(self, firsts: np.ndarray, afters: np.ndarray) -> np.ndarray:
+        """Whether each run of words begins where a line begins and ends where one ends."""
+        begins = np.append(self.breaks > 0, True)
+        return begins[firsts] & begins[afters]
+
     def places(self, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The number of words, over all texts, that begin before each of these offsets in these texts."""
         return ((self.rows << _PLACE_BITS) | self.starts).searchsorted((rows << _PLACE_BITS) | offsets)

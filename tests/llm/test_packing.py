@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose, sample_rows, vocabulary_file, with_clashes
 from tillhouse.llm import queries
-from tillhouse.llm.packing import RoundRobin, assemble_sequences, pack
+from tillhouse.llm.packing import Mixer, RoundRobin, assemble_sequences, pack
 from tillhouse.llm.tokenizing import TextEncoder
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -105,7 +105,24 @@ def test_odd_rows_lose_no_id(spark, encoder):
     assert pack(docs.limit(0), encoder, end_id=1).collect() == []
 
 
-def test_sources_beyond_the_queues_share_one(spark, encoder):
+def test_each_of_a_thousand_sources_keeps_to_its_share(spark, encoder):
+    docs = documents(spark, [prose(0, 100)] * 1_000, source=list(map(str, range(1_000))))
+    pieces = pack(docs, encoder, end_id=1).drop("ids").collect()
+    assert_full_sequences(pieces, 2048)
+    assert max(max(sequence.values()) for sequence in tokens_by_sequence(pieces)) <= 2 * 16
+
+
+@pytest.mark.parametrize("count", [5, 131, 17_000])
+def test_groups_of_queues_place_every_token_once_and_in_order(count):
+    totals = np.random.default_rng(0).integers(1, 60, count)
+    mixer = Mixer(totals.tolist(), totals.tolist(), 2048, 16, direct=2)
+    queues, positions, lengths = mixer.scatter(np.arange(count), np.zeros_like(totals), totals)
+    assert np.array_equal(np.bincount(queues, lengths), totals)
+    assert (np.diff(queues) >= 0).all() and (np.diff(positions)[np.diff(queues) == 0] > 0).all()
+    assert [0, *sorted(positions + lengths)] == [*sorted(positions), totals.sum()]
+
+
+def test_more_sources_than_runs_in_a_sequence_lose_no_id(spark, encoder):
     texts = [prose(n, 10) for n in range(60)]
     pieces = pack(documents(spark, texts, source=list(map(str, range(60)))), encoder, end_id=1, sequence_tokens=64)
     assert_full_sequences(pieces.collect(), 64)

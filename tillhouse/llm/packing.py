@@ -9,6 +9,7 @@ sequences and partitions, and places its own documents without waiting for any o
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from tillhouse.errors import ConfigurationError
 from tillhouse.llm.batches import offsets_of, slices
 from tillhouse.llm.frames import store, text_or_empty
 from tillhouse.llm.tokenizing import TextEncoder
+from tillhouse.runtime import small_frame
 
 _PIECES = (
     "doc_id bigint, source string, doc_tokens bigint, start bigint, length bigint, "
@@ -26,6 +28,8 @@ _PIECES = (
 )
 # Credit is counted in 2^-16 tokens, so that deficits are exact integers.
 _CREDIT_BITS = 16
+# Placing a piece takes a step for each queue of a round-robin, so more queues than this are served in groups.
+_FAN_OUT = 128
 
 
 class RoundRobin:
@@ -56,6 +60,44 @@ class RoundRobin:
         return positions
 
 
+class Mixer:
+    """Round-robins within a round-robin, in which each of any number of queues has its own deficit.
+
+    The first ``direct`` queues are always served directly. If the others are many, groups of them are
+    mixed first, and each group is served as one queue with the sum of their tokens and weights.
+    """
+
+    def __init__(
+        self, totals: Sequence[int], weights: Sequence[float], round_tokens: int, run_tokens: int, direct: int = 0
+    ):
+        size = 1
+        while size * _FAN_OUT < len(totals) - direct:
+            size *= _FAN_OUT
+        self._bounds = np.array([*range(direct), *range(direct, len(totals), size), len(totals)])
+        groups = [slice(*ends) for ends in pairwise(self._bounds)]
+        shares = [sum(weights[group]) for group in groups]
+        self._rotation = RoundRobin([sum(totals[group]) for group in groups], shares, round_tokens, run_tokens)
+        self._inner = {
+            number: Mixer(totals[group], weights[group], max(1, round(round_tokens * share / sum(shares))), run_tokens)
+            for number, (group, share) in enumerate(zip(groups, shares, strict=True))
+            if group.stop - group.start > 1
+        }
+
+    def scatter(self, queues: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cut intervals of the queues into turns: each part's interval, position in the mixed stream and length."""
+        groups = self._bounds.searchsorted(queues, "right") - 1
+        plain = np.flatnonzero(~np.isin(groups, list(self._inner)))
+        parts = [(plain, starts[plain], lengths[plain])]
+        for number in self._inner.keys() & groups.tolist():
+            own = np.flatnonzero(groups == number)
+            owners, *placed = self._inner[number].scatter(queues[own] - self._bounds[number], starts[own], lengths[own])
+            parts.append((own[owners], *placed))
+        joined = np.concatenate(parts, axis=1)
+        owners, starts, lengths = joined[:, joined[0].argsort(kind="stable")]
+        cuts, places, lengths = _cut(starts, lengths, self._rotation.turn_credits[groups[owners]])
+        return owners[cuts], self._rotation.positions(groups[owners[cuts]], places), lengths
+
+
 def pack(
     docs: DataFrame,
     encoder: TextEncoder,
@@ -81,18 +123,17 @@ def pack(
         weights: Target shares of the named sources. Any other source has as its weight its share of
             the corpus's tokens, which is also the default for all and makes all queues end together.
             When a queue runs dry, the others fill its room in proportion.
-        run_tokens: The least that a queue sends in a turn, so that small sources aren't shredded. No
-            more sources than a sequence has room for such runs get a queue of their own unasked: the
-            smallest beyond that share one, with the null source.
+        run_tokens: The least that a queue sends in a turn, so that small sources aren't shredded. Every
+            source has a queue of its own, however many there are, and so has the null source.
     """
     if not 0 < run_tokens <= sequence_tokens or any(weight <= 0 for weight in (weights or {}).values()):
         raise ConfigurationError("Packing needs positive weights, and runs no longer than a sequence.")
     stored_as = np.dtype("<u2" if max(encoder.size, end_id + 1) <= 1 << 16 else "<u4")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source", "ids"), 1)
     tokenized = store(_tokenize(docs, encoder, end_id, stored_as).withColumn("draw", draw), "tokens")
-    queue, totals, shares = _queues(tokenized, weights or {}, sequence_tokens // run_tokens)
-    place = partial(_place, RoundRobin(totals, shares, sequence_tokens, run_tokens), sequence_tokens, stored_as)
-    return _line_up(tokenized.withColumn("queue", queue)).mapInArrow(place, _PIECES)
+    queued, totals, shares = _queues(tokenized, weights or {})
+    mixer = Mixer(totals, shares, sequence_tokens, run_tokens, direct=min(len(totals), 1 + len(weights or {})))
+    return _line_up(queued).mapInArrow(partial(_place, mixer, sequence_tokens, stored_as), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, sequence_tokens: int = 2048) -> DataFrame:
@@ -117,15 +158,15 @@ def _tokenize(docs: DataFrame, encoder: TextEncoder, end_id: int, stored_as: np.
     return tokenized.withColumn("doc_tokens", F.expr(f"length(ids) DIV {stored_as.itemsize}"))
 
 
-def _queues(tokenized: DataFrame, weights: Mapping[str, float], room: int) -> tuple[Column, list[int], list[float]]:
-    """Each row's queue, and each queue's tokens and weight. Queue 0 takes the sources without their own."""
-    total = tokenized.agg(F.sum("doc_tokens")).first()[0] or 0
-    sizes = tokenized.dropna(subset="source").groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    ranked = sizes.orderBy(F.col("source").isin(list(weights)).desc(), F.desc("tokens"), "source")
-    own = dict(ranked.take(len(weights) + room))
-    totals = {None: total - sum(own.values()), **own}
-    queue = F.zeroifnull(F.array_position(F.lit(list(own)).cast("array<string>"), F.col("source")))
-    return queue, list(totals.values()), [weights.get(name, size / (total or 1)) for name, size in totals.items()]
+def _queues(tokenized: DataFrame, weights: Mapping[str, float]) -> tuple[DataFrame, list[int], list[float]]:
+    """The rows with their ``queue``, and each queue's tokens and weight. The null source and named ones come first."""
+    sizes = dict(tokenized.groupBy("source").agg(F.sum("doc_tokens")).collect())
+    total = sum(sizes.values())
+    names = sorted(sizes.keys() - {None}, key=lambda name: (name not in weights, -sizes[name], name))
+    totals = {name: sizes.get(name, 0) for name in (None, *names)}
+    numbers = small_frame(tokenized.sparkSession, enumerate(names, 1), "queue bigint, source string")
+    queued = tokenized.join(F.broadcast(numbers), "source", "left").withColumn("queue", F.zeroifnull("queue"))
+    return queued, list(totals.values()), [weights.get(name, size / (total or 1)) for name, size in totals.items()]
 
 
 def _line_up(tokenized: DataFrame) -> DataFrame:
@@ -145,12 +186,11 @@ def _line_up(tokenized: DataFrame) -> DataFrame:
 
 
 def _place(
-    rotation: RoundRobin, sequence_tokens: int, stored_as: np.dtype, batches: Iterator[pa.RecordBatch]
+    mixer: Mixer, sequence_tokens: int, stored_as: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "ids"):
         queues, ahead, sizes = (batch[name].to_numpy() for name in ("queue", "ahead", "doc_tokens"))
-        rows, places, lengths = _cut(ahead, sizes, rotation.turn_credits[queues])
-        positions = rotation.positions(queues[rows], places)
+        rows, positions, lengths = mixer.scatter(queues, ahead, sizes)
 
         # Parts of a document that come to lie side by side are one piece, up to the end of a sequence.
         breaks = (np.diff(rows) != 0) | (np.diff(positions) != lengths[:-1])

@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose, sample_rows, with_clashes
-from tillhouse.llm import queries
+from tillhouse.llm import queries, repeats
 from tillhouse.llm.repeats import remove_repeats
 from tillhouse.llm.units import Words, distinct_runs, normalise, paragraphs, sentences, soft_lines
 
@@ -121,6 +121,19 @@ def test_a_passage_goes_from_its_first_word_to_its_last(spark):
     assert [row.text.split() for row in rows] == [texts[0].split(), *hosts[1:]]
 
 
+def test_no_shuffle_holds_the_digests_of_all_units(spark, monkeypatch):
+    recurring, turns = repeats._recurring, []
+
+    def note_digests(found, *others):
+        turns.append({row.digest for row in found.collect()})
+        return recurring(found, *others)
+
+    monkeypatch.setattr(repeats, "_recurring", note_digests)
+    text = "\n".join(f"line {n}" for n in range(600))
+    assert [row.text for row in cleaned(documents(spark, [text, text]))] == [text, ""]
+    assert sum(map(len, turns)) == len(set().union(*turns)) == 600 and max(map(len, turns)) < 200
+
+
 def test_soft_lines_are_whole_words_without_gaps_between_them():
     text = f"{ODD_TEXTS[5]} İß\u3000{prose(0, 400)} {ODD_TEXTS[4]}"
     spans = [(start, end) for _, start, end, _ in units_of([text], soft_lines)]

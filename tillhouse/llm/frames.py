@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +24,18 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
 def store_outcome(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
     """``store`` what ``build`` returns, and then remove the steps that it stored on the way."""
+    return store_in_turns(spark, lambda: [build()], label)
+
+
+def store_in_turns(spark: SparkSession, build: Callable[[], Sequence[DataFrame]], label: str) -> DataFrame:
+    """``store_outcome`` for a result in parts. The shuffle files of each are freed before the next one is computed."""
     folder, cleanup = scratch_folder(spark, label), {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with scratch_scope(spark):
-        rows = build()
+        parts = build()
         with default_settings(spark, cleanup):
-            rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
+            for part in parts:
+                part.write.parquet(folder, mode="append")
+    return spark.read.schema(parts[0].schema).parquet(filesystem.escape_glob(folder))
 
 
 def stow(rows: DataFrame, **inputs: Column | str) -> DataFrame:

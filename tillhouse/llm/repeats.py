@@ -15,13 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import slices
-from tillhouse.llm.frames import restore, store, store_outcome, stow
+from tillhouse.llm.frames import restore, store, store_in_turns, store_outcome, stow
 from tillhouse.llm.units import Runs, Unit, Words, distinct_runs, lines, soft_lines, windows_around
 from tillhouse.operators.lookup import flag_matches
 from tillhouse.operators.salting import has_hot_key
 
 _NO_ID = (1 << 63) - 1
 _BYTES_AT_ONCE = 1 << 20
+# Shuffled all at once, the windows of a repetitive corpus would take several times its size on disk.
+_TURNS = 4
 _LINE_END = re.compile(r"[^\S\n]*\n*")
 _CUT = "text string, removed_spans array<struct<start: int, end: int, kept_in: bigint>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kept_in": pa.int64()}))
@@ -75,15 +77,14 @@ def remove_repeats(
 def _mark_repeats(rows: DataFrame, units: Sequence[Unit], boilerplate_docs: int | None) -> DataFrame:
     """Per ``doc`` that has any, the ``marks`` of its units that occur earlier, in their order."""
     texts = rows.select("doc", "text").dropna(subset="text")
-    shared = store_outcome(
+    shared = store_in_turns(
         rows.sparkSession, lambda: _shared_units(texts, lambda words, _: distinct_runs(words, units)), "shared"
     )
     mark = F.struct("start", "end", "kept_in", F.col("boilerplate").cast("int").alias("boilerplate")).alias("mark")
     later = _flag_boilerplate(shared, boilerplate_docs).where("later").select("doc", mark)
     if soft_lines in units:
-        matches = shared.groupBy("doc").agg(F.collect_set(F.struct("start", "end", "later")).alias("matches"))
-        windows = _shared_units(texts.join(matches, "doc"), _windows_around_matches)
-        later = later.union(windows.where("later").withColumn("boilerplate", F.lit(False)).select("doc", mark))
+        windows = store_in_turns(rows.sparkSession, lambda: _later_windows(texts, shared), "windows")
+        later = later.union(windows.withColumn("boilerplate", F.lit(False)).select("doc", mark))
     return later.groupBy("doc").agg(F.sort_array(F.collect_set("mark")).alias("marks"))
 
 
@@ -96,25 +97,39 @@ def _flag_boilerplate(shared: DataFrame, least: int | None) -> DataFrame:
     return flag_matches(shared, common, "digest", "common").withColumn("boilerplate", F.expr("is_line AND common"))
 
 
+def _later_windows(texts: DataFrame, shared: DataFrame) -> list[DataFrame]:
+    """In parts, the windows around the ``shared`` units that occur earlier."""
+    matches = shared.groupBy("doc").agg(F.collect_set(F.struct("start", "end", "later")).alias("matches"))
+    parts = _shared_units(texts.join(matches, "doc"), _windows_around_matches)
+    return [part.where("later").select("doc", "start", "end", "kept_in") for part in parts]
+
+
 def _windows_around_matches(words: Words, batch: pa.RecordBatch) -> Runs:
     starts, ends, later = (field.to_numpy(zero_copy_only=False) for field in batch["matches"].flatten().flatten())
     rows = np.repeat(np.arange(len(batch)), batch["matches"].value_lengths().to_numpy())
     return windows_around(words, (words.places(rows, starts), words.places(rows, ends)), later)
 
 
-def _shared_units(texts: DataFrame, find: _Finder) -> DataFrame:
+def _shared_units(texts: DataFrame, find: _Finder) -> list[DataFrame]:
+    """The ``_recurring`` units of the texts, in parts that have no digest in common."""
+    found, doc = store(_hash_units(texts, find), "units"), texts.select("doc.*").columns
+    hot = has_hot_key(found, ["digest"])
+    return [_recurring(found.where(F.pmod("digest", F.lit(_TURNS)) == turn), doc, hot) for turn in range(_TURNS)]
+
+
+def _recurring(found: DataFrame, doc: Sequence[str], hot: Column) -> DataFrame:
     """The units that recur, with ``kept_in``, the id at their earliest place, and whether they begin ``later``.
 
-    One shuffle groups the ordinary digests. The few that would crowd a task are never shuffled: their
-    earliest places are found by a partial aggregate and sent to them.
+    One shuffle groups the ordinary digests. The ``hot`` ones would crowd a task and are never shuffled:
+    their earliest places are found by a partial aggregate and sent to them.
     """
-    found, doc = store(_hash_units(texts, find), "units"), texts.select("doc.*").columns
     # A unit is later only beyond the end of the earliest, which thus stays whole in a text that goes round in circles.
     begin, end = F.struct(*doc, "start"), F.struct(*doc, F.col("end").alias("start"))
     extremes = {"earliest": F.min(end), "last": F.max(begin)}
 
-    hot, equals = has_hot_key(found, ["digest"]), Window.partitionBy("digest")
-    ordinary = found.where(~hot).withColumns({name: extreme.over(equals) for name, extreme in extremes.items()})
+    # Left to the window, the shuffle would carry both structs beside the columns that they are made of.
+    grouped, equals = found.where(~hot).repartition("digest"), Window.partitionBy("digest")
+    ordinary = grouped.withColumns({name: extreme.over(equals) for name, extreme in extremes.items()})
     known = found.where(hot).groupBy("digest").agg(*(extreme.alias(name) for name, extreme in extremes.items()))
     recurring = ordinary.unionByName(found.where(hot).join(F.broadcast(known), "digest")).where("last > earliest")
     outputs = {"doc": F.struct(*doc), "later": begin > F.col("earliest"), "kept_in": F.col("earliest.doc_id")}

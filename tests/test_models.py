@@ -1,6 +1,7 @@
 """The models against held-out sales, planted effects and direct computation."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from pathlib import Path
@@ -191,3 +192,17 @@ def test_every_purchase_counts_however_long_the_history_and_large_the_order(spar
     # Two of the three orders with tea hold a pot; 46 orders and as many customers are there in all.
     expected = [("pot", pytest.approx((2 - 3 * 2 / 46) / 13 + 2 / 46)), ("bread", pytest.approx(3 / 46))]
     assert best.orderBy("position").select("product_id", "score").collect() == expected
+
+
+def test_more_offers_are_summed_by_more_tasks_with_the_same_result(spark, monkeypatch, capsys):
+    orders = {n: ["tea", "pot"] if n < 20 else [f"P{n}"] for n in range(40)}
+    orders |= {40: ["tea", *(f"Q{n}" for n in range(39))]}
+    lines = [{"customer_id": f"C{n}", "order_id": f"O{n}", "product_id": p} for n in orders for p in orders[n]]
+    usual = bag(recommendations.recommend_products(fact(spark, lines)))
+    monkeypatch.setattr(recommendations, "_OFFERS_PER_TASK", 20)
+    spread = recommendations.recommend_products(fact(spark, lines))
+    spread.explain()
+    # There are 41 related products, 100 purchases and 100 + 5 * 41 best-sellers.
+    tasks = max(446 // 20 + 1, spark.sparkContext.defaultParallelism)
+    assert re.search(rf"hashpartitioning\(customer_id#\d+, _salt#\d+, {tasks}\)", capsys.readouterr().out)
+    assert bag(spread) == usual

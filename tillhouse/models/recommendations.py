@@ -19,6 +19,8 @@ from tillhouse.runtime import materialize
 _SHRINKAGE = 10
 # The best-sellers offered to one customer are listed in runs of this length, by different tasks.
 _RANKS_AT_ONCE = 1000
+# Offers far outnumber purchases and are summed in memory, so their number decides how many tasks there are.
+_OFFERS_PER_TASK = 500_000
 
 
 def recommend_products(sales: DataFrame, n: int = 5, min_orders: int = 2, min_strength: float = 0.02) -> DataFrame:
@@ -33,13 +35,18 @@ def recommend_products(sales: DataFrame, n: int = 5, min_orders: int = 2, min_st
     popularity = _popularity(purchases, owned)
     relations = lookup(_relations(sales, min_orders, min_strength), popularity, "product_id")
 
-    histories, relations = salt_hot_keys(purchases.toDF("customer_id", "source"), relations, ["source"])
-    related = histories.join(relations, ["source", SALT]).select("customer_id", "product_id", "strength", "share")
-    offers = union_all([related, _best_sellers(owned, popularity, n), purchases.withColumn("bought", F.lit(True))])
-    summed = offers.groupBy("customer_id", "product_id").agg(
+    expected = _count_offers(owned, popularity, relations, n)
+    tasks = max(expected // _OFFERS_PER_TASK + 1, sales.sparkSession.sparkContext.defaultParallelism)
+    bought = purchases.withColumn("bought", F.lit(True))
+    offers = union_all([_related(purchases, relations, tasks), _best_sellers(owned, popularity, n, tasks), bought])
+
+    # One shuffle serves the sums, the join and a first ranking, so only the best few of each slice travel on.
+    salted = salt_hot_keys(offers, owned, ["customer_id"], skew_of=purchases, spread_by="product_id", tasks=tasks)
+    offers, owned = (side.repartition(tasks, "customer_id", SALT) for side in salted)
+    summed = offers.groupBy("customer_id", SALT, "product_id").agg(
         F.zeroifnull(F.sum("strength")).alias("strength"), F.max("share").alias("share"), F.count("bought").alias("had")
     )
-    new = lookup(summed.where("had = 0"), owned, "customer_id", skew_of=purchases, spread_by="product_id")
+    new = summed.where("had = 0").join(owned.hint("shuffle_hash"), ["customer_id", SALT], "left")
     scored = new.withColumn("score", F.expr("strength / sqrt(owned) + share"))
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     return scored.select("customer_id", position.alias("position"), "product_id", "score").where(F.col("position") <= n)
@@ -70,10 +77,26 @@ def _relations(sales: DataFrame, min_orders: int, min_strength: float) -> DataFr
     return materialize(relations.where(F.col("strength") >= min_strength), "relations")
 
 
-def _best_sellers(owned: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
+def _count_offers(owned: DataFrame, popularity: DataFrame, relations: DataFrame, n: int) -> int:
+    """How many related products, best-sellers and purchases all customers have together, without listing them."""
+    customers, purchases = owned.select(F.count("*"), F.zeroifnull(F.sum("owned"))).first()
+    sources = relations.groupBy(F.col("source").alias("product_id")).count().join(popularity, "product_id")
+    (related_per_customer,) = sources.selectExpr("zeroifnull(sum(count * share))").first()
+    return round(customers * (related_per_customer + n)) + 2 * purchases
+
+
+def _related(purchases: DataFrame, relations: DataFrame, tasks: int) -> DataFrame:
+    """Offer each customer the products that their purchases point to."""
+    keys, histories = ["source", SALT], purchases.toDF("customer_id", "source")
+    salted = salt_hot_keys(histories, relations, ["source"], spread_by="customer_id", tasks=tasks)
+    histories, relations = (side.repartition(tasks, *keys) for side in salted)
+    return histories.join(relations.hint("merge"), keys).select("customer_id", "product_id", "strength", "share")
+
+
+def _best_sellers(owned: DataFrame, popularity: DataFrame, n: int, tasks: int) -> DataFrame:
     """Offer each customer as many top products as they own plus ``n``, so that ``n`` of them are new."""
     last = F.col("owned") + n
     runs = owned.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_AT_ONCE))))
     ranks = F.explode(F.sequence("first", F.least(F.col("first") + _RANKS_AT_ONCE - 1, last))).alias("rank")
-    offers = lookup(runs.repartition("customer_id", "first").select("customer_id", ranks), popularity, "rank")
+    offers = lookup(runs.repartition(tasks, "customer_id", "first").select("customer_id", ranks), popularity, "rank")
     return offers.where("product_id IS NOT NULL").select("customer_id", "product_id", "share")

@@ -100,6 +100,16 @@ def test_maintenance_leaves_well_sized_files_and_has_nothing_to_do_twice(spark,
     assert list(bag(stored_by_year(current), "line_count", "files")) == [(5_000, 2)]
 
 
+def test_years_that_fit_one_file_each_are_compacted_by_different_tasks(spark, warehouse):
+    sales = fact(spark, [{"date_key": year * 10_000 + 101} for year in range(2020, 2024) for _ in range(10)])
+    for load in range(2):
+        append_fact(warehouse, sales.where(f"sales_id % 2 = {load}"))
+    assert compact(warehouse, FACT, 1 << 20) and not compact(warehouse, FACT, 1 << 20)
+    tasks = [Path(file).name.split("-")[1] for file in read_fact(warehouse).inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 4
+    assert bag(read_fact(warehouse)) == bag(sales)
+
+
 def test_storing_the_fact_again_leaves_one_copy(spark, warehouse):
     for _ in range(2):
         store_fact(warehouse, fact(spark, [{}] * 10))

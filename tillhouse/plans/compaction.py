@@ -47,14 +47,21 @@ def compact(warehouse: Warehouse, name: str, file_bytes: int) -> bool:
     for file, size in warehouse.file_sizes(name).items():
         partitions[file.split("/")[-2] if warehouse.partition_column(name) else None][file] = size
 
-    merged = []
-    for sizes in partitions.values():
+    merged, fit_one_file = [], {}
+    for folder, sizes in partitions.items():
         limit = math.inf if sum(sizes.values()) <= file_bytes else _WELL_SIZED * file_bytes
         small = [file for file, size in sizes.items() if size < limit]
         wanted = math.ceil(sum(map(sizes.get, small)) / file_bytes)
-        if wanted < len(small) and len({file.split("/")[2] for file in small}) > 1:
+        if wanted >= len(small) or len({file.split("/")[2] for file in small}) == 1:
+            continue
+        if wanted == 1 and folder:
+            fit_one_file[folder] = small
+        else:
             rows = warehouse.take_files(name, small)
             merged.append(in_ranges(rows, wanted) if name == FACT else rows.repartition(wanted))
+    if fit_one_file:
+        rows = warehouse.take_files(name, [file for small in fit_one_file.values() for file in small])
+        merged.append(_task_per_folder(rows, list(fit_one_file)))
     if merged and name == FACT:
         append_arranged(warehouse, union_all(merged))
     elif merged:
@@ -62,6 +69,13 @@ def compact(warehouse: Warehouse, name: str, file_bytes: int) -> bool:
     return bool(merged)
 
 
+def _task_per_folder(rows: DataFrame, folders: list[str]) -> DataFrame:
+    """Give the stored rows of each folder a task of their own. A union of one-task shuffles would run as one task."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    numbered = rows.withColumn("_task", F.array_position(F.lit(folders), folder).cast("int") - 1)
+    return numbered.repartitionById(len(folders), "_task").drop("_task")
+
+
 def stored_by_year(warehouse: Warehouse) -> DataFrame:
     """Lines, ids, revenue and ``files`` per year in all of the fact's storage, whether in use or not."""
     reader = warehouse.spark.read.schema(ddl(FACT_COLUMNS)).option("recursiveFileLookup", True)

@@ -6,6 +6,7 @@ import posixpath
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -16,6 +17,7 @@ from tillhouse.errors import HeaderError, NoExtractsError
 from tillhouse.plans.queries import locate_rejects
 from tillhouse.runtime import materialize
 from tillhouse.schema import EXTRACT_COLUMNS
+from tillhouse.sources import file_tasks
 from tillhouse.sources.archive import unpack_archive
 from tillhouse.sources.discovery import DropFolders, find_extracts, list_files
 from tillhouse.sources.extracts import locate, read_extracts, read_with_places, union_extracts
@@ -158,3 +160,19 @@ def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="would leave"):
         unpack_archive(archive, str(tmp_path / "drop"))
     assert not (tmp_path / "escaped.csv").exists()
+
+
+def test_an_archive_reaches_python_a_few_files_at_a_time(spark, tmp_path, monkeypatch):
+    flat_map, batch_bytes = file_tasks.flat_map, []
+
+    def note_batches(rows, *others):
+        sizes = rows.mapInArrow(lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n bigint")
+        batch_bytes.extend(values(sizes, "n"))
+        return flat_map(rows, *others)
+
+    monkeypatch.setattr(file_tasks, "flat_map", note_batches)
+    count = 16 * spark.sparkContext.defaultParallelism
+    archive = spark.range(count).selectExpr("concat(id, '.csv') AS file_path", "repeat('x', 300000) AS file_text")
+    unpack_archive(archive, str(tmp_path))
+    assert [file.stat().st_size for file in tmp_path.iterdir()] == [300_000] * count
+    assert max(batch_bytes) < 2 << 20

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose, sample_rows, with_clashes
@@ -23,6 +24,10 @@ def outside(text, spans):
     return "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2], strict=True))
 
 
+def plan_of(rows):
+    return rows.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
 def units_of(texts, *kinds):
     words = Words(texts)
     firsts, afters = distinct_runs(words, kinds)
@@ -134,6 +139,44 @@ def test_no_shuffle_holds_the_digests_of_all_units(spark, monkeypatch):
     assert sum(map(len, turns)) == len(set().union(*turns)) == 600 and max(map(len, turns)) < 200
 
 
+@pytest.fixture
+def hashed_units(monkeypatch):
+    """The columns and the plan of each pass that hashes units."""
+    hash_units, passes = repeats._hash_units, []
+
+    def note_pass(*arguments):
+        found = hash_units(*arguments)
+        passes.append((found.columns, plan_of(found)))
+        return found
+
+    monkeypatch.setattr(repeats, "_hash_units", note_pass)
+    return passes
+
+
+def test_texts_meet_their_matches_and_marks_without_another_shuffle(spark, without_broadcasts, hashed_units):
+    passage, tables = prose(0, 60), spark.sql("SHOW TABLES").collect()
+    result = remove_repeats(documents(spark, [passage, passage]), **queries.REPEAT_SETTINGS)
+    assert [row.text for row in sorted(result.collect())] == [passage, ""]
+    assert [plan.count("Exchange") for _, plan in hashed_units] == [0, 1] and "Exchange" not in plan_of(result)
+    assert all("text_hash" not in columns for columns, _ in hashed_units)
+    assert spark.sql("SHOW TABLES").collect() == tables
+
+
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_texts_under_one_id_are_told_apart_and_equal_rows_fare_alike(spark, without_broadcasts, shared_id):
+    passage, own = prose(0, 60), [prose(n, 25 + n) for n in range(1, 3)]
+    texts = [passage, f"{own[0]}\n{passage}", f"{own[0]}\n{passage}", f"{passage}\n{own[1]}", None, ""]
+    docs = documents(spark, texts, doc_id=[0, *[shared_id] * 5]).withColumn("untyped", F.lit(None))
+    result = remove_repeats(with_clashes(docs, "doc", "count", "length"), **queries.REPEAT_SETTINGS)
+    expected = [passage, f"{own[0]}\n", f"{own[0]}\n", own[1], None, ""]
+    rows = result.select("text", "untyped", "length", "`a.b`").collect()
+    assert Counter(rows) == Counter((text, None, "length", "a.b") for text in expected)
+
+
+def test_an_empty_corpus_passes_both_passes(spark):
+    assert remove_repeats(documents(spark, []), **queries.REPEAT_SETTINGS).collect() == []
+
+
 def test_soft_lines_are_whole_words_without_gaps_between_them():
     text = f"{ODD_TEXTS[5]} İß\u3000{prose(0, 400)} {ODD_TEXTS[4]}"
     spans = [(start, end) for _, start, end, _ in units_of([text], soft_lines)]

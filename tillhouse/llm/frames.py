repeated_passages: shuffle texts and marks once, in narrower rows

Symptom: repeated_passages, which is also a stage of the corpus pipeline, shuffled seven times the size of its input.
Evidence: On 0.51 GB it wrote and read 3,528 MB: the texts twice (1,132 MB), the marks twice (614 MB), and 1,597 MB of digest rows that each carried a text hash and an end offset.
Fix: Texts and marks are stored in buckets by document, so neither join shuffles them again. Units carry a length instead of an end, and the text hash only if some id is repeated. Nothing new is broadcast; the price is one Parquet copy of the rows in scratch space.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 912 -> 911 s, shuffle 4.11 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 8.82 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 169 -> 134 MB; at 6 GB of input CPU 6373 -> 5893 s, shuffle 43.04 -> 26.58 GB, spill 1.05 -> 0.00 GB, read 90.61 -> 90.45 GB, longest task 40 -> 25 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 0.6 GB of input CPU 512 -> 655 s, shuffle 1.48 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.84 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 84 MB.

@@ -1,5 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,33 +18,63 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(filesystem.escape_glob(f"{data_dir}/{name}.parquet"))
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write a step's result to shared storage, and free the shuffle files that nothing needs after that."""
-    return store_outcome(rows.sparkSession, lambda: rows, label)
+def store(rows: DataFrame, label: str, *, bucket_by: str | None = None) -> DataFrame:
+    """Write a step's result to shared storage, and free the shuffle files that nothing needs after that.
+
+    With ``bucket_by``, the stored rows need no shuffle for joins on that column.
+    """
+    return store_outcome(rows.sparkSession, lambda: rows, label, bucket_by=bucket_by)
 
 
-def store_outcome(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+def store_outcome(
+    spark: SparkSession, build: Callable[[], DataFrame], label: str, *, bucket_by: str | None = None
+) -> DataFrame:
     """``store`` what ``build`` returns, and then remove the steps that it stored on the way."""
-    return store_in_turns(spark, lambda: [build()], label)
+    return store_in_turns(spark, lambda: [build()], label, bucket_by=bucket_by)
 
 
-def store_in_turns(spark: SparkSession, build: Callable[[], Sequence[DataFrame]], label: str) -> DataFrame:
+def store_in_turns(
+    spark: SparkSession, build: Callable[[], Sequence[DataFrame]], label: str, *, bucket_by: str | None = None
+) -> DataFrame:
     """``store_outcome`` for a result in parts. The shuffle files of each are freed before the next one is computed."""
     folder, cleanup = scratch_folder(spark, label), {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with scratch_scope(spark):
         parts = build()
         with default_settings(spark, cleanup):
+            if bucket_by:
+                return _write_buckets(spark, parts, folder, bucket_by)
             for part in parts:
                 part.write.parquet(folder, mode="append")
     return spark.read.schema(parts[0].schema).parquet(filesystem.escape_glob(folder))
 
 
+def _write_buckets(spark: SparkSession, parts: Sequence[DataFrame], folder: str, key: str) -> DataFrame:
+    """Write a bucket for each shuffle partition, and return the rows as written.
+
+    Spark learns of buckets only from its catalog. The table there is external, so its files outlast it.
+    """
+    table, buckets = f"tillhouse_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        for part in parts:
+            writer = part.repartition(buckets, key).write.bucketBy(buckets, key)
+            # One path serves for writing and reading, so it can't be escaped; the option has it read literally.
+            writer.saveAsTable(table, "parquet", "append", path=folder, __globPaths__=False)
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def stow(rows: DataFrame, **inputs: Column | str) -> DataFrame:
     """Put all columns away under positional names, where no working column can clash, and add ``inputs``."""
     stowed = (f"_stowed_{place}" for place in range(len(rows.columns)))
     return rows.select("*", *inputs.values()).toDF(*stowed, *inputs)
 
 
+def drop_stowed(stowed: DataFrame, rows: DataFrame, output: str) -> DataFrame:
+    """Leave out the column of ``rows`` that ``restore`` will replace by ``output``, so that it isn't stored."""
+    return stowed.drop(*(f"_stowed_{i}" for i, name in enumerate(rows.columns) if name.lower() == output))
+
+
 def restore(result: DataFrame, rows: DataFrame, *outputs: str) -> DataFrame:
     """The columns that ``stow`` took from ``rows``, then ``outputs``, which replace their namesakes."""
     kept = (F.col(f"_stowed_{i}").alias(name) for i, name in enumerate(rows.columns) if name.lower() not in outputs)

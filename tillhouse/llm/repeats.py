@@ -7,6 +7,7 @@ locate a passage, so a second pass hashes every window of words around the match
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import slices
-from tillhouse.llm.frames import restore, store, store_in_turns, store_outcome, stow
+from tillhouse.llm.frames import drop_stowed, restore, store, store_in_turns, store_outcome, stow
 from tillhouse.llm.units import Runs, Unit, Words, distinct_runs, lines, soft_lines, windows_around
 from tillhouse.operators.lookup import flag_matches
 from tillhouse.operators.salting import has_hot_key
@@ -57,8 +58,15 @@ def remove_repeats(
     """
     ranks = [] if rank is None else [F.coalesce(rank.cast("double"), F.lit(float("inf"))).alias("rank")]
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id")
-    rows = stow(docs, doc=F.struct(*ranks, doc_id, F.hash("text").alias("text_hash")), text="text")
-    marked = store_outcome(docs.sparkSession, lambda: _mark_repeats(rows, units, boilerplate_docs), "marks")
+    # Every unit carries its document's key through the shuffles, so the key is no wider than it must be.
+    ids_differ = docs.groupBy(doc_id).count().where("count > 1").isEmpty()
+    tiebreaks = [] if ids_differ else [F.hash("text").alias("text_hash")]
+    rows = drop_stowed(stow(docs, doc=F.struct(*ranks, doc_id, *tiebreaks), text="text"), docs, "text")
+    if soft_lines in units:
+        # The texts are joined twice, to their matches and to their marks.
+        rows = store(rows, "texts", bucket_by="doc")
+    find_marks = partial(_mark_repeats, rows, units, boilerplate_docs)
+    marked = store_outcome(docs.sparkSession, find_marks, "marks", bucket_by="doc")
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, marks: pa.Array) -> pa.Array:
@@ -80,12 +88,19 @@ def _mark_repeats(rows: DataFrame, units: Sequence[Unit], boilerplate_docs: int
     shared = store_in_turns(
         rows.sparkSession, lambda: _shared_units(texts, lambda words, _: distinct_runs(words, units)), "shared"
     )
-    mark = F.struct("start", "end", "kept_in", F.col("boilerplate").cast("int").alias("boilerplate")).alias("mark")
-    later = _flag_boilerplate(shared, boilerplate_docs).where("later").select("doc", mark)
+    fields = "start", "length", "kept_in", F.col("boilerplate").cast("int").alias("boilerplate")
+    later = _flag_boilerplate(shared, boilerplate_docs).where("later").select("doc", *fields)
     if soft_lines in units:
         windows = store_in_turns(rows.sparkSession, lambda: _later_windows(texts, shared), "windows")
-        later = later.union(windows.withColumn("boilerplate", F.lit(False)).select("doc", mark))
-    return later.groupBy("doc").agg(F.sort_array(F.collect_set("mark")).alias("marks"))
+        later = later.union(windows.withColumn("boilerplate", F.lit(False)).select("doc", *fields))
+    return _per_document(later, "marks")
+
+
+def _per_document(rows: DataFrame, name: str) -> DataFrame:
+    """Each ``doc`` with the sorted list of its distinct rows."""
+    entry = F.struct(*rows.drop("doc").columns)
+    # The rows come scattered by digest, so partial lists would be short, and larger than their plain rows.
+    return rows.repartition("doc").groupBy("doc").agg(F.sort_array(F.collect_set(entry)).alias(name))
 
 
 def _flag_boilerplate(shared: DataFrame, least: int | None) -> DataFrame:
@@ -99,15 +114,15 @@ def _flag_boilerplate(shared: DataFrame, least: int | None) -> DataFrame:
 
 def _later_windows(texts: DataFrame, shared: DataFrame) -> list[DataFrame]:
     """In parts, the windows around the ``shared`` units that occur earlier."""
-    matches = shared.groupBy("doc").agg(F.collect_set(F.struct("start", "end", "later")).alias("matches"))
+    matches = _per_document(shared.select("doc", "start", "length", "later"), "matches")
     parts = _shared_units(texts.join(matches, "doc"), _windows_around_matches)
-    return [part.where("later").select("doc", "start", "end", "kept_in") for part in parts]
+    return [part.where("later").select("doc", "start", "length", "kept_in") for part in parts]
 
 
 def _windows_around_matches(words: Words, batch: pa.RecordBatch) -> Runs:
-    starts, ends, later = (field.to_numpy(zero_copy_only=False) for field in batch["matches"].flatten().flatten())
+    starts, lengths, later = (field.to_numpy(zero_copy_only=False) for field in batch["matches"].flatten().flatten())
     rows = np.repeat(np.arange(len(batch)), batch["matches"].value_lengths().to_numpy())
-    return windows_around(words, (words.places(rows, starts), words.places(rows, ends)), later)
+    return windows_around(words, (words.places(rows, starts), words.places(rows, starts + lengths)), later)
 
 
 def _shared_units(texts: DataFrame, find: _Finder) -> list[DataFrame]:
@@ -124,7 +139,7 @@ def _recurring(found: DataFrame, doc: Sequence[str], hot: Column) -> DataFrame:
     their earliest places are found by a partial aggregate and sent to them.
     """
     # A unit is later only beyond the end of the earliest, which thus stays whole in a text that goes round in circles.
-    begin, end = F.struct(*doc, "start"), F.struct(*doc, F.col("end").alias("start"))
+    begin, end = F.struct(*doc, "start"), F.struct(*doc, F.expr("start + length AS start"))
     extremes = {"earliest": F.min(end), "last": F.max(begin)}
 
     # Left to the window, the shuffle would carry both structs beside the columns that they are made of.
@@ -137,7 +152,10 @@ def _recurring(found: DataFrame, doc: Sequence[str], hot: Column) -> DataFrame:
 
 
 def _hash_units(texts: DataFrame, find: _Finder) -> DataFrame:
-    """A row with the fields of ``doc``, ``start``, ``end``, ``digest`` and ``is_line`` for each unit found."""
+    """A row with the fields of ``doc``, ``digest``, ``start``, ``length`` and ``is_line`` for each unit found.
+
+    Lengths take few values and, unlike ends, all but vanish from compressed shuffle files.
+    """
     doc, rows = texts.select("doc.*").schema, texts.select("doc.*", *texts.drop("doc").columns)
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,22 +164,23 @@ def _hash_units(texts: DataFrame, find: _Finder) -> DataFrame:
             firsts, afters = find(words, batch)
             own = batch.select(doc.names).take(words.rows[firsts])
             starts, ends = words.starts[firsts].astype(np.int32), words.ends[afters - 1].astype(np.int32)
-            columns = [starts, ends, words.digests(firsts, afters), words.are_lines(firsts, afters)]
-            yield pa.record_batch([*own.columns, *columns], [*own.schema.names, "start", "end", "digest", "is_line"])
+            columns = [words.digests(firsts, afters), starts, ends - starts, words.are_lines(firsts, afters)]
+            yield pa.record_batch([*own.columns, *columns], [*doc.names, "digest", "start", "length", "is_line"])
 
-    return rows.mapInArrow(hash_batches, f"{doc.toDDL()}, start int, end int, digest bigint, is_line boolean")
+    return rows.mapInArrow(hash_batches, f"{doc.toDDL()}, digest bigint, start int, length int, is_line boolean")
 
 
 def _join_neighbours(text: str | None, marks: list[list[int]]) -> list[dict]:
     """The runs of marks with only white space between them, each with those of its marks that are ``boilerplate``."""
     runs: list[dict] = []
     for mark in marks:
-        start, end, keeper, boilerplate = mark
+        start, length, keeper, boilerplate = mark
+        end = start + length
         if not runs or text[runs[-1]["end"] : start].strip():
             runs.append({"start": start, "end": end, "boilerplate": []})
             longest = 0
-        if end - start > longest:
-            longest, runs[-1]["kept_in"] = end - start, None if keeper == _NO_ID else keeper
+        if length > longest:
+            longest, runs[-1]["kept_in"] = length, None if keeper == _NO_ID else keeper
         if boilerplate:
             runs[-1]["boilerplate"].append(mark)
         runs[-1]["end"] = max(runs[-1]["end"], end)

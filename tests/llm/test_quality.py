@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter
 from fractions import Fraction
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, junk, odd_documents, prose, quality_labels, sample_rows, with_clashes
-from tillhouse.llm import queries
+from tillhouse.llm import queries, statistics
 from tillhouse.llm.classifier import FourierFeatures, fit_quality_model, score_quality
 from tillhouse.llm.rules import Rule, apply_rules, binomial_tails, certify_cutoffs
 from tillhouse.llm.statistics import STATISTICS, measure
@@ -52,6 +53,28 @@ def test_counts_match_a_plain_reading(spark):
     assert rest.asDict() == {"n_lines": 2, "n_distinct_words": 4, "n_doubled_words": 1, "n_capitals": 3, "n_digits": 2}
 
 
+def test_only_windows_whose_hash_recurs_are_spelled_out(spark, monkeypatch):
+    monkeypatch.setattr(statistics, "_words_in_repeated_windows", lambda _, suspects: F.array_size(suspects))
+    docs = documents(spark, [prose(0, 500), f"a b c d e f {prose(1, 500)} a b c d e f"])
+    assert dict(measure(docs).select("doc_id", "n_repeat_words").collect()) == {0: None, 1: 4}
+
+
+def test_windows_with_colliding_hashes_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda value: F.hash(value) % 2)
+    texts = [prose(0, 200), f"a b c d e f {prose(1, 200)} a b c d e f", "ab c d e f a bc d e f"]
+    assert dict(measure(documents(spark, texts)).select("doc_id", "n_repeat_words").collect()) == {0: 0, 1: 12, 2: 0}
+
+
+def test_odd_rows_are_each_counted_alone(spark):
+    docs = with_clashes(odd_documents(spark), "words", "lines", "signs", "hashes", "by_hash", "counts")
+    rows = measure(docs).collect()
+    assert Counter(row[: len(docs.columns)] for row in rows) == Counter(map(tuple, docs.collect()))
+    for row in rows:
+        assert tuple(row[name] for name in STATISTICS[:5]) == plain_counts(row.text)
+        assert row.n_capitals == sum(unicodedata.category(sign) == "Lu" for sign in row.text or "")
+        assert row.n_digits == len(re.findall("[0-9]", row.text or ""))
+
+
 def test_binomial_tails_are_exact(spark):
     trials = [(0, 1), (0, 86), (3, 20), (2, 21), (21, 700), (40, 40), (4_900, 100_000)]
     tails = binomial_tails(small_frame(spark, trials, "n_rejected bigint, n_good bigint"), 0.05)

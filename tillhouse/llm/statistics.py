quality_scores: count text statistics with less CPU

Symptom: quality_scores took 472 CPU seconds per GB, almost all of it in the stage that counts the text statistics.
Evidence: That stage used 225 JVM seconds on 0.51 GB. It built a string for every five-word window, searched each whole text three times for single characters, and ran all of this inside one interpreted lambda.
Fix: Windows are hashed first, and only those whose hash recurs are spelled out and compared, so counts stay exact. One pass drops plain characters before the three searches, and the steps are columns that Spark can compile. Only built-ins are used.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 433 -> 417 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 40 -> 40 MB; at 6 GB of input CPU 3768 -> 2628 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 6.29 GB, longest task 82 -> 63 s, peak JVM execution memory of a task 186 -> 186 MB; with hot keys, at 0.6 GB of input CPU 258 -> 295 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 39 -> 39 MB.

@@ -1,6 +1,7 @@
 """Counts over whole texts, for the quality rules and the quality classifier. All are built-in expressions."""
 
 from collections.abc import Callable
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from tillhouse.llm.frames import restore, stow, text_or_empty
 
 WORD = r"[^\x20\x09-\x0D]+"
 _WINDOW = 5
+# Common characters that are no symbol, capital or digit. One pass drops them, and three search what is left.
+_PLAIN = f"[{ascii_lowercase} ,.]+"
 
 STATISTICS = (
     "n_words",
@@ -32,31 +35,30 @@ def measure(docs: DataFrame) -> DataFrame:
     lines equal to an earlier one, ``n_repeat_words`` words in any five-word window that the text has
     more than once, and ``n_doubled_words`` words equal to the next. All are 0 for a null or empty text.
     """
-    text = F.col("text")
-
-    def counts(split: Column) -> Column:
-        words, lines = split["words"], split["lines"]
-        doubled = F.filter(words, lambda word, place: word == F.get(words, place + 1))
-        values = (
-            F.size(words),
-            F.length(F.concat_ws("", words)),
-            F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            F.size(lines) - F.size(F.array_distinct(lines)),
-            _words_in_repeated_windows(words),
-            F.size(lines),
-            F.size(F.array_distinct(words)),
-            F.size(doubled),
-            F.regexp_count(text, F.lit(r"\p{Lu}")),
-            F.regexp_count(text, F.lit("[0-9]")),
-        )
-        return F.struct(*(value.cast("bigint").alias(name) for name, value in zip(STATISTICS, values, strict=True)))
-
-    split = F.struct(
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+    # Steps stand in columns of their own where they can: Spark compiles those, but only interprets a lambda.
+    split = stow(
+        docs,
+        words=F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0),
+        lines=F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(WORD)),
+        signs=F.regexp_replace(text_or_empty(), _PLAIN, ""),
     )
+    words, lines, signs, hashes = map(F.col, ("words", "lines", "signs", "hashes"))
+    hashed = split.withColumn("hashes", _window_hashes(words)).withColumn("by_hash", _sorted_if_any_repeat(hashes))
+    values = (
+        F.size(words),
+        F.length(F.concat_ws("", words)),
+        F.regexp_count(signs, F.lit("[#*$%&|<>]")),
+        F.size(lines) - F.size(F.array_distinct(lines)),
+        _words_in_repeated_windows(words, _starts_with_twin(F.col("by_hash"))),
+        F.size(lines),
+        F.size(F.array_distinct(words)),
+        F.size(F.filter(words, lambda word, place: word == F.get(words, place + 1))),
+        F.regexp_count(signs, F.lit(r"\p{Lu}")),
+        F.regexp_count(signs, F.lit("[0-9]")),
+    )
+    counts = F.struct(*(value.cast("bigint").alias(name) for name, value in zip(STATISTICS, values, strict=True)))
     # As a generator the counts are computed once; later filters can't copy them into their conditions.
-    counted = stow(docs, text=text_or_empty()).select("*", F.inline_outer(F.transform(F.array(split), counts)))
+    counted = hashed.withColumn("counts", counts).select("*", F.inline_outer(F.array("counts")))
     return restore(counted, docs, *STATISTICS)
 
 
@@ -70,23 +72,42 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    def count_covered(starts: Column) -> Column:
-        gaps = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(_WINDOW)))
-        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
+def _window_hashes(words: Column) -> Column:
+    """A hash of the window at each start; null for a text without two windows."""
+
+    def hash_windows(hashes: Column) -> Column:
+        shifted = (F.slice(hashes, step + 1, F.size(hashes) - _WINDOW + 1) for step in range(_WINDOW))
+        return F.transform(F.arrays_zip(*shifted), lambda window: F.xxhash64(window))
+
+    return F.when(F.size(words) > _WINDOW, _using(F.transform(words, lambda word: F.xxhash64(word)), hash_windows))
+
+
+def _sorted_if_any_repeat(keys: Column) -> Column:
+    """Each ``key`` with its place as ``start``, in the order of the keys; null if all keys differ."""
+    entries = F.arrays_zip(keys.alias("key"), F.sequence(F.lit(0), F.size(keys) - 1).alias("start"))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.sort_array(entries))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+def _starts_with_twin(ordered: Column) -> Column:
+    """The ``start`` of each entry whose ``key`` a neighbour has too."""
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        covered = _using(_using(F.sort_array(entries), repeated_starts), count_covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
+    def has_twin(entry: Column, place: Column) -> Column:
+        before, after = (F.get(ordered, place + step)["key"] for step in (-1, 1))
+        return (entry["key"] == before) | (entry["key"] == after)
+
+    return F.filter(ordered, has_twin)["start"]
+
+
+def _words_in_repeated_windows(words: Column, suspects: Column) -> Column:
+    """Only windows that start at the ``suspects`` are compared, but by their words, so equal hashes never mislead."""
+
+    def spell(start: Column) -> Column:
+        window = F.concat_ws(" ", *(words[start + step] for step in range(_WINDOW)))
+        return F.struct(window.alias("key"), start.alias("start"))
+
+    def count_covered(starts: Column) -> Column:
+        gaps = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(_WINDOW)))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
-    firsts = F.sequence(F.lit(0), F.size(words) - _WINDOW)
-    windows = F.transform(firsts, lambda first: F.concat_ws(" ", *(words[first + step] for step in range(_WINDOW))))
-    return F.when(F.size(words) > _WINDOW, _using(windows, count)).otherwise(0)
+    repeated = _using(F.sort_array(F.transform(suspects, spell)), _starts_with_twin)
+    return F.coalesce(_using(F.sort_array(repeated), count_covered), F.lit(0))
